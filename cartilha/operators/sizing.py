@@ -1,0 +1,21 @@
+"""The size check that stands before every broadcast and every other small-data shortcut."""
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_SETTING = "spark.cartilha.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that ``rows`` reads, from file listings. Runs no job.
+
+    Spark reports a source of unknown size as huge, so such a source never counts as small.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the input behind ``rows`` is within the session's small-input limit."""
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    return not rows.isStreaming and input_bytes(rows) <= limit

@@ -1,0 +1,48 @@
+"""Session set-up and concurrent submission of independent Spark jobs."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 10
+
+# No result depends on these settings; the library also runs in a session built elsewhere.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName("cartilha").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run ``job`` on all items at once, so that small jobs don't leave the cluster idle.
+
+    Results keep the order of ``items``. The jobs inherit the caller's job group and scheduler pool.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [job(item) for item in items]
+    with ThreadPoolExecutor(min(len(items), MAX_CONCURRENT_JOBS)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run unrelated jobs at once and return their results in order."""
+    return in_parallel(spark, lambda job: job(), jobs)

@@ -1,0 +1,56 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+_GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
+
+
+class Folder:
+    """A path on the cluster's storage. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(path).getFileSystem(settings)
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._child(name))
+
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme and host."""
+        return self._files.makeQualified(self._child("")).toString()
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._files.makeQualified(self._child("")).toUri().getPath()
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob such as ``ano=*/uf=*``, sorted."""
+        literal_root = _GLOB_CHARACTERS.sub(r"\\\1", self.path)
+        matches = self._files.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+    def mark(self, name: str) -> None:
+        """Create an empty marker file."""
+        self._files.create(self._child(name), True).close()
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+
+class WorkFolder(Folder):
+    """A new, uniquely named folder for a run's intermediate files: the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
+    def unmark(self, name: str) -> None:
+        self._files.delete(self._child(name), False)
+
+    def remove(self) -> None:
+        self._files.delete(self._child(""), True)

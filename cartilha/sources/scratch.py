@@ -1,0 +1,52 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartilha.operators.sizing import is_small
+from cartilha.sources.filesystem import WorkFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
+    """A new folder under ``spark.checkpoint.dir``. Only a single-machine session may leave that unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cartilha-"))
+        shared = context.getCheckpointDir()
+    return WorkFolder(spark, shared, label)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once and read them back, with their lineage cut and their true size known.
+
+    The files stay, because the returned DataFrame reads them lazily.
+    """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For a summary that is read twice or joined: worth storing only if its input is costly to scan."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like ``materialize``, for work that ends within the block. The files are removed afterwards."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _write_and_read(rows, folder, partition_by)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: WorkFolder, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
