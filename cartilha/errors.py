@@ -5,6 +5,10 @@ class LakeError(Exception):
     """Base class of all errors in this package."""
 
 
+class MissingSettingError(LakeError):
+    """The session or the lake lacks a setting that a job needs."""
+
+
 class MissingTableError(LakeError):
     """A job needs a table that has never been stored."""
 
@@ -13,5 +17,9 @@ class MissingSnapshotError(LakeError):
     """Bronze holds no load of a requested year."""
 
 
+class LostCheckpointError(LakeError):
+    """A stream has written before, but the record of its progress is gone."""
+
+
 class RunFailedError(LakeError):
     """A run finished, but some of its items failed."""

@@ -1,4 +1,4 @@
-"""Fields of a single CSV line.
+"""Fields of CSV text that holds one record per line.
 
 Spark's CSV source binds the columns of all files in one read by position, which silently swaps
 values when senders order their columns differently. These expressions read each line against the
@@ -8,26 +8,26 @@ header of its own file instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by a quoted field, with inner quotes doubled, or by a bare one.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+# A field in double quotes, with inner quotes doubled, or else a bare one. Nothing in it backtracks.
+_FIELD = r'(?>"(?:[^"\n]++|"")*+"(?=,|\r*+(?:\n|\z))|[^,\n]*+)'
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields as an array, unquoted and untrimmed."""
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
     return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(line, ","))
 
 
-def count_fields(line: Column) -> Column:
-    """The size of ``split_fields(line)``, without building the array."""
-    quoted = F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD))
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), quoted).otherwise(commas + 1)
+def exceeds_fields(text: Column, limit: Column) -> Column:
+    """Whether any line of ``text`` has more than ``limit`` fields, found in one pass without splitting it."""
+    pattern = F.concat(F.lit(rf"\n(?:{_FIELD},){{"), limit.cast("string"), F.lit("}+"))
+    # Unlike rlike, regexp_instr compiles a pattern again only when it differs from the previous row's.
+    return F.regexp_instr(F.concat(F.lit("\n"), text), pattern) > 0
 
 
-def field_named(fields: Column, names: Column, name: Column | str) -> Column:
-    """The field under the first header entry called ``name``; null if the header or the record lacks it."""
-    return F.get(fields, F.array_position(names, name).cast("int") - 1)
+def header_position(names: Column, name: Column) -> Column:
+    """Where ``name`` first stands among a header's names, counted from 0; -1 if nowhere."""
+    return F.array_position(names, name).cast("int") - 1
 
 
 def _unquote(field: Column) -> Column:

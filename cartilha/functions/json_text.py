@@ -13,7 +13,12 @@ def json_object(text: Column) -> Column:
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as the
     first element of an array, and counts only if the parser finds the closing marker right after it.
     """
+
+    def only_object(values: Column) -> Column:
+        complete = (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
+        return F.when(complete, F.get(values, 0))
+
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
-    values = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
-    complete = (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
-    return F.when(complete, F.get(values, 0))
+    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
+    # As the argument of a lambda the text is parsed once, rather than at each of its three uses.
+    return F.transform(F.array(parsed), only_object)[0]

@@ -1,6 +1,8 @@
-"""Lenient conversion of delivered text into typed values: what can't be read becomes null."""
+"""Lenient conversion of delivered text into typed values: what can't be read becomes null.
 
-import math
+Each cast stands behind a pattern. A bare cast accepts too much, such as ``5d`` or ``inf`` for a number,
+and it is slow on bad input, because it throws and catches an exception for every such value.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,28 +10,25 @@ from pyspark.sql import functions as F
 # What senders write in a CSV field that has no value.
 NULL_MARKERS = ("", "NA", "NaN")
 
-_WHOLE_WITH_POINT = r"^\s*[+-]?[0-9]+\.0*\s*\z"
-_DECIMAL = r"^\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+_WHOLE = r"^\s*+[+-]?[0-9]++(?:\.0*+)?\s*+\z"
+_DECIMAL = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _WITHOUT_SECONDS = r"^(.{16})(?=[Z+-])"
 
 
 def without_null_markers(text: Column) -> Column:
+    """The text, or null if it is one of the ``NULL_MARKERS``."""
     return F.when(~text.isin(*NULL_MARKERS), text)
 
 
 def whole_number(text: Column, sql_type: str = "int") -> Column:
     """Read ``3`` or ``3.0``; exporters write the latter once an integer column has a missing value."""
-    digits = F.when(~text.contains("."), text).when(
-        text.rlike(_WHOLE_WITH_POINT), F.substring_index(text, ".", 1)
-    )
-    return digits.try_cast(sql_type)
+    return F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1)).try_cast(sql_type)
 
 
-def finite_number(text: Column) -> Column:
-    """Read a number written with a decimal point. A bare cast would also take ``NaN``, ``inf`` or ``5d``."""
-    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+def decimal_number(text: Column) -> Column:
+    """Read a number written with a decimal point; ``61,5`` is none."""
+    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
 
 
 def iso_instant(text: Column) -> Column:
@@ -46,7 +45,7 @@ def parse(text: Column, sql_type: str) -> Column:
         case "int" | "bigint":
             return whole_number(text, sql_type)
         case "double":
-            return finite_number(text)
+            return decimal_number(text)
         case "timestamp":
             return iso_instant(text)
     raise ValueError(f"no parser for type {sql_type}")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.operators.reshape import stack
+from cartilha.runtime.scratch import scratch_folder
 from cartilha.sources.archive import Archive
 from cartilha.sources.bronze import Bronze
 from cartilha.sources.catalog import Catalog
 from cartilha.sources.event_log import EventLog
-from cartilha.sources.scratch import scratch_folder
 from cartilha.sources.snapshots import Snapshots
 from cartilha.sources.stored_table import StoredTable
 from cartilha.tables import ARCHIVED_EVENTS, LANDED_EVENTS, LOAD_STAMP, SOURCES, Table
@@ -48,9 +48,11 @@ class Lake:
         return earlier
 
     def table(self, table: Table) -> StoredTable:
+        """The files of a declared table in this lake, to read or write."""
         return StoredTable(self.spark, self.root, table)
 
     def event_log(self) -> EventLog:
+        """The Bronze events that were landed in this lake."""
         return EventLog(self.table(LANDED_EVENTS))
 
     def events(self) -> DataFrame:

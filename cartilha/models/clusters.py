@@ -1,24 +1,26 @@
 """Profiles of educational vulnerability: groups of municipalities that look alike."""
 
 import itertools
+import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.errors import LakeError
 from cartilha.models.features import POINT, with_standardized
 from cartilha.operators.joins import lookup_join
 from cartilha.operators.reshape import literal_rows
-from cartilha.sources.scratch import materialize
+from cartilha.runtime.scratch import materialize, materialized
 from cartilha.tables import DEFICIT, MUNICIPALITY, PARTICIPATION, RATE, YEAR
 
+log = logging.getLogger(__name__)
+
 FEATURES = (RATE, DEFICIT, PARTICIPATION, "gap_rede")
 
 MAX_ITERATIONS = 300
@@ -68,10 +70,11 @@ def vulnerability_groups(cards: DataFrame, year: int, k: int) -> Clustering:
     lookup = literal_rows(cards.sparkSession, numbers, "cluster int, grupo int, centre array<double>")
     members = lookup_join(assigned, lookup, ["cluster"])
     squares = " + ".join(f"pow({POINT}[{axis}] - centre[{axis}], 2)" for axis in range(len(FEATURES)))
-    return Clustering(
-        members.selectExpr(MUNICIPALITY, "grupo", f"sqrt({squares}) AS distancia"),
-        members.groupBy("grupo").agg(F.count("*").alias("municipios"), *(F.avg(name).alias(name) for name in FEATURES)),
-    )
+    means = (F.avg(name).alias(name) for name in FEATURES)
+    profiles = members.groupBy("grupo").agg(F.count("*").alias("municipios"), *means)
+    for profile in sorted(profiles.collect()):
+        log.info("vulnerability profile: %s", profile.asDict())
+    return Clustering(members.selectExpr(MUNICIPALITY, "grupo", f"sqrt({squares}) AS distancia"), profiles)
 
 
 def vulnerability_hierarchy(cards: DataFrame, year: int, levels: int) -> DataFrame:
@@ -90,9 +93,12 @@ def vulnerability_hierarchy(cards: DataFrame, year: int, levels: int) -> DataFra
                 for cluster in group.clusters:
                     paths[cluster].insert(0, number)
     lookup = literal_rows(cards.sparkSession, paths.items(), "cluster int, path array<int>")
-    memberships = lookup_join(assigned, lookup, ["cluster"]).select(MUNICIPALITY, F.posexplode("path").alias("level", "grupo"))
     inertia = F.get(F.lit(inertias).cast("array<double>"), "level")
-    return memberships.select(MUNICIPALITY, (F.col("level") + 1).alias("k"), "grupo", inertia.alias("inercia"))
+    return (
+        lookup_join(assigned, lookup, ["cluster"])
+        .select(MUNICIPALITY, F.posexplode("path").alias("level", "grupo"))
+        .select(MUNICIPALITY, (F.col("level") + 1).alias("k"), "grupo", inertia.alias("inercia"))
+    )
 
 
 def _points(cards: DataFrame, year: int) -> DataFrame:
@@ -106,16 +112,14 @@ def _kmeans(points: DataFrame, k: int, at_least: int, iterations: int) -> tuple[
     Equal points are fitted as one weighted point, so that a mass of copies can't fill several starting
     centres. A fit that leaves fewer than ``at_least`` clusters is repeated from other centres.
     """
-    distinct = points.groupBy(POINT).agg(F.count("*").alias("weight")).withColumn("features", _vector())
-    with _cached(distinct):
+    with materialized(points.groupBy(POINT).agg(F.count("*").alias("weight"))) as distinct:
         available = distinct.count()
-        if available < 2:
+        if min(k, available) < 2:
             assigned = points.withColumn("cluster", F.lit(0))
             return assigned, _describe(assigned)
         for seed in range(SEEDS_TO_TRY):
-            assigned = _fit(distinct, min(k, available), available, iterations, seed).transform(
-                points.withColumn("features", _vector())
-            )
+            model = _fit(_with_vector(distinct), min(k, available), available, iterations, seed)
+            assigned = model.transform(_with_vector(points))
             groups = _describe(assigned)
             if len(groups) >= min(at_least, available):
                 return assigned, groups
@@ -155,13 +159,5 @@ def _numbered(groups: Sequence[_Group]) -> Iterator[tuple[int, _Group]]:
     return enumerate(sorted(groups, key=lambda group: group.mean[FEATURES.index(DEFICIT)]), start=1)
 
 
-def _vector() -> Column:
-    return array_to_vector(F.col(POINT))
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _with_vector(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.col(POINT)))

@@ -1,31 +1,18 @@
 """Forecasts of next year's result from a municipality's last two years.
 
-Both models are linear, so that a public manager can read their weights. Both are cross-fitted: the
-municipalities are split into folds, and each fold is predicted by a model trained on the others. No
-prediction has seen its own outcome, so the predictions also measure the models' accuracy.
+Both models are linear, so that a public manager can read their weights, and both are cross-fitted.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from statistics import fmean
+import logging
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.models.features import POINT, with_standardized
-from cartilha.session import in_parallel
-from cartilha.sources.scratch import materialize
+from cartilha.models.cross_fit import Family, cross_fit
 from cartilha.tables import DEFICIT, MUNICIPALITY, PARTICIPATION, RATE, SCORE, YEAR
 
-FOLDS = 5
-REGULARIZATION = 0.01
-
-# A fold with fewer training rows gets their mean outcome instead of a fitted model.
-MIN_TRAINING_ROWS = 20
+log = logging.getLogger(__name__)
 
 # A rate from few pupils is mostly noise and tends to swing back, so the last features scale with noise.
 FEATURES = {
@@ -41,38 +28,23 @@ FEATURES = {
 
 
 class Forecast(NamedTuple):
-    """One prediction per municipality, and each standardised feature's weight, averaged over the folds."""
+    """One prediction per municipality, and the weight of one standard deviation of each feature."""
 
     predictions: DataFrame
     weights: dict[str, float]
 
 
-class _Line(NamedTuple):
-    intercept: float
-    weights: Sequence[float] = (0.0,) * len(FEATURES)
-
-    def value(self) -> Column:
-        terms = "".join(f" + {POINT}[{index}] * {weight!r}D" for index, weight in enumerate(self.weights))
-        return F.expr(f"{self.intercept!r}D{terms}")
-
-
-class _Outcomes(NamedTuple):
-    """The labels of a training set in brief."""
-
-    count: int
-    mean: float
-    varied: bool
-
-    @property
-    def learnable(self) -> bool:
-        return self.varied and self.count >= MIN_TRAINING_ROWS
-
-
 def forecast_attainment(cards: DataFrame, year: int) -> Forecast:
     """The probability that each municipality with a deficit in ``year`` meets its target the year after."""
-    examples = _examples(cards, year).where(F.isnotnull(DEFICIT)).withColumn("atingiu", F.col("next_deficit") >= 0)
-    scored, weights = _cross_fit(examples, F.col("atingiu"), F.lit(1), _fit_log_odds)
-    predictions = scored.select(MUNICIPALITY, "atingiu", F.expr("1 / (1 + exp(-score)) AS probabilidade"))
+    examples = (
+        _examples(cards, year)
+        .where(F.isnotnull(DEFICIT))
+        .withColumn("atingiu", F.col("next_deficit") >= 0)
+        .withColumns({"label": F.col("atingiu").cast("double"), "weight": F.lit(1.0)})
+    )
+    scored, weights = cross_fit(examples, MUNICIPALITY, list(FEATURES), Family.LOG_ODDS)
+    log.info("feature weights in the attainment model: %s", weights)
+    predictions = scored.selectExpr(MUNICIPALITY, "atingiu", "1 / (1 + exp(-score)) AS probabilidade")
     return Forecast(predictions.withColumn("previsto", F.col("probabilidade") >= 0.5), weights)
 
 
@@ -81,8 +53,9 @@ def forecast_rate(cards: DataFrame, year: int) -> Forecast:
 
     The model predicts the change, so where it has learned nothing it falls back to this year's rate.
     """
-    examples = _examples(cards, year)
-    scored, weights = _cross_fit(examples, F.col("next_rate") - F.col(RATE), F.col("peso"), _fit_change)
+    examples = _examples(cards, year).selectExpr("*", f"next_rate - {RATE} AS label", "double(peso) AS weight")
+    scored, weights = cross_fit(examples, MUNICIPALITY, list(FEATURES), Family.VALUE)
+    log.info("feature weights in the rate model: %s", weights)
     predictions = scored.selectExpr(
         MUNICIPALITY,
         f"{RATE} AS taxa_{year}",
@@ -99,52 +72,16 @@ def _examples(cards: DataFrame, year: int) -> DataFrame:
     def value(column: str, of_year: int, name: str) -> Column:
         return F.expr(f"max({column}) FILTER (WHERE {YEAR} = {of_year}) AS {name}")
 
-    wide = cards.groupBy(MUNICIPALITY).agg(
-        *(value(name, year, name) for name in (RATE, DEFICIT, "gap_rede", PARTICIPATION, SCORE)),
-        value("greatest(avaliados, 1)", year, "peso"),
-        value(RATE, year - 1, "previous_rate"),
-        value(RATE, year + 1, "next_rate"),
-        value(DEFICIT, year + 1, "next_deficit"),
+    wide = (
+        cards.where(F.col(YEAR).between(year - 1, year + 1))
+        .groupBy(MUNICIPALITY)
+        .agg(
+            *(value(name, year, name) for name in (RATE, DEFICIT, "gap_rede", PARTICIPATION, SCORE)),
+            value("greatest(avaliados, 1)", year, "peso"),
+            value(RATE, year - 1, "previous_rate"),
+            value(RATE, year + 1, "next_rate"),
+            value(DEFICIT, year + 1, "next_deficit"),
+        )
     )
     features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
     return wide.where(F.isnotnull(RATE)).selectExpr(MUNICIPALITY, "peso", "next_rate", "next_deficit", *features)
-
-
-def _cross_fit(
-    examples: DataFrame, label: Column, weight: Column, fit: Callable[[DataFrame, _Outcomes], _Line]
-) -> tuple[DataFrame, dict[str, float]]:
-    """Add ``score``, the value of the line fitted on the labelled rows of the other folds."""
-    roles = {"label": label.cast("double"), "weight": weight.cast("double"), "fold": F.pmod(F.xxhash64(MUNICIPALITY), FOLDS)}
-    points = with_standardized(materialize(examples.withColumns(roles)), list(FEATURES))
-    labelled = points.where("label IS NOT NULL").select("fold", "label", "weight", array_to_vector(POINT).alias("features"))
-    folds = labelled.groupBy("fold").agg(
-        *(F.expr(sql) for sql in ("count(*) AS n", "sum(label) AS total", "min(label) AS low", "max(label) AS high"))
-    ).collect()
-
-    def fit_without(fold: int) -> _Line:
-        others = [row for row in folds if row.fold != fold]
-        count = sum(row.n for row in others)
-        varied = len({bound for row in others for bound in (row.low, row.high)}) > 1
-        outcomes = _Outcomes(count, sum(row.total for row in others) / max(count, 1), varied)
-        return fit(labelled.where(F.col("fold") != fold), outcomes)
-
-    lines = in_parallel(examples.sparkSession, fit_without, range(FOLDS))
-    score = F.get(F.array([line.value() for line in lines]), F.col("fold").cast("int"))
-    weights = {name: fmean(line.weights[index] for line in lines) for index, name in enumerate(FEATURES)}
-    return points.withColumn("score", score), weights
-
-
-def _fit_log_odds(training: DataFrame, outcomes: _Outcomes) -> _Line:
-    if not outcomes.learnable:
-        # One imagined case of each kind keeps the odds finite.
-        successes = outcomes.mean * outcomes.count
-        return _Line(math.log((successes + 1) / (outcomes.count - successes + 1)))
-    model = LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=1e-4).fit(training)
-    return _Line(model.intercept, model.coefficients.toArray().tolist())
-
-
-def _fit_change(training: DataFrame, outcomes: _Outcomes) -> _Line:
-    if not outcomes.learnable:
-        return _Line(outcomes.mean)
-    model = LinearRegression(solver="normal", weightCol="weight", regParam=REGULARIZATION).fit(training)
-    return _Line(model.intercept, model.coefficients.toArray().tolist())

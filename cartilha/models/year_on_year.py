@@ -1,11 +1,17 @@
-"""One least-squares line per year that predicts a municipality's rate from its rate the year before."""
+"""One least-squares line per year that predicts a municipality's rate from its rate the year before.
+
+A line's fit and its error both follow from the means and covariances of the pairs. One aggregation
+therefore serves for refitting and for scoring older lines.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import lookup_join
 from cartilha.tables import MUNICIPAL_NETWORK, MUNICIPALITY, RATE, YEAR
 
+# A mean squared error below this share of the variance is the rounding error of an exact fit.
+_NEGLIGIBLE = 1e-13
+
 
 def rate_pairs(results: DataFrame) -> DataFrame:
     """Per municipality and year, the municipal network's rate ``y`` and that of the year before, ``x``."""
@@ -19,30 +25,36 @@ def rate_pairs(results: DataFrame) -> DataFrame:
 
 
 def fit(pairs: DataFrame) -> DataFrame:
-    """Each year's ``intercepto`` and ``inclinacao``; null without two distinct earlier rates."""
-    defined = F.min("x") < F.max("x")
-    return pairs.groupBy(YEAR).agg(
-        F.when(defined, F.regr_intercept("y", "x")).alias("intercepto"),
-        F.when(defined, F.regr_slope("y", "x")).alias("inclinacao"),
+    """Per year: the number of ``pares``, their moments, and the line's ``intercepto`` and ``inclinacao``.
+
+    The line is null without two distinct earlier rates.
+    """
+    moments = pairs.groupBy(YEAR).agg(
+        F.count("*").alias("pares"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.var_pop("x").alias("var_x"),
+        F.var_pop("y").alias("var_y"),
+        F.covar_pop("x", "y").alias("cov_xy"),
+        F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x")).alias("inclinacao"),
     )
-
-
-def compare(pairs: DataFrame, old_models: DataFrame, new_models: DataFrame) -> DataFrame:
-    """Per year, the number of pairs, the new model, and both models' root mean squared errors."""
-    old = old_models.selectExpr(YEAR, "intercepto AS old_intercept", "inclinacao AS old_slope")
-    models = new_models.join(old, YEAR, "left")
-    return (
-        lookup_join(pairs, models, [YEAR])
-        .groupBy(YEAR)
-        .agg(
-            F.count("*").alias("pares"),
-            _rmse("old_intercept", "old_slope").alias("rmse_modelo_antigo"),
-            F.first("intercepto").alias("intercepto"),
-            F.first("inclinacao").alias("inclinacao"),
-            _rmse("intercepto", "inclinacao").alias("rmse_modelo_novo"),
-        )
+    return moments.withColumn("intercepto", F.expr("mean_y - inclinacao * mean_x"))
+
+
+def compare(refitted: DataFrame, old_lines: DataFrame) -> DataFrame:
+    """Each ``fit`` year's new line, with its root mean squared error and that of the old line on the same pairs."""
+    old = old_lines.selectExpr(YEAR, "intercepto AS old_intercept", "inclinacao AS old_slope")
+    return refitted.join(old, YEAR, "left").select(
+        YEAR,
+        "pares",
+        _rmse("old_intercept", "old_slope").alias("rmse_modelo_antigo"),
+        "intercepto",
+        "inclinacao",
+        _rmse("intercepto", "inclinacao").alias("rmse_modelo_novo"),
     )
 
 
 def _rmse(intercept: str, slope: str) -> Column:
-    return F.expr(f"sqrt(avg(pow(y - {intercept} - {slope} * x, 2)))")
+    spread = F.expr(f"var_y - 2 * {slope} * cov_xy + {slope} * {slope} * var_x")
+    bias = F.expr(f"mean_y - {intercept} - {slope} * mean_x")
+    return F.sqrt(F.when(spread < F.col("var_y") * _NEGLIGIBLE, 0.0).otherwise(spread) + bias * bias)

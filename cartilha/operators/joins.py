@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.sizing import is_small
+from cartilha.runtime.sizing import is_small
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. Null keys match nothing.
 
-    A lookup whose input is small is broadcast. A larger one is shuffled, and adaptive execution splits
-    the partitions of hot keys. It can do so only if both sides come straight from the join's own
-    shuffle, but Spark would reuse the shuffle that made the lookup unique. A null-safe comparison
-    partitions on other expressions, which rules that reuse out.
+    The lookup is broadcast only if its input is small. Otherwise both sides are shuffled, and adaptive
+    execution splits the partition of a hot key over many tasks.
+
+    It can do so only if both sides come straight from the join's own shuffle and nothing downstream relies
+    on it. But Spark would reuse the shuffle that made the lookup unique, or that of the join for a later
+    grouping. A null-safe comparison partitions on other expressions, which rules out both.
     """
     key = list(key)
     if is_small(lookup):

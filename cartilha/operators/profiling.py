@@ -1,19 +1,30 @@
-"""Profiles of any set of tables. Each takes DataFrames by name and reports them in a ``tabela`` column."""
+"""Profiles of any set of tables. Each takes DataFrames by name and reports them in a ``tabela`` column.
 
-from collections.abc import Mapping, Sequence
+Windows here only ever see finished counts: one row per table, year or listed value.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import percentage
-from cartilha.operators.ranking import POSITION, top_per_group
-from cartilha.operators.reshape import literal_rows, per_table
+from cartilha.operators.ranking import POSITION, top, top_per_group
+from cartilha.operators.reshape import literal_rows, melt, per_table
 
 NULL_LABEL = "(NULO)"
 
 Tables = Mapping[str, DataFrame]
 
 
+def per_present_columns(
+    tables: Tables, columns: Sequence[str], summarize: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """Stack a summary of each table over those of ``columns`` that it has. Tables with none are skipped."""
+    present = {name: [column for column in columns if column in rows.columns] for name, rows in tables.items()}
+    return per_table({name: summarize(tables[name], found) for name, found in present.items() if found})
+
+
 def row_counts(tables: Tables) -> DataFrame:
     """Each table's ``linhas``; an empty table gives 0."""
     return per_table(tables, lambda rows: rows.selectExpr("count(*) AS linhas"))
@@ -22,17 +33,16 @@ def row_counts(tables: Tables) -> DataFrame:
 def table_sizes(tables: Tables) -> DataFrame:
     """Rows and columns of each table, largest first, with the total of rows."""
     sizes = per_table(tables, lambda rows: rows.selectExpr("count(*) AS linhas", f"{len(rows.columns)} AS colunas"))
-    position = F.row_number().over(Window.orderBy(F.desc("linhas"), "tabela"))
-    total = F.sum("linhas").over(Window.partitionBy())
-    return sizes.select("tabela", position.alias(POSITION), "linhas", "colunas", total.alias("total_linhas"))
+    ranked = top(sizes, [F.desc("linhas"), "tabela"], len(tables))
+    return ranked.selectExpr("tabela", POSITION, "linhas", "colunas", "sum(linhas) OVER () AS total_linhas")
 
 
 def null_counts(tables: Tables) -> DataFrame:
     """The number and percentage of nulls in every column that has any."""
 
     def count(rows: DataFrame) -> DataFrame:
-        counts = rows.selectExpr("count(*) AS _rows", *(f"count(*) - count(`{c}`) AS `{c}`" for c in rows.columns))
-        return counts.unpivot("_rows", None, "coluna", "nulos")
+        nulls = (f"count(*) - count(`{name}`) AS `{name}`" for name in rows.columns)
+        return rows.selectExpr("count(*) AS _rows", *nulls).unpivot("_rows", None, "coluna", "nulos")
 
     share = percentage(F.col("nulos"), F.col("_rows")).alias("percentual")
     return per_table(tables, count).where("nulos > 0").select("tabela", "coluna", "nulos", share)
@@ -58,19 +68,17 @@ def period_coverage(tables: Tables, period: str) -> DataFrame:
     )
 
 
-def cells(tables: Tables, columns: Sequence[str], sql_type: str) -> DataFrame:
-    """One row of ``tabela``, ``coluna`` and ``valor`` for every cell in those ``columns`` that a table has."""
-
-    def melt(rows: DataFrame) -> DataFrame:
-        values = rows.selectExpr(*(f"CAST(`{c}` AS {sql_type}) AS `{c}`" for c in columns if c in rows.columns))
-        return values.unpivot([], None, "coluna", "valor")
+def value_counts(tables: Tables, columns: Sequence[str], sql_type: str = "string") -> DataFrame:
+    """How many ``linhas`` hold each ``valor`` of each categorical ``coluna``, null included.
 
-    return per_table({name: rows for name, rows in tables.items() if set(columns) & set(rows.columns)}, melt)
+    Combinations of the columns are counted first, so only those few are cast and melted, not every row.
+    """
 
+    def count(rows: DataFrame, present: list[str]) -> DataFrame:
+        return melt(rows.groupBy(present).agg(F.count("*").alias("linhas")), ["linhas"], present, sql_type)
 
-def value_counts(tables: Tables, columns: Sequence[str], sql_type: str = "string") -> DataFrame:
-    """How many ``linhas`` hold each value of the columns, null included."""
-    return cells(tables, columns, sql_type).groupBy("tabela", "coluna", "valor").agg(F.count("*").alias("linhas"))
+    combinations = per_present_columns(tables, columns, count)
+    return combinations.groupBy("tabela", "coluna", "valor").agg(F.sum("linhas").alias("linhas"))
 
 
 def commonest_values(tables: Tables, columns: Sequence[str], limit: int) -> DataFrame:

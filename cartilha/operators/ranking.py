@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import lookup_join
-from cartilha.operators.sizing import is_small
-from cartilha.sources.scratch import materialize
+from cartilha.runtime.sizing import is_small
+from cartilha.runtime.scratch import materialize
 
 POSITION = "posicao"
 

@@ -1,12 +1,17 @@
-"""Stacking, pivoting and reducing rows to one per key."""
+"""Stacking, melting, pivoting and reducing rows to one per key.
+
+Aggregates that keep text or structs make Spark sort by the key, which is much faster when the key's
+first column has many values. Callers therefore name the id before the year.
+"""
 
-import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
+
+from cartilha.functions.literals import nested_literal
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,9 +19,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def per_table(
-    tables: Mapping[str, DataFrame], summarize: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def per_table(tables: Mapping[str, DataFrame], summarize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Stack the tables, or a summary of each, under a leading ``tabela`` column with their names."""
     return stack(
         (summarize(rows) if summarize else rows).select(F.lit(name).alias("tabela"), "*")
@@ -26,9 +29,15 @@ def per_table(
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, they have a known size and need no Python worker."""
-    schema = StructType.fromDDL(ddl)
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+    names = StructType.fromDDL(ddl).names
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(nested_literal(records, f"array<struct<{ddl}>>")))
+
+
+def melt(rows: DataFrame, kept: Sequence[str], columns: Sequence[str], sql_type: str) -> DataFrame:
+    """One row per cell of ``columns``: the ``kept`` columns, the cell's ``coluna`` and its ``valor``."""
+    values = rows.selectExpr(*kept, *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name in columns))
+    return values.unpivot(list(kept), None, "coluna", "valor")
 
 
 def pivot_means(
@@ -72,6 +81,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``order``, null counting as lowest. Other columns break ties."""
+    """Each key's row with the greatest ``order``, null counting as lowest. Other columns break ties.
+
+    Like ``first_per_key``, it shrinks a hot key before the shuffle.
+    """
     others = (name for name in rows.columns if name not in (*key, *order))
     return rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_row")).select(*key, "_row.*")

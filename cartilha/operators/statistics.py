@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import round_half_away
 from cartilha.operators.joins import lookup_join
-from cartilha.operators.profiling import Tables, value_counts
+from cartilha.operators.profiling import Tables, per_present_columns
 from cartilha.operators.ranking import running_total
-from cartilha.sources.scratch import materialize_if_large
+from cartilha.operators.reshape import melt
+from cartilha.runtime.scratch import materialize_if_large
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -27,11 +28,10 @@ def describe(tables: Tables, columns: Sequence[str], places: int = 2) -> DataFra
     a running count gives each value its range of ranks, and the quartiles are read off at their ranks.
     """
     column = ["tabela", "coluna"]
-    counts = value_counts(tables, columns, "double").withColumn("n", F.expr("IF(valor IS NULL, 0, linhas)"))
-    histogram = materialize_if_large(counts)
-    totals = materialize_if_large(
-        histogram.groupBy(column).agg(F.sum("n").alias("contagem"), F.expr("try_divide(sum(valor * n), sum(n)) AS media"))
-    )
+    cells = per_present_columns(tables, columns, lambda rows, present: melt(rows, [], present, "double"))
+    histogram = materialize_if_large(cells.groupBy(*column, "valor").agg(F.count("valor").alias("n")))
+    mean = F.try_divide(F.sum(F.col("valor") * F.col("n")), F.sum("n"))
+    totals = materialize_if_large(histogram.groupBy(column).agg(F.sum("n").alias("contagem"), mean.alias("media")))
     ranked = lookup_join(running_total(histogram, column, ["valor"], F.col("n"), "up_to"), totals, column)
     statistics = {
         "media": F.first("media"),

@@ -70,7 +70,7 @@ def target_network_match(results: DataFrame, targets: DataFrame) -> DataFrame:
 
     Targets don't carry a network code; the code whose rates they repeat is the one they refer to.
     """
-    key = [YEAR, MUNICIPALITY]
+    key = [MUNICIPALITY, YEAR]
     target_rates = targets.select(*key, RATE).dropna(subset=MUNICIPALITY).distinct()
     with_target = target_rates.select(key).distinct()
     result_rates = results.select(*key, RATE, "rede").dropna(subset="rede").distinct()

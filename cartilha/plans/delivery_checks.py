@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.csv_text import split_fields
+from cartilha.functions.csv_text import header_position, split_fields
 from cartilha.functions.parsing import without_null_markers
-from cartilha.operators.joins import lookup_join
-from cartilha.operators.reshape import literal_rows, stack
-from cartilha.sources.landing import Delivery, table_name
+from cartilha.operators.reshape import stack
+from cartilha.sources.landing import Delivery, is_file_of, missing_files, names_by_table, table_name
 from cartilha.tables import SOURCES
 
 BYTES_PER_MB = 1024 * 1024
@@ -17,29 +16,31 @@ TYPE_NAMES = ["vazio", "inteiro", "decimal", "texto"]
 _INTEGER = r"^-?[0-9]+\z"
 _DECIMAL = r"^-?[0-9]+\.[0-9]+\z"
 
+NO_EXAMPLE = "N/A"
+
 
 def file_inventory(delivery: Delivery) -> DataFrame:
     """Every file as expected or extra, with its size, and a row for each expected name that is missing."""
-    expected = F.col("arquivo").isin([table.file_name for table in SOURCES])
     present = delivery.files.select(
         "caminho",
         "arquivo",
-        F.when(expected, "encontrado").otherwise("extra").alias("status"),
+        F.when(is_file_of(SOURCES), "encontrado").otherwise("extra").alias("status"),
         (F.col("bytes") / BYTES_PER_MB).alias("tamanho_mb"),
     )
-    return stack([present, delivery.missing(SOURCES).withColumn("status", F.lit("faltando"))])
+    return stack([present, missing_files(delivery.files, SOURCES).withColumn("status", F.lit("faltando"))])
+
+
+def failed_files(delivery: Delivery) -> DataFrame:
+    """The expected files that ingestion would refuse, each with its ``erro``."""
+    return delivery.files.where(is_file_of(SOURCES) & F.isnotnull("erro")).select(table_name(), "caminho", "erro")
 
 
 def header_drift(delivery: Delivery) -> DataFrame:
     """The files whose header lacks, adds, repeats or reorders columns, compared with the declared table."""
-    headers = [(table.file_name, ",".join(table.delivered_columns)) for table in SOURCES]
-    declared = literal_rows(delivery.files.sparkSession, headers, "arquivo string, declared string")
-    compared = lookup_join(delivery.files, declared, ["arquivo"], "inner").where("cabecalho != declared")
-    names = compared.select(
-        "caminho", table_name(), split_fields(F.col("cabecalho")).alias("found"), F.split("declared", ",").alias("wanted")
-    )
+    declared = names_by_table({table: table.delivered_columns for table in SOURCES})
+    headers = delivery.files.select("caminho", table_name(), F.col("nomes").alias("found"), declared.alias("wanted"))
     # An intersection keeps the order of its first argument, so the two differ if the order does.
-    return names.where("found != wanted").selectExpr(
+    return headers.where("found != wanted").selectExpr(
         "caminho",
         "tabela",
         "array_join(sort_array(array_except(wanted, found)), ',') AS faltando",
@@ -49,26 +50,34 @@ def header_drift(delivery: Delivery) -> DataFrame:
 
 
 def column_types(delivery: Delivery) -> DataFrame:
-    """For every column in any header: the files that have it, its values, their narrowest type, an example."""
-    names = F.explode(F.array_distinct(split_fields(F.col("cabecalho")))).alias("coluna")
-    columns = delivery.files.select("arquivo", names).groupBy("arquivo", "coluna").agg(F.count("*").alias("arquivos"))
+    """For every column of the readable files: how many have it, its values, their narrowest type, an example.
 
-    # Values are summed up by header and position first, so that names are looked up once per layout.
-    value = F.col("valor")
-    width = F.when(value.rlike(_INTEGER), 1).when(value.rlike(_DECIMAL), 2).otherwise(3)
-    by_position = (
-        delivery.lines.select("arquivo", "cabecalho", F.posexplode(split_fields(F.col("linha"))).alias("posicao", "valor"))
-        .where(without_null_markers(value).isNotNull())
-        .groupBy("arquivo", "cabecalho", "posicao")
-        .agg(F.count("*").alias("valores"), F.max(width).alias("largura"), F.min(value).alias("exemplo"))
+    Lines that differ only in their digits have the same types and the same empty fields. So only one line
+    of each such shape is split, and it counts for all of them.
+    """
+    headers = (
+        delivery.files.where(is_file_of(SOURCES) & F.isnull("erro"))
+        .groupBy("arquivo", "cabecalho")
+        .agg(F.count("*").alias("files"))
+    )
+    shapes = (
+        delivery.lines(SOURCES)
+        .groupBy(F.regexp_replace("linha", "[0-9]+", "0").alias("shape"), "arquivo", "cabecalho")
+        .agg(F.count("*").alias("lines"), F.min("linha").alias("linha"))
     )
-    by_name = (
-        by_position.withColumn("nomes", split_fields(F.col("cabecalho")))
-        .withColumn("coluna", F.get("nomes", "posicao"))
-        .where("array_position(nomes, coluna) = posicao + 1")
-        .groupBy("arquivo", "coluna")
-        .agg(F.sum("valores").alias("preenchidos"), F.max("largura").alias("largura"), F.min("exemplo").alias("exemplo"))
+    field = F.get("campos", header_position(F.col("nomes"), F.col("coluna")))
+    cells = (
+        stack([headers, shapes])
+        .withColumns({"nomes": split_fields(F.col("cabecalho")), "campos": split_fields(F.col("linha"))})
+        .withColumn("coluna", F.explode(F.array_distinct("nomes")))
+        .withColumn("valor", without_null_markers(field))
+    )
+    value = F.col("valor")
+    width = F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(value.rlike(_DECIMAL), 2).otherwise(3)
+    columns = cells.groupBy("coluna", "arquivo").agg(
+        F.sum("files").alias("arquivos"),
+        F.sum(F.when(value.isNull(), 0).otherwise(F.col("lines"))).alias("preenchidos"),
+        F.get(F.lit(TYPE_NAMES), F.max(width)).alias("tipo"),
+        F.coalesce(F.min(value), F.lit(NO_EXAMPLE)).alias("exemplo"),
     )
-    profiled = columns.join(by_name, ["arquivo", "coluna"], "left").fillna({"preenchidos": 0, "largura": 0, "exemplo": "N/A"})
-    type_name = F.get(F.lit(TYPE_NAMES), "largura").alias("tipo")
-    return profiled.select(table_name(), "coluna", "arquivos", "preenchidos", type_name, "exemplo")
+    return columns.select(table_name(), "coluna", "arquivos", "preenchidos", "tipo", "exemplo")

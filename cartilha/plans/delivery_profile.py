@@ -1,6 +1,7 @@
 """One report on a whole CSV delivery, to read before deciding to ingest it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,78 +11,102 @@ from cartilha import tables
 from cartilha.operators import profiling
 from cartilha.operators.profiling import Tables
 from cartilha.operators.reshape import stack
-from cartilha.operators.statistics import describe
-from cartilha.plans import coverage, delivery_checks, dictionary, identifiers
-from cartilha.plans.lookups import CODED_COLUMNS
-from cartilha.session import in_parallel
-from cartilha.sources.landing import Delivery, table_name
-from cartilha.sources.scratch import materialize
-from cartilha.tables import PARTICIPATION, RATE, SCORE, SOURCES, TARGET, TARGET_YEARS, YEAR
+from cartilha.plans import coverage, delivery_checks, dictionary, identifiers, source_profiles
+from cartilha.runtime.concurrency import in_parallel
+from cartilha.runtime.scratch import materialize
+from cartilha.sources.landing import Delivery
+from cartilha.tables import SOURCES, YEAR
 
-# The first and the last target stand for all seven.
-DESCRIBED_COLUMNS = (RATE, SCORE, f"{TARGET}_{TARGET_YEARS[0]}", f"{TARGET}_{TARGET_YEARS[-1]}", PARTICIPATION)
-COMMONEST_VALUES = 10
+
+class Section(NamedTuple):
+    """A part of the report: the profile behind it, and the columns that say what each of its rows is about."""
+
+    name: str
+    subject: Sequence[str]
+    compute: Callable[[], DataFrame]
 
 
 def profile(delivery: Delivery) -> DataFrame:
     """One row per finding: ``secao``, ``tabela``, ``item``, ``metrica``, and a number ``valor`` or a ``texto``.
 
-    The sections cover files, sizes, types, nulls, years, the dictionary, ids, statistics, categories and
-    key coverage. All but the first read the files that would be ingested, records without a year included.
+    The sections cover files, headers, types, sizes, nulls, years, the dictionary, ids, statistics, categories
+    and key coverage. Those on records read the files that would be ingested, records without a year included.
     """
     spark = delivery.files.sparkSession
-    expected = delivery.only(SOURCES).materialized()
-    failures = materialize(expected.failures())
-    readable = expected.without(failures)
-    records = in_parallel(spark, lambda table: materialize(readable.records(table).drop("caminho")), SOURCES)
+    records = in_parallel(spark, lambda table: materialize(delivery.records(table).drop("caminho")), SOURCES)
     sources = {table.name: rows for table, rows in zip(SOURCES, records)}
-    with_ids = _subset(sources, tables.MUNICIPAL_RESULTS, tables.MUNICIPAL_TARGETS, tables.PUPILS)
-    with_codes = _subset(sources, tables.MUNICIPAL_RESULTS, tables.STATE_RESULTS, tables.PUPILS)
-    codes, states, names = (sources[table.name] for table in tables.LOOKUPS)
+    sections = [*_file_sections(delivery), *_value_sections(sources), *_key_sections(sources)]
+    # Each section is a job of its own. As one plan, all of them would be optimized again after every stage.
+    return stack(in_parallel(spark, lambda section: materialize(_findings(section)), sections))
+
 
+def _file_sections(delivery: Delivery) -> list[Section]:
     def inventory() -> DataFrame:
         files = delivery_checks.file_inventory(delivery).groupBy("arquivo", "status")
         return files.agg(F.count("caminho").alias("arquivos"), F.sum("tamanho_mb").alias("tamanho_mb"))
 
-    sections = [
-        ("inventario", ["arquivo"], inventory),
-        ("falhas", ["caminho"], lambda: failures.select(table_name(), "caminho", "erro")),
-        ("dimensoes", [], lambda: profiling.table_sizes(sources)),
-        ("tipos", ["coluna"], lambda: delivery_checks.column_types(readable)),
-        ("nulos", ["coluna"], lambda: profiling.null_counts(sources)),
-        ("anos", [YEAR], lambda: profiling.period_coverage(sources, YEAR).select("tabela", YEAR, "linhas", "estatica")),
-        ("dicionario", ["nome_coluna"], lambda: dictionary.summary(codes).withColumnRenamed("id_tabela", "tabela")),
-        ("codigos_sem_rotulo", ["coluna", "codigo"], lambda: dictionary.undecoded_codes(with_codes, codes)),
-        ("comprimento_dos_ids", ["comprimento"], lambda: identifiers.id_lengths(with_ids)),
-        ("prefixos_desconhecidos", ["prefixo"], lambda: identifiers.unknown_prefixes(with_ids, states)),
-        ("municipios_por_uf", ["uf"], lambda: identifiers.municipalities_per_state(with_ids, states)),
-        ("nomes", ["metrica"], lambda: identifiers.name_crosswalk_metrics(names, sources[tables.MUNICIPAL_RESULTS.name])),
-        ("estatisticas", ["coluna"], lambda: describe(sources, DESCRIBED_COLUMNS)),
-        ("categorias", ["coluna", "valor"], lambda: profiling.commonest_values(sources, CODED_COLUMNS, COMMONEST_VALUES)),
-        ("cobertura_de_chaves", ["comparacao"], lambda: coverage.entity_overlap(sources)),
+    def drift() -> DataFrame:
+        files = delivery_checks.header_drift(delivery).groupBy("tabela")
+        return files.agg(
+            F.count_if(F.col("faltando") != "").alias("com_colunas_faltando"),
+            F.count_if(F.col("extras") != "").alias("com_colunas_extras"),
+            F.count_if("reordenado").alias("reordenados"),
+        )
+
+    return [
+        Section("inventario", ["arquivo"], inventory),
+        Section("falhas", ["caminho"], lambda: delivery_checks.failed_files(delivery)),
+        Section("cabecalhos", [], drift),
+        Section("tipos", ["coluna"], lambda: delivery_checks.column_types(delivery)),
+    ]
+
+
+def _value_sections(sources: Tables) -> list[Section]:
+    def years() -> DataFrame:
+        return profiling.period_coverage(sources, YEAR).select("tabela", YEAR, "linhas", "estatica")
+
+    return [
+        Section("dimensoes", [], lambda: profiling.table_sizes(sources)),
+        Section("nulos", ["coluna"], lambda: profiling.null_counts(sources)),
+        Section("anos", [YEAR], years),
+        Section("estatisticas", ["coluna"], lambda: source_profiles.measure_statistics(sources)),
+        Section("categorias", ["coluna", "valor"], lambda: source_profiles.commonest_categories(sources)),
+        Section("redes", ["rede"], lambda: source_profiles.network_presence(sources)),
     ]
-    return stack(in_parallel(spark, lambda section: _findings(*section), sections))
 
 
-def _subset(sources: Tables, *which: tables.Table) -> Tables:
-    return {table.name: sources[table.name] for table in which}
+def _key_sections(sources: Tables) -> list[Section]:
+    def subset(*which: tables.Table) -> Tables:
+        return {table.name: sources[table.name] for table in which}
+
+    results = sources[tables.MUNICIPAL_RESULTS.name]
+    with_ids = subset(tables.MUNICIPAL_RESULTS, tables.MUNICIPAL_TARGETS, tables.PUPILS)
+    with_codes = subset(tables.MUNICIPAL_RESULTS, tables.STATE_RESULTS, tables.PUPILS)
+    codes, states, names = subset(*tables.LOOKUPS).values()
+    return [
+        Section("dicionario", ["id_tabela", "nome_coluna"], lambda: dictionary.summary(codes)),
+        Section("codigos_sem_rotulo", ["coluna", "codigo"], lambda: dictionary.undecoded_codes(with_codes, codes)),
+        Section("comprimento_dos_ids", ["comprimento"], lambda: identifiers.id_lengths(with_ids)),
+        Section("prefixos_desconhecidos", ["prefixo"], lambda: identifiers.unknown_prefixes(with_ids, states)),
+        Section("municipios_por_uf", ["uf"], lambda: identifiers.municipalities_per_state(with_ids, states)),
+        Section("nomes", ["metrica"], lambda: identifiers.name_crosswalk_metrics(names, results)),
+        Section("cobertura_de_chaves", ["comparacao"], lambda: coverage.entity_overlap(sources)),
+    ]
 
 
-def _findings(section: str, item_columns: Sequence[str], compute) -> DataFrame:
+def _findings(section: Section) -> DataFrame:
     """Turn each column of a profile, other than those that name its subject, into a row."""
-    rows = compute()
-    table = "tabela" if "tabela" in rows.columns else "string(NULL)"
-    item = "".join(f", string({name})" for name in item_columns)
+    rows = section.compute()
     metrics = [
         f"'{field.name}', double({field.name}), string(NULL)"
         if isinstance(field.dataType, NumericType)
         else f"'{field.name}', double(NULL), string({field.name})"
         for field in rows.schema
-        if field.name not in ("tabela", *item_columns)
+        if field.name not in ("tabela", *section.subject)
     ]
-    return rows.selectExpr(
-        f"'{section}' AS secao",
-        f"{table} AS tabela",
-        f"concat_ws('='{item}) AS item",
-        f"stack({len(metrics)}, {', '.join(metrics)}) AS (_metric, _number, _text)",
+    return rows.select(
+        F.lit(section.name),
+        F.col("tabela") if "tabela" in rows.columns else F.lit(None).cast("string"),
+        F.concat_ws("/", *(F.col(name).cast("string") for name in section.subject)),
+        F.expr(f"stack({len(metrics)}, {', '.join(metrics)}) AS (_metric, _number, _text)"),
     ).toDF("secao", "tabela", "item", "metrica", "valor", "texto")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.operators.profiling import Tables, value_counts
 from cartilha.operators.ranking import top_per_group
 from cartilha.operators.reshape import literal_rows
-from cartilha.plans.lookups import CODED_COLUMNS
+from cartilha.tables import CODED_COLUMNS
 
 EXAMPLE_CODES = 5
 

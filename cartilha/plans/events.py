@@ -16,14 +16,15 @@ from cartilha.operators.reshape import last_per_key
 from cartilha.operators.upsert import upsert
 from cartilha.plans.lookups import decode, with_name, with_state
 from cartilha.sources.bronze import Bronze
-from cartilha.sources.scratch import materialize, materialized
+from cartilha.runtime.scratch import materialize, materialized
 from cartilha.sources.staging import Reason
 from cartilha.tables import EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, ORIGIN, RATE, UPDATED_AT, YEAR
 
-STREAM_ORIGIN = "streaming"
-
 # Two codes can share a label, and it is the label that identifies a network.
-UPSERT_KEY = (YEAR, MUNICIPALITY, "rede")
+UPSERT_KEY = (MUNICIPALITY, YEAR, "rede")
+
+# Archived events lack what staging records about a file. They arrived when they landed in Bronze.
+_STAGING_DEFAULTS = {"recebido_em": LOAD_STAMP, "id_objeto": "bigint(NULL)", "defeito": "string(NULL)"}
 
 # The Silver columns that an event sets, and the event columns they come from.
 _ASSIGNMENTS = {
@@ -45,11 +46,10 @@ class Winner(Enum):
 def resolve(events: DataFrame, bronze: Bronze) -> DataFrame:
     """Add each event's state ``uf``, its network label ``rede``, and ``motivo``, why it can't be applied.
 
-    Works on batches and on streams. Events without an arrival time arrived when they landed in Bronze.
+    Works on batches and on streams.
     """
     dictionary, state_prefixes = bronze.newest_of([tables.DICTIONARY, tables.STATE_PREFIXES]).values()
-    defaults = {"recebido_em": LOAD_STAMP, "id_objeto": "bigint(NULL)", "defeito": "string(NULL)"}
-    events = events.selectExpr("*", *(f"{sql} AS {name}" for name, sql in defaults.items() if name not in events.columns))
+    absent = {name: F.expr(sql) for name, sql in _STAGING_DEFAULTS.items() if name not in events.columns}
     defect = F.col("defeito")
     reason = (
         F.when(defect != Reason.INVALID_RATE, defect)
@@ -57,8 +57,8 @@ def resolve(events: DataFrame, bronze: Bronze) -> DataFrame:
         .when(F.isnull("rede"), Reason.UNKNOWN_NETWORK)
         .otherwise(defect)
     )
-    placed = with_state(events, state_prefixes)
-    return decode(placed, dictionary, tables.MUNICIPAL_RESULTS, "rede").withColumn("motivo", reason)
+    placed = with_state(events.withColumns(absent), state_prefixes)
+    return decode(placed, dictionary, tables.MUNICIPAL_RESULTS, ("rede",)).withColumn("motivo", reason)
 
 
 def winning_updates(resolved: DataFrame, bronze: Bronze, winner: Winner = Winner.LAST_ARRIVAL) -> DataFrame:
@@ -66,7 +66,7 @@ def winning_updates(resolved: DataFrame, bronze: Bronze, winner: Winner = Winner
     candidates = resolved.where("motivo IS NULL").selectExpr(
         *UPSERT_KEY, "uf", "rede_codigo", *(f"{source} AS {name}" for name, source in _ASSIGNMENTS.items())
     )
-    winners = last_per_key(candidates, UPSERT_KEY, winner.value).withColumn(ORIGIN, F.lit(STREAM_ORIGIN))
+    winners = last_per_key(candidates, UPSERT_KEY, winner.value).withColumn(ORIGIN, F.lit(tables.STREAM_ORIGIN))
     return with_name(winners, bronze.newest(tables.MUNICIPALITY_NAMES))
 
 
@@ -97,7 +97,9 @@ def replay(lake: Lake, winner: Winner = Winner.LAST_ARRIVAL) -> DataFrame:
     with materialized(winning_updates(resolve(lake.events(), lake.bronze), lake.bronze, winner)) as updates:
         changes = materialize(
             updates.join(before, list(UPSERT_KEY), "left").selectExpr(
-                *UPSERT_KEY,
+                YEAR,
+                MUNICIPALITY,
+                "rede",
                 "ultimo_evento_id AS evento_id",
                 "coalesce(linhas_atualizadas, 0) AS linhas_atualizadas",
                 "taxa_anterior",

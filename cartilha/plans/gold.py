@@ -4,13 +4,14 @@ Each grain has its own source; nothing is rolled up. Indicator rows and their ra
 tables, which results only enrich. Streamed rates therefore show in the gap table, not in the indicator.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha import tables
+from cartilha.errors import MissingSettingError
 from cartilha.functions.targets import own_year_target
 from cartilha.functions.times import iso_text
 from cartilha.lake import Lake
@@ -19,10 +20,10 @@ from cartilha.operators.reshape import first_per_key, pivot_means
 from cartilha.plans import silver
 from cartilha.plans.lookups import in_known_states
 from cartilha.plans.silver import Recipe
-from cartilha.runs import Change, Outcome, RunSummary, Status, Years, ignored, write_tables
-from cartilha.session import in_parallel
+from cartilha.runs import Outcome, RunSummary, Status, Years, write_dependants, write_tables
 from cartilha.sources.bronze import Bronze
-from cartilha.tables import DEFICIT, MUNICIPALITY, PARTICIPATION, RATE, SCORE, STATE, TARGET, YEAR, Table
+from cartilha.sources.loads import Change
+from cartilha.tables import DEFICIT, MUNICIPALITY_YEAR, PARTICIPATION, RATE, SCORE, STATE_YEAR, TARGET, Table
 
 # Below this percentage of pupils tested, a rate is flagged as unreliable.
 MIN_RELIABLE_PARTICIPATION = 85
@@ -51,30 +52,32 @@ def indicator(targets: DataFrame) -> DataFrame:
 
 def municipal_indicator(targets: DataFrame, results: DataFrame, state_prefixes: DataFrame) -> DataFrame:
     """Municipal targets are set for the municipal network, so its results give the name and the score."""
-    key = [YEAR, MUNICIPALITY]
-    scores = _lowest_grade(results, tables.MUNICIPAL_NETWORK, key, "nome_municipio")
-    return lookup_join(in_known_states(indicator(targets), state_prefixes), scores, key)
+    scores = _lowest_grade(results, tables.MUNICIPAL_NETWORK, MUNICIPALITY_YEAR, "nome_municipio")
+    return lookup_join(in_known_states(indicator(targets), state_prefixes), scores, MUNICIPALITY_YEAR)
 
 
 def state_indicator(targets: DataFrame, results: DataFrame) -> DataFrame:
     """State targets are set for all public schools, so the public network's results give the score."""
-    key = [YEAR, STATE]
-    return lookup_join(indicator(targets), _lowest_grade(results, tables.PUBLIC_NETWORK, key), key)
+    return lookup_join(indicator(targets), _lowest_grade(results, tables.PUBLIC_NETWORK, STATE_YEAR), STATE_YEAR)
 
 
 def network_gaps(results: DataFrame, grain: Sequence[str], attributes: Sequence[str] = ()) -> DataFrame:
     """Mean rate and score of each network over all grades, with the municipal minus the state network's."""
-    means = pivot_means(results.dropna(subset=list(grain)), grain, "rede", NETWORK_SUFFIXES, [RATE, SCORE], attributes)
-    gaps = {f"gap_{m}_municipal_estadual": F.expr(f"{m}_municipal - {m}_estadual") for m in (RATE, SCORE)}
-    return means.withColumns(gaps)
+    measures = (RATE, SCORE)
+    means = pivot_means(results.dropna(subset=grain), grain, "rede", NETWORK_SUFFIXES, measures, attributes)
+    return means.withColumns(
+        {f"gap_{name}_municipal_estadual": F.col(f"{name}_municipal") - F.col(f"{name}_estadual") for name in measures}
+    )
 
 
 def municipal_gaps(results: DataFrame) -> DataFrame:
-    return network_gaps(results, [YEAR, MUNICIPALITY], ["uf", "nome_municipio"])
+    """``network_gaps`` of each municipality and year, with its state and name."""
+    return network_gaps(results, MUNICIPALITY_YEAR, ["uf", "nome_municipio"])
 
 
 def state_gaps(results: DataFrame) -> DataFrame:
-    return network_gaps(results, [YEAR, STATE])
+    """``network_gaps`` of each state and year."""
+    return network_gaps(results, STATE_YEAR)
 
 
 RECIPES = {
@@ -89,32 +92,25 @@ RECIPES = {
 }
 
 
-def derive(bronze: Bronze, table: Table, years: Years = None) -> DataFrame:
-    """A Gold table straight from Bronze, with nothing stored on the way and so without streamed values."""
-
-    def read_silver(source: Table) -> DataFrame:
-        rows = silver.derive(bronze, source)
-        return rows if years is None else rows.where(F.col(YEAR).isin(list(years)))
-
-    return _build(table, bronze, read_silver)
-
-
 def rebuild(lake: Lake, which: Iterable[Table] = tables.GOLD) -> RunSummary:
     """Replace every year that the stored Silver tables hold."""
     return RunSummary(write_tables(lake.spark, dict.fromkeys(which), partial(_store, lake)))
 
 
 def refresh(lake: Lake, changes: Iterable[Change]) -> RunSummary:
-    """Replace the changed years, once each, in the tables that read the changed Silver tables."""
-    work: dict[Table, set[int]] = {}
-    unused = []
-    for name, year in dict.fromkeys(changes):
-        affected = dependants(name) if year is not None else []
-        for table in affected:
-            work.setdefault(table, set()).add(year)
-        if not affected:
-            unused.append((name, year))
-    return RunSummary(write_tables(lake.spark, work, partial(_store, lake)) + ignored(unused))
+    """Replace the changed years, once each, in the tables that read the changed Silver tables.
+
+    The national indicator is a single file, so any change replaces all of its years.
+    """
+    return RunSummary(write_dependants(lake.spark, changes, dependants, partial(_store, lake)))
+
+
+def register(lake: Lake) -> None:
+    """Declare all five tables in the lake's database and make their partitions visible to SQL."""
+    if not lake.catalog:
+        raise MissingSettingError("the lake has no database to register its Gold tables in")
+    for table in tables.GOLD:
+        lake.catalog.register(lake.table(table))
 
 
 def silver_inputs(which: Iterable[Table]) -> list[Table]:
@@ -128,26 +124,38 @@ def dependants(silver_name: str) -> list[Table]:
     return [table for table in tables.GOLD if any(source.name == silver_name for source in silver_inputs([table]))]
 
 
+def derive(bronze: Bronze, table: Table) -> DataFrame:
+    """A Gold table straight from Bronze, with nothing stored on the way and so without streamed values."""
+    return derive_all(bronze, [table])[table]
+
+
+def derive_all(bronze: Bronze, which: Collection[Table]) -> dict[Table, DataFrame]:
+    """``derive`` for several tables, in the order given."""
+    silver_rows = silver.derive_all(bronze, silver_inputs(which))
+    return {table: _build(table, silver_rows, bronze) for table in which}
+
+
 def _lowest_grade(results: DataFrame, network: str, key: Sequence[str], *carried: str) -> DataFrame:
     """One result per key: the network's row of the lowest grade, and among those of the lowest score."""
     candidates = results.where(F.col("rede") == network).select(*key, "serie_codigo", SCORE, *carried)
     return first_per_key(candidates, key, ["serie_codigo", SCORE]).drop("serie_codigo")
 
 
-def _build(table: Table, bronze: Bronze, read_silver: Callable[[Table], DataFrame]) -> DataFrame:
-    def read(source: Table) -> DataFrame:
-        return read_silver(source) if source in tables.SILVER else bronze.newest(source)
-
+def _build(table: Table, silver_rows: Mapping[Table, DataFrame], bronze: Bronze) -> DataFrame:
     build, inputs = RECIPES[table]
-    return table.conform(build(*in_parallel(bronze.spark, read, inputs)))
+    frames = (bronze.newest(source) if source in tables.LOOKUPS else silver_rows[source] for source in inputs)
+    return table.conform(build(*frames))
 
 
-def _store(lake: Lake, table: Table, years: Years) -> Outcome:
-    base, stored = RECIPES[table].inputs[0], lake.table(table)
+def _store(lake: Lake, table: Table, years: Years) -> list[Outcome]:
+    base, stored = RECIPES[table].base, lake.table(table)
     if years is None or not table.partition_by:
         years = lake.table(base).years()
-    rows = _build(table, lake.bronze, lambda source: lake.table(source).read(years, missing_ok=source is not base))
-    written = stored.replace_years(rows, years) if table.partition_by else stored.write(rows)
+    silver_rows = {
+        source: lake.table(source).read(years, missing_ok=source is not base) for source in silver_inputs([table])
+    }
+    rows = _build(table, silver_rows, lake.bronze)
+    written = stored.replace_years(rows, years) if table.partition_by else stored.write(rows, years)
     if lake.catalog:
         lake.catalog.register(stored)
-    return Outcome(table.name, Status.WRITTEN, tuple(sorted(years)), written)
+    return [Outcome(table.name, year, Status.WRITTEN, count) for year, count in written.rows_by_year.items()]

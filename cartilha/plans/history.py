@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from cartilha import tables
 from cartilha.operators.joins import lookup_join
-from cartilha.operators.reshape import per_table
-from cartilha.plans.lookups import CODED_COLUMNS, decode, with_name, with_state
-from cartilha.session import in_parallel
+from cartilha.operators.reshape import melt, per_table, stack
+from cartilha.plans.lookups import label_entries, name_entries, state_entries, state_prefix
+from cartilha.runtime.concurrency import in_parallel
+from cartilha.runtime.scratch import materialize_if_large
 from cartilha.sources.bronze import Bronze
-from cartilha.sources.scratch import materialize_if_large
-from cartilha.tables import LOAD_STAMP, MUNICIPALITY, RATE, YEAR, Table
-
-_RESOLVED_COLUMNS = (*CODED_COLUMNS, "uf", "nome_municipio")
+from cartilha.tables import CODED_COLUMNS, LOAD_STAMP, MUNICIPALITY, RATE, YEAR, Table
 
 
 def snapshot_catalog(bronze: Bronze, which: Sequence[Table] = tables.SOURCES) -> DataFrame:
@@ -25,28 +23,30 @@ def snapshot_catalog(bronze: Bronze, which: Sequence[Table] = tables.SOURCES) ->
     return snapshots.withColumn("mais_recente", F.col(LOAD_STAMP) == newest)
 
 
-def rate_revisions(history: DataFrame, cell: Sequence[str]) -> DataFrame:
+def rate_revisions(history: DataFrame, entity: str) -> DataFrame:
     """The cells that each load added, withdrew or corrected, compared with that year's load before it.
 
-    Each row takes part in two comparisons: as the new side of its own load's and as the old side of the
-    next load's. One aggregation then settles all comparisons, with no join between loads.
+    A cell is one ``entity``'s grade and network. Each row takes part in two comparisons: as the new side
+    of its own load's and as the old side of the next load's. One aggregation then settles all of them,
+    with no join between loads.
     """
+    cell = (entity, "serie", "rede")
     in_order = Window.partitionBy(YEAR).orderBy(LOAD_STAMP)
-    loads = history.select(YEAR, LOAD_STAMP).distinct().withColumns(
-        {"_previous": F.lag(LOAD_STAMP).over(in_order), "_next": F.lead(LOAD_STAMP).over(in_order)}
-    )
+    neighbours = {"previous_load": F.lag(LOAD_STAMP).over(in_order), "next_load": F.lead(LOAD_STAMP).over(in_order)}
+    loads = history.select(YEAR, LOAD_STAMP).distinct().withColumns(neighbours)
     sides = lookup_join(history, materialize_if_large(loads), [YEAR, LOAD_STAMP]).selectExpr(
         YEAR,
         *cell,
         RATE,
-        f"stack(2, true, IF(_previous IS NULL, NULL, {LOAD_STAMP}), false, _next) AS (is_new, later_load)",
+        f"stack(2, true, IF(previous_load IS NULL, NULL, {LOAD_STAMP}), false, next_load) AS (is_new, later_load)",
     )
     is_new = F.col("is_new")
+    change = F.when(F.every(is_new), "incluido").when(F.every(~is_new), "removido").otherwise("alterado")
     compared = (
         sides.dropna(subset="later_load")
         .groupBy(YEAR, F.col("later_load").alias(LOAD_STAMP), *cell)
         .agg(
-            F.when(F.every(is_new), "incluido").when(F.every(~is_new), "removido").otherwise("alterado").alias("mudanca"),
+            change.alias("mudanca"),
             F.max(F.when(~is_new, F.col(RATE))).alias("taxa_anterior"),
             F.max(F.when(is_new, F.col(RATE))).alias("taxa_nova"),
         )
@@ -57,22 +57,31 @@ def rate_revisions(history: DataFrame, cell: Sequence[str]) -> DataFrame:
 def lookup_change_impact(bronze: Bronze) -> DataFrame:
     """Per year and derived column, the municipal results that the newest lookups resolve differently.
 
-    A new lookup announces no year, so this shows which years need a rebuild.
+    A new lookup announces no year, so this shows which years need a rebuild. Rows are counted by the key
+    they look up, and only those counts meet the entries that changed.
     """
     results, *newest = bronze.newest_of([tables.MUNICIPAL_RESULTS, *tables.LOOKUPS]).values()
-    previous = in_parallel(bronze.spark, lambda table: _previous_load(bronze, table), tables.LOOKUPS)
-    rows = results.select(YEAR, MUNICIPALITY, *CODED_COLUMNS)
-    both = _resolve(_resolve(rows, "old", *previous), "new", *newest)
-    changes = [
-        F.expr(
-            f"named_struct('coluna', '{name}',"
-            f" 'ganhos', count_if(old_{name} IS NULL AND new_{name} IS NOT NULL),"
-            f" 'perdidos', count_if(old_{name} IS NOT NULL AND new_{name} IS NULL),"
-            f" 'alterados', count_if(old_{name} != new_{name}))"
-        )
-        for name in _RESOLVED_COLUMNS
-    ]
-    return both.groupBy(YEAR).agg(F.array(changes).alias("changes")).select(YEAR, F.inline("changes"))
+    previous = in_parallel(bronze.spark, lambda lookup: _previous_load(bronze, lookup), tables.LOOKUPS)
+    entry = ["chave", "coluna"]
+    changed = (
+        stack([_entries("old", *previous), _entries("new", *newest)])
+        .groupBy(entry)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where("old IS DISTINCT FROM new")
+    )
+    keyed = results.withColumns({"uf": state_prefix(), "nome_municipio": F.col(MUNICIPALITY)})
+    usage = (
+        melt(keyed, [YEAR], [*CODED_COLUMNS, "uf", "nome_municipio"], "string")
+        .groupBy(F.col("valor").alias("chave"), "coluna", YEAR)
+        .agg(F.count("*").alias("linhas"))
+    )
+    kinds = {
+        "ganhos": "old IS NULL AND new IS NOT NULL",
+        "perdidos": "old IS NOT NULL AND new IS NULL",
+        "alterados": "old != new",
+    }
+    counts = (F.expr(f"sum(IF({condition}, linhas, 0)) AS {kind}") for kind, condition in kinds.items())
+    return lookup_join(usage, changed, entry).groupBy(YEAR, "coluna").agg(*counts)
 
 
 def _previous_load(bronze: Bronze, lookup: Table) -> DataFrame:
@@ -83,8 +92,11 @@ def _previous_load(bronze: Bronze, lookup: Table) -> DataFrame:
     return bronze.newest(lookup)
 
 
-def _resolve(rows: DataFrame, prefix: str, dictionary: DataFrame, states: DataFrame, names: DataFrame) -> DataFrame:
-    """Add the four derived columns under ``prefix`` and leave the codes as they were."""
-    resolved = decode(with_name(with_state(rows, states), names), dictionary, tables.MUNICIPAL_RESULTS, *CODED_COLUMNS)
-    prefixed = resolved.withColumnsRenamed({name: f"{prefix}_{name}" for name in _RESOLVED_COLUMNS})
-    return prefixed.withColumnsRenamed({f"{name}_codigo": name for name in CODED_COLUMNS})
+def _entries(value: str, dictionary: DataFrame, state_prefixes: DataFrame, names: DataFrame) -> DataFrame:
+    """The entries of all three lookups: the ``coluna`` they fill, their ``chave`` as text, and their ``value``."""
+    by_column = {column: label_entries(dictionary, tables.MUNICIPAL_RESULTS, column) for column in CODED_COLUMNS}
+    by_column |= {"uf": state_entries(state_prefixes), "nome_municipio": name_entries(names)}
+    return stack(
+        entries.toDF("chave", value).selectExpr(f"'{column}' AS coluna", "string(chave) AS chave", value)
+        for column, entries in by_column.items()
+    )

@@ -1,40 +1,44 @@
 """Landing zone to Bronze: append the allow-listed CSV files as one new load of each table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cartilha.functions.csv_text import field_named, split_fields
-from cartilha.functions.parsing import whole_number
+from cartilha.functions.csv_text import header_position
+from cartilha.functions.parsing import whole_number, without_null_markers
 from cartilha.lake import Lake
 from cartilha.operators.ranking import POSITION, top_per_group
 from cartilha.operators.reshape import stack
 from cartilha.runs import Outcome, RunSummary, Status, Years, write_tables
-from cartilha.session import together
-from cartilha.sources.landing import Delivery, table_name, value_columns, with_values
-from cartilha.sources.scratch import materialized
+from cartilha.runtime.concurrency import together
+from cartilha.runtime.scratch import materialized
+from cartilha.sources.landing import Delivery, is_file_of, missing_files, names_by_table, table_name
 from cartilha.sources.snapshots import SNAPSHOT, snapshot_id
 from cartilha.tables import LOAD_STAMP, SOURCES, YEAR, YEARLY_SOURCES, Table
 
-WITHOUT_YEAR = "sem_ano"
-
 # Unknown columns are stored under their own names, up to this many per table. Fields that can't have a
 # column, because there are more or because their name is empty or taken, are kept as JSON in one more.
 MAX_UNKNOWN_COLUMNS = 200
 OTHER_FIELDS = "outros_campos"
 
 
-def _run_log(layer: str, name: str, **columns: str) -> Table:
+def _load_log(layer: str, name: str, **columns: str) -> Table:
+    """Declare a table that grows by one partition per load."""
     return Table(layer, name, {"tabela": "string", **columns, SNAPSHOT: "string"}, (SNAPSHOT,))
 
 
-FAILED_FILES = _run_log("quarantine", "arquivos_com_falha", caminho="string", erro="string")
-RECORDS_WITHOUT_YEAR = _run_log(
-    "quarantine", "registros_sem_ano", caminho="string", cabecalho="string", linha="string"
-)
-INGEST_AUDIT = _run_log("audit", "ingestao", ano="int", status="string", total="bigint")
+FAILED_FILES = _load_log("quarantine", "arquivos_com_falha", caminho="string", erro="string")
+UNDATED_RECORDS = _load_log("quarantine", "registros_sem_ano", caminho="string", cabecalho="string", linha="string")
+INGEST_AUDIT = _load_log("audit", "ingestao", ano="int", status="string", total="bigint")
+
+_EXPLANATIONS = {
+    Status.WITHOUT_YEAR: f"records without a year, kept in {UNDATED_RECORDS.name}",
+    Status.FAILED: f"unreadable files, listed in {FAILED_FILES.name}",
+    Status.MISSING: "no file delivered",
+}
 
 
 def ingest(lake: Lake, delivery: Delivery, stamp: datetime | None = None) -> RunSummary:
@@ -44,51 +48,38 @@ def ingest(lake: Lake, delivery: Delivery, stamp: datetime | None = None) -> Run
     year and status are added to the ``INGEST_AUDIT`` table.
     """
     stamp = stamp or lake.bronze.next_stamp(SOURCES)
-    run = snapshot_id(stamp)
-
-    def log(table: Table, rows: DataFrame) -> DataFrame:
-        stored = lake.table(table)
-        stored.write(rows.withColumn(SNAPSHOT, F.lit(run)))
-        return stored.read().where(F.col(SNAPSHOT) == run)
-
-    expected = delivery.only(SOURCES)
-    # The delivery is read and split once. Every later step reads only its own table or a few small columns.
-    with materialized(stack([expected.files, _with_year(expected.lines)]), ["arquivo"]) as rows:
-        received = Delivery(rows.where("linha IS NULL"), rows.where("largo IS NOT NULL"))
-        failures = log(FAILED_FILES, received.failures().select(table_name(), "*"))
-        accepted = received.without(failures)
-        counts, unknown_columns, _ = together(
-            lake.spark,
-            lambda: log(INGEST_AUDIT, _audit(received, accepted, failures)).collect(),
-            lambda: _unknown_columns(accepted.files),
-            lambda: log(RECORDS_WITHOUT_YEAR, accepted.lines.where(WITHOUT_YEAR).select(table_name(), "*")),
-        )
-
-        def append(table: Table, _: Years) -> Outcome:
-            lines = accepted.only([table]).lines.where(f"NOT {WITHOUT_YEAR}")
-            lake.snapshots.append(table, _snapshot_rows(lines, table, unknown_columns[table], stamp))
-            return _stored_outcome(table, counts)
-
-        with_records = {row.tabela for row in counts if row.status in (Status.WRITTEN, WITHOUT_YEAR)}
-        work = {table: None for table in SOURCES if table.name in with_records}
-        return RunSummary(write_tables(lake.spark, work, append) + _file_outcomes(counts))
-
-
-def _with_year(lines: DataFrame) -> DataFrame:
-    is_yearly = F.col("arquivo").isin([table.file_name for table in YEARLY_SOURCES])
-    year_field = field_named(split_fields(F.col("linha")), split_fields(F.col("cabecalho")), YEAR)
-    dated = lines.withColumn(YEAR, F.when(is_yearly, year_field)).withColumn(YEAR, whole_number(F.col(YEAR)))
-    return dated.withColumn(WITHOUT_YEAR, is_yearly & F.isnull(YEAR))
-
-
-def _unknown_columns(files: DataFrame) -> dict[Table, list[str]]:
-    """For each table, the undeclared header names that get a column of their own, commonest first."""
-    names = files.select("arquivo", F.explode(split_fields(F.col("cabecalho"))).alias("nome"))
+    log = partial(_log, lake, stamp)
+
+    with materialized(delivery.files.where(is_file_of(SOURCES))) as files:
+        columns = _columns_to_store(files)
+        # The delivery is parsed once. Every later step reads only its own partitions or columns of the result.
+        with materialized(_parsed_records(delivery, columns), ["arquivo", "status"]) as records:
+            counts, _, _ = together(
+                lake.spark,
+                lambda: log(INGEST_AUDIT, _counts(files, records)).collect(),
+                lambda: log(FAILED_FILES, files.where("erro IS NOT NULL")),
+                lambda: log(UNDATED_RECORDS, records.where(F.col("status") == Status.WITHOUT_YEAR)),
+            )
+            outcomes = [_outcome(row) for row in sorted(counts, key=str)]
+            stored = [outcome for outcome in outcomes if outcome.status == Status.WRITTEN]
+            set_aside = [outcome for outcome in outcomes if outcome.status != Status.WRITTEN]
+
+            def append(table: Table, _: Years) -> list[Outcome]:
+                lake.snapshots.append(table, _snapshot_rows(records, table, columns[table], stamp))
+                return [outcome for outcome in stored if outcome.table == table.name]
+
+            delivered = [table for table in SOURCES if any(outcome.table == table.name for outcome in stored)]
+            return RunSummary(write_tables(lake.spark, dict.fromkeys(delivered), append) + set_aside)
+
+
+def _columns_to_store(files: DataFrame) -> dict[Table, list[str]]:
+    """Each table's declared columns, then the unknown ones that get a column too, commonest first."""
+    names = files.where("erro IS NULL").selectExpr("arquivo", "explode(nomes) AS nome")
     limit = MAX_UNKNOWN_COLUMNS + max(len(table.columns) for table in SOURCES)
-    ranked = top_per_group(names.groupBy("arquivo", "nome").count(), ["arquivo"], [F.desc("count"), "nome"], limit)
-    candidates = sorted(ranked.collect(), key=lambda row: row[POSITION])
+    commonest = top_per_group(names.groupBy("arquivo", "nome").count(), ["arquivo"], [F.desc("count"), "nome"], limit)
+    candidates = sorted(commonest.collect(), key=lambda row: row[POSITION])
 
-    def usable(table: Table) -> list[str]:
+    def unknown_columns(table: Table) -> list[str]:
         # Spark ignores case in column names, so two that differ only in case can't both be kept.
         taken = {"", SNAPSHOT, OTHER_FIELDS, *table.columns}
         spellings: dict[str, str] = {}
@@ -97,50 +88,59 @@ def _unknown_columns(files: DataFrame) -> dict[Table, list[str]]:
                 spellings.setdefault(row.nome.lower(), row.nome)
         return list(spellings.values())[:MAX_UNKNOWN_COLUMNS]
 
-    return {table: usable(table) for table in SOURCES}
+    return {table: table.delivered_columns + unknown_columns(table) for table in SOURCES}
 
 
-def _snapshot_rows(lines: DataFrame, table: Table, unknown: Sequence[str], stamp: datetime) -> DataFrame:
-    """The records as they were delivered, as text under one common header."""
-    columns = [*table.delivered_columns, *unknown]
-    names = F.col("nomes")
-    leftovers = F.filter(
-        F.arrays_zip(names.alias("nome"), F.col("campos").alias("valor")),
-        lambda field, index: ~field.nome.isin(columns) | (F.array_position(names, field.nome) <= index),
+def _parsed_records(delivery: Delivery, columns: Mapping[Table, Sequence[str]]) -> DataFrame:
+    """Every record with its year, its ``status``, and its ``valores`` in the order of its table's ``columns``.
+
+    A record without a year also keeps its original line and where it came from.
+    """
+    names, is_yearly = F.col("nomes"), is_file_of(YEARLY_SOURCES)
+    positions = F.transform(names_by_table(columns), lambda name: header_position(names, name))
+    lines = delivery.values(
+        columns,
+        year_position=F.when(is_yearly, header_position(names, F.lit(YEAR))),
+        other_positions=F.array_except(F.sequence(F.lit(0), F.size(names) - 1), positions),
     )
-    values = (F.col(YEAR) if table.yearly and name == YEAR else v for name, v in zip(columns, value_columns(columns)))
-    return with_values(lines, table.delivered_columns, unknown).select(
-        *values,
-        F.nullif(F.to_json(leftovers), F.lit("[]")).alias(OTHER_FIELDS),
-        F.lit(stamp).alias(LOAD_STAMP),
+    other_fields = F.expr("transform(other_positions, i -> struct(nomes[i] AS nome, get(campos, i) AS valor))")
+    undated = is_yearly & F.isnull(YEAR)
+    return lines.withColumn(YEAR, whole_number(F.get("campos", "year_position"))).select(
+        "arquivo",
+        YEAR,
+        F.when(undated, Status.WITHOUT_YEAR).otherwise(Status.WRITTEN).alias("status"),
+        "valores",
+        F.when(F.size("other_positions") > 0, F.to_json(other_fields)).alias(OTHER_FIELDS),
+        *(F.when(undated, F.col(name)).alias(name) for name in ("caminho", "cabecalho", "linha")),
     )
 
 
-def _audit(received: Delivery, accepted: Delivery, failures: DataFrame) -> DataFrame:
-    status = F.when(F.col(WITHOUT_YEAR), WITHOUT_YEAR).otherwise(Status.WRITTEN).alias("status")
-    records = accepted.lines.groupBy("arquivo", YEAR, status).count().select(table_name(), YEAR, "status", "count")
-    failed = failures.groupBy("tabela", F.lit(Status.FAILED).alias("status")).count()
-    missing = received.missing(SOURCES).select(
-        table_name(), F.lit(Status.MISSING).alias("status"), F.lit(0).alias("count")
+def _snapshot_rows(records: DataFrame, table: Table, columns: Sequence[str], stamp: datetime) -> DataFrame:
+    """A table's records as they were delivered, as text under one common header."""
+    values = (
+        F.col(YEAR) if table.yearly and name == YEAR else without_null_markers(F.get("valores", index)).alias(name)
+        for index, name in enumerate(columns)
     )
-    return stack([records, failed, missing]).withColumnRenamed("count", "total")
+    of_table = records.where(is_file_of([table]) & (F.col("status") == Status.WRITTEN))
+    return of_table.select(*values, OTHER_FIELDS, F.lit(stamp).alias(LOAD_STAMP))
 
 
-def _stored_outcome(table: Table, counts: Sequence[Row]) -> Outcome:
-    stored = [row for row in counts if row.tabela == table.name and row.status == Status.WRITTEN]
-    return Outcome(
-        table.name,
-        Status.WRITTEN,
-        years=tuple(sorted(row[YEAR] for row in stored)) if table.yearly else (),
-        rows=sum(row.total for row in stored),
-        quarantined=sum(row.total for row in counts if row.tabela == table.name and row.status == WITHOUT_YEAR),
-    )
+def _counts(files: DataFrame, records: DataFrame) -> DataFrame:
+    parsed = records.groupBy("arquivo", YEAR, "status").count()
+    failed = files.where("erro IS NOT NULL").groupBy("arquivo", F.lit(Status.FAILED).alias("status")).count()
+    missing = missing_files(files, SOURCES).withColumns({"status": F.lit(Status.MISSING), "count": F.lit(0)})
+    return stack([parsed, failed, missing]).withColumnRenamed("count", "total")
+
+
+def _log(lake: Lake, stamp: datetime, table: Table, rows: DataFrame) -> DataFrame:
+    """Add this load's rows to a log table and read them back."""
+    stored, load = lake.table(table), snapshot_id(stamp)
+    stored.write(rows.select("*", table_name(), F.lit(load).alias(SNAPSHOT)))
+    return stored.read().where(F.col(SNAPSHOT) == load)
 
 
-def _file_outcomes(counts: Sequence[Row]) -> list[Outcome]:
-    errors = {Status.FAILED: f"unreadable files, listed in {FAILED_FILES.name}", Status.MISSING: "no file delivered"}
-    return [
-        Outcome(row.tabela, Status(row.status), quarantined=row.total, error=errors[row.status])
-        for row in sorted(counts, key=lambda row: row.tabela)
-        if row.status in errors
-    ]
+def _outcome(count: Row) -> Outcome:
+    status = Status(count.status)
+    if status == Status.WRITTEN:
+        return Outcome(count.tabela, count[YEAR], status, rows=count.total)
+    return Outcome(count.tabela, None, status, quarantined=count.total, error=_EXPLANATIONS[status])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.lake import Lake
 from cartilha.operators.reshape import literal_rows, per_table
+from cartilha.runs import RunSummary
 from cartilha.sources.catalog import Catalog
 from cartilha.tables import DEFICIT, RATE, RATE_GAP, STATE, YEAR, Table
 
@@ -30,6 +31,17 @@ def stored_years(lake: Lake, which: Iterable[Table]) -> DataFrame:
     )
 
 
+def refreshed_years(lake: Lake, which: Iterable[Table], build: RunSummary, refresh: RunSummary) -> DataFrame:
+    """``stored_years`` after a ``refresh``: whether it rebuilt each year, and the rows that ``build`` had left."""
+    before, rebuilt = build.written, refresh.written
+    runs = literal_rows(
+        lake.spark,
+        [(*change, change in rebuilt, before.get(change, 0)) for change in before | rebuilt],
+        f"tabela string, {YEAR} int, reconstruido boolean, linhas_antes bigint",
+    )
+    return runs.join(stored_years(lake, which), ["tabela", YEAR], "right")
+
+
 def registered_partitions(catalog: Catalog, which: Iterable[Table]) -> DataFrame:
     """The rows that SQL sees in each partition of the registered tables."""
     rows = per_table({table.name: catalog.read(table).select(*table.partition_by) for table in which})

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import greatest_per_key, lookup_join
-from cartilha.tables import MUNICIPALITY, Table
+from cartilha.tables import CODED_COLUMNS, MUNICIPALITY, Table
 
-CODED_COLUMNS = ("rede", "serie")
 STATE_PREFIX_LENGTH = 2
 
 
@@ -18,22 +17,40 @@ def state_prefix() -> Column:
     return F.substring(MUNICIPALITY, 1, STATE_PREFIX_LENGTH)
 
 
-def decode(rows: DataFrame, dictionary: DataFrame, table: Table, *columns: str) -> DataFrame:
-    """Replace codes by the labels that the dictionary gives for ``table``; keep each as ``<column>_codigo``."""
-    number = F.col("chave").try_cast("int")
+def label_entries(dictionary: DataFrame, table: Table, column: str) -> DataFrame:
+    """The dictionary's codes for one column of one table, as ``<column>_codigo``, with their labels."""
+    code = F.col("chave").try_cast("int")
+    in_scope = (F.col("id_tabela") == table.name) & (F.col("nome_coluna") == column)
     # A key such as "03" is not how any code is written, so it must not match the code 3.
-    entries = dictionary.where((F.col("id_tabela") == table.name) & (number.cast("string") == F.col("chave")))
+    entries = dictionary.where(in_scope & (code.cast("string") == F.col("chave")))
+    return entries.select(code, "valor").toDF(f"{column}_codigo", column)
+
+
+def state_entries(state_prefixes: DataFrame) -> DataFrame:
+    """Each ``prefixo`` that an id can start with, and its state ``uf``."""
+    entries = state_prefixes.selectExpr("string(ibge_code) AS prefixo", "uf")
+    return entries.where(f"length(prefixo) <= {STATE_PREFIX_LENGTH}")
+
+
+def name_entries(names: DataFrame) -> DataFrame:
+    """Municipality ids with their ``nome_municipio``."""
+    return names.selectExpr(f"codigo_municipio AS {MUNICIPALITY}", "nome_municipio")
+
+
+def decode(rows: DataFrame, dictionary: DataFrame, table: Table, columns: tuple[str, ...] = CODED_COLUMNS) -> DataFrame:
+    """Replace codes by the labels that the dictionary gives for ``table``; keep each as ``<column>_codigo``."""
     for column in columns:
         code = f"{column}_codigo"
-        labels = entries.where(F.col("nome_coluna") == column).select(number, "valor").toDF(code, column)
-        rows = lookup_join(rows.withColumnRenamed(column, code), greatest_per_key(labels, code, column), [code])
+        labels = greatest_per_key(label_entries(dictionary, table, column), code, column)
+        rows = lookup_join(rows.withColumnRenamed(column, code), labels, [code])
     return rows
 
 
 def with_state(rows: DataFrame, state_prefixes: DataFrame) -> DataFrame:
     """Add ``uf``, the state of the row's municipality."""
-    states = greatest_per_key(state_prefixes.selectExpr("string(ibge_code) AS _prefix", "uf"), "_prefix", "uf")
-    return lookup_join(rows.withColumn("_prefix", state_prefix()), states, ["_prefix"]).drop("_prefix")
+    # Only 109 integers are written in two characters or fewer, which bounds this broadcast.
+    states = F.broadcast(greatest_per_key(state_entries(state_prefixes), "prefixo", "uf"))
+    return rows.withColumn("prefixo", state_prefix()).join(states, "prefixo", "left").drop("prefixo")
 
 
 def in_known_states(rows: DataFrame, state_prefixes: DataFrame) -> DataFrame:
@@ -47,6 +64,5 @@ def in_unknown_states(rows: DataFrame, state_prefixes: DataFrame) -> DataFrame:
 
 
 def with_name(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``nome_municipio``."""
-    entries = names.selectExpr(f"codigo_municipio AS {MUNICIPALITY}", "nome_municipio")
-    return lookup_join(rows, greatest_per_key(entries, MUNICIPALITY, "nome_municipio"), [MUNICIPALITY])
+    """Add ``nome_municipio``. The names grow with the data, so they are broadcast only while they are few."""
+    return lookup_join(rows, greatest_per_key(name_entries(names), MUNICIPALITY, "nome_municipio"), [MUNICIPALITY])

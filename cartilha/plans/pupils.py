@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.numbers import percentage
 from cartilha.functions.targets import own_year_target
 from cartilha.operators.reshape import stack
-from cartilha.plans.lookups import in_known_states
+from cartilha.plans.lookups import in_known_states, state_prefix
 from cartilha.tables import (
     DEFICIT,
     MUNICIPAL_NETWORK_CODE,
@@ -57,14 +57,20 @@ def public_literacy_vs_target(
     pupils: DataFrame, state_targets: DataFrame, national_targets: DataFrame, state_prefixes: DataFrame
 ) -> DataFrame:
     """Each state's and, under a null ``uf``, the country's public-school rate against its target."""
-    assessed = pupils.where(_ASSESSED).where((F.col("serie") == TARGET_GRADE) & F.col("rede").isin(*PUBLIC_SCHOOL_CODES))
-    states = (
-        in_known_states(assessed, state_prefixes)
-        .groupBy(YEAR, "uf")
-        .agg(F.count("*").alias("pupils"), F.expr(f"sum({_LITERATE_WEIGHT}) AS literate"), F.sum("peso_aluno").alias("weight"))
+    # An id's prefix gives the same state as the id, so the pupils are summed up before their state is looked up.
+    by_prefix = (
+        pupils.where(F.expr(_ASSESSED) & (F.col("serie") == TARGET_GRADE) & F.col("rede").isin(*PUBLIC_SCHOOL_CODES))
+        .groupBy(YEAR, state_prefix().alias(MUNICIPALITY))
+        .agg(
+            F.count("*").alias("pupils"),
+            F.sum(F.expr(_LITERATE_WEIGHT)).alias("literate"),
+            F.sum("peso_aluno").alias("weight"),
+        )
     )
-    rates = states.groupingSets([[YEAR, "uf"], [YEAR]], YEAR, "uf").agg(
-        F.sum("pupils").alias("avaliados"), percentage(F.sum("literate"), F.sum("weight")).alias(RATE)
+    rates = (
+        in_known_states(by_prefix, state_prefixes)
+        .groupingSets([[YEAR, "uf"], [YEAR]], YEAR, "uf")
+        .agg(F.sum("pupils").alias("avaliados"), percentage(F.sum("literate"), F.sum("weight")).alias(RATE))
     )
     targets = (
         stack([state_targets.dropna(subset=STATE), national_targets])
@@ -95,4 +101,4 @@ def reconcile(pupils: DataFrame, results: DataFrame) -> DataFrame:
 def municipal_sample_sizes(pupils: DataFrame) -> DataFrame:
     """``avaliados``: how many pupils of each municipality's own network sat the test in each year."""
     tested = pupils.where(_TESTED).where(F.col("rede") == MUNICIPAL_NETWORK_CODE)
-    return tested.groupBy(YEAR, MUNICIPALITY).agg(F.count("*").alias("avaliados"))
+    return tested.groupBy(MUNICIPALITY, YEAR).agg(F.count("*").alias("avaliados"))

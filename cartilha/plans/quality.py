@@ -10,8 +10,7 @@ from cartilha import tables
 from cartilha.lake import Lake
 from cartilha.operators.checks import audit_references, audit_rows, repeated_keys
 from cartilha.operators.reshape import per_table
-from cartilha.plans.lookups import CODED_COLUMNS
-from cartilha.tables import MUNICIPALITY, RATE, STATE, YEAR, Table
+from cartilha.tables import CODED_COLUMNS, MUNICIPALITY, RATE, STATE, YEAR, Table
 
 
 class Expectations(NamedTuple):
@@ -67,7 +66,7 @@ def report(silver: Silver) -> DataFrame:
 
 def duplicate_keys(silver: Silver) -> DataFrame:
     """The keys behind the report's duplicate counts, and how many different rates each has."""
-    keyed = per_table({table.name: silver[table].select(*expected.key, RATE) for table, expected in EXPECTATIONS.items()})
-    entities = keyed.withColumn("entidade", F.coalesce(MUNICIPALITY, STATE))
+    keyed = {table.name: silver[table].select(*expected.key, RATE) for table, expected in EXPECTATIONS.items()}
+    entities = per_table(keyed).withColumn("entidade", F.coalesce(MUNICIPALITY, STATE))
     repeated = repeated_keys(entities, ["tabela", "entidade", YEAR, "rede_codigo"], RATE)
     return repeated.withColumnRenamed("valores", "taxas_distintas")

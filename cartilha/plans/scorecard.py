@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha import tables
+from cartilha.lake import Lake
 from cartilha.operators.joins import lookup_join
 from cartilha.plans import gold
 from cartilha.plans.pupils import municipal_sample_sizes
-from cartilha.runs import Years
-from cartilha.session import together
+from cartilha.runtime.concurrency import together
 from cartilha.sources.bronze import Bronze
 from cartilha.tables import DEFICIT, MUNICIPALITY, PARTICIPATION, RATE, RATE_GAP, SCORE, STATE, TARGET, YEAR
 
-_KEY = [YEAR, MUNICIPALITY]
-
 
 def scorecard(indicator: DataFrame, gaps: DataFrame, pupils: DataFrame) -> DataFrame:
-    """Deficit, participation, score, network gap and sample size. Repeated indicator rows are averaged."""
-    means = indicator.groupBy(_KEY).agg(
+    """Deficit, participation, score, network gap and sample size. Repeated indicator rows are averaged.
+
+    All three sides are reduced to one row per municipality and year before they meet, so no key is hot.
+    """
+    key = list(tables.MUNICIPALITY_YEAR)
+    means = indicator.groupBy(key).agg(
         F.max("uf").alias("uf"), *(F.avg(name).alias(name) for name in (RATE, TARGET, PARTICIPATION, SCORE))
     )
-    joined = means.join(gaps.select(*_KEY, RATE_GAP), _KEY, "left").join(municipal_sample_sizes(pupils), _KEY, "left")
+    joined = means.join(gaps.select(*key, RATE_GAP), key, "left").join(municipal_sample_sizes(pupils), key, "left")
     return joined.selectExpr(
-        *_KEY,
+        YEAR,
+        MUNICIPALITY,
         "uf",
         RATE,
         TARGET,
@@ -34,15 +37,18 @@ def scorecard(indicator: DataFrame, gaps: DataFrame, pupils: DataFrame) -> DataF
     )
 
 
-def derive(bronze: Bronze, years: Years = None) -> DataFrame:
-    """The scorecard straight from Bronze."""
-    indicator, gaps, pupils = together(
-        bronze.spark,
-        lambda: gold.derive(bronze, tables.GOLD_MUNICIPAL_INDICATOR, years),
-        lambda: gold.derive(bronze, tables.GOLD_MUNICIPAL_GAPS, years),
-        lambda: bronze.newest(tables.PUPILS),
+def current(lake: Lake) -> DataFrame:
+    """The scorecard over the stored Gold tables, whose gaps include streamed rates."""
+    indicator, gaps = (lake.table(table).read() for table in tables.GOLD_MUNICIPAL)
+    return scorecard(indicator, gaps, lake.bronze.newest(tables.PUPILS))
+
+
+def derive(bronze: Bronze) -> DataFrame:
+    """The scorecard straight from Bronze. A filter on its years reaches the scans."""
+    municipal, pupils = together(
+        bronze.spark, lambda: gold.derive_all(bronze, tables.GOLD_MUNICIPAL), lambda: bronze.newest(tables.PUPILS)
     )
-    return scorecard(indicator, gaps, pupils if years is None else pupils.where(F.col(YEAR).isin(list(years))))
+    return scorecard(*municipal.values(), pupils)
 
 
 def yearly_swings(cards: DataFrame, state_targets: DataFrame) -> DataFrame:
@@ -53,8 +59,8 @@ def yearly_swings(cards: DataFrame, state_targets: DataFrame) -> DataFrame:
     state_rates = state_targets.groupBy(F.col(STATE).alias("uf"), YEAR).agg(F.avg(RATE).alias(RATE))
     state_changes = _with_change(state_rates, "uf").selectExpr(YEAR, "uf", "variacao AS variacao_uf")
     changes = _with_change(cards, MUNICIPALITY).dropna(subset="variacao")
-    return lookup_join(changes, state_changes, [YEAR, "uf"]).selectExpr(
-        *_KEY, "uf", "avaliados", "variacao", "variacao_uf", "variacao - variacao_uf AS excesso"
+    return lookup_join(changes, state_changes, ["uf", YEAR]).selectExpr(
+        YEAR, MUNICIPALITY, "uf", "avaliados", "variacao", "variacao_uf", "variacao - variacao_uf AS excesso"
     )
 
 

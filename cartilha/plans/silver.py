@@ -1,6 +1,6 @@
 """Bronze to Silver: each year's newest load, decoded, placed and marked with its origin."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -10,32 +10,39 @@ from pyspark.sql import functions as F
 
 from cartilha import tables
 from cartilha.lake import Lake
-from cartilha.plans.lookups import CODED_COLUMNS, decode, in_known_states, in_unknown_states, with_name
-from cartilha.runs import Change, Outcome, RunSummary, Status, Years, ignored, write_tables
-from cartilha.session import together
+from cartilha.plans.lookups import decode, in_known_states, in_unknown_states, with_name
+from cartilha.runs import Outcome, RunSummary, Status, Years, write_dependants, write_tables
+from cartilha.runtime.concurrency import together
 from cartilha.sources.bronze import Bronze
-from cartilha.tables import ORIGIN, UPDATED_AT, Table
-
-BATCH_ORIGIN = "batch"
+from cartilha.sources.loads import Change
+from cartilha.tables import BATCH_ORIGIN, ORIGIN, UPDATED_AT, Table
 
 
 class Recipe(NamedTuple):
-    """How a table is computed: ``build`` takes the rows of ``inputs``, the first of which gives the years."""
+    """How a table is computed: ``build`` takes the rows of ``inputs``, in that order."""
 
     build: Callable[..., DataFrame]
     inputs: Sequence[Table]
 
+    @property
+    def base(self) -> Table:
+        """The input that gives the table its rows and its years. The others only enrich them."""
+        return self.inputs[0]
+
+
+def municipal_results(rows: DataFrame, dictionary: DataFrame, state_prefixes: DataFrame, names: DataFrame) -> DataFrame:
+    """Municipal results with state, name and labels. Those of unknown states are left out."""
+    return decode(with_name(in_known_states(rows, state_prefixes), names), dictionary, tables.MUNICIPAL_RESULTS)
+
 
-def placed_and_decoded(
-    source: Table, rows: DataFrame, dictionary: DataFrame, state_prefixes: DataFrame, names: DataFrame
-) -> DataFrame:
-    """Rows of municipalities with state, name and labels. Those of unknown states are left out."""
-    return decode(with_name(in_known_states(rows, state_prefixes), names), dictionary, source, *CODED_COLUMNS)
+def pupils(rows: DataFrame, dictionary: DataFrame, state_prefixes: DataFrame, names: DataFrame) -> DataFrame:
+    """Pupils with state, municipality name and labels. Those of unknown states are left out."""
+    return decode(with_name(in_known_states(rows, state_prefixes), names), dictionary, tables.PUPILS)
 
 
 def state_results(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """State results with labels. The same code may mean something else in another table."""
-    return decode(rows, dictionary, tables.STATE_RESULTS, *CODED_COLUMNS)
+    return decode(rows, dictionary, tables.STATE_RESULTS)
 
 
 def targets(rows: DataFrame) -> DataFrame:
@@ -44,24 +51,15 @@ def targets(rows: DataFrame) -> DataFrame:
 
 
 RECIPES = {
-    tables.SILVER_MUNICIPAL_RESULTS: Recipe(
-        partial(placed_and_decoded, tables.MUNICIPAL_RESULTS), (tables.MUNICIPAL_RESULTS, *tables.LOOKUPS)
-    ),
+    tables.SILVER_MUNICIPAL_RESULTS: Recipe(municipal_results, (tables.MUNICIPAL_RESULTS, *tables.LOOKUPS)),
     tables.SILVER_STATE_RESULTS: Recipe(state_results, (tables.STATE_RESULTS, tables.DICTIONARY)),
     tables.SILVER_MUNICIPAL_TARGETS: Recipe(targets, (tables.MUNICIPAL_TARGETS,)),
     tables.SILVER_STATE_TARGETS: Recipe(targets, (tables.STATE_TARGETS,)),
     tables.SILVER_NATIONAL_TARGETS: Recipe(targets, (tables.NATIONAL_TARGETS,)),
-    tables.SILVER_PUPILS: Recipe(partial(placed_and_decoded, tables.PUPILS), (tables.PUPILS, *tables.LOOKUPS)),
+    tables.SILVER_PUPILS: Recipe(pupils, (tables.PUPILS, *tables.LOOKUPS)),
 }
 
 
-def derive(bronze: Bronze, table: Table, years: Years = None, now: datetime | None = None) -> DataFrame:
-    """The rows that a rebuild at time ``now`` would store, without storing them."""
-    build, inputs = RECIPES[table]
-    rows = build(*bronze.newest_of(inputs, years).values())
-    return table.conform(rows.withColumns({ORIGIN: F.lit(BATCH_ORIGIN), UPDATED_AT: F.lit(now or datetime.now(UTC))}))
-
-
 def rebuild(lake: Lake, which: Iterable[Table] = tables.SILVER) -> RunSummary:
     """Replace every year that Bronze holds. This erases streamed values; ``events.replay`` restores them."""
     return RunSummary(write_tables(lake.spark, dict.fromkeys(which), partial(_store, lake, datetime.now(UTC))))
@@ -69,28 +67,46 @@ def rebuild(lake: Lake, which: Iterable[Table] = tables.SILVER) -> RunSummary:
 
 def refresh(lake: Lake, changes: Iterable[Change]) -> RunSummary:
     """Replace only the announced years, once each. Changes to pupils and lookups are reported as ignored."""
-    by_source = {RECIPES[table].inputs[0].name: table for table in tables.SILVER}
-    work: dict[Table, list[int]] = {}
-    unused = []
-    for name, year in dict.fromkeys(changes):
-        if name in by_source and year is not None:
-            work.setdefault(by_source[name], []).append(year)
-        else:
-            unused.append((name, year))
-    return RunSummary(write_tables(lake.spark, work, partial(_store, lake, datetime.now(UTC))) + ignored(unused))
-
-
-def _store(lake: Lake, now: datetime, table: Table, years: Years) -> Outcome:
-    rows = derive(lake.bronze, table, years, now)
-    years = sorted(years or lake.bronze.years(RECIPES[table].inputs[0]))
+    return RunSummary(write_dependants(lake.spark, changes, dependants, partial(_store, lake, datetime.now(UTC))))
+
+
+def dependants(source_name: str) -> list[Table]:
+    """The regular Silver tables that take their rows from the named source table."""
+    return [table for table in tables.SILVER if RECIPES[table].base.name == source_name]
+
+
+def derive(bronze: Bronze, table: Table) -> DataFrame:
+    """The rows that a rebuild would store in one table, without storing them."""
+    return derive_all(bronze, [table])[table]
+
+
+def derive_all(
+    bronze: Bronze, which: Collection[Table], years: Years = None, now: datetime | None = None
+) -> dict[Table, DataFrame]:
+    """The rows that a rebuild at time ``now`` would store in each table, in the order given."""
+    needed = dict.fromkeys(source for table in which for source in RECIPES[table].inputs)
+    sources = bronze.newest_of(list(needed), years)
+    provenance = {ORIGIN: F.lit(BATCH_ORIGIN), UPDATED_AT: F.lit(now or datetime.now(UTC))}
+
+    def rows_of(table: Table) -> DataFrame:
+        build, inputs = RECIPES[table]
+        return table.conform(build(*(sources[source.name] for source in inputs)).withColumns(provenance))
+
+    return {table: rows_of(table) for table in which}
+
+
+def _store(lake: Lake, now: datetime, table: Table, years: Years) -> list[Outcome]:
+    rows = derive_all(lake.bronze, [table], years, now)[table]
+    years = years or lake.bronze.years(RECIPES[table].base)
     written, quarantined = together(
         lake.spark,
-        lambda: lake.table(table).replace_years(rows, years),
-        lambda: _quarantine_stateless(lake, years) if table is tables.SILVER_MUNICIPAL_RESULTS else 0,
+        lambda: lake.table(table).replace_years(rows, years).rows_by_year,
+        lambda: _quarantine_stateless(lake, years) if table is tables.SILVER_MUNICIPAL_RESULTS else {},
     )
-    return Outcome(table.name, Status.WRITTEN, tuple(years), written, quarantined)
+    return [Outcome(table.name, year, Status.WRITTEN, written[year], quarantined.get(year, 0)) for year in written]
 
 
-def _quarantine_stateless(lake: Lake, years: Sequence[int]) -> int:
+def _quarantine_stateless(lake: Lake, years: Collection[int]) -> dict[int, int]:
     results, state_prefixes = lake.bronze.newest_of([tables.MUNICIPAL_RESULTS, tables.STATE_PREFIXES], years).values()
-    return lake.table(tables.RESULTS_WITHOUT_STATE).replace_years(in_unknown_states(results, state_prefixes), years)
+    stateless = in_unknown_states(results, state_prefixes)
+    return lake.table(tables.RESULTS_WITHOUT_STATE).replace_years(stateless, years).rows_by_year

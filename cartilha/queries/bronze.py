@@ -5,17 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha import tables
 from cartilha.lake import Lake
 from cartilha.plans import delivery_checks, delivery_profile, history, ingest
+from cartilha.queries.inputs import packed_delivery
 from cartilha.sources.archive import Archive
 from cartilha.sources.bronze import Bronze
-from cartilha.sources.landing import Delivery
 from cartilha.sources.snapshots import SNAPSHOT
 
 
-def packed_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    """The CSV files that wait in the archive."""
-    return Delivery.packed(Archive(spark, data_dir).read(tables.LANDING_FILES))
-
-
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files of the delivery are expected, extra or missing, and how large they are."""
     return delivery_checks.file_inventory(packed_delivery(spark, data_dir))
@@ -26,9 +21,14 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_checks.header_drift(packed_delivery(spark, data_dir))
 
 
+def landing_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that can't be ingested, with the reason, so that their senders can be asked again."""
+    return delivery_checks.failed_files(packed_delivery(spark, data_dir))
+
+
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each delivered column's text suggests, with an example."""
-    return delivery_checks.column_types(packed_delivery(spark, data_dir).only(tables.SOURCES).readable())
+    return delivery_checks.column_types(packed_delivery(spark, data_dir))
 
 
 def source_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def source_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered municipal results as one typed table, whatever the order of each file's columns."""
-    delivery = packed_delivery(spark, data_dir).only([tables.MUNICIPAL_RESULTS])
-    return delivery.readable().records(tables.MUNICIPAL_RESULTS)
+    return packed_delivery(spark, data_dir).records(tables.MUNICIPAL_RESULTS)
 
 
 def bronze_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal results that were added, withdrawn or corrected from one load to the next."""
     loads = Bronze.archived(spark, data_dir).history(tables.MUNICIPAL_RESULTS)
-    return history.rate_revisions(loads, [tables.MUNICIPALITY, "serie", "rede"])
+    return history.rate_revisions(loads, tables.MUNICIPALITY)
 
 
 def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,15 @@
 """Building, refreshing and registering the Silver and Gold tables."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartilha import tables
-from cartilha.functions.predicates import is_one_of
 from cartilha.lake import Lake
 from cartilha.plans import gold, inventory, silver
 from cartilha.plans.batch import run_batch
-from cartilha.queries.bronze import packed_delivery
-from cartilha.runs import RunSummary
+from cartilha.queries.inputs import lake_with_gold, lake_with_silver, packed_delivery
 from cartilha.sources.bronze import Bronze
-from cartilha.sources.scratch import materialize
 from cartilha.tables import DEFICIT, MUNICIPALITY, RATE, SCORE, TARGET, YEAR, Table
 
 # The refresh queries build the lake as it stood at this instant and then catch up with the later loads.
@@ -24,23 +19,6 @@ PAST_DATE = datetime(2026, 1, 1, tzinfo=UTC)
 REQUESTED_YEARS = (2023, 2024, 2025, 2026)
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str, which: Sequence[Table] = tables.SILVER) -> Lake:
-    """A new lake over the archive, with the given Silver tables stored."""
-    lake = Lake.scratch(spark, data_dir)
-    silver.rebuild(lake, which).raise_errors()
-    return lake
-
-
-def lake_with_gold(
-    spark: SparkSession, data_dir: str, which: Sequence[Table] = tables.GOLD, registered: bool = False
-) -> Lake:
-    """A new lake over the archive, with the given Gold tables and the Silver tables behind them stored."""
-    lake = Lake.scratch(spark, data_dir, registered)
-    silver.rebuild(lake, gold.silver_inputs(which)).raise_errors()
-    gold.rebuild(lake, which).raise_errors()
-    return lake
-
-
 def silver_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal results with labels, state and name. Rows of unknown states go to quarantine."""
     return _stored_silver(spark, data_dir, tables.SILVER_MUNICIPAL_RESULTS)
@@ -62,8 +40,11 @@ def silver_state_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_national_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's newest national targets, merged into a single file."""
-    return _stored_silver(spark, data_dir, tables.SILVER_NATIONAL_TARGETS)
+    """Merge the loads of national targets into a single file, oldest first, each replacing only its own years."""
+    lake = Lake.scratch(spark, data_dir)
+    for changes in lake.bronze.changes_by_load(tables.NATIONAL_TARGETS):
+        silver.refresh(lake, changes).raise_errors()
+    return lake.table(tables.SILVER_NATIONAL_TARGETS).read(missing_ok=True).drop(tables.UPDATED_AT)
 
 
 def silver_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +52,12 @@ def silver_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_silver(spark, data_dir, tables.SILVER_PUPILS)
 
 
+def silver_quarantined_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipal results that the Silver build set aside because their id gives no state."""
+    lake = lake_with_silver(spark, data_dir, [tables.SILVER_MUNICIPAL_RESULTS])
+    return lake.table(tables.RESULTS_WITHOUT_STATE).read()
+
+
 def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all of Silver and report the rows, partitions and mean rate of each stored year."""
     stored = inventory.stored_years(lake_with_silver(spark, data_dir), tables.SILVER)
@@ -80,10 +67,9 @@ def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring an earlier Silver up to date by rebuilding only the years loaded since, and report each year."""
     lake = Lake.scratch(spark, data_dir)
-    silver.rebuild(lake.as_of(LAST_BUILD, tables.YEARLY_SOURCES)).raise_errors()
-    before = materialize(inventory.stored_years(lake, tables.SILVER))
-    run = silver.refresh(lake, lake.bronze.changes_since(LAST_BUILD, tables.SOURCES)).raise_errors()
-    report = _refresh_report(before, run, inventory.stored_years(lake, tables.SILVER))
+    build = silver.rebuild(lake.as_of(LAST_BUILD, tables.YEARLY_SOURCES)).raise_errors()
+    refresh = silver.refresh(lake, lake.bronze.changes_since(LAST_BUILD, tables.SOURCES)).raise_errors()
+    report = inventory.refreshed_years(lake, tables.SILVER, build, refresh)
     return report.withColumnRenamed("media", "taxa_media")
 
 
@@ -128,11 +114,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring an earlier Gold up to date by recomputing only what depends on changed Silver years."""
     lake = Lake.scratch(spark, data_dir)
     silver.rebuild(lake.as_of(LAST_BUILD, tables.YEARLY_SOURCES)).raise_errors()
-    gold.rebuild(lake).raise_errors()
-    before = materialize(inventory.stored_years(lake, tables.GOLD))
-    silver_run = silver.refresh(lake, lake.bronze.changes_since(LAST_BUILD, tables.RESULTS_AND_TARGETS)).raise_errors()
-    run = gold.refresh(lake, silver_run.changes).raise_errors()
-    report = _refresh_report(before, run, inventory.stored_years(lake, tables.GOLD))
+    build = gold.rebuild(lake).raise_errors()
+    new_loads = lake.bronze.changes_since(LAST_BUILD, tables.RESULTS_AND_TARGETS)
+    silver_changes = silver.refresh(lake, new_loads).raise_errors().written
+    refresh = gold.refresh(lake, silver_changes).raise_errors()
+    report = inventory.refreshed_years(lake, tables.GOLD, build, refresh)
     return report.drop("particoes").withColumnRenamed("media", "valor_medio")
 
 
@@ -144,7 +130,8 @@ def gold_catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal indicators as they stood on a past date, with the lookups of that time."""
     indicator = gold.derive(Bronze.archived(spark, data_dir).as_of(PAST_DATE), tables.GOLD_MUNICIPAL_INDICATOR)
-    return indicator.select(YEAR, "uf", MUNICIPALITY, "nome_municipio", RATE, TARGET, DEFICIT, "baixa_confiabilidade", SCORE)
+    identity = (YEAR, "uf", MUNICIPALITY, "nome_municipio")
+    return indicator.select(*identity, RATE, TARGET, DEFICIT, "baixa_confiabilidade", SCORE)
 
 
 def landing_to_gold_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,15 +148,3 @@ def _stored_silver(spark: SparkSession, data_dir: str, table: Table) -> DataFram
 
 def _stored_gold(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return lake_with_gold(spark, data_dir, [table]).table(table).read().drop(*tables.GOLD_PROVENANCE)
-
-
-def _refresh_report(before: DataFrame, run: RunSummary, after: DataFrame) -> DataFrame:
-    key = ["tabela", YEAR]
-    return after.join(before.selectExpr(*key, "linhas AS linhas_antes"), key, "left").select(
-        *key,
-        is_one_of(key, run.changes).alias("reconstruido"),
-        F.coalesce("linhas_antes", F.lit(0)).alias("linhas_antes"),
-        "linhas",
-        "particoes",
-        "media",
-    )

@@ -1,7 +1,5 @@
 """Trends, forecasts and clusters of municipalities."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha import tables
@@ -11,8 +9,6 @@ from cartilha.plans import scorecard
 from cartilha.queries import REPORT_YEAR
 from cartilha.sources.bronze import Bronze
 
-log = logging.getLogger(__name__)
-
 PROFILES = 3
 HIERARCHY_LEVELS = 8
 
@@ -24,43 +20,34 @@ def trajectory_to_2030(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_attainment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's probability of meeting next year's target. The feature weights are logged."""
-    predictions, weights = forecast.forecast_attainment(_three_years(spark, data_dir), REPORT_YEAR)
-    log.info("feature weights in the attainment model: %s", weights)
-    return predictions
+    return forecast.forecast_attainment(_scorecard(spark, data_dir), REPORT_YEAR).predictions
 
 
 def attainment_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much one standard deviation of each feature raises the log-odds of meeting next year's target."""
-    _, weights = forecast.forecast_attainment(_three_years(spark, data_dir), REPORT_YEAR)
+    _, weights = forecast.forecast_attainment(_scorecard(spark, data_dir), REPORT_YEAR)
     return literal_rows(spark, weights.items(), "atributo string, peso double")
 
 
 def next_year_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's predicted rate for next year, beside the measured one where that is known."""
-    return forecast.forecast_rate(_three_years(spark, data_dir), REPORT_YEAR).predictions
+    return forecast.forecast_rate(_scorecard(spark, data_dir), REPORT_YEAR).predictions
 
 
 def vulnerability_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's vulnerability group. The groups' profiles are logged."""
-    members, profiles = clusters.vulnerability_groups(_one_year(spark, data_dir), REPORT_YEAR, PROFILES)
-    for profile in sorted(profiles.collect()):
-        log.info("vulnerability profile: %s", profile.asDict())
-    return members
+    return clusters.vulnerability_groups(_scorecard(spark, data_dir), REPORT_YEAR, PROFILES).members
 
 
 def vulnerability_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mean features of each vulnerability group."""
-    return clusters.vulnerability_groups(_one_year(spark, data_dir), REPORT_YEAR, PROFILES).profiles
+    return clusters.vulnerability_groups(_scorecard(spark, data_dir), REPORT_YEAR, PROFILES).profiles
 
 
 def vulnerability_cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested groupings of municipalities, to explore how many vulnerability profiles to use."""
-    return clusters.vulnerability_hierarchy(_one_year(spark, data_dir), REPORT_YEAR, HIERARCHY_LEVELS)
-
-
-def _one_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.derive(Bronze.archived(spark, data_dir), [REPORT_YEAR])
+    return clusters.vulnerability_hierarchy(_scorecard(spark, data_dir), REPORT_YEAR, HIERARCHY_LEVELS)
 
 
-def _three_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.derive(Bronze.archived(spark, data_dir), [REPORT_YEAR - 1, REPORT_YEAR, REPORT_YEAR + 1])
+def _scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.derive(Bronze.archived(spark, data_dir))

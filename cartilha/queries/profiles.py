@@ -5,22 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha import tables
 from cartilha.operators import profiling
 from cartilha.operators.keys import sample_distinct
-from cartilha.operators.statistics import describe
-from cartilha.plans import dictionary, identifiers
-from cartilha.plans.delivery_profile import COMMONEST_VALUES, DESCRIBED_COLUMNS
-from cartilha.plans.lookups import CODED_COLUMNS
+from cartilha.plans import dictionary, identifiers, source_profiles
+from cartilha.queries.inputs import newest
 from cartilha.sources.bronze import Bronze
-from cartilha.tables import Table
 
 SAMPLE_SIZE = 5
 SAMPLE_SEED = 42
 
 
-def newest(spark: SparkSession, data_dir: str, *which: Table) -> dict[str, DataFrame]:
-    """The newest loads of archived tables, by name and in the order given."""
-    return Bronze.archived(spark, data_dir).newest_of(which)
-
-
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and delivered columns of every source table, largest first."""
     sources = newest(spark, data_dir, *tables.SOURCES)
@@ -39,22 +31,17 @@ def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact descriptive statistics of rates, scores, targets and participation."""
-    return describe(newest(spark, data_dir, *tables.RESULTS_AND_TARGETS), DESCRIBED_COLUMNS)
+    return source_profiles.measure_statistics(newest(spark, data_dir, *tables.RESULTS_AND_TARGETS))
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest networks and grades in each table, nulls included."""
-    return profiling.commonest_values(newest(spark, data_dir, *tables.YEARLY_SOURCES), CODED_COLUMNS, COMMONEST_VALUES)
+    return source_profiles.commonest_categories(newest(spark, data_dir, *tables.YEARLY_SOURCES))
 
 
 def category_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per network in each table, and whether the federal and private networks occur at all."""
-    codes = [str(tables.FEDERAL_NETWORK_CODE), str(tables.PRIVATE_NETWORK_CODE)]
-    declared = {
-        table.name: codes if table.columns["rede"] == "int" else [tables.PRIVATE_NETWORK]
-        for table in tables.YEARLY_SOURCES
-    }
-    return profiling.value_presence(newest(spark, data_dir, *tables.YEARLY_SOURCES), "rede", declared)
+    return source_profiles.network_presence(newest(spark, data_dir, *tables.YEARLY_SOURCES))
 
 
 def dictionary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +58,7 @@ def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables have the network, grade, level and participation columns, and whether they are decoded."""
     bronze = Bronze.archived(spark, data_dir)
     sources = {table.name: bronze.history(table) for table in tables.YEARLY_SOURCES}
-    columns = [*CODED_COLUMNS, "nivel_alfabetizacao", tables.PARTICIPATION]
+    columns = [*tables.CODED_COLUMNS, "nivel_alfabetizacao", tables.PARTICIPATION]
     return dictionary.column_coverage(sources, bronze.newest(tables.DICTIONARY), columns)
 
 

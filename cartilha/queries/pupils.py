@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha import tables
 from cartilha.operators.statistics import approximate_distinct, approximate_quartiles
 from cartilha.plans import pupils
-from cartilha.queries.profiles import newest
+from cartilha.queries.inputs import newest
 from cartilha.sources.bronze import Bronze
 from cartilha.tables import MUNICIPALITY, PUPILS, YEAR
 

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha import tables
 from cartilha.plans import coverage, dictionary, identifiers, quality, silver
-from cartilha.queries.layers import lake_with_silver
-from cartilha.queries.profiles import newest
-from cartilha.session import in_parallel
+from cartilha.queries.inputs import lake_with_silver, newest
 from cartilha.sources.bronze import Bronze
 from cartilha.tables import Table
 
@@ -23,7 +21,7 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys in Silver, and whether their rates conflict."""
-    return quality.duplicate_keys(dict(zip(tables.SILVER, _silver(spark, data_dir, *tables.SILVER))))
+    return quality.duplicate_keys(silver.derive_all(Bronze.archived(spark, data_dir), tables.SILVER))
 
 
 def coverage_gaps_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +83,7 @@ def undecoded_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str, *which: Table) -> list[DataFrame]:
-    bronze = Bronze.archived(spark, data_dir)
-    return in_parallel(spark, lambda table: silver.derive(bronze, table), which)
+    return list(silver.derive_all(Bronze.archived(spark, data_dir), which).values())
 
 
 def _state_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

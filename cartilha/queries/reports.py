@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha import tables
 from cartilha.plans import coverage, gold, reports, scorecard, silver
 from cartilha.queries import REPORT_YEAR
-from cartilha.queries.layers import lake_with_gold
+from cartilha.queries.inputs import lake_with_gold
 from cartilha.sources.bronze import Bronze
 from cartilha.tables import Table
 
@@ -19,7 +19,7 @@ def gold_table_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_deficit_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 municipalities furthest below their own target."""
-    return reports.worst_deficits(_report_year(spark, data_dir, tables.GOLD_MUNICIPAL_INDICATOR), REPORT_YEAR, TOP_SIZE)
+    return reports.worst_deficits(_gold(spark, data_dir, tables.GOLD_MUNICIPAL_INDICATOR), REPORT_YEAR, TOP_SIZE)
 
 
 def state_deficit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +30,17 @@ def state_deficit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national rate against its target, year by year."""
-    return reports.national_trend(gold.derive(Bronze.archived(spark, data_dir), tables.GOLD_NATIONAL_INDICATOR))
+    return reports.national_trend(_gold(spark, data_dir, tables.GOLD_NATIONAL_INDICATOR))
 
 
 def largest_gap_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 municipalities whose municipal network most exceeds the state network's rate."""
-    return reports.largest_gaps(_report_year(spark, data_dir, tables.GOLD_MUNICIPAL_GAPS), REPORT_YEAR, TOP_SIZE)
+    return reports.largest_gaps(_gold(spark, data_dir, tables.GOLD_MUNICIPAL_GAPS), REPORT_YEAR, TOP_SIZE)
 
 
 def state_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All states by the gap between their municipal and state networks."""
-    return reports.state_gaps(_report_year(spark, data_dir, tables.GOLD_STATE_GAPS), REPORT_YEAR)
+    return reports.state_gaps(_gold(spark, data_dir, tables.GOLD_STATE_GAPS), REPORT_YEAR)
 
 
 def municipal_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +61,5 @@ def collection_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.collection_priority(indicator, silver.derive(bronze, tables.SILVER_MUNICIPAL_RESULTS))
 
 
-def _report_year(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return gold.derive(Bronze.archived(spark, data_dir), table, [REPORT_YEAR])
+def _gold(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return gold.derive(Bronze.archived(spark, data_dir), table)

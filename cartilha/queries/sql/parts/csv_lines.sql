@@ -1,5 +1,5 @@
--- The non-empty lines of the allow-listed files as lists of fields; line 1 is the header.
-SELECT caminho, tabela, row_number() OVER (PARTITION BY caminho ORDER BY ordinal) AS line_number,
+-- The non-empty lines of the allow-listed files, as text and as lists of fields; line 1 is the header.
+SELECT caminho, tabela, row_number() OVER in_file AS line_number, line, first_value(line) OVER in_file AS header_line,
   [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
    FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
 FROM (
@@ -8,3 +8,4 @@ FROM (
   JOIN source_columns ON string_split(caminho, '/')[-1] = tabela || '.csv'
 )
 WHERE line <> ''
+WINDOW in_file AS (PARTITION BY caminho ORDER BY ordinal)

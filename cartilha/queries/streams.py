@@ -8,7 +8,8 @@ from cartilha.lake import Lake
 from cartilha.plans import events, reports, silver
 from cartilha.plans.events import Winner
 from cartilha.queries import REPORT_YEAR
-from cartilha.queries.layers import lake_with_gold, lake_with_silver
+from cartilha.queries.inputs import lake_with_gold, lake_with_silver
+from cartilha.streaming.job import ReportingJob
 from cartilha.streaming.landing import REJECTED_FILES, EventLanding, EventValidation, StagingToGold
 from cartilha.streaming.model_tracking import ModelTracking
 from cartilha.streaming.monitors import ActionLog, Enrichment, IngestMonitor, LiveDeficit
@@ -32,7 +33,8 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the staged files in Bronze and return its events, each as last delivered."""
     lake = Lake.scratch(spark, data_dir)
     EventLanding(lake).drain(lake.archive.stream(STAGED_FILES))
-    return lake.event_log().read().select(YEAR, "evento_id", MUNICIPALITY, "rede", EVENT_RATE, "tipo_evento", EVENT_TIME)
+    landed = lake.event_log().read()
+    return landed.select(YEAR, "evento_id", MUNICIPALITY, "rede", EVENT_RATE, "tipo_evento", EVENT_TIME)
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_to_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the staged files through all three layers and return the municipal network gaps."""
-    lake = lake_with_gold(spark, data_dir, [tables.GOLD_MUNICIPAL_INDICATOR, tables.GOLD_MUNICIPAL_GAPS])
+    lake = lake_with_gold(spark, data_dir, tables.GOLD_MUNICIPAL)
     StagingToGold(lake).drain(lake.archive.stream(STAGED_FILES))
     return lake.table(tables.GOLD_MUNICIPAL_GAPS).read()
 
@@ -111,7 +113,7 @@ def _lake_with_results(spark: SparkSession, data_dir: str) -> Lake:
     return lake_with_silver(spark, data_dir, [SILVER_MUNICIPAL_RESULTS])
 
 
-def _report(job: ActionLog | Enrichment | IngestMonitor | LiveDeficit | ModelTracking) -> DataFrame:
+def _report(job: ReportingJob) -> DataFrame:
     job.drain(job.lake.archive.stream(ARCHIVED_EVENTS))
     return job.report()
 
@@ -124,4 +126,4 @@ def _upserted(job: RateUpsert) -> DataFrame:
 
 def _without_run_time(results: DataFrame) -> DataFrame:
     """Batch rows carry the time of the run that built them. Hiding it makes results repeatable."""
-    return results.withColumn(UPDATED_AT, F.when(F.col(ORIGIN) == events.STREAM_ORIGIN, F.col(UPDATED_AT)))
+    return results.withColumn(UPDATED_AT, F.when(F.col(ORIGIN) == tables.STREAM_ORIGIN, F.col(UPDATED_AT)))

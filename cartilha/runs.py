@@ -1,14 +1,15 @@
 """Run summaries, and the rule that one failed item stops no other."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
 from cartilha.errors import RunFailedError
-from cartilha.session import in_parallel
+from cartilha.runtime.concurrency import in_parallel
+from cartilha.sources.loads import Change
 from cartilha.tables import Table
 
 log = logging.getLogger(__name__)
@@ -16,12 +17,12 @@ log = logging.getLogger(__name__)
 # Some years of a table, or None for all of them.
 Years = Collection[int] | None
 
-# A table's name and the year that changed in it; None for a table without years.
-Change = tuple[str, int | None]
-
 
 class Status(StrEnum):
+    """What became of one item of a run."""
+
     WRITTEN = "gravado"
+    WITHOUT_YEAR = "sem_ano"
     IGNORED = "ignorado"
     MISSING = "ausente"
     FAILED = "falha"
@@ -29,11 +30,14 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a run did about some years of one table. ``cause`` is the exception, if one was raised."""
+    """What a run did about one year of a table, or about the whole table if ``year`` is None.
+
+    ``quarantined`` counts the rows or files that were set aside. ``cause`` is the exception, if one was raised.
+    """
 
     table: str
+    year: int | None
     status: Status
-    years: tuple[int, ...] = ()
     rows: int = 0
     quarantined: int = 0
     error: str | None = None
@@ -42,21 +46,24 @@ class Outcome:
 
 @dataclass(frozen=True)
 class RunSummary:
+    """What every batch job returns."""
+
     outcomes: list[Outcome]
 
     @property
     def failures(self) -> list[Outcome]:
+        """The items that raised an error, had unreadable files, or were not delivered."""
         return [outcome for outcome in self.outcomes if outcome.status in (Status.FAILED, Status.MISSING)]
 
     @property
     def status(self) -> str:
+        """The overall status of the run."""
         return "concluido_com_falhas" if self.failures else "sucesso"
 
     @property
-    def changes(self) -> list[Change]:
-        """The tables and years that were written, ready to be announced to the next layer."""
-        written = (outcome for outcome in self.outcomes if outcome.status == Status.WRITTEN)
-        return [(outcome.table, year) for outcome in written for year in outcome.years]
+    def written(self) -> dict[Change, int]:
+        """The rows stored for each table and year. The keys can be announced to the next layer as they are."""
+        return {(item.table, item.year): item.rows for item in self.outcomes if item.status == Status.WRITTEN}
 
     def raise_errors(self) -> "RunSummary":
         """Raise if any item ended in an exception. Bad input that was set aside doesn't count."""
@@ -66,18 +73,16 @@ class RunSummary:
         return self
 
     def as_dict(self) -> dict:
+        """The summary in plain values, ready for ``json.dumps``."""
         names = [item.name for item in fields(Outcome) if item.repr]
         items = [{name: getattr(outcome, name) for name in names} for outcome in self.outcomes]
         return {"status": self.status, "items": items}
 
 
-def ignored(changes: Iterable[Change]) -> list[Outcome]:
-    return [Outcome(name, Status.IGNORED, () if year is None else (year,)) for name, year in changes]
+Write = Callable[[Table, Years], list[Outcome]]
 
 
-def write_tables(
-    spark: SparkSession, work: Mapping[Table, Years], write: Callable[[Table, Years], Outcome]
-) -> list[Outcome]:
+def write_tables(spark: SparkSession, work: Mapping[Table, Years], write: Write) -> list[Outcome]:
     """Write all tables at once, each in one job for all its years.
 
     An exception becomes a failed outcome. If several named years fail together, each is tried alone, so
@@ -86,12 +91,32 @@ def write_tables(
 
     def attempt(table: Table, years: Years) -> list[Outcome]:
         try:
-            return [write(table, years)]
+            outcomes = write(table, years)
         except Exception as error:
             if years and len(years) > 1:
                 return [outcome for year in sorted(years) for outcome in attempt(table, [year])]
-            log.error("could not write %s %s: %s", table.layer, table.name, error)
-            return [Outcome(table.name, Status.FAILED, tuple(years or ()), error=str(error), cause=error)]
+            log.error("could not write %s/%s: %s", table.layer, table.name, error)
+            return [Outcome(table.name, min(years) if years else None, Status.FAILED, error=str(error), cause=error)]
+        log.info("wrote %d rows to %s/%s", sum(outcome.rows for outcome in outcomes), table.layer, table.name)
+        return outcomes
 
     results = in_parallel(spark, lambda item: attempt(*item), work.items())
     return [outcome for outcomes in results for outcome in outcomes]
+
+
+def write_dependants(
+    spark: SparkSession, changes: Iterable[Change], dependants: Callable[[str], Sequence[Table]], write: Write
+) -> list[Outcome]:
+    """Write the changed years, once each, of the tables that depend on the changed ones.
+
+    A change that nothing depends on is reported as ignored.
+    """
+    changed_years: dict[Table, set[int | None]] = {}
+    ignored = []
+    for name, year in dict.fromkeys(changes):
+        for table in dependants(name):
+            changed_years.setdefault(table, set()).add(year)
+        if not dependants(name):
+            ignored.append(Outcome(name, year, Status.IGNORED))
+    work = {table: None if None in years else years for table, years in changed_years.items()}
+    return write_tables(spark, work, write) + ignored

@@ -12,12 +12,13 @@ class Folder:
     """A path on the cluster's storage. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(settings)
 
     def exists(self, name: str = "") -> bool:
+        """Whether the folder itself exists, or the named entry in it."""
         return self._files.exists(self._child(name))
 
     def qualified_path(self) -> str:
@@ -37,7 +38,7 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
-        self._files.create(self._child(name), True).close()
+        self._files.create(self._child(name), False).close()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -50,7 +51,13 @@ class WorkFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
     def unmark(self, name: str) -> None:
+        """Remove a marker file."""
         self._files.delete(self._child(name), False)
 
     def remove(self) -> None:
+        """Remove the folder with all that it holds."""
         self._files.delete(self._child(""), True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._files.deleteOnExit(self._child(""))

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.operators.sizing import is_small
-from cartilha.sources.filesystem import WorkFolder
+from cartilha.errors import MissingSettingError
+from cartilha.runtime.filesystem import WorkFolder
+from cartilha.runtime.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,18 +19,21 @@ def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+            raise MissingSettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cartilha-"))
         shared = context.getCheckpointDir()
     return WorkFolder(spark, shared, label)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, with their lineage cut and their true size known.
 
-    The files stay, because the returned DataFrame reads them lazily.
+    The returned DataFrame reads the files lazily, so they stay until the application ends.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    stored = _write_and_read(rows, folder, ())
+    folder.remove_on_exit()
+    return stored
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.predicates import is_one_of
-from cartilha.sources.filesystem import Folder
+from cartilha.errors import MissingTableError
+from cartilha.runtime.filesystem import Folder
 from cartilha.sources.loads import Loads
 from cartilha.sources.streams import file_stream
 from cartilha.tables import LOAD_STAMP, YEAR, Table
@@ -17,7 +17,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 class Archive:
     """A read-only folder with a ``<table>.parquet`` file or folder per table, holding all of its loads.
 
-    It is taken not to change, so each table's stamps are scanned only once.
+    It is a ``LoadStore``. It is taken not to change, so each table's stamps are scanned only once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,6 +33,8 @@ class Archive:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream."""
+        if not self.holds(table):
+            raise MissingTableError(f"the archive at {self.folder.path} has no table {table.name}")
         # A stream's path must be a folder or a glob; the braces make a glob that fits a single file too.
         path = f"{self.folder.path}/{{{table.name}.parquet}}"
         return file_stream(self.spark, table.ddl, files_per_batch).parquet(path)
@@ -44,16 +46,19 @@ class Archive:
 
     def read_loads(self, table: Table, loads: Loads) -> DataFrame:
         """The stamps are literals in the filter, so Parquet skips the row groups of other loads."""
-        if table.yearly:
-            chosen = is_one_of([LOAD_STAMP, YEAR], [(stamp, year) for year, stamp in loads.items()])
-        else:
-            chosen = F.col(LOAD_STAMP).isin(list(loads.values()))
-        return self.read(table).where(chosen)
+        chosen = (
+            f"{LOAD_STAMP} = TIMESTAMP_LTZ '{stamp.isoformat()}'" + (f" AND {YEAR} = {year}" if table.yearly else "")
+            for year, stamp in loads.items()
+        )
+        return self.read(table).where(" OR ".join(chosen) or "false")
 
     def _scan_newest_loads(self, table: Table, before: datetime | None) -> Loads:
+        """Reads two highly repetitive columns and brings one row per year to the application."""
         rows = self.read(table)
         if before:
             rows = rows.where(F.col(LOAD_STAMP) < before)
-        year = F.col(YEAR) if table.yearly else F.lit(None).cast("int")
-        newest = rows.groupBy(year).agg(F.unix_micros(F.max(LOAD_STAMP)))
-        return {year: _EPOCH + timedelta(microseconds=micros) for year, micros in newest.collect()}
+        newest = rows.groupBy(*table.partition_by).agg(F.expr(f"unix_micros(max({LOAD_STAMP})) AS micros"))
+        return {
+            row[YEAR] if table.yearly else None: _EPOCH + timedelta(microseconds=row.micros)
+            for row in sorted(newest.dropna().collect())
+        }

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.errors import MissingSnapshotError, MissingTableError
 from cartilha.operators.reshape import stack
-from cartilha.session import in_parallel
+from cartilha.runtime.concurrency import in_parallel
 from cartilha.sources.archive import Archive
-from cartilha.sources.loads import Loads, LoadStore
+from cartilha.sources.loads import Change, Loads, LoadStore
 from cartilha.tables import SOURCES, Table
 
 
@@ -24,6 +24,7 @@ class Bronze:
 
     @classmethod
     def archived(cls, spark: SparkSession, path: str) -> "Bronze":
+        """A Bronze that consists of an ``Archive`` alone."""
         return cls(spark, [Archive(spark, path)])
 
     def as_of(self, instant: datetime, tables: Iterable[Table] = SOURCES) -> "Bronze":
@@ -31,9 +32,11 @@ class Bronze:
         return replace(self, cutoffs={**self.cutoffs, **dict.fromkeys(tables, instant)})
 
     def newest_loads(self, table: Table) -> Loads:
+        """The stamp of each year's newest load."""
         return {year: stamp for year, (stamp, _) in self._locate(table).items()}
 
     def years(self, table: Table) -> list[int]:
+        """The years that have a load, in order."""
         return sorted(year for year in self._locate(table) if year is not None)
 
     def newest(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
@@ -62,7 +65,7 @@ class Bronze:
         """The rows of every load."""
         return stack(store.read(table) for store in self._stores_with(table))
 
-    def changes_since(self, instant: datetime, tables: Sequence[Table]) -> list[tuple[str, int | None]]:
+    def changes_since(self, instant: datetime, tables: Sequence[Table]) -> list[Change]:
         """The names and years of the tables that were loaded at or after ``instant``."""
         return [
             (table.name, year)
@@ -71,10 +74,15 @@ class Bronze:
             if stamp >= instant
         ]
 
+    def changes_by_load(self, table: Table) -> list[list[Change]]:
+        """What each load announces, oldest first, without the years that a later load has replaced."""
+        loads = self.newest_loads(table)
+        return [[(table.name, year) for year in loads if loads[year] == stamp] for stamp in sorted(set(loads.values()))]
+
     def next_stamp(self, tables: Iterable[Table]) -> datetime:
         """The stamp for a new load: now, unless a clock that ran ahead has left a later one in ``tables``."""
         stored = [table for table in tables if any(store.holds(table) for store in self.stores)]
-        stamps = [s for loads in in_parallel(self.spark, self.newest_loads, stored) for s in loads.values()]
+        stamps = [stamp for loads in in_parallel(self.spark, self.newest_loads, stored) for stamp in loads.values()]
         return max([datetime.now(UTC), *(stamp + timedelta(microseconds=1) for stamp in stamps)])
 
     def _stores_with(self, table: Table) -> list[LoadStore]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.sources.filesystem import Folder
+from cartilha.runtime.filesystem import Folder
 from cartilha.sources.stored_table import StoredTable
 from cartilha.tables import Table
 

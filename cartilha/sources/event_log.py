@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.errors import LakeError
 from cartilha.operators.joins import lookup_join
 from cartilha.operators.reshape import last_per_key
-from cartilha.sources.scratch import materialized
+from cartilha.runtime.scratch import materialized
 from cartilha.sources.stored_table import StoredTable
+from cartilha.sources.streams import file_stream
 from cartilha.tables import BATCH, YEAR
 
-EVENT_KEY = (YEAR, "evento_id")
+EVENT_KEY = ("evento_id", YEAR)
 ARRIVAL = ("recebido_em", "id_objeto")
 
 
@@ -25,35 +25,44 @@ class EventLog:
     def __init__(self, stored: StoredTable):
         self.stored = stored
 
-    def batches(self) -> set[int]:
-        return {int(name.rpartition("=")[2]) for name in self.stored.folder.find(f"{YEAR}=*/{BATCH}=*")}
-
     def append(self, events: DataFrame, batch_id: int) -> int:
-        """Store one micro-batch. Storing it again, after a restart, replaces the first attempt."""
-        if batch_id < max(self.batches(), default=0):
-            raise LakeError(f"batch {batch_id} would overwrite older events: the stream lost its checkpoint")
-        return self.stored.write(last_per_key(events, EVENT_KEY, ARRIVAL).withColumn(BATCH, F.lit(batch_id)))
+        """Store one micro-batch and count its events. Storing it again replaces the first attempt."""
+        return self.stored.write(last_per_key(events, EVENT_KEY, ARRIVAL).withColumn(BATCH, F.lit(batch_id))).rows
 
     def read(self) -> DataFrame:
+        """The current record of every event."""
         records = self.stored.read(missing_ok=True)
-        if len(self.batches()) <= 1:
+        if not self._spans_batches():
             return records
         return last_per_key(records, EVENT_KEY, ARRIVAL).select(records.columns)
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The records as they land, each at least once: compaction rewrites files, which are then read again."""
+        table = self.stored.table
+        # A file stream expects the partition columns last, even before it has seen their folders.
+        columns = sorted(table.columns, key=lambda name: name in table.partition_by)
+        ddl = ", ".join(f"{name} {table.columns[name]}" for name in columns)
+        reader = file_stream(self.stored.spark, ddl, files_per_batch)
+        return reader.options(ignoreMissingFiles=True, **self.stored.format_options).json(self.stored.path)
+
     def compact(self) -> None:
         """Remove the records that redeliveries replaced, rewriting only the folders that hold any."""
-        if len(self.batches()) <= 1:
-            return
         self.stored.recover()
+        if not self._spans_batches():
+            return
         records = self.stored.read()
         redelivered = (
             records.groupBy(*EVENT_KEY)
-            .agg(F.max(F.struct(*ARRIVAL, BATCH))[BATCH].alias("_last"), F.count("*").alias("_records"))
-            .where("_records > 1")
+            .agg(F.max(F.struct(*ARRIVAL, BATCH))[BATCH].alias("last_batch"), F.count("*").alias("records"))
+            .where("records > 1")
         )
+        is_current = F.isnull("last_batch") | (F.col(BATCH) == F.col("last_batch"))
         with materialized(redelivered) as last_batches:
-            replaced = lookup_join(records, last_batches, EVENT_KEY).where(f"{BATCH} != _last")
-            self.stored.keep_only(
-                replaced.select(YEAR, BATCH).distinct().collect(),
-                lambda rows: lookup_join(rows, last_batches, EVENT_KEY).where(f"_last IS NULL OR {BATCH} = _last"),
+            outdated = lookup_join(records, last_batches, EVENT_KEY).where(~is_current)
+            self.stored.rewrite(
+                outdated.select(YEAR, BATCH).distinct().collect(),
+                lambda rows: lookup_join(rows, last_batches, EVENT_KEY).where(is_current),
             )
+
+    def _spans_batches(self) -> bool:
+        return len({batch for _, batch in self.stored.partitions()}) > 1

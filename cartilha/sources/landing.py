@@ -1,19 +1,20 @@
 """A delivery of CSV files, each with a header of its own and one record per line."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.csv_text import count_fields, field_named, split_fields
+from cartilha.functions.csv_text import exceeds_fields, header_position, split_fields
+from cartilha.functions.literals import nested_literal
 from cartilha.functions.parsing import parse, without_null_markers
 from cartilha.operators.joins import lookup_join
 from cartilha.operators.keys import missing_keys
-from cartilha.operators.reshape import literal_rows, stack
-from cartilha.sources.filesystem import Folder
-from cartilha.sources.scratch import materialize
-from cartilha.tables import Table
+from cartilha.operators.reshape import literal_rows
+from cartilha.runtime.filesystem import Folder
+from cartilha.runtime.scratch import materialize, materialized
+from cartilha.tables import SOURCES, Table
 
 LINES_PER_CHUNK = 5_000
 
@@ -23,132 +24,135 @@ TOO_WIDE = "a record has more fields than the header"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Delivered files, seen both as files and as lines.
+class Delivery(ABC):
+    """Delivered files, seen as files, as lines, or as the records of a table.
 
-    Both frames have the file's path ``caminho``, its name ``arquivo`` and its header line ``cabecalho``,
-    which is null for an empty file. ``files`` adds the size in ``bytes``. ``lines`` has one row per record
-    and adds its text ``linha`` and the flag ``largo``, set if it has more fields than the header.
+    ``files`` has one row per file: its path ``caminho``, its name ``arquivo``, its size in ``bytes``, its
+    header line ``cabecalho``, the ``nomes`` in that header, and ``erro``. A file has an error if its fields
+    can't be matched to names. It then fails whole and gives no lines.
     """
 
     files: DataFrame
-    lines: DataFrame
 
-    @classmethod
-    def packed(cls, files: DataFrame) -> "Delivery":
-        """From a table with one row per file: its path ``caminho`` and its text ``conteudo``.
+    @abstractmethod
+    def lines(self, tables: Collection[Table], **per_file: Column) -> DataFrame:
+        """One row per record in the files of ``tables``: its text ``linha`` and the columns of its file.
 
-        Files differ widely in size, so they are cut into chunks of lines that are spread over the cluster
-        before any field is parsed.
+        ``per_file`` adds columns that are computed from those of ``files``, once for all lines of a file.
         """
-        texts = files.select(
+
+    def values(self, columns: Mapping[Table, Sequence[str]], **per_file: Column) -> DataFrame:
+        """The tables' ``lines`` with their fields: ``campos`` as delivered, ``valores`` in the given order."""
+        positions = F.transform(names_by_table(columns), lambda name: header_position(F.col("nomes"), name))
+        return (
+            self.lines(columns, posicoes=positions, **per_file)
+            .withColumn("campos", split_fields(F.col("linha")))
+            .withColumn("valores", F.transform("posicoes", lambda position: F.get("campos", position)))
+        )
+
+    def records(self, table: Table) -> DataFrame:
+        """``caminho`` and the table's columns, bound by header name and read as their declared types."""
+
+        def typed(index: int, name: str) -> Column:
+            text, sql_type = F.get("valores", index), table.columns[name]
+            return (without_null_markers(text) if sql_type == "string" else parse(text, sql_type)).alias(name)
+
+        columns = table.delivered_columns
+        return self.values({table: columns}).select("caminho", *(typed(*column) for column in enumerate(columns)))
+
+
+class PackedDelivery(Delivery):
+    """Files packed into a table, one per row, with the path in ``caminho`` and the text in ``conteudo``."""
+
+    def __init__(self, packed_files: DataFrame):
+        texts = packed_files.select(
             "caminho",
             _file_name(),
             F.octet_length("conteudo").cast("bigint").alias("bytes"),
             F.ltrim("conteudo", F.lit(f"{_BYTE_ORDER_MARK}\r\n")).alias("texto"),
-        ).withColumn("cabecalho", F.nullif(_chomp(F.substring_index("texto", "\n", 1)), F.lit("")))
+        )
+        first_line = _without_line_end(F.substring_index("texto", "\n", 1))
+        headed = _with_header(texts, F.when(F.col("texto") != "", first_line))
+        self._texts = _with_error(headed, exceeds_fields(F.col("texto"), F.size("nomes")))
+        self.files = self._texts.drop("texto")
 
+    def lines(self, tables: Collection[Table], **per_file: Column) -> DataFrame:
+        # Files differ widely in size, so chunks of lines are spread over the cluster before any is parsed.
         starts = F.sequence(F.lit(2), F.greatest(F.size("linhas"), F.lit(2)), F.lit(LINES_PER_CHUNK))
         chunks = F.transform(starts, lambda start: F.slice("linhas", start, LINES_PER_CHUNK))
-        lines = (
-            texts.withColumn("linhas", F.split("texto", "\n"))
-            .select("caminho", "arquivo", "cabecalho", F.posexplode(chunks).alias("trecho", "linhas"))
+        file_columns = [*self.files.columns, *per_file]
+        return (
+            self._texts.where(is_file_of(tables) & F.isnull("erro"))
+            .withColumns({"linhas": F.split("texto", "\n"), **per_file})
+            .select(*file_columns, F.posexplode(chunks).alias("trecho", "linhas"))
             .repartition("caminho", "trecho")
-            .select("caminho", "arquivo", "cabecalho", F.explode("linhas").alias("linha"))
-            .withColumn("linha", _chomp(F.col("linha")))
+            .selectExpr(*file_columns, "explode(linhas) AS linha")
+            .withColumn("linha", _without_line_end(F.col("linha")))
             .where(F.col("linha") != "")
         )
-        return cls(texts.drop("texto"), _flag_wide(lines))
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, path: str) -> "Delivery":
-        """From a folder tree of files of any size. Spark doesn't list names that start with ``_`` or ``.``."""
-        root_length = len(Folder(spark, path).absolute_path().rstrip("/"))
 
-        def relative(uri: str) -> Column:
-            escaped = F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B"))
-            return F.substr(F.url_decode(escaped), F.lit(root_length + 2)).alias("caminho")
+class FolderDelivery(Delivery):
+    """A folder tree of files of any size. Only those named after a source table are opened.
 
-        text = spark.read.text(path, recursiveFileLookup=True)
-        first_lines = (
-            text.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-            .select(relative("_metadata.file_path"), "value", F.monotonically_increasing_id().alias("ordem"))
-            .groupBy("caminho")
-            .agg(F.min_by("value", "ordem").alias("cabecalho"))
-        )
-        sizes = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
-            relative("_metadata.file_path"), F.col("length").alias("bytes")
-        )
-        # No scan returns a row for an empty file, so the list of files comes from the scan's own listing.
-        listed = spark.createDataFrame(text.inputFiles(), "string").select(relative("value"))
-        described = listed.join(sizes, "caminho", "left").join(first_lines, "caminho", "left")
-        files = materialize(described.fillna({"bytes": 0}).select("caminho", _file_name(), "bytes", "cabecalho"))
+    Creating it reads the headers and checks the records' widths. Spark doesn't list names that start
+    with ``_`` or ``.``, so such files are not part of the delivery.
+    """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        with materialized(self._headers()) as headers:
+            wide_files = (
+                lookup_join(self._record_lines(SOURCES), headers, ["uri"])
+                .where(exceeds_fields(F.col("linha"), F.size("nomes")))
+                .select("caminho", F.lit(True).alias("largo"))
+                .distinct()
+            )
+            described = self._sizes().join(headers, "caminho", "left").join(wide_files, "caminho", "left")
+            self._located = materialize(_with_error(described, F.col("largo")).drop("largo"))
+        self.files = self._located.drop("uri")
+
+    def lines(self, tables: Collection[Table], **per_file: Column) -> DataFrame:
+        accepted = self._located.where(is_file_of(tables) & F.isnull("erro")).withColumns(per_file)
+        return lookup_join(self._record_lines(tables), accepted, ["uri"], "inner").drop("uri")
+
+    def _reader(self, tables: Iterable[Table] | None = None) -> DataFrameReader:
+        names = "*" if tables is None else "{" + ",".join(table.file_name for table in tables) + "}"
+        return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+
+    def _record_lines(self, tables: Iterable[Table]) -> DataFrame:
         # Without separator or quotes, the CSV source is a splittable line reader that skips each header.
-        records = spark.read.csv(path, "linha string", sep="\0", quote="", header=True, recursiveFileLookup=True)
-        records = records.select(relative("_metadata.file_path"), "linha")
-        lines = lookup_join(records, files.select("caminho", "cabecalho"), ["caminho"])
-        return cls(files, _flag_wide(lines.select("caminho", _file_name(), "cabecalho", "linha")))
-
-    def only(self, tables: Iterable[Table]) -> "Delivery":
-        """The files that are named exactly after one of the tables, in any folder."""
-        wanted = F.col("arquivo").isin([table.file_name for table in tables])
-        return Delivery(self.files.where(wanted), self.lines.where(wanted))
-
-    def missing(self, tables: Sequence[Table]) -> DataFrame:
-        """The file name, ``arquivo``, of each of the tables for which no file was delivered."""
-        wanted = literal_rows(self.files.sparkSession, [[table.file_name] for table in tables], "arquivo string")
-        return missing_keys(wanted, self.only(tables).files, ["arquivo"])
-
-    def failures(self) -> DataFrame:
-        """The files whose fields can't be matched to column names: ``caminho``, ``arquivo`` and ``erro``."""
-        headless = self.files.where("cabecalho IS NULL").select("caminho", "arquivo")
-        too_wide = self.lines.where("largo").select("caminho", "arquivo").distinct()
-        return headless.withColumn("erro", F.lit(NO_HEADER)).union(too_wide.withColumn("erro", F.lit(TOO_WIDE)))
-
-    def without(self, failures: DataFrame) -> "Delivery":
-        """Leave out, whole, the files that ``failures`` lists."""
-        paths = failures.select("caminho")
-        return Delivery(*(lookup_join(rows, paths, ["caminho"], "left_anti") for rows in (self.files, self.lines)))
-
-    def materialized(self) -> "Delivery":
-        rows = materialize(stack([self.files, self.lines]), ["arquivo"])
-        return Delivery(rows.where("largo IS NULL"), rows.where("largo IS NOT NULL"))
-
-    def readable(self) -> "Delivery":
-        """Leave out the files that fail."""
-        return self.without(materialize(self.failures()))
+        lines = self._reader(tables).csv(self._folder.path, "linha string", sep="\0", quote="", header=True)
+        return lines.selectExpr("_metadata.file_path AS uri", "linha")
 
-    def records(self, table: Table) -> DataFrame:
-        """``caminho`` and the table's columns, bound by header name and read as their declared types."""
-        columns = table.delivered_columns
-        text = with_values(self.only([table]).lines, columns).select("caminho", *value_columns(columns))
-        return text.withColumns({name: parse(F.col(name), table.columns[name]) for name in columns})
+    def _headers(self) -> DataFrame:
+        first_lines = (
+            self._reader(SOURCES)
+            .text(self._folder.path)
+            .where("_metadata.file_block_start = 0 AND trim(value) != ''")
+            .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS line_order")
+            .groupBy("uri")
+            .agg(F.min_by("value", "line_order").alias("cabecalho"))
+        )
+        return _with_header(first_lines, F.col("cabecalho")).withColumn("caminho", self._relative_path("uri"))
 
+    def _sizes(self) -> DataFrame:
+        listing = self._reader().load(self._folder.path, "binaryFile")
+        sizes = listing.select(self._relative_path("_metadata.file_path"), F.col("length").alias("bytes"))
+        # No scan returns a row for an empty file, so the list of files comes from the scan's own listing.
+        paths = self._spark.createDataFrame(listing.inputFiles(), "string").select(self._relative_path("value"))
+        return paths.join(sizes, "caminho", "left").fillna({"bytes": 0}).select("caminho", _file_name(), "bytes")
 
-def with_values(lines: DataFrame, expected: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """Add each record's fields as two arrays: ``campos`` in file order and ``valores`` in column order.
+    def _relative_path(self, uri: str) -> Column:
+        root = self._folder.absolute_path().rstrip("/")
+        path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(f"{root}/") + 1)).alias("caminho")
 
-    The column order is ``expected``, then ``extra``. Most files have exactly the expected header and need
-    no search by name; for the others the header's names are added as ``nomes``.
-    """
-    header, fields, names = F.col("cabecalho"), F.col("campos"), F.col("nomes")
-    split = lines.withColumns(
-        {
-            "campos": split_fields(F.col("linha")),
-            "nomes": F.when(header != ",".join(expected), split_fields(header)),
-        }
-    )
-    by_name = F.transform(F.lit([*expected, *extra]), lambda name: field_named(fields, names, name))
-    return split.withColumn("valores", F.when(names.isNull(), fields).otherwise(by_name))
 
-
-def value_columns(columns: Sequence[str]) -> list[Column]:
-    """One text column per entry of the ``valores`` array, null where the sender gave no value."""
-    return [
-        without_null_markers(F.expr(f"get(valores, {index})")).alias(name) for index, name in enumerate(columns)
-    ]
+def is_file_of(tables: Iterable[Table]) -> Column:
+    """Whether a file is named exactly after one of the tables, in any folder."""
+    return F.col("arquivo").isin([table.file_name for table in tables])
 
 
 def table_name() -> Column:
@@ -156,13 +160,29 @@ def table_name() -> Column:
     return F.regexp_replace("arquivo", r"\.csv\z", "").alias("tabela")
 
 
+def names_by_table(columns: Mapping[Table, Sequence[str]]) -> Column:
+    """The array of column names given for the table that a file is named after."""
+    names_by_file = {table.file_name: names for table, names in columns.items()}
+    return F.try_element_at(nested_literal(names_by_file, "map<string,array<string>>"), "arquivo")
+
+
+def missing_files(files: DataFrame, tables: Collection[Table]) -> DataFrame:
+    """The file name, ``arquivo``, of each of the tables for which ``files`` has none."""
+    wanted = literal_rows(files.sparkSession, [[table.file_name] for table in tables], "arquivo string")
+    return missing_keys(wanted, files.where(is_file_of(tables)), ["arquivo"])
+
+
 def _file_name() -> Column:
     return F.substring_index("caminho", "/", -1).alias("arquivo")
 
 
-def _chomp(line: Column) -> Column:
+def _without_line_end(line: Column) -> Column:
     return F.rtrim(line, F.lit("\r"))
 
 
-def _flag_wide(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("largo", count_fields(F.col("linha")) > count_fields(F.col("cabecalho")))
+def _with_header(files: DataFrame, header: Column) -> DataFrame:
+    return files.withColumn("cabecalho", header).withColumn("nomes", split_fields(F.col("cabecalho")))
+
+
+def _with_error(files: DataFrame, too_wide: Column) -> DataFrame:
+    return files.withColumn("erro", F.when(F.isnull("cabecalho"), NO_HEADER).when(too_wide, TOO_WIDE))

@@ -14,8 +14,13 @@ from cartilha.tables import Table
 # The stamp of one load for each year. A lookup has no years and uses the single key None.
 Loads = dict[int | None, datetime]
 
+# A table's name and the year that changed in it, or None if the table changed as a whole.
+Change = tuple[str, int | None]
+
 
 class LoadStore(Protocol):
+    """A place that keeps loads of the source tables."""
+
     def holds(self, table: Table) -> bool:
         """Whether the store has the table at all."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.parsing import parse
 from cartilha.functions.times import iso_text
 from cartilha.operators.reshape import stack
-from cartilha.sources.filesystem import Folder
+from cartilha.runtime.filesystem import Folder
 from cartilha.sources.loads import Loads
 from cartilha.tables import LOAD_STAMP, YEAR, Table
 
@@ -17,6 +17,9 @@ SNAPSHOT = "snapshot"
 # Microseconds tell apart two loads within one second, and the ids sort by time.
 _ID_FORMAT = "%Y%m%dT%H%M%S%f"
 
+# Quoted fields may hold line breaks, so a file can't be split between tasks and has to stay moderate.
+MAX_RECORDS_PER_FILE = 2_000_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -28,13 +31,17 @@ _DIALECT = {
 # its null marker is some other text.
 _LOSSLESS_READ = {"multiLine": True, "nullValue": "\0null"}
 
+# A snapshot's year, which is None for a lookup, and its stamp.
+_Snapshot = tuple[int | None, datetime]
+
 
 def snapshot_id(stamp: datetime) -> str:
+    """The name of the snapshots that were loaded at ``stamp``."""
     return stamp.astimezone(UTC).strftime(_ID_FORMAT)
 
 
 class Snapshots:
-    """Append-only history. Lookups have no year folder."""
+    """An append-only ``LoadStore``. Lookups have no year folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -48,8 +55,12 @@ class Snapshots:
         """
         name = F.translate(F.substring_index(LOAD_STAMP, "+", 1), "-:.", "")
         stamped = rows.withColumn(LOAD_STAMP, iso_text(F.col(LOAD_STAMP))).withColumn(SNAPSHOT, name)
-        writer = stamped.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_DIALECT)
-        writer.partitionBy(*table.partition_by, SNAPSHOT).csv(f"{self.folder.path}/{table.name}")
+        (
+            stamped.write.mode("overwrite")
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_RECORDS_PER_FILE, **_DIALECT)
+            .partitionBy(*table.partition_by, SNAPSHOT)
+            .csv(f"{self.folder.path}/{table.name}")
+        )
 
     def holds(self, table: Table) -> bool:
         return self.folder.exists(table.name)
@@ -65,7 +76,7 @@ class Snapshots:
         folders = self._folders(table)
         return self._read_folders(table, {load: folders[load] for load in loads.items()})
 
-    def _folders(self, table: Table) -> dict[tuple[int | None, datetime], str]:
+    def _folders(self, table: Table) -> dict[_Snapshot, str]:
         """The path of each snapshot by year and stamp, from folder names alone."""
         levels = "/".join(f"{column}=*" for column in (*table.partition_by, SNAPSHOT))
         folders = {}
@@ -75,7 +86,7 @@ class Snapshots:
             folders[int(values[YEAR]) if table.yearly else None, stamp] = f"{self.folder.path}/{name}"
         return folders
 
-    def _read_folders(self, table: Table, folders: dict[tuple[int | None, datetime], str]) -> DataFrame:
+    def _read_folders(self, table: Table, folders: dict[_Snapshot, str]) -> DataFrame:
         """Loads may differ in their columns, so each is read by its own header."""
         paths_by_stamp: dict[datetime, list[str]] = {}
         for (_, stamp), path in folders.items():

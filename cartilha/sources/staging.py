@@ -1,15 +1,16 @@
 """Staged event files, each meant to hold one JSON object."""
 
+import math
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.json_text import json_object
 from cartilha.functions.parsing import parse
 from cartilha.functions.predicates import all_of
 from cartilha.sources.streams import file_stream
-from cartilha.tables import EVENT_FIELDS, EVENT_RATE, EVENT_TIME, MUNICIPALITY, YEAR
+from cartilha.tables import EVENT_FIELDS, EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, YEAR
 
 # An update must name these fields, although they may hold null.
 REQUIRED_FIELDS = (MUNICIPALITY, "rede", EVENT_RATE, EVENT_TIME)
@@ -46,8 +47,10 @@ def parse_events(files: DataFrame) -> DataFrame:
     doesn't spoil the others. ``defeito`` covers the reasons that need no lookup and is null if none holds.
     """
     fields = F.col("_fields")
-    typed = files.withColumn("_fields", json_object(F.col("conteudo"))).withColumns(
-        {name: parse(fields[name], sql_type) for name, sql_type in EVENT_FIELDS.items()}
+    typed = (
+        files.withColumn("_fields", json_object(F.col("conteudo")))
+        .withColumns({name: parse(fields[name], sql_type) for name, sql_type in EVENT_FIELDS.items()})
+        .withColumn(EVENT_RATE, F.when(F.abs(EVENT_RATE) < math.inf, F.col(EVENT_RATE)))
     )
     defect = (
         F.when(fields.isNull(), Reason.INVALID_JSON)
@@ -56,3 +59,13 @@ def parse_events(files: DataFrame) -> DataFrame:
         .when(fields[EVENT_RATE].isNotNull() & F.isnull(EVENT_RATE), Reason.INVALID_RATE)
     )
     return typed.withColumn("defeito", defect).drop("_fields")
+
+
+def is_event() -> Column:
+    """Whether a parsed file has an event id and a year, which is all that Bronze asks of it."""
+    return F.isnull("defeito") | ~F.col("defeito").isin(Reason.INVALID_JSON, Reason.NO_KEY)
+
+
+def deliveries(files: DataFrame) -> DataFrame:
+    """One event per staged file that holds one, redeliveries included, stamped with its arrival."""
+    return parse_events(files).where(is_event()).withColumn(LOAD_STAMP, F.col("recebido_em"))

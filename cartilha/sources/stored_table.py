@@ -1,19 +1,23 @@
 """Current-state tables: plain files in ``column=value`` folders, replaced partition by partition."""
 
 import posixpath
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.errors import MissingTableError
 from cartilha.functions.predicates import is_one_of
 from cartilha.functions.times import ISO_FORMAT
-from cartilha.operators.sizing import is_small
-from cartilha.sources.filesystem import Folder, WorkFolder
+from cartilha.runtime.filesystem import Folder, WorkFolder
+from cartilha.runtime.sizing import is_small
 from cartilha.tables import YEAR, Table
 
+# A small write spends its time on opening files, so a few tasks share its partitions.
+SMALL_WRITE_TASKS = 8
+
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"timestampFormat": ISO_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"},
@@ -21,13 +25,25 @@ _FORMAT_OPTIONS = {
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
-Change = Callable[[DataFrame], DataFrame]
+# The folder name that Spark gives the empty string. Partition values are never null here.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# The values of a table's partition columns, in their declared order.
+Partition = tuple
+
+
+class Written(NamedTuple):
+    """The rows of one write: all of them, and those of each year that was asked about."""
+
+    rows: int
+    rows_by_year: dict[int, int]
 
 
 class StoredTable:
     """A declared table under a lake's root. One without partition columns is kept as a single file.
 
-    A table takes one writer at a time. Write methods return the number of rows they wrote.
+    Partitions are computed aside and swapped in when the whole job has succeeded, so a failed job or a
+    lost executor leaves them as they were. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: Table):
@@ -35,13 +51,18 @@ class StoredTable:
         self.table = table
         self.path = f"{root}/{table.layer}/{table.name}"
         self.folder = Folder(spark, self.path)
+        self.format_options = _FORMAT_OPTIONS[table.file_format]
         self._pending = Folder(spark, f"{root}/pending/{table.layer}/{table.name}")
 
+    def partitions(self, levels: int | None = None) -> list[Partition]:
+        """The partitions that have a folder, in order, or only the values of their first ``levels`` columns."""
+        return sorted(self._partition_folders(levels))
+
     def years(self) -> list[int]:
         """The stored years, in order."""
-        if not self.table.partition_by:
-            return sorted(row[YEAR] for row in self.read(missing_ok=True).select(YEAR).distinct().collect())
-        return sorted(int(name.removeprefix(f"{YEAR}=")) for name in self.folder.find(f"{YEAR}=*"))
+        if self.table.partition_by:
+            return [year for (year,) in self.partitions(1)]
+        return sorted(year for (year,) in self.read(missing_ok=True).select(YEAR).distinct().collect())
 
     def read(self, years: Collection[int] | None = None, missing_ok: bool = False) -> DataFrame:
         """All rows, or those of some years, in which case no other folder is even listed.
@@ -58,47 +79,29 @@ class StoredTable:
             return self._load([self.path]).where(F.col(YEAR).isin(list(years)))
         return self._load([f"{self.path}/{YEAR}={year}" for year in self.years() if year in years])
 
-    def write(self, rows: DataFrame) -> int:
+    def write(self, rows: DataFrame, counted_years: Collection[int] = ()) -> Written:
         """Replace the partitions that ``rows`` fall in, or the whole of a single-file table."""
         self.recover()
-        return self._publish(rows)
+        return self._publish(rows, years=counted_years)
 
-    def replace_years(self, rows: DataFrame, years: Collection[int]) -> int:
+    def replace_years(self, rows: DataFrame, years: Collection[int]) -> Written:
         """Make ``rows`` the whole content of ``years`` and leave all other years as they are."""
         self.recover()
+        if self.table.partition_by:
+            return self._publish(rows, [partition for partition in self.partitions() if partition[0] in years], years)
         if not self.folder.exists():
-            return self._publish(rows)
-        if not self.table.partition_by:
-            kept = self.read().where(~F.col(YEAR).isin(list(years)))
-            self._stage_and_publish(kept.unionByName(self.table.conform(rows)))
-            return self.read(years).count()
-
-        old_files = set(self.read(years).inputFiles())
-        written = self._publish(rows)
-        leftovers = old_files.intersection(self.read(years).inputFiles()) if old_files else ()
-        self._empty_folders({unquote(posixpath.dirname(file)) for file in leftovers})
-        return written
+            return self._publish(rows, years=years)
+        other_years = self.read().where(~F.col(YEAR).isin(list(years)))
+        return self._stage_and_publish(other_years.unionByName(self.table.conform(rows)), years=years)
 
-    def rewrite(self, partitions: Collection[Sequence], change: Change) -> int:
-        """Replace the listed partitions, given by their values, with ``change`` applied to their rows.
-
-        The change may update and add rows. To remove rows, use ``keep_only``.
-        """
+    def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> Written:
+        """Replace the listed partitions with ``change`` applied to their rows, creating those that are missing."""
         self.recover()
         if not partitions:
-            return 0
-        return self._stage_and_publish(change(self._read_partitions(partitions)))
-
-    def keep_only(self, partitions: Collection[Sequence], survivors: Change) -> int:
-        """Like ``rewrite``, for a change that removes rows and may leave a partition with none."""
-        self.recover()
-        if not partitions:
-            return 0
-        old_files = self._files_with_rows(partitions)
-        written = self.rewrite(partitions, survivors)
-        leftovers = old_files & self._files_with_rows(partitions)
-        self._empty_folders({unquote(posixpath.dirname(file)) for file in leftovers})
-        return written
+            return Written(0, {})
+        of_their_years = self.read({partition[0] for partition in partitions}, missing_ok=True)
+        rows = of_their_years.where(is_one_of(self.table.partition_by, partitions))
+        return self._stage_and_publish(change(rows), partitions)
 
     def recover(self) -> None:
         """Finish any rewrite that stopped while its partitions were being swapped in."""
@@ -108,29 +111,34 @@ class StoredTable:
                 self._publish(self._read_staged(f"{self._pending.path}/{staged}"))
                 self._pending.mark(f"{staged}/{_PUBLISHED}")
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.table.empty(self.spark)
-        options = _FORMAT_OPTIONS[self.table.file_format]
-        rows = self.spark.read.load(paths, self.table.file_format, self.table.ddl, basePath=self.path, **options)
-        return rows.selectExpr(*self.table.columns)
-
-    def _read_partitions(self, partitions: Collection[Sequence]) -> DataFrame:
-        years = {year for year, *_ in partitions}
-        return self.read(years, missing_ok=True).where(self._in_partitions(partitions))
+    def _partition_folders(self, levels: int | None = None) -> dict[Partition, str]:
+        def value(folder_name: str) -> int | str:
+            column, _, text = folder_name.partition("=")
+            if self.table.columns[column] != "string":
+                return int(text)
+            return "" if text == _EMPTY_VALUE else unquote(text)
 
-    def _in_partitions(self, partitions: Collection[Sequence]) -> Column:
-        return is_one_of(self.table.partition_by, partitions)
+        columns = self.table.partition_by[:levels]
+        paths = self.folder.find("/".join(f"{column}=*" for column in columns)) if columns else []
+        return {tuple(map(value, path.split("/"))): f"{self.path}/{path}" for path in paths}
 
-    def _files_with_rows(self, partitions: Collection[Sequence]) -> set[str]:
-        names = self._read_partitions(partitions).select(F.input_file_name()).distinct()
-        return {name for (name,) in names.collect()}
+    def _load(self, paths: list[str]) -> DataFrame:
+        table = self.table
+        if not paths:
+            return table.empty(self.spark)
+        rows = self.spark.read.load(paths, table.file_format, table.ddl, basePath=self.path, **self.format_options)
+        from_folder_names = [name for name in table.partition_by if table.columns[name] == "string"]
+        return rows.selectExpr(
+            *(f"coalesce({name}, '') AS {name}" if name in from_folder_names else name for name in table.columns)
+        )
 
     def _read_staged(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.table.ddl).parquet(path)
 
-    def _stage_and_publish(self, rows: DataFrame) -> int:
-        """Write rows that were computed from this table's own files.
+    def _stage_and_publish(
+        self, rows: DataFrame, replaced: Collection[Partition] = (), years: Collection[int] = ()
+    ) -> Written:
+        """Publish rows that were computed from this table's own files.
 
         Spark swaps partitions in one by one, so a stop at that moment could lose rows that exist nowhere
         else. A complete copy is therefore kept until the swap is over; ``recover`` publishes it again.
@@ -138,34 +146,46 @@ class StoredTable:
         staged = WorkFolder(self.spark, self._pending.path, "rewrite")
         self.table.conform(rows).write.parquet(staged.path)
         staged.mark(_READY)
-        written = self._publish(self._read_staged(staged.path))
+        written = self._publish(self._read_staged(staged.path), replaced, years)
         staged.unmark(_READY)
         staged.remove()
         return written
 
-    def _publish(self, rows: DataFrame) -> int:
-        audit = Observation()
-        counted = self._arrange(self.table.conform(rows)).observe(audit, F.count("*").alias("rows"))
-        writer = self._overwriter(counted).partitionBy(*self.table.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-        return audit.get["rows"]
+    def _publish(self, rows: DataFrame, replaced: Collection[Partition] = (), years: Collection[int] = ()) -> Written:
+        """Overwrite the partitions that ``rows`` fall in, and empty those among ``replaced`` that get none."""
+        partition_by = self.table.partition_by
+        metrics = ["count(*) AS rows", *(f"count_if({YEAR} = {year}) AS `{year}`" for year in years)]
+        if replaced:
+            metrics.append(f"collect_set(struct({', '.join(partition_by)})) AS partitions")
+        observation = Observation()
+        observed = self._arrange(self.table.conform(rows)).observe(observation, *map(F.expr, metrics))
+        self._overwriter(observed).option("partitionOverwriteMode", "dynamic").save(self.path, partitionBy=partition_by)
+
+        seen = observation.get
+        if emptied := set(replaced) - set(seen.get("partitions", ())):
+            self._empty(emptied)
+        return Written(seen.get("rows", 0), {year: seen.get(str(year), 0) for year in sorted(years)})
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows so that the write yields few files and no oversized task."""
+        """Distribute rows so that the write yields few files and no oversized task.
+
+        With one partition column each task writes to few folders as it is, and no shuffle is needed.
+        With two, a rebalance gathers each partition's rows and splits those of a very large one.
+        """
         partition_by = self.table.partition_by
         if not partition_by:
             return rows.repartition(1).sortWithinPartitions(YEAR)
         if len(partition_by) == 1:
             return rows
         if is_small(rows):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
+            return rows.repartition(SMALL_WRITE_TASKS, *partition_by)
         return rows.hint("rebalance", *partition_by)
 
-    def _empty_folders(self, folders: Collection[str]) -> None:
-        """Overwrite with no rows the partitions that a write should have replaced but had nothing for."""
-        for folder in folders:
-            self._overwriter(self.table.empty(self.spark).drop(*self.table.partition_by)).save(folder)
+    def _empty(self, partitions: Collection[Partition]) -> None:
+        no_rows = self.table.empty(self.spark).drop(*self.table.partition_by)
+        for partition, path in self._partition_folders().items():
+            if partition in partitions:
+                self._overwriter(no_rows).save(path)
 
     def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
-        file_format = self.table.file_format
-        return rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS[file_format])
+        return rows.write.mode("overwrite").format(self.table.file_format).options(**self.format_options)

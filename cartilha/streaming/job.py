@@ -3,12 +3,15 @@
 import logging
 from abc import ABC, abstractmethod
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartilha.errors import LostCheckpointError
 from cartilha.lake import Lake
+from cartilha.runtime.filesystem import Folder
 from cartilha.tables import BATCH, Table
 
 log = logging.getLogger(__name__)
@@ -28,9 +31,12 @@ class StreamJob(ABC):
 
     After a stop, Spark hands over the unfinished micro-batch again, with the same id and rows. ``process``
     must therefore be safe to repeat; in return, no input is lost or takes effect twice.
+
+    ``name`` names the checkpoint. ``batch_logs`` are the tables that the job files by micro-batch id.
     """
 
     name: str
+    batch_logs: Sequence[Table] = ()
     output_mode = "append"
 
     def __init__(self, lake: Lake):
@@ -58,16 +64,33 @@ class StreamJob(ABC):
         return self._start(stream, processingTime=interval)
 
     def append(self, table: Table, rows: DataFrame, batch_id: int) -> int:
-        """Add a micro-batch's rows to a ``batch_log``, replacing those of an earlier attempt."""
-        return self.lake.table(table).write(rows.withColumn(BATCH, F.lit(batch_id)))
+        """Add a micro-batch's rows to a ``batch_log`` and count them. They replace those of an earlier attempt."""
+        return self.lake.table(table).write(rows.withColumn(BATCH, F.lit(batch_id))).rows
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        checkpoint = self.lake.checkpoint(self.name)
+        if not Folder(self.lake.spark, checkpoint).exists():
+            self._require_first_run()
         self.counts.clear()
         self.set_up()
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        return writer.option("checkpointLocation", self.lake.checkpoint(self.name)).trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    def _require_first_run(self) -> None:
+        """A new checkpoint numbers its batches from 0 again, so they would replace those already stored."""
+        for table in self.batch_logs:
+            if any(batch_id >= 0 for *_, batch_id in self.lake.table(table).partitions()):
+                raise LostCheckpointError(f"{table.name} has micro-batches, but stream {self.name} has no checkpoint")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         counts = self.process(batch, batch_id)
         self.counts.update(counts, batches=1)
         log.info("%s, batch %d: %s", self.name, batch_id, counts)
+
+
+class ReportingJob(StreamJob):
+    """A streaming job whose findings can be read at any time, also while it runs."""
+
+    @abstractmethod
+    def report(self) -> DataFrame:
+        """The findings over all micro-batches so far."""

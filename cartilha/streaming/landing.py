@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha import tables
 from cartilha.plans import events, gold
-from cartilha.session import in_parallel
-from cartilha.sources.staging import Reason, parse_events
+from cartilha.runtime.concurrency import in_parallel
+from cartilha.sources.staging import is_event, parse_events
 from cartilha.streaming.job import Counts, StreamJob, batch_log
 
 BATCHES_PER_COMPACTION = 60
@@ -28,6 +28,7 @@ class EventLanding(StreamJob):
     """
 
     name = "staging"
+    batch_logs = (tables.LANDED_EVENTS, REJECTED_FILES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # In a stream, the current time is that of the micro-batch and stays the same when it is repeated.
@@ -35,7 +36,7 @@ class EventLanding(StreamJob):
 
     def judge(self, files: DataFrame) -> DataFrame:
         """Add ``motivo``, the reason to quarantine a file, or null."""
-        return files.withColumn("motivo", F.when(~_has_key(), F.col("defeito")))
+        return files.withColumn("motivo", F.when(~is_event(), F.col("defeito")))
 
     def steps(self) -> list[Step]:
         """Writes that each read the micro-batch and don't depend on each other."""
@@ -60,7 +61,7 @@ class EventLanding(StreamJob):
         return counts
 
     def _land(self, files: DataFrame, batch_id: int) -> Counts:
-        return {"landed": self.lake.event_log().append(files.where(_has_key()), batch_id)}
+        return {"landed": self.lake.event_log().append(files.where(is_event()), batch_id)}
 
     def _quarantine(self, files: DataFrame, batch_id: int) -> Counts:
         return {"failed": self.append(REJECTED_FILES, self.judge(files).where("motivo IS NOT NULL"), batch_id)}
@@ -86,7 +87,3 @@ class StagingToGold(EventValidation):
         years = events.merge(self.lake, self.judge(files))
         gold.refresh(self.lake, [(tables.SILVER_MUNICIPAL_RESULTS.name, year) for year in years]).raise_errors()
         return {"refreshed_years": len(years)}
-
-
-def _has_key() -> Column:
-    return F.isnull("defeito") | ~F.col("defeito").isin(Reason.INVALID_JSON, Reason.NO_KEY)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cartilha import tables
 from cartilha.models import year_on_year
-from cartilha.sources.scratch import materialized
-from cartilha.streaming.job import Counts, batch_log
+from cartilha.operators.reshape import literal_rows, stack
+from cartilha.streaming.job import Counts, ReportingJob, batch_log
 from cartilha.streaming.upsert import RateUpsert
 from cartilha.tables import BATCH, YEAR
 
@@ -21,12 +21,14 @@ EVALUATIONS = batch_log(
 )
 
 
-class ModelTracking(RateUpsert):
+class ModelTracking(RateUpsert, ReportingJob):
     """Upsert events and, after every micro-batch, score the original models and refit them.
 
     The evaluations of all batches are kept, so the drift of the original models can be followed over time.
     """
 
+    batch_logs = (*RateUpsert.batch_logs, EVALUATIONS)
+
     def set_up(self) -> None:
         if BASELINE not in self._evaluated_batches():
             self._evaluate(BASELINE)
@@ -42,16 +44,15 @@ class ModelTracking(RateUpsert):
 
     def _evaluate(self, batch_id: int) -> None:
         results = self.lake.table(tables.SILVER_MUNICIPAL_RESULTS).read(missing_ok=True)
-        with materialized(year_on_year.rate_pairs(results)) as pairs:
-            refitted = year_on_year.fit(pairs)
-            original = refitted if batch_id == BASELINE else self._evaluation(BASELINE)
-            scores = year_on_year.compare(pairs, original, refitted)
-            # A row without a year records the batch even if no pairs are left.
-            self.append(EVALUATIONS, scores.unionByName(self.lake.spark.range(1), allowMissingColumns=True), batch_id)
+        refitted = year_on_year.fit(year_on_year.rate_pairs(results))
+        original = refitted if batch_id == BASELINE else self._evaluation(BASELINE)
+        # A row without a year records the batch even if no pairs are left.
+        marker = literal_rows(self.lake.spark, [[None]], f"{YEAR} int")
+        self.append(EVALUATIONS, stack([year_on_year.compare(refitted, original), marker]), batch_id)
 
     def _evaluation(self, batch_id: int) -> DataFrame:
         history = self.lake.table(EVALUATIONS).read(missing_ok=True)
         return history.where((F.col(BATCH) == batch_id) & F.isnotnull(YEAR)).drop(BATCH)
 
     def _evaluated_batches(self) -> list[int]:
-        return [int(name.removeprefix(f"{BATCH}=")) for name in self.lake.table(EVALUATIONS).folder.find(f"{BATCH}=*")]
+        return [batch_id for (batch_id,) in self.lake.table(EVALUATIONS).partitions()]

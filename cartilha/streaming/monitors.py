@@ -13,7 +13,7 @@ from cartilha.operators.joins import lookup_join
 from cartilha.plans import events, silver
 from cartilha.plans.events import UPSERT_KEY
 from cartilha.plans.lookups import with_name
-from cartilha.streaming.job import Counts, StreamJob, batch_log
+from cartilha.streaming.job import Counts, ReportingJob, batch_log
 from cartilha.tables import EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, RATE, TARGET, YEAR, Table
 
 LATE_AFTER_SECONDS = 3_600
@@ -68,10 +68,11 @@ LIVE_DEFICITS = Table(
 )
 
 
-class Enrichment(StreamJob):
+class Enrichment(ReportingJob):
     """Store every event with its state, network label and municipality name, null where unknown."""
 
     name = "enrichment"
+    batch_logs = (ENRICHED_EVENTS,)
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
         bronze = self.lake.bronze
@@ -82,7 +83,7 @@ class Enrichment(StreamJob):
         return self.lake.table(ENRICHED_EVENTS).read(missing_ok=True).drop(tables.BATCH)
 
 
-class ActionLog(StreamJob):
+class ActionLog(ReportingJob):
     """Log whether each delivery updates Silver rows, creates one, or is rejected.
 
     Deliveries are judged against the keys of the newest batch loads rather than the stored table, so the
@@ -90,6 +91,7 @@ class ActionLog(StreamJob):
     """
 
     name = "action_log"
+    batch_logs = (DELIVERIES,)
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
         loaded = silver.derive(self.lake.bronze, tables.SILVER_MUNICIPAL_RESULTS)
@@ -111,7 +113,7 @@ class ActionLog(StreamJob):
         )
 
 
-class IngestMonitor(StreamJob):
+class IngestMonitor(ReportingJob):
     """Count deliveries, distinct events and lateness per landing day and reference year.
 
     An exact distinct count has to remember every event id. They are kept in a table, summed up per
@@ -119,6 +121,7 @@ class IngestMonitor(StreamJob):
     """
 
     name = "ingest_monitor"
+    batch_logs = (DAILY_DELIVERIES,)
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
         delay = seconds_between(F.col(EVENT_TIME), F.col(LOAD_STAMP))
@@ -139,7 +142,7 @@ class IngestMonitor(StreamJob):
         )
 
 
-class LiveDeficit(StreamJob):
+class LiveDeficit(ReportingJob):
     """Compare each municipality's latest streamed rate with its target, which the Gold indicator doesn't.
 
     The streaming state is one row per year and municipality, however many events arrive.
@@ -152,7 +155,7 @@ class LiveDeficit(StreamJob):
         resolved = events.resolve(stream, self.lake.bronze)
         return (
             resolved.where(F.isnull("motivo") & (F.col("rede") == tables.MUNICIPAL_NETWORK))
-            .groupBy(YEAR, MUNICIPALITY)
+            .groupBy(MUNICIPALITY, YEAR)
             .agg(F.max(F.struct("recebido_em", "id_objeto", "evento_id", "uf", EVENT_RATE)).alias("last"))
             .selectExpr(YEAR, MUNICIPALITY, "last.uf", f"last.{EVENT_RATE} AS taxa_atual")
         )
@@ -160,10 +163,10 @@ class LiveDeficit(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
         published = (
             self.lake.bronze.newest(tables.MUNICIPAL_TARGETS)
-            .groupBy(YEAR, MUNICIPALITY)
+            .groupBy(MUNICIPALITY, YEAR)
             .agg(F.avg(RATE).alias("taxa_publicada"), F.avg(own_year_target()).alias(TARGET))
         )
-        compared = batch.join(published, [YEAR, MUNICIPALITY], "left")
+        compared = batch.join(published, [MUNICIPALITY, YEAR], "left")
         deficits = compared.withColumn("deficit_atual", F.col("taxa_atual") - F.col(TARGET))
         return {"rows": self.lake.table(LIVE_DEFICITS).write(deficits)}
 

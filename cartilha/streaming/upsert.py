@@ -9,7 +9,7 @@ from cartilha.lake import Lake
 from cartilha.operators.reshape import literal_rows
 from cartilha.plans import events, silver
 from cartilha.plans.events import Winner
-from cartilha.session import together
+from cartilha.runtime.concurrency import together
 from cartilha.sources.loads import Loads
 from cartilha.sources.snapshots import SNAPSHOT, snapshot_id
 from cartilha.streaming.job import Counts, StreamJob, batch_log
@@ -27,6 +27,7 @@ class RateUpsert(StreamJob):
     """Upsert each micro-batch into the stored table, and quarantine the events that can't be applied."""
 
     name = "rate_upsert"
+    batch_logs = (REJECTED_EVENTS,)
 
     def __init__(self, lake: Lake, winner: Winner = Winner.LAST_ARRIVAL):
         super().__init__(lake)
@@ -50,8 +51,6 @@ class ReloadingUpsert(RateUpsert):
     table thus equals what applying all loads and events in the order of their stamps would leave.
     """
 
-    name = "reloading_upsert"
-
     def set_up(self) -> None:
         self._apply_new_loads()
 

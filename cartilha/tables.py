@@ -24,8 +24,19 @@ ORIGIN = "origem_ultimo_valor"
 UPDATED_AT = "data_ultima_atualizacao"
 BATCH = "lote"
 
+MUNICIPALITY_YEAR = (MUNICIPALITY, YEAR)
+STATE_YEAR = (STATE, YEAR)
+
+# School network and grade: numbers in results and microdata, which the dictionary turns into labels.
+CODED_COLUMNS = ("rede", "serie")
+
+# The years that have a target, each in a column of its own.
 TARGET_YEARS = range(2024, 2031)
 
+# What last set a Silver row's rate.
+BATCH_ORIGIN = "batch"
+STREAM_ORIGIN = "streaming"
+
 # School networks: their codes in results and microdata, and their labels in the dictionary.
 FEDERAL_NETWORK_CODE = 1
 STATE_NETWORK_CODE = 2
@@ -50,10 +61,12 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The columns as a schema string."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
     @property
     def yearly(self) -> bool:
+        """Whether the rows belong to reference years, unlike those of a lookup."""
         return YEAR in self.columns
 
     @property
@@ -77,6 +90,7 @@ class Table:
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """The declared columns without rows."""
         return self.conform(spark.range(0).limit(0))
 
 
@@ -93,18 +107,14 @@ _MUNICIPAL_KEY = {YEAR: "int", MUNICIPALITY: "string"}
 _PUPIL_KEY = {"id_aluno": "bigint", **_MUNICIPAL_KEY, "id_escola": "bigint"}
 _CODES = _typed("int", "serie", "rede")
 _RESULTS = _typed("double", RATE, SCORE, *(f"proporcao_aluno_nivel_{level}" for level in range(9)))
-_TARGETS = {"rede": "string"} | _typed(
-    "double", RATE, *(f"{TARGET}_{year}" for year in TARGET_YEARS), PARTICIPATION
-)
+_TARGETS = {"rede": "string"} | _typed("double", RATE, *(f"{TARGET}_{year}" for year in TARGET_YEARS), PARTICIPATION)
 _LEVEL = {"nivel_alfabetizacao": "double"}
 _ASSESSMENT = {"presenca": "int", "proficiencia": "double", "peso_aluno": "double"}
 _STAMP = {LOAD_STAMP: "timestamp"}
 
 # Files that have not been ingested yet, packed one per row.
 
-LANDING_FILES = Table(
-    "landing", "landing_csv", {"caminho": "string", "recebido_em": "timestamp", "conteudo": "string"}
-)
+LANDING_FILES = Table("landing", "landing_csv", {"caminho": "string", "recebido_em": "timestamp", "conteudo": "string"})
 STAGED_FILES = Table(
     "staging", "staging_json", {"id_objeto": "bigint", "recebido_em": "timestamp", "conteudo": "string"}
 )
@@ -125,9 +135,7 @@ DICTIONARY = Table(
     _typed("string", "id_tabela", "nome_coluna", "chave", "valor", "cobertura_temporal") | _STAMP,
 )
 STATE_PREFIXES = Table("bronze", "ibge_uf_map", {"ibge_code": "int", "uf": "string"} | _STAMP)
-MUNICIPALITY_NAMES = Table(
-    "bronze", "ibge_municipios", _typed("string", "codigo_municipio", "nome_municipio") | _STAMP
-)
+MUNICIPALITY_NAMES = Table("bronze", "ibge_municipios", _typed("string", "codigo_municipio", "nome_municipio") | _STAMP)
 
 RESULTS_AND_TARGETS = (MUNICIPAL_RESULTS, STATE_RESULTS, MUNICIPAL_TARGETS, STATE_TARGETS, NATIONAL_TARGETS)
 YEARLY_SOURCES = (*RESULTS_AND_TARGETS, PUPILS)
@@ -211,13 +219,12 @@ GOLD_MUNICIPAL_INDICATOR = Table(
 GOLD_STATE_INDICATOR = Table(
     "gold", "indicador_vs_meta_uf", _STATE_KEY | _INDICATOR | {SCORE: "double"} | GOLD_PROVENANCE, _BY_YEAR
 )
-GOLD_NATIONAL_INDICATOR = Table(
-    "gold", "indicador_vs_meta_brasil", _NATIONAL_KEY | _INDICATOR | GOLD_PROVENANCE
-)
+GOLD_NATIONAL_INDICATOR = Table("gold", "indicador_vs_meta_brasil", _NATIONAL_KEY | _INDICATOR | GOLD_PROVENANCE)
 GOLD_MUNICIPAL_GAPS = Table(
     "gold", "desigualdade_por_rede_municipio", _MUNICIPAL_KEY | _PLACED_KEY | _GAPS, _BY_YEAR_AND_STATE
 )
 GOLD_STATE_GAPS = Table("gold", "desigualdade_por_rede_uf", _STATE_KEY | _GAPS, _BY_YEAR)
+GOLD_MUNICIPAL = (GOLD_MUNICIPAL_INDICATOR, GOLD_MUNICIPAL_GAPS)
 GOLD = (
     GOLD_MUNICIPAL_INDICATOR,
     GOLD_STATE_INDICATOR,
