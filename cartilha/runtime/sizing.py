@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 SMALL_INPUT_SETTING = "spark.cartilha.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
+SMALL_INPUT_TASKS = 8
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` reads, from file listings. Runs no job.
@@ -19,3 +21,14 @@ def is_small(rows: DataFrame) -> bool:
     """Whether all the input behind ``rows`` is within the session's small-input limit."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
     return not rows.isStreaming and input_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring together the rows that share ``columns``, in tasks of similar size.
+
+    A rebalance splits a group that is too large for one task. It would also merge all of a small input
+    into a single task, although parsing it or opening its files takes a while; so that gets a few tasks.
+    """
+    if is_small(rows):
+        return rows.repartition(SMALL_INPUT_TASKS, *columns)
+    return rows.hint("rebalance", *columns)

@@ -14,6 +14,7 @@ from cartilha.operators.keys import missing_keys
 from cartilha.operators.reshape import literal_rows
 from cartilha.runtime.filesystem import Folder
 from cartilha.runtime.scratch import materialize, materialized
+from cartilha.runtime.sizing import spread
 from cartilha.tables import SOURCES, Table
 
 LINES_PER_CHUNK = 5_000
@@ -79,13 +80,15 @@ class PackedDelivery(Delivery):
     def lines(self, tables: Collection[Table], **per_file: Column) -> DataFrame:
         # Files differ widely in size, so chunks of lines are spread over the cluster before any is parsed.
         starts = F.sequence(F.lit(2), F.greatest(F.size("linhas"), F.lit(2)), F.lit(LINES_PER_CHUNK))
-        chunks = F.transform(starts, lambda start: F.slice("linhas", start, LINES_PER_CHUNK))
+        slices = F.transform(starts, lambda start: F.slice("linhas", start, LINES_PER_CHUNK))
         file_columns = [*self.files.columns, *per_file]
-        return (
+        chunks = (
             self._texts.where(is_file_of(tables) & F.isnull("erro"))
             .withColumns({"linhas": F.split("texto", "\n"), **per_file})
-            .select(*file_columns, F.posexplode(chunks).alias("trecho", "linhas"))
-            .repartition("caminho", "trecho")
+            .select(*file_columns, F.posexplode(slices).alias("trecho", "linhas"))
+        )
+        return (
+            spread(chunks, "caminho", "trecho")
             .selectExpr(*file_columns, "explode(linhas) AS linha")
             .withColumn("linha", _without_line_end(F.col("linha")))
             .where(F.col("linha") != "")

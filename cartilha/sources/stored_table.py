@@ -12,12 +12,9 @@ from cartilha.errors import MissingTableError
 from cartilha.functions.predicates import is_one_of
 from cartilha.functions.times import ISO_FORMAT
 from cartilha.runtime.filesystem import Folder, WorkFolder
-from cartilha.runtime.sizing import is_small
+from cartilha.runtime.sizing import spread
 from cartilha.tables import YEAR, Table
 
-# A small write spends its time on opening files, so a few tasks share its partitions.
-SMALL_WRITE_TASKS = 8
-
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"timestampFormat": ISO_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"},
@@ -169,17 +166,12 @@ class StoredTable:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows so that the write yields few files and no oversized task.
 
-        With one partition column each task writes to few folders as it is, and no shuffle is needed.
-        With two, a rebalance gathers each partition's rows and splits those of a very large one.
+        Unless the table is partitioned by state, each task writes to few folders as it is and needs no shuffle.
         """
         partition_by = self.table.partition_by
         if not partition_by:
             return rows.repartition(1).sortWithinPartitions(YEAR)
-        if len(partition_by) == 1:
-            return rows
-        if is_small(rows):
-            return rows.repartition(SMALL_WRITE_TASKS, *partition_by)
-        return rows.hint("rebalance", *partition_by)
+        return spread(rows, *partition_by) if "uf" in partition_by else rows
 
     def _empty(self, partitions: Collection[Partition]) -> None:
         no_rows = self.table.empty(self.spark).drop(*self.table.partition_by)

@@ -2,15 +2,14 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cartilha import tables
-
-ARCHIVED_TABLES = (*tables.SOURCES, tables.ARCHIVED_EVENTS, tables.STAGED_FILES, tables.LANDING_FILES)
+from tests.builders import ARCHIVED_TABLES
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -51,15 +50,19 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sort_key(row: Sequence) -> list[str]:
-    # The offset moves the rounding boundaries away from the round numbers that the data holds.
-    return [f"{value + 1.234e-7:.4f}" if isinstance(value, float) else str(_instant(value)) for value in row]
+    return [_sortable(value) for value in row]
 
 
-def _instant(value):
-    return value.timestamp() if hasattr(value, "timestamp") else value
+def _sortable(value) -> str:
+    if isinstance(value, datetime):
+        return str(value.timestamp())
+    if isinstance(value, int | float):
+        # The offset moves the rounding boundaries away from the round numbers that the data holds.
+        return f"{value + 1.234e-7:.4f}"
+    return repr(value)
 
 
 def _close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
+    if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
