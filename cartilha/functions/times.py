@@ -15,6 +15,7 @@ def iso_text(instant: Column) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
+    """The day on which an instant falls in UTC."""
     micros = F.unix_micros(instant)
     return F.date_from_unix_date(((micros - F.pmod(micros, MICROS_PER_DAY)) / MICROS_PER_DAY).cast("int"))
 

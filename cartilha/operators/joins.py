@@ -2,31 +2,65 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cartilha.functions.predicates import any_of, is_one_of
 from cartilha.runtime.sizing import is_small
 
+# A key is hot if it has more rows than one task should get.
+HOT_KEY_SETTING = "spark.cartilha.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+
+# Any key outside the hottest hundred holds less than 1% of the rows.
+MAX_HOT_KEYS = 100
+
+# Keys are counted in a sample that is just large enough to show a hot one this many times.
+_SIGHTINGS = 100
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. Null keys match nothing.
 
-    The lookup is broadcast only if its input is small. Otherwise both sides are shuffled, and adaptive
-    execution splits the partition of a hot key over many tasks.
-
-    It can do so only if both sides come straight from the join's own shuffle and nothing downstream relies
-    on it. But Spark would reuse the shuffle that made the lookup unique, or that of the join for a later
-    grouping. A null-safe comparison partitions on other expressions, which rules out both.
+    The lookup is broadcast only if its input is small. Otherwise the rows of hot keys stay where they are
+    and meet a broadcast of just those keys' entries, while all other rows are shuffled. Which keys count as
+    hot decides the way that a row takes, never the result.
     """
     key = list(key)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    aliases = {name: f"_lookup_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    joined = rows.join(lookup.dropna(subset=key).withColumnsRenamed(aliases), matches, how)
-    return joined.select(*key, *joined.drop(*key, *aliases.values()).columns)
+    hot = [] if rows.isStreaming or is_small(rows) else hot_keys(rows, key)
+    if not hot:
+        return _shuffle_join(rows, lookup, key, how)
+
+    is_hot = is_one_of(key, (values for values in hot if None not in values))
+    stays = is_hot | any_of(F.isnull(name) for name in key)
+    joined_in_place = rows.where(stays).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return _shuffle_join(rows.where(~stays), lookup, key, how).union(joined_in_place)
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[Row]:
+    """The hottest keys, judged by their number of rows. Reads only the key columns."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(_SIGHTINGS / hot_rows, 1.0)
+    counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
+    hottest = counts.where(F.col("_rows") >= hot_rows * fraction).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
+    return hottest.select(*key).collect()
 
 
 def greatest_per_key(entries: DataFrame, key: str, value: str) -> DataFrame:
     """Make a lookup of ``entries``: each key keeps its greatest non-null value, so joins add no rows."""
     return entries.dropna(subset=[key, value]).groupBy(key).agg(F.max(value).alias(value))
+
+
+def _shuffle_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A join whose oversized partitions adaptive execution is free to split.
+
+    It does so only if both sides come straight from the join's own shuffle and nothing downstream relies
+    on it. But Spark would reuse the shuffle that made the lookup unique, or that of the join for a later
+    grouping. A null-safe comparison partitions on other expressions, which rules out both.
+    """
+    aliases = {name: f"_lookup_{name}" for name in key}
+    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    joined = rows.join(lookup.dropna(subset=key).withColumnsRenamed(aliases), matches, how)
+    return joined.select(*key, *joined.drop(*key, *aliases.values()).columns)

@@ -68,17 +68,18 @@ def orphan_state_results(results: DataFrame, targets: DataFrame) -> DataFrame:
 def target_network_match(results: DataFrame, targets: DataFrame) -> DataFrame:
     """Per year and network code, how many municipalities with a target have a result, and the same rate.
 
-    Targets don't carry a network code; the code whose rates they repeat is the one they refer to.
+    Targets don't carry a network code; the code whose rates they repeat is the one they refer to. Every
+    join meets distinct rows, at most one per network and key.
     """
     key = [MUNICIPALITY, YEAR]
     target_rates = targets.select(*key, RATE).dropna(subset=MUNICIPALITY).distinct()
     with_target = target_rates.select(key).distinct()
     result_rates = results.select(*key, RATE, "rede").dropna(subset="rede").distinct()
 
-    compared = lookup_join(result_rates, target_rates.withColumn("same", F.lit(True)), [*key, RATE])
+    compared = result_rates.join(target_rates.withColumn("same", F.lit(True)), [*key, RATE], "left")
     per_municipality = compared.groupBy(*key, "rede").agg(F.max("same").alias("same"))
     per_network = (
-        lookup_join(per_municipality, with_target.withColumn("targeted", F.lit(True)), key)
+        per_municipality.join(with_target.withColumn("targeted", F.lit(True)), key, "left")
         .groupBy(YEAR, "rede")
         .agg(F.count("targeted").alias("com_resultado"), F.count("same").alias("mesma_taxa"))
     )

@@ -81,7 +81,7 @@ def lookup_change_impact(bronze: Bronze) -> DataFrame:
         "alterados": "old != new",
     }
     counts = (F.expr(f"sum(IF({condition}, linhas, 0)) AS {kind}") for kind, condition in kinds.items())
-    return lookup_join(usage, changed, entry).groupBy(YEAR, "coluna").agg(*counts)
+    return usage.join(changed, entry, "left").groupBy(YEAR, "coluna").agg(*counts)
 
 
 def _previous_load(bronze: Bronze, lookup: Table) -> DataFrame:

@@ -2,13 +2,16 @@
 
 Each file holds one ``SELECT``. It may read another file's result by that file's name, and the newest loads
 of a source table as ``newest_<table>``. Files in ``parts`` are shared steps rather than queries.
+
+``{{name}}`` stands for another file's whole statement. That lets a file run it over different data, by
+first defining steps that are named like source tables and so hide them.
 """
 
 import re
 from functools import cache
 from importlib import resources
 
-from cartilha.tables import SOURCES
+from cartilha.tables import SOURCES, Table
 
 NEWEST_LOADS = "SELECT * FROM {table} QUALIFY rank() OVER ({per_year} ORDER BY data_ingestao_datalake DESC) = 1"
 
@@ -18,10 +21,6 @@ def names() -> list[str]:
     return sorted(_files(""))
 
 
-def exists(name: str) -> bool:
-    return name in _files("")
-
-
 def statement(name: str) -> str:
     """The query's SQL, made self-contained by a ``WITH`` clause of everything it reads."""
     steps: dict[str, str] = {}
@@ -31,19 +30,19 @@ def statement(name: str) -> str:
         for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", body):
             if source in _relations() and source not in steps:
                 add(source)
-        steps[step] = body
+        steps[step] = re.sub(r"\{\{(\w+)\}\}", lambda inner: statement(inner[1]), body)
 
     add(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{body}\n)" for step, body in steps.items()) + f"\nSELECT * FROM {name}"
 
 
+def _newest_loads(table: Table) -> str:
+    return NEWEST_LOADS.format(table=table.name, per_year="PARTITION BY ano" if table.yearly else "")
+
+
 @cache
 def _relations() -> dict[str, str]:
-    newest = {
-        f"newest_{table.name}": NEWEST_LOADS.format(table=table.name, per_year="PARTITION BY ano" if table.yearly else "")
-        for table in SOURCES
-    }
-    return newest | _files("parts") | _files("")
+    return {f"newest_{table.name}": _newest_loads(table) for table in SOURCES} | _files("parts") | _files("")
 
 
 @cache

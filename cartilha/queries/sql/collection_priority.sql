@@ -1,5 +1,6 @@
 WITH results AS (
-  SELECT ano, r.uf, id_municipio, taxa_alfabetizacao AS measured FROM silver_municipal_results r WHERE rede = 'Municipal'
+  SELECT ano, r.uf, id_municipio, taxa_alfabetizacao AS measured
+  FROM silver_municipal_results r WHERE rede = 'Municipal'
 )
 SELECT ano, uf, count(DISTINCT id_municipio) AS municipios,
   municipios - count(DISTINCT id_municipio) FILTER (possui_meta) AS sem_meta,

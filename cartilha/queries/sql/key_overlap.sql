@@ -7,7 +7,8 @@ WITH results AS (
   FROM newest_meta_alfabetizacao_municipio
   UNION SELECT 'uf_rede_5', sigla_uf FROM newest_meta_alfabetizacao_uf
 ), paired AS (
-  SELECT comparacao, r.entity AS result, t.entity AS target FROM results r FULL JOIN targets t USING (comparacao, entity)
+  SELECT comparacao, r.entity AS result, t.entity AS target
+  FROM results r FULL JOIN targets t USING (comparacao, entity)
 )
 SELECT comparacao, count(*) FILTER (result = target) AS em_ambas,
   count(result) FILTER (target IS NULL) AS so_resultado, count(target) FILTER (result IS NULL) AS so_meta

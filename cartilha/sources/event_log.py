@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import lookup_join
 from cartilha.operators.reshape import last_per_key
 from cartilha.runtime.scratch import materialized
 from cartilha.sources.stored_table import StoredTable
 from cartilha.sources.streams import file_stream
 from cartilha.tables import BATCH, YEAR
 
-EVENT_KEY = ("evento_id", YEAR)
-ARRIVAL = ("recebido_em", "id_objeto")
+EVENT_KEY = ["evento_id", YEAR]
+ARRIVAL = ["recebido_em", "id_objeto"]
 
 
 class EventLog:
@@ -58,10 +57,10 @@ class EventLog:
         )
         is_current = F.isnull("last_batch") | (F.col(BATCH) == F.col("last_batch"))
         with materialized(redelivered) as last_batches:
-            outdated = lookup_join(records, last_batches, EVENT_KEY).where(~is_current)
+            outdated = records.join(last_batches, EVENT_KEY, "left").where(~is_current)
             self.stored.rewrite(
                 outdated.select(YEAR, BATCH).distinct().collect(),
-                lambda rows: lookup_join(rows, last_batches, EVENT_KEY).where(is_current),
+                lambda rows: rows.join(last_batches, EVENT_KEY, "left").where(is_current),
             )
 
     def _spans_batches(self) -> bool:

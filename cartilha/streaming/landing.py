@@ -34,7 +34,7 @@ class EventLanding(StreamJob):
         # In a stream, the current time is that of the micro-batch and stays the same when it is repeated.
         return parse_events(stream).withColumn(tables.LOAD_STAMP, F.current_timestamp())
 
-    def judge(self, files: DataFrame) -> DataFrame:
+    def with_reason(self, files: DataFrame) -> DataFrame:
         """Add ``motivo``, the reason to quarantine a file, or null."""
         return files.withColumn("motivo", F.when(~is_event(), F.col("defeito")))
 
@@ -64,13 +64,14 @@ class EventLanding(StreamJob):
         return {"landed": self.lake.event_log().append(files.where(is_event()), batch_id)}
 
     def _quarantine(self, files: DataFrame, batch_id: int) -> Counts:
-        return {"failed": self.append(REJECTED_FILES, self.judge(files).where("motivo IS NOT NULL"), batch_id)}
+        rejected = self.with_reason(files).where("motivo IS NOT NULL")
+        return {"failed": self.append(REJECTED_FILES, rejected, batch_id)}
 
 
 class EventValidation(EventLanding):
     """Also quarantine the files that Silver could not apply, judged by the newest lookups."""
 
-    def judge(self, files: DataFrame) -> DataFrame:
+    def with_reason(self, files: DataFrame) -> DataFrame:
         return events.resolve(files, self.lake.bronze)
 
 
@@ -84,6 +85,6 @@ class StagingToGold(EventValidation):
         return [*super().steps(), self._update_silver_and_gold]
 
     def _update_silver_and_gold(self, files: DataFrame, _: int) -> Counts:
-        years = events.merge(self.lake, self.judge(files))
+        years = events.merge(self.lake, self.with_reason(files))
         gold.refresh(self.lake, [(tables.SILVER_MUNICIPAL_RESULTS.name, year) for year in years]).raise_errors()
         return {"refreshed_years": len(years)}

@@ -1,6 +1,6 @@
 """Names, columns and partition layouts of the lake's tables.
 
-Table and column names are Portuguese because they are the data contract with senders and readers.
+Table and column names are Portuguese because senders and readers know them by those names.
 The README has a glossary.
 """
 

@@ -12,13 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha import tables
+from cartilha.operators.joins import HOT_KEY_SETTING
 from cartilha.runtime.sizing import SMALL_INPUT_SETTING
 from cartilha.tables import Table
 
 ARCHIVED_TABLES = (*tables.SOURCES, tables.ARCHIVED_EVENTS, tables.STAGED_FILES, tables.LANDING_FILES)
 
-# Neither the library nor Spark takes any input for small.
-AS_IF_LARGE = {SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Neither the library nor Spark takes any input for small, and every repeated key counts as hot.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "-1", HOT_KEY_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "int": pa.int32(),

@@ -1,5 +1,6 @@
 """A made-up lake that is small enough to work out every result by hand."""
 
+import json
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -53,6 +54,12 @@ def event(
     }
 
 
+def event_file(event_id: str, municipality: object, rate: object, **other_fields: object) -> str:
+    """The text of a staged event for the municipal network in 2024, unless ``other_fields`` say otherwise."""
+    fields = {"evento_id": event_id, MUNICIPALITY: municipality, YEAR: 2024, "rede": 3, EVENT_RATE: rate}
+    return json.dumps(fields | {EVENT_TIME: FIRST_EVENT.isoformat()} | other_fields)
+
+
 SOURCES = {
     tables.STATE_PREFIXES: load(("ibge_code", "uf"), (11, "RO"), (35, "SP"), (35, "SP"), (99, None), (None, "XX")),
     tables.MUNICIPALITY_NAMES: load(

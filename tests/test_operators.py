@@ -21,15 +21,15 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.mark.parametrize(
     ("how", "expected"),
     [
-        ("left", [("a", 1, "x"), ("a", 1, "x"), ("", 2, None), (None, 3, None)]),
-        ("inner", [("a", 1, "x"), ("a", 1, "x")]),
-        ("left_semi", [("a", 1), ("a", 1)]),
+        ("left", [("a", 1, "x"), ("a", 1, "x"), ("", 2, None), (None, 3, None), ("b", 4, "w")]),
+        ("inner", [("a", 1, "x"), ("a", 1, "x"), ("b", 4, "w")]),
+        ("left_semi", [("a", 1), ("a", 1), ("b", 4)]),
         ("left_anti", [("", 2), (None, 3)]),
     ],
 )
 def test_lookup_join_never_matches_null_keys(spark, how, expected):
-    rows = frame(spark, "number int, key string", [(1, "a"), (1, "a"), (2, ""), (3, None)])
-    lookup = frame(spark, "key string, value string", [("a", "x"), (None, "y"), ("unused", "z")])
+    rows = frame(spark, "number int, key string", [(1, "a"), (1, "a"), (2, ""), (3, None), (4, "b")])
+    lookup = frame(spark, "key string, value string", [("a", "x"), ("b", "w"), (None, "y"), ("unused", "z")])
     assert_rows(lookup_join(rows, lookup, ["key"], how), expected)
 
 
