@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from cartilha.cli import jobs, reports
@@ -74,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     lake = Lake(build_session(arguments.master), arguments.lake, arguments.archive, arguments.database)
     try:
         result = arguments.command(lake, **{name: getattr(arguments, name) for name in _parameters(arguments.command)})
-    except LakeError as error:
+    except (LakeError, PySparkException) as error:
         print(f"error: {error}", file=sys.stderr)
         return ERROR
     if isinstance(result, DataFrame):

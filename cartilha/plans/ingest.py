@@ -15,7 +15,7 @@ from cartilha.operators.reshape import stack
 from cartilha.runs import Outcome, RunSummary, Status, Years, write_tables
 from cartilha.runtime.concurrency import together
 from cartilha.runtime.scratch import materialized
-from cartilha.sources.landing import Delivery, is_file_of, missing_files, names_by_table, table_name
+from cartilha.sources.landing import Delivery, header_positions, is_file_of, missing_files, table_name
 from cartilha.sources.snapshots import SNAPSHOT, snapshot_id
 from cartilha.tables import LOAD_STAMP, SOURCES, YEAR, YEARLY_SOURCES, Table
 
@@ -96,10 +96,10 @@ def _parsed_records(delivery: Delivery, columns: Mapping[Table, Sequence[str]])
 
     A record without a year also keeps its original line and where it came from.
     """
-    names, is_yearly = F.col("nomes"), is_file_of(YEARLY_SOURCES)
-    positions = F.transform(names_by_table(columns), lambda name: header_position(names, name))
-    lines = delivery.values(
-        columns,
+    names, positions, is_yearly = F.col("nomes"), header_positions(columns), is_file_of(YEARLY_SOURCES)
+    lines = delivery.fields(
+        SOURCES,
+        positions=positions,
         year_position=F.when(is_yearly, header_position(names, F.lit(YEAR))),
         other_positions=F.array_except(F.sequence(F.lit(0), F.size(names) - 1), positions),
     )
@@ -109,7 +109,7 @@ def _parsed_records(delivery: Delivery, columns: Mapping[Table, Sequence[str]])
         "arquivo",
         YEAR,
         F.when(undated, Status.WITHOUT_YEAR).otherwise(Status.WRITTEN).alias("status"),
-        "valores",
+        F.transform("positions", lambda position: F.get("campos", position)).alias("valores"),
         F.when(F.size("other_positions") > 0, F.to_json(other_fields)).alias(OTHER_FIELDS),
         *(F.when(undated, F.col(name)).alias(name) for name in ("caminho", "cabecalho", "linha")),
     )

@@ -20,7 +20,7 @@ def stored_years(lake: Lake, which: Iterable[Table]) -> DataFrame:
 
     def measured(table: Table) -> DataFrame:
         measure = next(name for name in (DEFICIT, RATE_GAP, RATE) if name in table.columns)
-        partition = "uf" if "uf" in table.partition_by else "string(NULL)"
+        partition = "uf" if table.partitioned_by_state else "string(NULL)"
         return lake.table(table).read().selectExpr(YEAR, f"{partition} AS uf", f"{measure} AS valor")
 
     rows = per_table({table.name: measured(table) for table in which})

@@ -7,6 +7,7 @@ from cartilha.operators import profiling
 from cartilha.operators.keys import sample_distinct
 from cartilha.plans import dictionary, identifiers, source_profiles
 from cartilha.queries.inputs import newest
+from cartilha.sources.archive import Archive
 from cartilha.sources.bronze import Bronze
 
 SAMPLE_SIZE = 5
@@ -56,10 +57,10 @@ def dictionary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables have the network, grade, level and participation columns, and whether they are decoded."""
-    bronze = Bronze.archived(spark, data_dir)
-    sources = {table.name: bronze.history(table) for table in tables.YEARLY_SOURCES}
+    archive = Archive(spark, data_dir)
+    sources = {table.name: archive.read_as_stored(table) for table in tables.YEARLY_SOURCES}
     columns = [*tables.CODED_COLUMNS, "nivel_alfabetizacao", tables.PARTICIPATION]
-    return dictionary.column_coverage(sources, bronze.newest(tables.DICTIONARY), columns)
+    return dictionary.column_coverage(sources, Bronze(spark, [archive]).newest(tables.DICTIONARY), columns)
 
 
 def municipalities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:

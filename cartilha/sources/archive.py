@@ -31,6 +31,10 @@ class Archive:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder.path}/{table.name}.parquet")
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """Like ``read``, with the columns that the files have rather than the declared ones."""
+        return self.spark.read.parquet(f"{self.folder.path}/{table.name}.parquet")
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream."""
         if not self.holds(table):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.errors import MissingTableError
 from cartilha.operators.reshape import last_per_key
 from cartilha.runtime.scratch import materialized
 from cartilha.sources.stored_table import StoredTable
@@ -38,6 +39,8 @@ class EventLog:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The records as they land, each at least once: compaction rewrites files, which are then read again."""
         table = self.stored.table
+        if not self.stored.folder.exists():
+            raise MissingTableError(f"no events have landed at {self.stored.path} yet")
         # A file stream expects the partition columns last, even before it has seen their folders.
         columns = sorted(table.columns, key=lambda name: name in table.partition_by)
         ddl = ", ".join(f"{name} {table.columns[name]}" for name in columns)

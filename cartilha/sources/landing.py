@@ -42,24 +42,20 @@ class Delivery(ABC):
         ``per_file`` adds columns that are computed from those of ``files``, once for all lines of a file.
         """
 
-    def values(self, columns: Mapping[Table, Sequence[str]], **per_file: Column) -> DataFrame:
-        """The tables' ``lines`` with their fields: ``campos`` as delivered, ``valores`` in the given order."""
-        positions = F.transform(names_by_table(columns), lambda name: header_position(F.col("nomes"), name))
-        return (
-            self.lines(columns, posicoes=positions, **per_file)
-            .withColumn("campos", split_fields(F.col("linha")))
-            .withColumn("valores", F.transform("posicoes", lambda position: F.get("campos", position)))
-        )
+    def fields(self, tables: Collection[Table], **per_file: Column) -> DataFrame:
+        """The tables' ``lines``, each split into the array ``campos``."""
+        return self.lines(tables, **per_file).withColumn("campos", split_fields(F.col("linha")))
 
     def records(self, table: Table) -> DataFrame:
         """``caminho`` and the table's columns, bound by header name and read as their declared types."""
 
         def typed(index: int, name: str) -> Column:
-            text, sql_type = F.get("valores", index), table.columns[name]
+            text, sql_type = F.expr(f"get(campos, posicoes[{index}])"), table.columns[name]
             return (without_null_markers(text) if sql_type == "string" else parse(text, sql_type)).alias(name)
 
         columns = table.delivered_columns
-        return self.values({table: columns}).select("caminho", *(typed(*column) for column in enumerate(columns)))
+        fields = self.fields([table], posicoes=header_positions({table: columns}))
+        return fields.select("caminho", *(typed(index, name) for index, name in enumerate(columns)))
 
 
 class PackedDelivery(Delivery):
@@ -169,6 +165,11 @@ def names_by_table(columns: Mapping[Table, Sequence[str]]) -> Column:
     return F.try_element_at(nested_literal(names_by_file, "map<string,array<string>>"), "arquivo")
 
 
+def header_positions(columns: Mapping[Table, Sequence[str]]) -> Column:
+    """Where each of the columns given for a file's table stands in that file; -1 for those it lacks."""
+    return F.transform(names_by_table(columns), lambda name: header_position(F.col("nomes"), name))
+
+
 def missing_files(files: DataFrame, tables: Collection[Table]) -> DataFrame:
     """The file name, ``arquivo``, of each of the tables for which ``files`` has none."""
     wanted = literal_rows(files.sparkSession, [[table.file_name] for table in tables], "arquivo string")

@@ -171,7 +171,7 @@ class StoredTable:
         partition_by = self.table.partition_by
         if not partition_by:
             return rows.repartition(1).sortWithinPartitions(YEAR)
-        return spread(rows, *partition_by) if "uf" in partition_by else rows
+        return spread(rows, *partition_by) if self.table.partitioned_by_state else rows
 
     def _empty(self, partitions: Collection[Partition]) -> None:
         no_rows = self.table.empty(self.spark).drop(*self.table.partition_by)

@@ -43,8 +43,8 @@ class StreamJob(ABC):
         self.lake = lake
         self.counts: Counter[str] = Counter()
 
-    def set_up(self) -> None:
-        """Work to do before the stream starts or resumes."""
+    def set_up(self, resuming: bool) -> None:
+        """Work to do before the stream starts for the first time, or resumes."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""
@@ -69,10 +69,11 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         checkpoint = self.lake.checkpoint(self.name)
-        if not Folder(self.lake.spark, checkpoint).exists():
+        resuming = Folder(self.lake.spark, checkpoint).exists()
+        if not resuming:
             self._require_first_run()
         self.counts.clear()
-        self.set_up()
+        self.set_up(resuming)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

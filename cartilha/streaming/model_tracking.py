@@ -29,7 +29,7 @@ class ModelTracking(RateUpsert, ReportingJob):
 
     batch_logs = (*RateUpsert.batch_logs, EVALUATIONS)
 
-    def set_up(self) -> None:
+    def set_up(self, resuming: bool) -> None:
         if BASELINE not in self._evaluated_batches():
             self._evaluate(BASELINE)
 

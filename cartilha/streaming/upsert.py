@@ -1,6 +1,6 @@
 """Jobs that keep the Silver municipal results current with a stream of Bronze events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha import tables
@@ -51,20 +51,29 @@ class ReloadingUpsert(RateUpsert):
     table thus equals what applying all loads and events in the order of their stamps would leave.
     """
 
-    def set_up(self) -> None:
-        self._apply_new_loads()
+    def set_up(self, resuming: bool) -> None:
+        self._apply_new_loads(restore_events=resuming)
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
-        loads = self._apply_new_loads()
-        erased = any_of((F.col(YEAR) == year) & (F.col(LOAD_STAMP) < stamp) for year, stamp in loads.items())
-        return super().process(batch.where(~erased), batch_id)
+        loads = self._apply_new_loads(restore_events=True)
+        return super().process(batch.where(~_landed_before(loads)), batch_id)
 
-    def _apply_new_loads(self) -> Loads:
-        ledger = self.lake.table(APPLIED_LOADS)
+    def _apply_new_loads(self, restore_events: bool) -> Loads:
+        """Rebuild the years whose newest load has not been applied yet, and return every year's newest load."""
+        lake, ledger = self.lake, self.lake.table(APPLIED_LOADS)
         applied = dict(ledger.read(missing_ok=True).collect())
-        loads = self.lake.bronze.newest_loads(tables.MUNICIPAL_RESULTS)
+        loads = lake.bronze.newest_loads(tables.MUNICIPAL_RESULTS)
         new = {year: snapshot_id(stamp) for year, stamp in loads.items() if applied.get(year) != snapshot_id(stamp)}
-        if new:
-            silver.refresh(self.lake, [(tables.MUNICIPAL_RESULTS.name, year) for year in new]).raise_errors()
-            ledger.write(literal_rows(self.lake.spark, new.items(), APPLIED_LOADS.ddl))
+        if not new:
+            return loads
+        silver.refresh(lake, [(tables.MUNICIPAL_RESULTS.name, year) for year in new]).raise_errors()
+        if restore_events:
+            # A load appears some time after its stamp. Events from that time may have been applied already.
+            survivors = lake.events().where(F.col(YEAR).isin(list(new)) & ~_landed_before(loads))
+            events.merge(lake, events.resolve(survivors, lake.bronze), self.winner)
+        ledger.write(literal_rows(lake.spark, new.items(), APPLIED_LOADS.ddl))
         return loads
+
+
+def _landed_before(loads: Loads) -> Column:
+    return any_of((F.col(YEAR) == year) & (F.col(LOAD_STAMP) < stamp) for year, stamp in loads.items())

@@ -69,6 +69,11 @@ class Table:
         """Whether the rows belong to reference years, unlike those of a lookup."""
         return YEAR in self.columns
 
+    @property
+    def partitioned_by_state(self) -> bool:
+        """Whether each year has a folder per state, rather than holding its files itself."""
+        return "uf" in self.partition_by
+
     @property
     def file_name(self) -> str:
         """The name under which senders deliver a source table."""

@@ -139,7 +139,7 @@ def test_a_replay_restores_streamed_rates_and_can_be_repeated(lake, results, arc
 
 def test_a_reload_erases_earlier_events_of_its_own_year_only(spark, lake):
     before = [event("a", ALFA, 1, landed=1), event("b", DELTA, 2, landed=2), event("c", BETA, 3, landed=3, year=2023)]
-    drain(ReloadingUpsert(lake), before)
+    drain(ReloadingUpsert(lake), [*before, event("while the load was being stored", GAMA, 6, landed=11)])
 
     reload = load(RESULT, (2024, ALFA, 2, 3, 61, 741), (2024, BETA, 2, 3, 81, 742), stamp=minute(10))
     lake.snapshots.append(tables.MUNICIPAL_RESULTS, table_frame(spark, tables.MUNICIPAL_RESULTS, reload))
@@ -148,7 +148,12 @@ def test_a_reload_erases_earlier_events_of_its_own_year_only(spark, lake):
 
     assert_rows(
         lake.table(RESULTS).read().select(YEAR, MUNICIPALITY, RATE, ORIGIN),
-        [(2023, BETA, 3, "streaming"), (2024, ALFA, 61, "batch"), (2024, BETA, 5, "streaming")],
+        [
+            (2023, BETA, 3, "streaming"),
+            (2024, ALFA, 61, "batch"),
+            (2024, BETA, 5, "streaming"),
+            (2024, GAMA, 6, "streaming"),
+        ],
     )
 
 
