@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cartilha import tables
 from cartilha.lake import Lake
 from cartilha.plans import events, gold, silver
-from cartilha.plans.batch import run_batch
+from cartilha.plans.batch import run_batch, run_catch_up
 from cartilha.plans.events import Winner
 from cartilha.plans.ingest import ingest as ingest_delivery
 from cartilha.runs import RunSummary
@@ -34,6 +34,11 @@ def ingest(lake: Lake, landing: str) -> RunSummary:
     return ingest_delivery(lake, FolderDelivery(lake.spark, landing))
 
 
+def catch_up(lake: Lake) -> dict[str, RunSummary]:
+    """Refresh the Silver years that lag behind Bronze, and the Gold years that depend on them."""
+    return run_catch_up(lake)
+
+
 def build_silver(lake: Lake, changed: Sequence[Change] | None) -> RunSummary:
     """Rebuild Silver from Bronze: all of it, or only the changed years."""
     return silver.refresh(lake, changed) if changed else silver.rebuild(lake)
@@ -78,6 +83,11 @@ def replay(lake: Lake, winner: Winner) -> DataFrame:
     return events.replay(lake, winner)
 
 
+def compact_events(lake: Lake) -> Counts:
+    """Remove from the Bronze files the event records that redeliveries have replaced."""
+    return {"rewritten_folders": lake.event_log().compact()}
+
+
 def monitor(lake: Lake, subject: str, staging: str, follow: bool) -> DataFrame:
     """Watch the staged events without changing Silver."""
     job = MONITORS[subject](lake)
@@ -92,5 +102,5 @@ def _run(job: StreamJob, stream: DataFrame, follow: bool) -> Counts:
     return dict(job.counts)
 
 
-BATCH_COMMANDS = (batch, ingest, build_silver, build_pupils, build_gold, register)
-EVENT_COMMANDS = (consume, upsert, track_model, replay, monitor)
+BATCH_COMMANDS = (batch, ingest, catch_up, build_silver, build_pupils, build_gold, register)
+EVENT_COMMANDS = (consume, upsert, track_model, replay, compact_events, monitor)

@@ -108,6 +108,11 @@ def swings(lake: Lake) -> DataFrame:
     return scorecard.yearly_swings(scorecard.current(lake), lake.table(tables.SILVER_STATE_TARGETS).read())
 
 
+def margins(lake: Lake) -> DataFrame:
+    """Show which municipalities miss or exceed their target by more than their margin of error."""
+    return pupils.rate_margins(lake.bronze.newest(tables.PUPILS), lake.table(tables.SILVER_MUNICIPAL_TARGETS).read())
+
+
 def collection_priority(lake: Lake) -> DataFrame:
     """Count, per state, the municipalities without a target, without a result or with low participation."""
     return coverage.collection_priority(*_read(lake, tables.GOLD_MUNICIPAL_INDICATOR, tables.SILVER_MUNICIPAL_RESULTS))
@@ -150,5 +155,5 @@ def _read(lake: Lake, *which: Table) -> list[DataFrame]:
 HISTORY_COMMANDS = (profile, snapshots, revisions, lookup_impact, stored_years)
 QUALITY_COMMANDS = (audit, duplicates, unmatched_municipalities, unmeasured_states, reconcile)
 GOLD_COMMANDS = (census, sql, worst_deficits, state_deficits, national_trend, largest_gaps, state_gaps)
-MUNICIPAL_COMMANDS = (rates, scorecards, swings, collection_priority)
+MUNICIPAL_COMMANDS = (rates, scorecards, swings, margins, collection_priority)
 MODEL_COMMANDS = (trajectories, forecast_attainment, forecast_rate, vulnerability, vulnerability_levels)

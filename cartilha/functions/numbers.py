@@ -17,3 +17,11 @@ def round_half_away(value: Column, places: int) -> Column:
     Without the tolerance, the order in which partitions were summed could change a ranking.
     """
     return F.round(value + F.signum(value) * _HALF_TOLERANCE, places)
+
+
+def wilson_interval(percent: Column, sample_size: Column, z: float) -> tuple[Column, Column]:
+    """The bounds of a percentage measured on a sample. They stay within 0 to 100 however small the sample is."""
+    share, correction = percent / 100, z**2 / sample_size
+    centre = share + correction / 2
+    half_width = F.sqrt(F.greatest(share * (1 - share), F.lit(0)) * correction + correction**2 / 4)
+    return percentage(centre - half_width, 1 + correction), percentage(centre + half_width, 1 + correction)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.predicates import any_of, is_one_of
@@ -33,19 +33,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     if not hot:
         return _shuffle_join(rows, lookup, key, how)
 
+    # A null among the listed values would make the condition null, and neither branch would take the row.
     is_hot = is_one_of(key, (values for values in hot if None not in values))
     stays = is_hot | any_of(F.isnull(name) for name in key)
     joined_in_place = rows.where(stays).join(F.broadcast(lookup.where(is_hot)), key, how)
     return _shuffle_join(rows.where(~stays), lookup, key, how).union(joined_in_place)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[Row]:
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple]:
     """The hottest keys, judged by their number of rows. Reads only the key columns."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(_SIGHTINGS / hot_rows, 1.0)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") >= hot_rows * fraction).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    return hottest.select(*key).collect()
+    return [tuple(values) for values in hottest.select(*key).collect()]
 
 
 def greatest_per_key(entries: DataFrame, key: str, value: str) -> DataFrame:

@@ -41,8 +41,10 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Order, weight: C
     if is_small(rows):
         return rows.withColumn(name, F.sum(weight).over(_so_far(group, order)))
 
+    # Ties are told apart by the task they come from, so that a mass of equal rows can span several ranges.
+    in_ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*group, *order, "_origin")
     # Range bounds come from a sample, so both readers below must see one stored assignment.
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
     total = F.col("_total")
     offsets = (

@@ -1,10 +1,11 @@
-"""The whole batch path, from a CSV delivery to Gold."""
+"""The batch path through several layers in one run."""
 
 from cartilha.lake import Lake
-from cartilha.plans import gold, silver
+from cartilha.plans import gold, inventory, silver
 from cartilha.plans.ingest import ingest
 from cartilha.runs import RunSummary
 from cartilha.sources.landing import Delivery
+from cartilha.tables import YEAR
 
 
 def run_batch(lake: Lake, delivery: Delivery) -> dict[str, RunSummary]:
@@ -14,3 +15,13 @@ def run_batch(lake: Lake, delivery: Delivery) -> dict[str, RunSummary]:
     reads only what the one before has stored, so a run that stopped anywhere can simply be started again.
     """
     return {"bronze": ingest(lake, delivery), "silver": silver.rebuild(lake), "gold": gold.rebuild(lake)}
+
+
+def run_catch_up(lake: Lake) -> dict[str, RunSummary]:
+    """Refresh the Silver years that lag behind Bronze, then the Gold years that depend on them.
+
+    Unlike a refresh, it needs no announcement, so it also picks up loads whose announcement was lost.
+    """
+    stale = inventory.stale_years(lake).select("tabela", YEAR).collect()
+    refreshed = silver.refresh(lake, sorted(stale))
+    return {"silver": refreshed, "gold": gold.refresh(lake, refreshed.written)}

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cartilha.lake import Lake
 from cartilha.operators.reshape import literal_rows, per_table
+from cartilha.plans import silver
 from cartilha.runs import RunSummary
+from cartilha.runtime.concurrency import in_parallel
 from cartilha.sources.catalog import Catalog
-from cartilha.tables import DEFICIT, RATE, RATE_GAP, STATE, YEAR, Table
+from cartilha.tables import DEFICIT, LOAD_STAMP, RATE, RATE_GAP, SILVER, STATE, YEAR, Table
 
 
 def stored_years(lake: Lake, which: Iterable[Table]) -> DataFrame:
@@ -42,6 +44,24 @@ def refreshed_years(lake: Lake, which: Iterable[Table], build: RunSummary, refre
     return runs.join(stored_years(lake, which), ["tabela", YEAR], "right")
 
 
+def stale_years(lake: Lake) -> DataFrame:
+    """The Silver tables and years that don't show their newest Bronze load.
+
+    ``carga_bronze`` is that load's stamp. ``carga_silver`` is the oldest stamp among the year's stored rows,
+    which also exposes a year that was only partly replaced; it is null if no loaded row is stored.
+    """
+    newest_loads = in_parallel(lake.spark, lambda table: lake.bronze.newest_loads(silver.RECIPES[table].base), SILVER)
+    stamps = [
+        (table.name, year, stamp.isoformat())
+        for table, loads in zip(SILVER, newest_loads)
+        for year, stamp in loads.items()
+    ]
+    in_bronze = literal_rows(lake.spark, stamps, f"tabela string, {YEAR} int, carga_bronze timestamp")
+    rows = per_table({table.name: lake.table(table).read(missing_ok=True).select(YEAR, LOAD_STAMP) for table in SILVER})
+    in_silver = rows.groupBy("tabela", YEAR).agg(F.min(LOAD_STAMP).alias("carga_silver"))
+    return in_bronze.join(in_silver, ["tabela", YEAR], "left").where("carga_silver IS DISTINCT FROM carga_bronze")
+
+
 def registered_partitions(catalog: Catalog, which: Iterable[Table]) -> DataFrame:
     """The rows that SQL sees in each partition of the registered tables."""
     rows = per_table({table.name: catalog.read(table).select(*table.partition_by) for table in which})

@@ -7,7 +7,7 @@ and a very large municipality costs no more than a small one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.numbers import percentage
+from cartilha.functions.numbers import percentage, wilson_interval
 from cartilha.functions.targets import own_year_target
 from cartilha.operators.reshape import stack
 from cartilha.plans.lookups import in_known_states, state_prefix
@@ -29,6 +29,9 @@ LITERACY_CUTOFF = 743
 TARGET_GRADE = 2
 PUBLIC_SCHOOL_CODES = (STATE_NETWORK_CODE, MUNICIPAL_NETWORK_CODE)
 
+# The half-width of a 95% interval, in standard errors.
+CONFIDENCE_Z = 1.96
+
 CELL = [YEAR, MUNICIPALITY, "serie", "rede"]
 
 _PRESENT = "presenca = 1"
@@ -81,6 +84,33 @@ def public_literacy_vs_target(
     return compared.select(*rates.columns, TARGET, (F.col(RATE) - F.col(TARGET)).alias(DEFICIT))
 
 
+def rate_margins(pupils: DataFrame, municipal_targets: DataFrame) -> DataFrame:
+    """Each municipal network's rate with its 95% interval, and whether its target lies outside that interval.
+
+    ``situacao`` is ``abaixo`` or ``acima`` only if sampling noise can't explain the distance from target. The
+    interval is Wilson's, on Kish's effective sample size, which discounts the pupils for unequal weights.
+    """
+    key = [YEAR, MUNICIPALITY]
+    weight = F.col("peso_aluno")
+    samples = (
+        pupils.where(F.expr(_ASSESSED) & (F.col("serie") == TARGET_GRADE) & (F.col("rede") == MUNICIPAL_NETWORK_CODE))
+        .dropna(subset=MUNICIPALITY)
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("avaliados"),
+            F.try_divide(F.sum(weight) ** 2, F.sum(weight**2)).alias("amostra_efetiva"),
+            percentage(F.sum(F.expr(_LITERATE_WEIGHT)), F.sum(weight)).alias(RATE),
+        )
+    )
+    targets = municipal_targets.groupBy(key).agg(F.avg(own_year_target()).alias(TARGET))
+    lower, upper = (F.round(bound, 6) for bound in wilson_interval(F.col(RATE), F.col("amostra_efetiva"), CONFIDENCE_Z))
+    target = F.col(TARGET)
+    verdict = F.when(upper < target, "abaixo").when(lower > target, "acima").when(target.isNotNull(), "inconclusivo")
+    return samples.join(targets, key, "left").withColumns(
+        {"limite_inferior": lower, "limite_superior": upper, "situacao": verdict}
+    )
+
+
 def reconcile(pupils: DataFrame, results: DataFrame) -> DataFrame:
     """Published rates of public schools beside those recomputed from pupils, for cells on either side."""
 

@@ -73,6 +73,13 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("media", "taxa_media")
 
 
+def silver_stale_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years of an earlier Silver that later loads have made stale, found without any announcement."""
+    lake = Lake.scratch(spark, data_dir)
+    silver.rebuild(lake.as_of(LAST_BUILD, tables.YEARLY_SOURCES)).raise_errors()
+    return inventory.stale_years(lake)
+
+
 def silver_partition_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the stored results for single years and list the states in each."""
     results = [tables.SILVER_MUNICIPAL_RESULTS, tables.SILVER_STATE_RESULTS]

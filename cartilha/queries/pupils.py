@@ -21,6 +21,11 @@ def pupil_indicator_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return pupils.public_literacy_vs_target(*inputs.values())
 
 
+def pupil_rate_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which municipalities are below or above target by more than their sample's margin of error."""
+    return pupils.rate_margins(*newest(spark, data_dir, PUPILS, tables.MUNICIPAL_TARGETS).values())
+
+
 def pupil_published_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published municipal rates beside those recomputed from pupil scores."""
     return pupils.reconcile(*newest(spark, data_dir, PUPILS, tables.MUNICIPAL_RESULTS).values())

@@ -47,11 +47,11 @@ class EventLog:
         reader = file_stream(self.stored.spark, ddl, files_per_batch)
         return reader.options(ignoreMissingFiles=True, **self.stored.format_options).json(self.stored.path)
 
-    def compact(self) -> None:
-        """Remove the records that redeliveries replaced, rewriting only the folders that hold any."""
+    def compact(self) -> int:
+        """Remove the records that redeliveries replaced. Rewrites only the folders that hold any, and counts them."""
         self.stored.recover()
         if not self._spans_batches():
-            return
+            return 0
         records = self.stored.read()
         redelivered = (
             records.groupBy(*EVENT_KEY)
@@ -61,10 +61,9 @@ class EventLog:
         is_current = F.isnull("last_batch") | (F.col(BATCH) == F.col("last_batch"))
         with materialized(redelivered) as last_batches:
             outdated = records.join(last_batches, EVENT_KEY, "left").where(~is_current)
-            self.stored.rewrite(
-                outdated.select(YEAR, BATCH).distinct().collect(),
-                lambda rows: rows.join(last_batches, EVENT_KEY, "left").where(is_current),
-            )
+            folders = outdated.select(YEAR, BATCH).distinct().collect()
+            self.stored.rewrite(folders, lambda rows: rows.join(last_batches, EVENT_KEY, "left").where(is_current))
+        return len(folders)
 
     def _spans_batches(self) -> bool:
         return len({batch for _, batch in self.stored.partitions()}) > 1

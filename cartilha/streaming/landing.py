@@ -11,7 +11,8 @@ from cartilha.runtime.concurrency import in_parallel
 from cartilha.sources.staging import is_event, parse_events
 from cartilha.streaming.job import Counts, StreamJob, batch_log
 
-BATCHES_PER_COMPACTION = 60
+# Compaction searches the whole event log. At one micro-batch a minute, this makes it a daily task.
+BATCHES_PER_COMPACTION = 24 * 60
 
 REJECTED_FILES = batch_log(
     "quarantine", "arquivos_rejeitados", tables.STAGED_FILES.columns | {"caminho": "string", "motivo": "string"}
@@ -54,12 +55,6 @@ class EventLanding(StreamJob):
             self.lake.event_log().compact()
         return counts | {"processed": counts["files"] - counts["failed"]}
 
-    def drain(self, stream: DataFrame) -> Counts:
-        counts = super().drain(stream)
-        if counts:
-            self.lake.event_log().compact()
-        return counts
-
     def _land(self, files: DataFrame, batch_id: int) -> Counts:
         return {"landed": self.lake.event_log().append(files.where(is_event()), batch_id)}
 

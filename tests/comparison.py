@@ -38,9 +38,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
+def assert_matches_sql(got: pa.Table, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     """The same column names, types and rows as the statement returns."""
-    got, expected = actual.toArrow(), connection.sql(statement).to_arrow_table()
+    expected = connection.sql(statement).to_arrow_table()
     assert _columns(got) == _columns(expected), f"got {_columns(got)}, expected {_columns(expected)}"
     assert_rows(rows_of(got), rows_of(expected))
 

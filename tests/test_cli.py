@@ -62,12 +62,15 @@ def test_a_consumed_event_shows_in_a_written_report(spark, site, tmp_path):
         (["audit"], "linhas_duplicadas"),
         (["build-gold", "--changed", "uf:2024"], "desigualdade_por_rede_uf"),
         (["build-pupils"], '"rows": 6'),
+        (["catch-up"], '"items": []'),
         (["census"], "indicador_vs_meta_brasil"),
         (["collection-priority"], "baixa_participacao"),
+        (["compact-events"], '"rewritten_folders": 0'),
         (["duplicates"], ALFA),
         (["forecast-attainment", "--year", "2024"], "0.5"),
         (["forecast-rate", "--year", "2024"], "72.0"),
         (["lookup-impact"], "nome_municipio"),
+        (["margins"], "inconclusivo"),
         (["national-trend"], "-1.0"),
         (["rates", ALFA, "--year", "2024"], "streaming"),
         (["reconcile"], "15.0"),

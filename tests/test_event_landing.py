@@ -51,7 +51,8 @@ def test_fields_are_read_leniently_and_the_original_text_is_kept(empty_lake, sta
     assert EventLanding(empty_lake).drain(stage()) == {}
 
 
-def test_a_redelivery_replaces_the_earlier_record_in_the_files(empty_lake, stage):
+def test_a_redelivery_replaces_the_earlier_record_in_the_files(empty_lake, stage, monkeypatch):
+    monkeypatch.setattr("cartilha.streaming.landing.BATCHES_PER_COMPACTION", 2)
     job = EventLanding(empty_lake)
     job.drain(stage(event_file("a", ALFA, 1), event_file("b", ALFA, 2), event_file("c", ALFA, 3, ano=2025)))
     job.drain(stage(event_file("a", ALFA, 4), event_file("a", ALFA, 5), event_file("c", ALFA, 6, ano=2025)))
@@ -101,6 +102,7 @@ def test_landed_events_can_be_streamed_into_silver(lake, stage):
     silver.rebuild(lake, [tables.SILVER_MUNICIPAL_RESULTS]).raise_errors()
     for texts in ([event_file("a", BETA, 1), event_file("b", DELTA, 2)], [event_file("a", BETA, 3)]):
         EventLanding(lake).drain(stage(*texts))
+        lake.event_log().compact()
         RateUpsert(lake).drain(lake.event_log().stream())
     streamed = lake.table(tables.SILVER_MUNICIPAL_RESULTS).read().where("origem_ultimo_valor = 'streaming'")
     assert_rows(streamed.select(YEAR, MUNICIPALITY, RATE), [(2024, BETA, 3), (2024, DELTA, 2)])

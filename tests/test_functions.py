@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.csv_text import exceeds_fields, header_position, split_fields
 from cartilha.functions.json_text import json_object
-from cartilha.functions.numbers import percentage, round_half_away
+from cartilha.functions.numbers import percentage, round_half_away, wilson_interval
 from cartilha.functions.parsing import parse, without_null_markers
 from cartilha.functions.predicates import is_one_of
 from cartilha.functions.times import iso_text, utc_date
@@ -132,6 +132,12 @@ def test_percentage_of_nothing_is_null(spark):
     assert evaluate(spark, lambda whole: percentage(F.lit(1), whole), expected, "int") == expected
 
 
+def test_wilson_intervals_equal_textbook_values(spark):
+    samples = frame(spark, "percent double, size double", [(50, 100), (0, 20), (100, 1)])
+    bounds = wilson_interval(F.col("percent"), F.col("size"), 1.96)
+    assert_rows(samples.select(*(F.round(bound, 2) for bound in bounds)), [(40.38, 59.62), (0, 16.11), (20.65, 100)])
+
+
 def test_is_one_of_matches_whole_combinations(spark):
     rows = frame(spark, "year int, state string", [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (None, "a")])
     assert_rows(rows.where(is_one_of(["year", "state"], [(1, "a"), (2, "b")])), [(1, "a"), (2, "b")])

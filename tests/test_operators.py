@@ -33,6 +33,15 @@ def test_lookup_join_never_matches_null_keys(spark, how, expected):
     assert_rows(lookup_join(rows, lookup, ["key"], how), expected)
 
 
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("key", [["a"], ["a", "b"]])
+def test_lookup_join_keeps_every_row_when_keys_with_nulls_are_hot(spark, key):
+    hot, cold = [(1, 1), (1, None), (None, 1), (None, None)] * 3, [(1, 2), (2, 1), (3, None)]
+    lookup = frame(spark, "a int, b int, value string", [(1, 1, "hot"), (2, 1, "cold")]).select(*key, "value")
+    rows = frame(spark, "a int, b int", hot + cold)
+    assert_rows(lookup_join(rows, lookup, key), rows.join(lookup, key, "left"))
+
+
 def test_greatest_per_key_orders_by_code_point(spark):
     entries = frame(spark, "key int, value string", [(1, "Z"), (1, "a"), (1, None), (2, None), (None, "x")])
     assert_rows(greatest_per_key(entries, "key", "value"), [(1, "a")])

@@ -6,6 +6,7 @@ from cartilha import tables
 from cartilha.errors import RunFailedError
 from cartilha.lake import Lake
 from cartilha.plans import gold, silver
+from cartilha.plans.batch import run_catch_up
 from cartilha.runs import Outcome, Status
 from cartilha.tables import MUNICIPALITY, RATE, UPDATED_AT, YEAR
 from tests.builders import data_files, table_frame
@@ -59,6 +60,14 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_years_alone(spark, archive,
         assert_rows(lake.catalog.read(table).select(rebuilt.columns).drop(UPDATED_AT), rebuilt.drop(UPDATED_AT))
 
 
+def test_catching_up_builds_what_is_missing_and_then_only_what_is_stale(lake):
+    assert len(run_catch_up(lake)["silver"].written) == 8
+    deliver(lake, tables.STATE_TARGETS, (YEAR, RATE), (2024, 61))
+    runs = run_catch_up(lake)
+    assert runs["silver"].written == {("meta_alfabetizacao_uf", 2024): 1}
+    assert runs["gold"].written == {("indicador_vs_meta_uf", 2024): 1}
+
+
 def test_a_change_without_a_year_stands_for_all_years(lake):
     change = [("meta_alfabetizacao_brasil", None)]
     silver.refresh(lake, change).raise_errors()
