@@ -9,7 +9,7 @@ from cartilha.functions.numbers import round_half_away
 from cartilha.operators.joins import lookup_join
 from cartilha.operators.profiling import Tables, per_present_columns
 from cartilha.operators.ranking import running_total
-from cartilha.operators.reshape import melt
+from cartilha.operators.reshape import literal_rows, melt
 from cartilha.runtime.scratch import materialize_if_large
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -28,7 +28,7 @@ def describe(tables: Tables, columns: Sequence[str], places: int = 2) -> DataFra
     a running count gives each value its range of ranks, and the quartiles are read off at their ranks.
     """
     column = ["tabela", "coluna"]
-    cells = per_present_columns(tables, columns, lambda rows, present: melt(rows, [], present, "double"))
+    cells = per_present_columns(tables, columns, _numeric_cells)
     histogram = materialize_if_large(cells.groupBy(*column, "valor").agg(F.count("valor").alias("n")))
     mean = F.try_divide(F.sum(F.col("valor") * F.col("n")), F.sum("n"))
     totals = materialize_if_large(histogram.groupBy(column).agg(F.sum("n").alias("contagem"), mean.alias("media")))
@@ -72,6 +72,12 @@ def approximate_distinct(rows: DataFrame, group: Sequence[str], columns: Sequenc
     return rows.groupBy(*group).agg(F.array(per_column).alias("_columns")).select(*group, F.inline("_columns"))
 
 
+def _numeric_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns' values, and one null for each so that the columns of an empty table are described too."""
+    nulls = literal_rows(rows.sparkSession, [(name, None) for name in columns], "coluna string, valor double")
+    return melt(rows, [], columns, "double").union(nulls)
+
+
 def _quantile(fraction: float) -> Column:
     """Interpolate between the two values around position ``fraction * (count - 1)``, counted from 0."""
     position = f"((contagem - 1) * {fraction}D)"

@@ -5,8 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha import tables
 from cartilha.lake import Lake
-from cartilha.operators.reshape import literal_rows, per_table
+from cartilha.operators.reshape import literal_rows, per_table, stack
 from cartilha.plans import silver
 from cartilha.runs import RunSummary
 from cartilha.runtime.concurrency import in_parallel
@@ -47,9 +48,14 @@ def refreshed_years(lake: Lake, which: Iterable[Table], build: RunSummary, refre
 def stale_years(lake: Lake) -> DataFrame:
     """The Silver tables and years that don't show their newest Bronze load.
 
-    ``carga_bronze`` is that load's stamp. ``carga_silver`` is the oldest stamp among the year's stored rows,
-    which also exposes a year that was only partly replaced; it is null if no loaded row is stored.
+    ``carga_bronze`` is that load's stamp. ``carga_silver`` is the oldest stamp among the year's stored and
+    quarantined rows, which also exposes a year that was only partly replaced; it is null if there are none.
     """
+
+    def stored_stamps(table: Table) -> DataFrame:
+        holders = [table, tables.RESULTS_WITHOUT_STATE] if table is tables.SILVER_MUNICIPAL_RESULTS else [table]
+        return stack(lake.table(holder).read(missing_ok=True).select(YEAR, LOAD_STAMP) for holder in holders)
+
     newest_loads = in_parallel(lake.spark, lambda table: lake.bronze.newest_loads(silver.RECIPES[table].base), SILVER)
     stamps = [
         (table.name, year, stamp.isoformat())
@@ -57,7 +63,7 @@ def stale_years(lake: Lake) -> DataFrame:
         for year, stamp in loads.items()
     ]
     in_bronze = literal_rows(lake.spark, stamps, f"tabela string, {YEAR} int, carga_bronze timestamp")
-    rows = per_table({table.name: lake.table(table).read(missing_ok=True).select(YEAR, LOAD_STAMP) for table in SILVER})
+    rows = per_table({table.name: stored_stamps(table) for table in SILVER})
     in_silver = rows.groupBy("tabela", YEAR).agg(F.min(LOAD_STAMP).alias("carga_silver"))
     return in_bronze.join(in_silver, ["tabela", YEAR], "left").where("carga_silver IS DISTINCT FROM carga_bronze")
 
