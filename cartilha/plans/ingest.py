@@ -97,20 +97,21 @@ def _parsed_records(delivery: Delivery, columns: Mapping[Table, Sequence[str]])
     A record without a year also keeps its original line and where it came from.
     """
     names, positions, is_yearly = F.col("nomes"), header_positions(columns), is_file_of(YEARLY_SOURCES)
+    unbound = F.array_except(F.sequence(F.lit(0), F.size(names) - 1), positions)
     lines = delivery.fields(
         SOURCES,
         positions=positions,
         year_position=F.when(is_yearly, header_position(names, F.lit(YEAR))),
-        other_positions=F.array_except(F.sequence(F.lit(0), F.size(names) - 1), positions),
+        others=F.transform(unbound, lambda index: F.struct(F.get(names, index).alias("nome"), index.alias("position"))),
     )
-    other_fields = F.expr("transform(other_positions, i -> struct(nomes[i] AS nome, get(campos, i) AS valor))")
+    other_fields = F.expr("transform(others, other -> struct(other.nome, get(campos, other.position) AS valor))")
     undated = is_yearly & F.isnull(YEAR)
     return lines.withColumn(YEAR, whole_number(F.get("campos", "year_position"))).select(
         "arquivo",
         YEAR,
         F.when(undated, Status.WITHOUT_YEAR).otherwise(Status.WRITTEN).alias("status"),
         F.transform("positions", lambda position: F.get("campos", position)).alias("valores"),
-        F.when(F.size("other_positions") > 0, F.to_json(other_fields)).alias(OTHER_FIELDS),
+        F.when(F.size("others") > 0, F.to_json(other_fields)).alias(OTHER_FIELDS),
         *(F.when(undated, F.col(name)).alias(name) for name in ("caminho", "cabecalho", "linha")),
     )
 

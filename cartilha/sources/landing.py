@@ -101,10 +101,13 @@ class FolderDelivery(Delivery):
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        line, width = F.col("linha"), F.size("nomes")
+        # Counting commas settles most lines, and is cheaper than following their quotes.
+        too_wide = (F.expr("substring_index(linha, ',', size(nomes))") != line) & exceeds_fields(line, width)
         with materialized(self._headers()) as headers:
             wide_files = (
                 lookup_join(self._record_lines(SOURCES), headers, ["uri"])
-                .where(exceeds_fields(F.col("linha"), F.size("nomes")))
+                .where(too_wide)
                 .select("caminho", F.lit(True).alias("largo"))
                 .distinct()
             )

@@ -145,7 +145,8 @@ class IngestMonitor(ReportingJob):
 class LiveDeficit(ReportingJob):
     """Compare each municipality's latest streamed rate with its target, which the Gold indicator doesn't.
 
-    The streaming state is one row per year and municipality, however many events arrive.
+    The streaming state is one row per year and municipality, however many events arrive. States and labels
+    come from the lookups that were newest when the stream started; targets are read for every micro-batch.
     """
 
     name = "live_deficit"
