@@ -12,8 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a longer method, and generated code for wide rows can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A micro-batch generates more classes than the default cache holds, and the next one needs them again.
+    # Jobs and micro-batches repeat the same plans. These let them share the classes generated for them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -12,6 +12,17 @@ from cartilha.runtime.session import build_session
 from tests import example
 from tests.builders import AS_IF_LARGE, settings, write_archive
 
+# Jobs on a few rows spend their time on compiling, allocating memory pages and writing checksum files.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -25,9 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # No result may depend on the session's zone, so tests run in one with an offset and summer time.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # Tests are too short for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "FATAL",
+            **LOW_OVERHEAD,
         },
     )
 
