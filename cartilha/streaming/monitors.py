@@ -10,11 +10,12 @@ from cartilha import tables
 from cartilha.functions.targets import own_year_target
 from cartilha.functions.times import seconds_between, utc_date
 from cartilha.operators.joins import lookup_join
+from cartilha.operators.reshape import last_per_key
 from cartilha.plans import events, silver
 from cartilha.plans.events import UPSERT_KEY
 from cartilha.plans.lookups import with_name
 from cartilha.streaming.job import Counts, ReportingJob, batch_log
-from cartilha.tables import EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, RATE, TARGET, YEAR, Table
+from cartilha.tables import EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, MUNICIPALITY_YEAR, RATE, TARGET, YEAR
 
 LATE_AFTER_SECONDS = 3_600
 
@@ -59,12 +60,8 @@ DAILY_DELIVERIES = batch_log(
         "atraso_maximo": "double",
     },
 )
-LIVE_DEFICITS = Table(
-    "gold",
-    "deficit_atual",
-    {YEAR: "int", MUNICIPALITY: "string", "uf": "string"}
-    | dict.fromkeys(["taxa_atual", "taxa_publicada", TARGET, "deficit_atual"], "double"),
-    (YEAR,),
+LIVE_RATES = batch_log(
+    "audit", "taxas_atuais", {YEAR: "int", MUNICIPALITY: "string", "uf": "string", "taxa_atual": "double"}
 )
 
 
@@ -145,31 +142,36 @@ class IngestMonitor(ReportingJob):
 class LiveDeficit(ReportingJob):
     """Compare each municipality's latest streamed rate with its target, which the Gold indicator doesn't.
 
-    The streaming state is one row per year and municipality, however many events arrive. States and labels
-    come from the lookups that were newest when the stream started; targets are read for every micro-batch.
+    The streaming state is one row per year and municipality, however many events arrive, and a micro-batch
+    stores only the rows that it touched. States and labels come from the lookups that were newest when the
+    stream started.
     """
 
     name = "live_deficit"
-    output_mode = "complete"
+    batch_logs = (LIVE_RATES,)
+    output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        resolved = events.resolve(stream, self.lake.bronze)
-        return (
-            resolved.where(F.isnull("motivo") & (F.col("rede") == tables.MUNICIPAL_NETWORK))
-            .groupBy(MUNICIPALITY, YEAR)
-            .agg(F.max(F.struct("recebido_em", "id_objeto", "evento_id", "uf", EVENT_RATE)).alias("last"))
-            .selectExpr(YEAR, MUNICIPALITY, "last.uf", f"last.{EVENT_RATE} AS taxa_atual")
+        arrival = ["recebido_em", "id_objeto", "evento_id"]
+        rates = (
+            events.resolve(stream, self.lake.bronze)
+            .where(F.isnull("motivo") & (F.col("rede") == tables.MUNICIPAL_NETWORK))
+            .select(*MUNICIPALITY_YEAR, *arrival, "uf", F.col(EVENT_RATE).alias("taxa_atual"))
         )
+        return last_per_key(rates, MUNICIPALITY_YEAR, arrival)
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
+        return {"municipalities": self.append(LIVE_RATES, batch, batch_id)}
+
+    def report(self) -> DataFrame:
+        """Each latest rate beside the published one, and its distance from the newest target."""
+        key = list(MUNICIPALITY_YEAR)
+        latest = last_per_key(self.lake.table(LIVE_RATES).read(missing_ok=True), key, [tables.BATCH])
         published = (
             self.lake.bronze.newest(tables.MUNICIPAL_TARGETS)
-            .groupBy(MUNICIPALITY, YEAR)
+            .groupBy(key)
             .agg(F.avg(RATE).alias("taxa_publicada"), F.avg(own_year_target()).alias(TARGET))
         )
-        compared = batch.join(published, [MUNICIPALITY, YEAR], "left")
-        deficits = compared.withColumn("deficit_atual", F.col("taxa_atual") - F.col(TARGET))
-        return {"rows": self.lake.table(LIVE_DEFICITS).write(deficits)}
-
-    def report(self) -> DataFrame:
-        return self.lake.table(LIVE_DEFICITS).read(missing_ok=True)
+        return latest.join(published, key, "left").selectExpr(
+            YEAR, MUNICIPALITY, "uf", "taxa_atual", "taxa_publicada", TARGET, f"taxa_atual - {TARGET} AS deficit_atual"
+        )
