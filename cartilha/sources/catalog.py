@@ -29,6 +29,7 @@ class Catalog:
         self.spark.catalog.refreshTable(name)
 
     def read(self, table: Table) -> DataFrame:
+        """The table as SQL sees it under its registered name, with the partition columns last."""
         return self.spark.table(self._name(table))
 
     def _name(self, table: Table) -> str:
