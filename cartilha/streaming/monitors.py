@@ -14,6 +14,7 @@ from cartilha.operators.reshape import last_per_key
 from cartilha.plans import events, silver
 from cartilha.plans.events import UPSERT_KEY
 from cartilha.plans.lookups import with_name
+from cartilha.runtime.sizing import is_small
 from cartilha.streaming.job import Counts, ReportingJob, batch_log
 from cartilha.tables import EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, MUNICIPALITY_YEAR, RATE, TARGET, YEAR
 
@@ -92,9 +93,12 @@ class ActionLog(ReportingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
         loaded = silver.derive(self.lake.bronze, tables.SILVER_MUNICIPAL_RESULTS)
+        if is_small(batch):
+            # Only the keys that the micro-batch asks about need to be shuffled.
+            loaded = lookup_join(loaded, batch.select(*MUNICIPALITY_YEAR).distinct(), MUNICIPALITY_YEAR, "left_semi")
         loaded_keys = loaded.select(*UPSERT_KEY).distinct().withColumn("_loaded", F.lit(True))
-        judged = lookup_join(events.resolve(batch, self.lake.bronze), loaded_keys, UPSERT_KEY)
-        logged = judged.withColumn("chave_nova", F.isnull("motivo") & F.isnull("_loaded"))
+        compared = lookup_join(events.resolve(batch, self.lake.bronze), loaded_keys, UPSERT_KEY)
+        logged = compared.withColumn("chave_nova", F.isnull("motivo") & F.isnull("_loaded"))
         return {"deliveries": self.append(DELIVERIES, logged, batch_id)}
 
     def report(self) -> DataFrame:
