@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.predicates import any_of, is_one_of
-from cartilha.runtime.sizing import is_small
+from cartilha.runtime.sizing import fits_broadcast, is_small
 
 # A key is hot if it has more rows than one task should get.
 HOT_KEY_SETTING = "spark.cartilha.hotKeyRows"
@@ -22,12 +22,12 @@ _SIGHTINGS = 100
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. Null keys match nothing.
 
-    The lookup is broadcast only if its input is small. Otherwise the rows of hot keys stay where they are
+    The lookup is broadcast only if it is small in memory. Otherwise the rows of hot keys stay where they are
     and meet a broadcast of just those keys' entries, while all other rows are shuffled. Which keys count as
     hot decides the way that a row takes, never the result.
     """
     key = list(key)
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     hot = [] if rows.isStreaming or is_small(rows) else hot_keys(rows, key)
     if not hot:
@@ -60,8 +60,10 @@ def _shuffle_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str)
     It does so only if both sides come straight from the join's own shuffle and nothing downstream relies
     on it. But Spark would reuse the shuffle that made the lookup unique, or that of the join for a later
     grouping. A null-safe comparison partitions on other expressions, which rules out both.
+
+    The hint keeps Spark from broadcasting the lookup after all, on the strength of its compressed size.
     """
     aliases = {name: f"_lookup_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    joined = rows.join(lookup.dropna(subset=key).withColumnsRenamed(aliases), matches, how)
+    joined = rows.join(lookup.dropna(subset=key).withColumnsRenamed(aliases).hint("merge"), matches, how)
     return joined.select(*key, *joined.drop(*key, *aliases.values()).columns)

@@ -1,12 +1,19 @@
-"""The size check that stands before every broadcast and every other small-data shortcut."""
+"""The size checks that stand before every broadcast and every other small-data shortcut."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 SMALL_INPUT_SETTING = "spark.cartilha.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
+BROADCAST_SETTING = "spark.cartilha.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
 SMALL_INPUT_TASKS = 8
 
+# What a row or a field takes in memory besides any text that it holds.
+_SLOT_BYTES = 8
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` reads, from file listings. Runs no job.
@@ -23,6 +30,21 @@ def is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and input_bytes(rows) <= limit
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """About the memory that ``rows`` take once decoded, from their number and the width of their values."""
+    return rows.selectExpr(f"coalesce(sum({_width('', rows.schema)}), 0)").collect()[0][0]
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's broadcast limit.
+
+    Stored bytes say little about memory, as repeated values compress to almost nothing. They only tell
+    whether the rows are cheap enough to be measured.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return is_small(rows) and decoded_bytes(rows) <= limit
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring together the rows that share ``columns``, in tasks of similar size.
 
@@ -32,3 +54,14 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     if is_small(rows):
         return rows.repartition(SMALL_INPUT_TASKS, *columns)
     return rows.hint("rebalance", *columns)
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes of one value, or of the whole row if ``value`` is empty."""
+    if isinstance(kind, StructType):
+        fields = (_width(f"{value}.`{field.name.replace('`', '``')}`".lstrip("."), field.dataType) for field in kind)
+        return " + ".join([f"{_SLOT_BYTES}L", *fields])
+    if isinstance(kind, AtomicType) and not isinstance(kind, StringType | BinaryType):
+        return f"{_SLOT_BYTES}L"
+    content = value if isinstance(kind, AtomicType) else f"string({value})"
+    return f"{_SLOT_BYTES}L + coalesce(octet_length({content}), 0)"

@@ -93,6 +93,15 @@ def test_names_are_broadcast_only_within_the_size_limit(spark, lake):
             assert ("BroadcastHashJoin" in final_plan(with_name(rows, names))) == broadcast
 
 
+def test_names_that_are_small_on_disk_but_large_in_memory_are_not_broadcast(spark):
+    rows = spark.range(10).selectExpr(f"string(id) AS {MUNICIPALITY}")
+    for length, broadcast in [(5, True), (500, False)]:
+        made_up = ["string(id) AS codigo_municipio", f"repeat('n', {length}) AS nome_municipio"]
+        names = materialize(spark.range(100_000).selectExpr(*made_up))
+        assert input_bytes(names) < 1_000_000
+        assert ("BroadcastHashJoin" in final_plan(with_name(rows, names))) == broadcast
+
+
 def test_a_top_list_reads_only_its_load_and_columns_and_sorts_nothing_globally(spark, lake):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(reports.worst_deficits(gold.derive(lake.bronze, tables.GOLD_MUNICIPAL_INDICATOR), 2024, 20))
