@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,12 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
-        self._files.create(self._child(name), False).close()
+        self.create(name, b"")
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        with closing(self._files.create(self._child(name), False)) as stream:
+            stream.write(content)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
