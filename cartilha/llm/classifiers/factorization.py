@@ -48,9 +48,9 @@ class Training:
     """How a machine is fitted. A feature's penalties are these times the root of the number of sets that have it."""
 
     rank: int = 4
-    sweeps: int = 16
-    weight_penalty: float = 0.1
-    factor_penalty: float = 1.0
+    sweeps: int = 10
+    weight_penalty: float = 0.05
+    factor_penalty: float = 0.8
     seed: int = 0
 
 
@@ -95,6 +95,9 @@ class _CoordinateDescent:
     # No step changes any set's log odds by more, since the curvature says little about what lies further off.
     _LONGEST_STEP = 1.5
 
+    # Rare features have chance partners too, so their factors are held back as if they were this much commoner.
+    _RARE_PAIR_GUARD = 10
+
     # The most by which pairs may move a set's log odds for the factors to count as having died out.
     _NEGLIGIBLE = 1e-4
 
@@ -140,7 +143,7 @@ class _CoordinateDescent:
         """Update each factor vector. Returns whether the factors still matter."""
         identity = np.eye(self._training.rank)
         for rows, factor, scale in zip(self._holders, self._factors, self._scales):
-            partners, penalty = self._pooled[rows] - factor, self._training.factor_penalty * scale
+            partners, penalty = self._pooled[rows] - factor, self._training.factor_penalty * (scale + self._RARE_PAIR_GUARD)
             errors, curvatures = self._errors(rows)
             curvature = (partners.T * curvatures) @ partners + penalty * identity
             step = -np.linalg.solve(curvature, errors @ partners + penalty * factor)

@@ -1,8 +1,8 @@
 """Toxicity from a factorization machine over hashed terms.
 
 Besides a weight per term it learns how terms act in pairs, such as an insult together with the name of a group,
-where either alone is harmless. A text's terms are its distinct lower-cased words and their stems, which carry
-what was learned over to inflections that the sample lacked.
+where either alone is harmless. A text's terms are its lower-cased words and their stems, which carry what was
+learned over to inflections that the sample lacked. Each counts up to three times.
 """
 
 from dataclasses import dataclass
@@ -12,12 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cartilha.llm.batches import as_lists, bounded_slices, bounds_of, hash_strings, ragged, sliced_udf, sorted_distinct
+from cartilha.llm.batches import as_lists, bounded_slices, bounds_of, hash_strings, ragged, sliced_udf
 from cartilha.llm.classifiers.factorization import FactorizationMachine, FeatureSets, Training
 from cartilha.llm.classifiers.training import LabelledSample, SampleBound, labelled_sample
 from cartilha.llm.columns import text_or_empty
 
-STEM_LENGTH = 4
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # The machine has room for this many terms that tell the labels apart by themselves, and as many frequent ones,
 # which may tell them apart only in pairs.
@@ -68,14 +68,20 @@ def hashed_terms(texts: pa.Array) -> FeatureSets:
     words_by_run = pc.split_pattern_regex(pc.utf8_lower(numbered.dictionary), r"[^\pL\pM\pN]+")
     is_word = pc.greater(pc.binary_length(words_by_run.flatten()), 0)
     words = words_by_run.flatten().filter(is_word)
-    stems = pc.utf8_slice_codeunits(words, 0, STEM_LENGTH).dictionary_encode()
-    hashes = np.column_stack([hash_strings(words), hash_strings(stems.dictionary)[stems.indices.to_numpy()]])
-    run_bounds = 2 * bounds_of(is_word)[words_by_run.offsets.to_numpy()]
-    by_run = as_lists((hashes.ravel() >> (64 - _HASH_BITS)).astype(np.int32), run_bounds)
+    stems = (pc.utf8_slice_codeunits(words, 0, length).dictionary_encode() for length in STEM_LENGTHS)
+    hashes = np.column_stack([hash_strings(words), *(hash_strings(each.dictionary)[each.indices] for each in stems)])
+    # A stem that takes the whole word adds nothing.
+    is_term = pc.utf8_length(words).to_numpy()[:, None] > (0, *STEM_LENGTHS)
+    run_bounds = bounds_of(is_term.sum(axis=1))[bounds_of(is_word)[words_by_run.offsets.to_numpy()]]
+    by_run = as_lists((hashes[is_term] >> (64 - _HASH_BITS)).astype(np.int32), run_bounds)
 
     terms, bounds = ragged(by_run.take(numbered.indices))
     text_starts = np.arange(len(texts) + 1) << _HASH_BITS
-    distinct = sorted_distinct(np.repeat(text_starts[:-1], np.diff(bounds[runs.offsets.to_numpy()])) + terms)
+    uses = np.sort(np.repeat(text_starts[:-1], np.diff(bounds[runs.offsets.to_numpy()])) + (terms & ~3))
+    # The two lowest bits count a term's earlier uses, so that its second and third are features too.
+    uses[1:] += uses[1:] == uses[:-1]
+    uses[1:] += uses[1:] == uses[:-1]
+    distinct = uses[np.diff(uses, prepend=-1) != 0]
     return FeatureSets((distinct % (1 << _HASH_BITS)).astype(np.int32), np.searchsorted(distinct, text_starts))
 
 
