@@ -6,10 +6,13 @@ from pyspark.sql.streaming import DataStreamReader
 # Caps the work that a failure repeats when a stream starts with a long backlog.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# By default Spark silently skips files a week older than the newest it has seen, as those of a backfill are.
+_ANY_AGE = "10000000d"
+
 
 def file_stream(spark: SparkSession, ddl: str, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader whose micro-batches are limited by a number of files if given, else by size."""
-    reader = spark.readStream.schema(ddl)
+    """A reader of files of any age, in micro-batches limited by a number of files if given, else by size."""
+    reader = spark.readStream.schema(ddl).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
