@@ -23,9 +23,6 @@ FOLDS = 5
 REGULARIZATION = 0.01
 TOLERANCE = 1e-4
 
-# With fewer training rows, or with only one outcome among them, their mean outcome is the prediction.
-MIN_TRAINING_ROWS = 20
-
 
 class Family(StrEnum):
     """What a model's score stands for."""
@@ -53,7 +50,8 @@ class _Line(NamedTuple):
 def cross_fit(examples: DataFrame, key: str, features: Sequence[str], family: Family) -> CrossFit:
     """Learn ``label`` from the ``features``, each row counting by its ``weight``.
 
-    Rows without a label are scored but not learned from. A row's fold depends on its ``key`` alone.
+    Rows without a label are scored but not learned from. A row's fold depends on its ``key`` alone. Where the
+    other folds have no two different outcomes there is no line to fit, and their weighted mean is the prediction.
     """
     folded = materialize(examples.withColumn("fold", F.pmod(F.xxhash64(key), FOLDS).cast("int")))
     points = with_standardized(folded, features)
@@ -61,8 +59,8 @@ def cross_fit(examples: DataFrame, key: str, features: Sequence[str], family: Fa
     labels_by_fold = (
         labelled.groupBy("fold")
         .agg(
-            F.count("*").alias("size"),
-            F.sum("label").alias("total"),
+            F.sum("weight").alias("size"),
+            F.expr("sum(weight * label)").alias("total"),
             F.min("label").alias("lowest"),
             F.max("label").alias("highest"),
         )
@@ -87,8 +85,7 @@ def cross_fit(examples: DataFrame, key: str, features: Sequence[str], family: Fa
 
 
 def _learnable(folds: Sequence[Row]) -> bool:
-    outcomes = {bound for fold in folds for bound in (fold.lowest, fold.highest)}
-    return len(outcomes) > 1 and sum(fold.size for fold in folds) >= MIN_TRAINING_ROWS
+    return len({bound for fold in folds for bound in (fold.lowest, fold.highest)}) > 1
 
 
 def _constant_score(folds: Sequence[Row], family: Family) -> float:
@@ -96,4 +93,4 @@ def _constant_score(folds: Sequence[Row], family: Family) -> float:
     if family == Family.LOG_ODDS:
         # One imagined case of each kind keeps the odds finite.
         return math.log((total + 1) / (size - total + 1))
-    return total / max(size, 1)
+    return total / size if size else 0.0

@@ -6,6 +6,7 @@ import pytest
 
 from cartilha import tables
 from cartilha.models import clusters, forecast, trend
+from cartilha.models.cross_fit import Family, cross_fit
 from cartilha.tables import DEFICIT, MUNICIPALITY, PARTICIPATION, RATE, SCORE, YEAR
 from tests.builders import frame, table_frame
 from tests.comparison import assert_rows
@@ -171,3 +172,9 @@ def test_trajectories_are_limited_to_a_rate_and_use_the_latest_stated_target(spa
     columns = (YEAR, MUNICIPALITY, RATE, "meta_alfabetizacao_2030")
     targets = table_frame(spark, tables.MUNICIPAL_TARGETS, load(columns, *rows))
     assert_rows(trend.trajectories(targets, 2030), [("steady", 2, 1, 57, 57, True), ("steep", 2, 30, 100, None, None)])
+
+
+def test_even_fifteen_rows_are_learned_from_by_their_weights(spark):
+    rows = [(f"m{number}", 1, *((10, 1_000) if number % 2 else (0, 1))) for number in range(15)]
+    examples = frame(spark, "key string, x double, label double, weight double", rows)
+    assert all(row.score > 9.9 for row in cross_fit(examples, "key", ["x"], Family.VALUE).scored.collect())

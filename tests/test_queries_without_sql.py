@@ -1,6 +1,7 @@
 """Samples, sketches and models as whole queries, on rows so few that their results can be worked out by hand."""
 
 import math
+import random
 
 import pytest
 
@@ -50,6 +51,22 @@ def test_the_only_known_outcome_informs_the_other_municipality_but_not_its_own(s
     assert_rows(models.attainment_feature_weights(spark, data_dir), [(name, 0) for name in FEATURES])
 
 
+def test_the_forecasts_learn_a_planted_rule(spark, tmp_path):
+    # Made-up municipalities that gain a point for each point of participation above 90.
+    draw, targets = random.Random(5), []
+    for number in range(120):
+        rate, participation = draw.uniform(40, 80), draw.uniform(80, 100)
+        targets += [(2024, f"11{number:05}", rate, 58, 60, participation)]
+        targets += [(2025, f"11{number:05}", rate + participation - 90, 58, 60, 90)]
+    archive = write_archive(tmp_path, example.SOURCES | {tables.MUNICIPAL_TARGETS: load((YEAR, MUNICIPALITY, *TARGETS), *targets)})
+
+    rates = models.next_year_rate_regression(spark, archive).collect()
+    assert len(rates) == 120 and all(abs(row.taxa_prevista - row.taxa_2025) < 0.2 for row in rates)
+    assert sum(row.previsto == row.atingiu for row in models.target_attainment_classifier(spark, archive).collect()) > 110
+    weights = dict(models.attainment_feature_weights(spark, archive).collect())
+    assert min(weights[tables.RATE], weights[tables.PARTICIPATION]) > 1 and abs(weights[tables.SCORE]) < 1e-6
+
+
 def test_two_municipalities_make_two_groups(spark, data_dir):
     assert_rows(models.vulnerability_clusters(spark, data_dir), [(ALFA, 1, 0), (DELTA, 2, 0)])
     assert_rows(models.vulnerability_profiles(spark, data_dir), [(1, 1, 60, -6, 85, 10), (2, 1, 72, 2, 84.75, None)])
