@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "end of document"
 
 
 def json_object(text: Column) -> Column:
@@ -12,13 +11,29 @@ def json_object(text: Column) -> Column:
 
     ``from_json`` stops after the first value and ignores what follows. So the text is parsed as the
     first element of an array, and counts only if the parser finds the closing marker right after it.
+    The marker is the text's own digest, which the text cannot contain.
     """
+    marker = F.sha2(text, 256)
 
     def only_object(values: Column) -> Column:
-        complete = (F.size(values) == 2) & F.get(values, 1)[_END_KEY].isNotNull()
+        complete = (F.size(values) == 2) & (F.get(values, 1)["end"] == marker)
         return F.when(complete, F.get(values, 0))
 
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
     # As the argument of a lambda the text is parsed once, rather than at each of its three uses.
     return F.transform(F.array(parsed), only_object)[0]
+
+
+def plain_field(text: Column, fields: Column, name: str) -> Column:
+    """One of the ``json_object`` fields of ``text``, or null if it holds an object or an array.
+
+    The map shows such a value just like a string with the same characters, so the text is asked again.
+    """
+
+    def holds(sql_type: str) -> Column:
+        return F.from_json(text, f"`{name}` {sql_type}", _STRICT)[name].isNotNull()
+
+    value = fields[name]
+    is_nested = (value.startswith("{") & holds("map<string,string>")) | (value.startswith("[") & holds("array<string>"))
+    return F.when(~is_nested, value)

@@ -12,8 +12,8 @@ NULL_MARKERS = ("", "NA", "NaN")
 
 _WHOLE = r"^\s*+[+-]?[0-9]++(?:\.0*+)?\s*+\z"
 _DECIMAL = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_WITHOUT_SECONDS = r"^(.{16})(?=[Z+-])"
+# Date, hour, minute, second, fraction and offset, with or without the separators between their parts.
+_ISO_INSTANT = r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def without_null_markers(text: Column) -> Column:
@@ -33,8 +33,9 @@ def decimal_number(text: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """Read an ISO-8601 time. Without ``Z`` or an offset it names no instant and gives null."""
-    with_seconds = F.regexp_replace(text, _WITHOUT_SECONDS, "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds).try_cast("timestamp")
+    # Parts that were left out come out empty, and get their zeros in a second step.
+    separated = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$7$8")
+    return F.when(text.rlike(_ISO_INSTANT), F.regexp_replace(separated, r"(?<=[:.])(?!\d)", "00")).try_cast("timestamp")
 
 
 def parse(text: Column, sql_type: str) -> Column:

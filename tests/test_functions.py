@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha.functions.csv_text import exceeds_fields, header_position, split_fields
-from cartilha.functions.json_text import json_object
+from cartilha.functions.json_text import json_object, plain_field
 from cartilha.functions.numbers import percentage, round_half_away, wilson_interval
 from cartilha.functions.parsing import parse, without_null_markers
 from cartilha.functions.predicates import is_one_of
@@ -106,6 +106,7 @@ def test_json_object_accepts_what_python_reads_as_one_object(spark):
     texts = [whole[:length] for length in range(len(whole) + 1)]
     texts += [f"[{whole}]", f"{whole} x", whole * 2, f"{whole},{whole}", f"{whole}]", f"\n {whole}\r\n"]
     texts += ["{}", "{'a': 1}", '{"a": 1,}', "null", "7", '"text"']
+    texts += [f'{whole},{{"{marker}":1}}] junk' for marker in ("end", "end of document")]
     assert evaluate(spark, lambda text: json_object(text).isNotNull(), texts) == {t: is_object(t) for t in texts}
 
 
@@ -114,6 +115,17 @@ def test_json_object_gives_every_field_as_text(spark):
     assert dict(fields) == {"n": "7", "q": "7", "none": None, "nested": '{"n":1}'}
 
 
+def test_a_field_that_holds_an_object_or_an_array_is_no_plain_value(spark):
+    expected = {"{}": None, '{"a": [1]}': None, "[]": None, '[{"a": 1}, 2]': None, '"{}"': "{}", '"[1]"': "[1]", "7": "7"}
+    texts = {f'{{"id": {value}}}': plain for value, plain in expected.items()}
+    assert evaluate(spark, lambda text: plain_field(text, json_object(text), "id"), texts) == texts
+
+
+def test_instants_may_leave_out_their_separators_and_their_smaller_parts(spark):
+    texts = ["20260701T120000Z", "20260701T090000.25-0300", "2026-07-01T12:00:00,5Z", "20260701T1230+01", "2026-07-01T12Z"]
+    assert evaluate(spark, lambda text: parse(text, "timestamp"), texts) == {t: datetime.fromisoformat(t) for t in texts}
+
+
 def test_times_are_rendered_in_utc(spark):
     instants = [datetime(2026, 3, 8, 2, 30, 0, 120000, UTC), datetime(1969, 12, 31, 23, 59, 59, 999999, UTC), None]
     texts = ["2026-03-08T02:30:00.120000+00:00", "1969-12-31T23:59:59.999999+00:00", None]
