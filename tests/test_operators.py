@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartilha.operators import checks, keys, profiling, ranking, reshape, statistics
 from cartilha.operators.joins import greatest_per_key, lookup_join
+from cartilha.operators.periods import periods
 from cartilha.operators.upsert import upsert
 from tests.builders import frame, settings
 from tests.comparison import assert_rows, rows_of
@@ -187,3 +188,16 @@ def test_upsert_applies_only_newer_versions_and_is_repeatable(spark):
     expected = [("a", None, 1, "kept"), ("a", None, 1, "also kept"), *rows_of(rows)[2:], ("d", 5, 1, None)]
     assert_rows(apply(rows), expected)
     assert_rows(apply(apply(rows)), expected)
+
+
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("slice_length", [1, 4, 1_000])
+def test_periods_are_the_runs_of_equal_states_however_time_is_sliced(spark, slice_length):
+    draw, expected = random.Random(3), []
+    points = [(key, time, draw.choice("aaab")) for key in range(5) for time in sorted(draw.sample(range(80), 10 * key))]
+    for key, own in groupby(points, lambda point: point[0]):
+        starts = [next(run) for _, run in groupby(own, lambda point: point[2])]
+        ends = [time for _, time, _ in starts[1:]] + [None]
+        expected += [(key, start, end, state) for (_, start, state), end in zip(starts, ends)]
+    rows = frame(spark, "key int, time int, state string", points)
+    assert_rows(periods(rows, ["key"], F.floor(F.col("time") / slice_length)), expected)
