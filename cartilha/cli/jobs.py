@@ -1,20 +1,22 @@
 """Commands that change the lake."""
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from cartilha import tables
 from cartilha.lake import Lake
-from cartilha.plans import events, gold, silver
+from cartilha.plans import events, gold, rate_history, silver
 from cartilha.plans.batch import run_batch, run_catch_up
 from cartilha.plans.events import Winner
 from cartilha.plans.ingest import ingest as ingest_delivery
 from cartilha.runs import RunSummary
 from cartilha.sources.landing import FolderDelivery
 from cartilha.sources.loads import Change
-from cartilha.sources.staging import deliveries, staged_files
-from cartilha.streaming.job import Counts, StreamJob
+from cartilha.sources.staging import deliveries
+from cartilha.sources.staging_area import SenderFolder
+from cartilha.streaming.job import POLL_SECONDS, Counts, Report, StreamJob
 from cartilha.streaming.landing import EventLanding, EventValidation, StagingToGold
 from cartilha.streaming.model_tracking import ModelTracking
 from cartilha.streaming.monitors import ActionLog, Enrichment, IngestMonitor, LiveDeficit
@@ -35,7 +37,7 @@ def ingest(lake: Lake, landing: str) -> RunSummary:
 
 
 def catch_up(lake: Lake) -> dict[str, RunSummary]:
-    """Refresh the Silver years that lag behind Bronze, and the Gold years that depend on them."""
+    """Refresh the Silver years that lag behind Bronze, and whatever in Gold lags behind Silver."""
     return run_catch_up(lake)
 
 
@@ -49,6 +51,11 @@ def build_pupils(lake: Lake) -> RunSummary:
     return silver.rebuild(lake, [tables.SILVER_PUPILS])
 
 
+def build_history(lake: Lake) -> Counts:
+    """Store which rate held when for each municipality and network, over all loads and events."""
+    return {"periods": rate_history.rebuild(lake)}
+
+
 def build_gold(lake: Lake, changed: Sequence[Change] | None) -> RunSummary:
     """Rebuild Gold from Silver: all of it, or only what depends on the changed years."""
     return gold.refresh(lake, changed) if changed else gold.rebuild(lake)
@@ -60,13 +67,14 @@ def register(lake: Lake) -> Counts:
     return {"tables": len(tables.GOLD)}
 
 
-def consume(lake: Lake, staging: str, up_to: str, follow: bool) -> Counts:
-    """Consume staged event files, each once."""
-    return _run(CONSUMERS[up_to](lake), staged_files(lake.spark, staging), follow)
+def consume(lake: Lake, staging: str, up_to: str, follow: bool) -> Report:
+    """Consume staged event files, each delivery once."""
+    job, area = CONSUMERS[up_to](lake), SenderFolder(lake, staging)
+    return _repeat(lambda: job.consume(area), follow)
 
 
-def upsert(lake: Lake, winner: Winner, with_reloads: bool, follow: bool) -> Counts:
-    """Apply the events that land in Bronze to the Silver municipal results."""
+def upsert(lake: Lake, winner: Winner, with_reloads: bool, follow: bool) -> Report:
+    """Apply the events that land in Bronze to the Silver municipal results, and bring Gold along."""
     job = ReloadingUpsert(lake, winner) if with_reloads else RateUpsert(lake, winner)
     return _run(job, lake.event_log().stream(), follow)
 
@@ -79,28 +87,32 @@ def track_model(lake: Lake, winner: Winner, follow: bool) -> DataFrame:
 
 
 def replay(lake: Lake, winner: Winner) -> DataFrame:
-    """Merge the whole event log into Silver, to restore streamed rates after a rebuild."""
-    return events.replay(lake, winner)
-
-
-def compact_events(lake: Lake) -> Counts:
-    """Remove from the Bronze files the event records that redeliveries have replaced."""
-    return {"rewritten_folders": lake.event_log().compact()}
+    """Merge the whole event log into Silver and Gold, to restore streamed rates after a rebuild."""
+    changes = events.replay(lake, winner)
+    gold.follow_results(lake).raise_errors()
+    return changes
 
 
 def monitor(lake: Lake, subject: str, staging: str, follow: bool) -> DataFrame:
     """Watch the staged events without changing Silver."""
-    job = MONITORS[subject](lake)
-    _run(job, deliveries(staged_files(lake.spark, staging)), follow)
+    job, area = MONITORS[subject](lake), SenderFolder(lake, staging)
+    _repeat(lambda: job.drain(deliveries(area.take_in())), follow)
     return job.report()
 
 
-def _run(job: StreamJob, stream: DataFrame, follow: bool) -> Counts:
+def _repeat(drain: Callable[[], Report], follow: bool) -> Report:
+    while follow:
+        drain()
+        time.sleep(POLL_SECONDS)
+    return drain()
+
+
+def _run(job: StreamJob, stream: DataFrame, follow: bool) -> Report:
     if not follow:
         return job.drain(stream)
     job.start(stream).awaitTermination()
     return dict(job.counts)
 
 
-BATCH_COMMANDS = (batch, ingest, catch_up, build_silver, build_pupils, build_gold, register)
-EVENT_COMMANDS = (consume, upsert, track_model, replay, compact_events, monitor)
+BATCH_COMMANDS = (batch, ingest, catch_up, build_silver, build_pupils, build_history, build_gold, register)
+EVENT_COMMANDS = (consume, upsert, track_model, replay, monitor)

@@ -72,7 +72,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartilha").setLevel(logging.INFO)
 
-    lake = Lake(build_session(arguments.master), arguments.lake, arguments.archive, arguments.database)
+    spark = build_session(arguments.master)
+    lake = Lake(spark, arguments.lake, arguments.archive, arguments.database, arguments.keep_new_columns)
     try:
         result = arguments.command(lake, **{name: getattr(arguments, name) for name in _parameters(arguments.command)})
     except (LakeError, PySparkException) as error:
@@ -90,6 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--lake", required=True, help="root folder of the lake")
     parser.add_argument("--archive", help="folder of earlier Bronze history in Parquet, read in place")
     parser.add_argument("--database", help="database in which the Gold tables are registered for SQL")
+    parser.add_argument("--keep-new-columns", action="store_true", help="carry undeclared columns into Silver and Gold")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--output", help="write a report's rows to this new Parquet folder instead of previewing them")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)

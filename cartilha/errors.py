@@ -23,3 +23,7 @@ class LostCheckpointError(LakeError):
 
 class RunFailedError(LakeError):
     """A run finished, but some of its items failed."""
+
+
+class UnfinishedWriteError(LakeError):
+    """A table may hold old and new partitions side by side, because a write is under way or stopped halfway."""

@@ -3,10 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartilha.tables import TARGET, TARGET_YEARS, YEAR
+from cartilha.functions.parsing import decimal_number
+from cartilha.tables import NEW_COLUMNS, TARGET, TARGET_YEARS, YEAR
+
+_TARGET_COLUMN = rf"^{TARGET}_20[0-9][0-9]\z"
 
 
 def own_year_target() -> Column:
     """Pick, from the one-column-per-year targets, that of the row's year; null for years without one."""
     cases = " ".join(f"WHEN {year} THEN {TARGET}_{year}" for year in TARGET_YEARS)
     return F.expr(f"CASE {YEAR} {cases} END")
+
+
+def added_year_target() -> Column:
+    """Like ``own_year_target``, among the new columns that a delivery added."""
+    name = F.concat(F.lit(f"{TARGET}_"), F.col(YEAR).cast("string"))
+    return F.when(F.isnotnull(NEW_COLUMNS) & name.rlike(_TARGET_COLUMN), decimal_number(F.try_element_at(NEW_COLUMNS, name)))
+
+
+def without_added_targets() -> Column:
+    """The new columns other than yearly targets."""
+    return F.map_filter(NEW_COLUMNS, lambda name, _: ~name.rlike(_TARGET_COLUMN))

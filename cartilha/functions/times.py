@@ -1,5 +1,7 @@
 """UTC renderings of instants that don't depend on the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
+def from_micros(micros: int) -> datetime:
+    """The instant that ``unix_micros`` gave. A collected timestamp would be in the machine's own zone."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
 def iso_text(instant: Column) -> Column:
     """Like ``2026-04-06T07:05:33.671904+00:00``. Unlike ``date_format``, ``to_csv`` takes a time zone."""
     text = F.to_csv(F.struct(instant), {"timestampFormat": ISO_FORMAT, "timeZone": "UTC"})

@@ -16,7 +16,8 @@ from cartilha.sources.catalog import Catalog
 from cartilha.sources.event_log import EventLog
 from cartilha.sources.snapshots import Snapshots
 from cartilha.sources.stored_table import StoredTable
-from cartilha.tables import ARCHIVED_EVENTS, LANDED_EVENTS, LOAD_STAMP, SOURCES, Table
+from cartilha.sources.versions import Versions
+from cartilha.tables import ARCHIVED_EVENTS, EVENT_JOURNAL, LANDED_EVENTS, LOAD_STAMP, SOURCES, Table
 
 
 class Lake:
@@ -24,22 +25,32 @@ class Lake:
 
     ``archive`` is a folder of earlier Bronze history in Parquet. It is read in place, together with the
     snapshots ingested under ``root``. With ``database``, Gold tables are registered for SQL whenever they
-    are written.
+    are written. With ``keep_new_columns``, delivered columns that no table declares go on from Bronze into
+    Silver and Gold.
     """
 
-    def __init__(self, spark: SparkSession, root: str, archive: str | None = None, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        archive: str | None = None,
+        database: str | None = None,
+        keep_new_columns: bool = False,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.archive = Archive(spark, archive) if archive else None
-        self.snapshots = Snapshots(spark, f"{self.root}/bronze")
+        self.snapshots = Snapshots(spark, f"{self.root}/bronze", keep_new_columns)
         self.bronze = Bronze(spark, [self.archive, self.snapshots] if self.archive else [self.snapshots])
         self.catalog = Catalog(spark, database, f"{self.root}/catalog") if database else None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, archive: str | None = None, registered: bool = False) -> "Lake":
+    def scratch(
+        cls, spark: SparkSession, archive: str | None = None, registered: bool = False, keep_new_columns: bool = False
+    ) -> "Lake":
         """A new, empty lake in the shared checkpoint folder, with a database of its own if ``registered``."""
         database = f"gold_{uuid.uuid4().hex}" if registered else None
-        return cls(spark, scratch_folder(spark, "lake").path, archive, database)
+        return cls(spark, scratch_folder(spark, "lake").path, archive, database, keep_new_columns)
 
     def as_of(self, instant: datetime, tables: Iterable[Table] = SOURCES) -> "Lake":
         """The same lake, blind to the Bronze loads of ``tables`` from ``instant`` onwards."""
@@ -51,17 +62,27 @@ class Lake:
         """The files of a declared table in this lake, to read or write."""
         return StoredTable(self.spark, self.root, table)
 
+    def versions(self, table: Table) -> Versions:
+        """The record of the writes to each year of a Silver or Gold table."""
+        return Versions(self.spark, self.root, table)
+
     def event_log(self) -> EventLog:
         """The Bronze events that were landed in this lake."""
-        return EventLog(self.table(LANDED_EVENTS))
+        return EventLog(self.table(LANDED_EVENTS), self.table(EVENT_JOURNAL))
 
     def events(self) -> DataFrame:
-        """All Bronze events: those landed here and those in the archive."""
-        parts = [self.event_log().read()]
-        if self.archive and self.archive.holds(ARCHIVED_EVENTS):
-            parts.append(self.archive.read(ARCHIVED_EVENTS).withColumn("recebido_em", F.col(LOAD_STAMP)))
-        return stack(parts)
+        """All Bronze events: those landed here, each as last delivered, and those in the archive."""
+        return self._with_archived(self.event_log().read())
+
+    def deliveries(self) -> DataFrame:
+        """Like ``events``, with the deliveries that later ones have replaced."""
+        return self._with_archived(self.table(EVENT_JOURNAL).read(missing_ok=True))
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream records its progress. It belongs with the tables that the stream writes."""
         return f"{self.root}/checkpoints/{stream_name}"
+
+    def _with_archived(self, landed: DataFrame) -> DataFrame:
+        if not self.archive or not self.archive.holds(ARCHIVED_EVENTS):
+            return landed
+        return stack([landed, self.archive.read(ARCHIVED_EVENTS).withColumn("recebido_em", F.col(LOAD_STAMP))])

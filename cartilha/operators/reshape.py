@@ -7,7 +7,7 @@ first column has many values. Callers therefore name the id before the year.
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,10 +80,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(F.min_by(payload, ranking).alias("_row")).select(*key, "_row.*")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each key's row with the greatest ``order``, null counting as lowest. Other columns break ties.
 
-    Like ``first_per_key``, it shrinks a hot key before the shuffle.
+    Like ``first_per_key``, it shrinks a hot key before the shuffle. Any ``aggregates`` over all of a key's
+    rows are added as columns.
     """
     others = (name for name in rows.columns if name not in (*key, *order))
-    return rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_row")).select(*key, "_row.*")
+    more = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    last = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_row"), *more)
+    return last.select(*key, "_row.*", *aggregates)

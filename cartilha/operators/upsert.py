@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from cartilha.operators.joins import lookup_join
 
 
+def unmatched(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The updates whose key has no row. Reads only the key columns, and combines a hot key within each task."""
+    return updates.join(rows.select(*key).distinct().hint("merge"), list(key), "left_anti")
+
+
 def upsert(
-    rows: DataFrame, updates: DataFrame, key: Sequence[str], assign: Sequence[str], version: Sequence[str]
+    rows: DataFrame,
+    updates: DataFrame,
+    key: Sequence[str],
+    assign: Sequence[str],
+    version: Sequence[str],
+    inserts: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``updates``, at most one per key, to ``rows``.
+    """Apply ``updates``, at most one per key, to ``rows``, which pass through one join.
 
     All rows of a key take the update's ``assign`` columns and keep their others. A key without rows
-    gains the update as a new row, null in the columns it lacks.
+    gains the update as a new row, null in the columns it lacks. A caller that already has these
+    ``unmatched`` updates can give them as ``inserts``.
 
     ``version`` names some of the assigned columns. An update applies only if its version is greater
     than the row's, null being lowest. Applying updates again, in pieces or out of order therefore
@@ -26,6 +37,5 @@ def upsert(
     updated = matched.withColumn("_applies", incoming.isNotNull() & is_newer).withColumns(
         {name: F.expr(f"IF(_applies, _update.`{name}`, `{name}`)") for name in assign}
     )
-    matched_keys = matched.where(incoming.isNotNull()).select(*key).distinct()
-    inserted = updates.join(matched_keys, list(key), "left_anti")
-    return updated.select(*rows.columns).unionByName(inserted, allowMissingColumns=True)
+    inserted = unmatched(rows, updates, key) if inserts is None else inserts
+    return updated.unionByName(inserted, allowMissingColumns=True).select(*rows.columns)

@@ -5,7 +5,7 @@ from cartilha.plans import gold, inventory, silver
 from cartilha.plans.ingest import ingest
 from cartilha.runs import RunSummary
 from cartilha.sources.landing import Delivery
-from cartilha.tables import YEAR
+from cartilha.tables import SILVER, YEAR
 
 
 def run_batch(lake: Lake, delivery: Delivery) -> dict[str, RunSummary]:
@@ -18,10 +18,13 @@ def run_batch(lake: Lake, delivery: Delivery) -> dict[str, RunSummary]:
 
 
 def run_catch_up(lake: Lake) -> dict[str, RunSummary]:
-    """Refresh the Silver years that lag behind Bronze, then the Gold years that depend on them.
+    """Refresh the Silver years that lag behind Bronze or were left half written, then the Gold that lags behind Silver.
 
-    Unlike a refresh, it needs no announcement, so it also picks up loads whose announcement was lost.
+    Unlike a refresh, it needs no announcement, so it also picks up what any earlier run left undone.
     """
-    stale = inventory.stale_years(lake).select("tabela", YEAR).collect()
-    refreshed = silver.refresh(lake, sorted(stale))
-    return {"silver": refreshed, "gold": gold.refresh(lake, refreshed.written)}
+    for table in SILVER:
+        lake.table(table).recover()
+    stale = {tuple(change) for change in inventory.stale_years(lake).select("tabela", YEAR).collect()}
+    for table in SILVER:
+        stale |= {(table.name, year) for year, version in lake.versions(table).read().items() if not version.complete}
+    return {"silver": silver.refresh(lake, sorted(stale)), "gold": gold.catch_up(lake)}

@@ -33,11 +33,12 @@ def profile(delivery: Delivery) -> DataFrame:
     and key coverage. Those on records read the files that would be ingested, records without a year included.
     """
     spark = delivery.files.sparkSession
-    records = in_parallel(spark, lambda table: materialize(delivery.records(table).drop("caminho")), SOURCES)
-    sources = {table.name: rows for table, rows in zip(SOURCES, records)}
-    sections = [*_file_sections(delivery), *_value_sections(sources), *_key_sections(sources)]
-    # Each section is a job of its own. As one plan, all of them would be optimized again after every stage.
-    return stack(in_parallel(spark, lambda section: materialize(_findings(section)), sections))
+    with delivery.filed_by_table() as filed:
+        records = in_parallel(spark, lambda table: materialize(filed.records(table).drop("caminho")), SOURCES)
+        sources = {table.name: rows for table, rows in zip(SOURCES, records)}
+        sections = [*_file_sections(filed), *_value_sections(sources), *_key_sections(sources)]
+        # Each section is a job of its own. As one plan, all of them would be optimized again after every stage.
+        return stack(in_parallel(spark, lambda section: materialize(_findings(section)), sections))
 
 
 def _file_sections(delivery: Delivery) -> list[Section]:

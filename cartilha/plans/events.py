@@ -5,15 +5,17 @@ remembers the event that set it and yields only to a later one, so the outcome d
 events are batched, in which order the batches are read, or how often they are replayed.
 """
 
-from enum import Enum
+from collections.abc import Callable
+from enum import Enum, StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha import tables
 from cartilha.lake import Lake
+from cartilha.operators.joins import lookup_join
 from cartilha.operators.reshape import last_per_key
-from cartilha.operators.upsert import upsert
+from cartilha.operators.upsert import unmatched, upsert
 from cartilha.plans.lookups import decode, with_name, with_state
 from cartilha.runtime.scratch import materialize, materialized
 from cartilha.sources.bronze import Bronze
@@ -26,6 +28,8 @@ UPSERT_KEY = (MUNICIPALITY, YEAR, "rede")
 # Archived events lack what staging records about a file. They arrived when they landed in Bronze.
 _STAGING_DEFAULTS = {"recebido_em": LOAD_STAMP, "id_objeto": "bigint(NULL)", "defeito": "string(NULL)"}
 
+_ARRIVAL = ("recebido_em", "id_objeto", "evento_id")
+
 # The Silver columns that an event sets, and the event columns they come from.
 _ASSIGNMENTS = {
     RATE: EVENT_RATE,
@@ -36,6 +40,14 @@ _ASSIGNMENTS = {
 }
 
 
+class Action(StrEnum):
+    """What one delivery of an event did to the table."""
+
+    UPDATED = "atualizado"
+    CREATED = "criado"
+    REJECTED = "rejeitado"
+
+
 class Winner(Enum):
     """Which of a key's events counts: the one with the greatest values in these Silver columns."""
 
@@ -62,24 +74,37 @@ def resolve(events: DataFrame, bronze: Bronze) -> DataFrame:
 
 
 def winning_updates(resolved: DataFrame, bronze: Bronze, winner: Winner = Winner.LAST_ARRIVAL) -> DataFrame:
-    """Each key's winning event among those that can be applied, as the Silver row it would insert."""
+    """Each key's winning event among those that can be applied, as the Silver row it would insert.
+
+    ``primeira_chegada`` is the key's first arrival.
+    """
     candidates = resolved.where("motivo IS NULL").selectExpr(
         *UPSERT_KEY, "uf", "rede_codigo", *(f"{source} AS {name}" for name, source in _ASSIGNMENTS.items())
     )
-    winners = last_per_key(candidates, UPSERT_KEY, winner.value).withColumn(ORIGIN, F.lit(tables.STREAM_ORIGIN))
-    return with_name(winners, bronze.newest(tables.MUNICIPALITY_NAMES))
+    winners = last_per_key(candidates, UPSERT_KEY, winner.value, primeira_chegada=F.min(F.struct(*Winner.LAST_ARRIVAL.value)))
+    return with_name(winners.withColumn(ORIGIN, F.lit(tables.STREAM_ORIGIN)), bronze.newest(tables.MUNICIPALITY_NAMES))
 
 
-def apply_updates(results: DataFrame, updates: DataFrame, winner: Winner = Winner.LAST_ARRIVAL) -> DataFrame:
+def apply_updates(
+    results: DataFrame, updates: DataFrame, winner: Winner = Winner.LAST_ARRIVAL, inserts: DataFrame | None = None
+) -> DataFrame:
     """Silver municipal results with ``winning_updates`` applied. A null rate overwrites like any other."""
     # The origin leads the version, and "streaming" sorts after "batch": any event beats a batch value.
-    return upsert(results, updates, UPSERT_KEY, [ORIGIN, *_ASSIGNMENTS], [ORIGIN, *winner.value])
+    return upsert(results, updates, UPSERT_KEY, [ORIGIN, *_ASSIGNMENTS], [ORIGIN, *winner.value], inserts)
+
 
+def merge(
+    lake: Lake,
+    resolved: DataFrame,
+    winner: Winner = Winner.LAST_ARRIVAL,
+    report: Callable[[DataFrame], object] | None = None,
+) -> list[int]:
+    """Apply resolved events to the stored table and return the years they touched.
 
-def merge(lake: Lake, resolved: DataFrame, winner: Winner = Winner.LAST_ARRIVAL) -> list[int]:
-    """Apply resolved events to the stored table and return the years they touched."""
+    Before the table changes, ``report`` is handed each distinct delivery with the ``Action`` it takes, as ``acao``.
+    """
     with materialized(winning_updates(resolved, lake.bronze, winner)) as updates:
-        return _store_updates(lake, updates, winner)
+        return _store_updates(lake, updates, winner, report and (lambda inserts: report(_actions(resolved, inserts))))
 
 
 def replay(lake: Lake, winner: Winner = Winner.LAST_ARRIVAL) -> DataFrame:
@@ -110,9 +135,27 @@ def replay(lake: Lake, winner: Winner = Winner.LAST_ARRIVAL) -> DataFrame:
     return changes
 
 
-def _store_updates(lake: Lake, updates: DataFrame, winner: Winner) -> list[int]:
-    """Rewrite the year and state partitions that the updates fall in, and no others."""
+def _store_updates(
+    lake: Lake, updates: DataFrame, winner: Winner, announce_inserts: Callable[[DataFrame], object] | None = None
+) -> list[int]:
+    """Rewrite the year and state partitions that the updates fall in. No other is read."""
     stored = lake.table(tables.SILVER_MUNICIPAL_RESULTS)
-    partitions = updates.select(*stored.table.partition_by).distinct().collect()
-    stored.rewrite(partitions, lambda results: apply_updates(results, updates, winner))
-    return sorted({partition[YEAR] for partition in partitions})
+    stored.recover()
+    partitions = [tuple(row) for row in updates.select(*stored.table.partition_by).distinct().collect()]
+    with materialized(unmatched(stored.read_partitions(partitions), updates, UPSERT_KEY)) as inserts:
+        if announce_inserts:
+            announce_inserts(inserts)
+        with lake.versions(stored.table).updating(partitions):
+            stored.rewrite(partitions, lambda results: apply_updates(results, updates, winner, inserts))
+    return sorted({year for year, _ in partitions})
+
+
+def _actions(resolved: DataFrame, inserts: DataFrame) -> DataFrame:
+    """A key without rows is created by its first arrival and updated by the others."""
+    deliveries = resolved.select(*_ARRIVAL, LOAD_STAMP, *UPSERT_KEY, "uf", "motivo").distinct()
+    action = (
+        F.when(F.isnotnull("motivo"), Action.REJECTED)
+        .when(F.struct(*_ARRIVAL) == F.col("primeira_chegada"), Action.CREATED)
+        .otherwise(Action.UPDATED)
+    )
+    return lookup_join(deliveries, inserts.select(*UPSERT_KEY, "primeira_chegada"), UPSERT_KEY).withColumn("acao", action)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha import tables
-from cartilha.errors import MissingSettingError
-from cartilha.functions.targets import own_year_target
+from cartilha.errors import MissingSettingError, MissingTableError, UnfinishedWriteError
+from cartilha.functions.targets import added_year_target, own_year_target, without_added_targets
 from cartilha.functions.times import iso_text
 from cartilha.lake import Lake
 from cartilha.operators.joins import lookup_join
@@ -23,7 +23,9 @@ from cartilha.plans.silver import Recipe
 from cartilha.runs import Outcome, RunSummary, Status, Years, write_dependants, write_tables
 from cartilha.sources.bronze import Bronze
 from cartilha.sources.loads import Change
-from cartilha.tables import DEFICIT, MUNICIPALITY_YEAR, PARTICIPATION, RATE, SCORE, STATE_YEAR, TARGET, Table
+from cartilha.sources.stored_table import Partition
+from cartilha.sources.versions import Version
+from cartilha.tables import DEFICIT, MUNICIPALITY_YEAR, PARTICIPATION, RATE, SCORE, STATE_YEAR, TARGET, YEAR, Table
 
 # Below this percentage of pupils tested, a rate is flagged as unreliable.
 MIN_RELIABLE_PARTICIPATION = 85
@@ -38,8 +40,9 @@ NETWORK_SUFFIXES = {
 
 def indicator(targets: DataFrame) -> DataFrame:
     """Compare each row's rate with its own year's target. A negative deficit means behind target."""
-    return targets.withColumn(TARGET, own_year_target()).withColumns(
+    return targets.withColumn(TARGET, F.coalesce(own_year_target(), added_year_target())).withColumns(
         {
+            tables.NEW_COLUMNS: without_added_targets(),
             DEFICIT: F.col(RATE) - F.col(TARGET),
             "possui_resultado": F.isnotnull(RATE),
             "possui_meta": F.isnotnull(TARGET),
@@ -105,6 +108,36 @@ def refresh(lake: Lake, changes: Iterable[Change]) -> RunSummary:
     return RunSummary(write_dependants(lake.spark, changes, dependants, partial(_store, lake)))
 
 
+def catch_up(lake: Lake, which: Iterable[Table] = tables.GOLD, years: Years = None) -> RunSummary:
+    """Replace whatever is stale, within ``years`` if given, and touch nothing else. What fails stays stale."""
+    stale = {table: [part for part in stale_parts(lake, table) if years is None or part[0] in years] for table in which}
+
+    def store(table: Table, some_years: Years) -> list[Outcome]:
+        return _store_parts(lake, table, [part for part in stale[table] if part[0] in some_years])
+
+    work = {table: {part[0] for part in parts} for table, parts in stale.items() if parts}
+    return RunSummary(write_tables(lake.spark, work, store))
+
+
+def follow_results(lake: Lake, years: Years = None) -> RunSummary:
+    """After a change to the Silver municipal results, catch up those Gold tables over them that the lake has."""
+    return catch_up(lake, [table for table in tables.GOLD_MUNICIPAL if lake.table(table).folder.exists()], years)
+
+
+def stale_parts(lake: Lake, table: Table) -> list[Partition]:
+    """The years that were not built from Silver as it is now; only some of their states, if only those changed."""
+    built, stale = lake.versions(table).read(), []
+    base = RECIPES[table].base
+    for year, sources in _source_versions(lake, table, lake.versions(base).read() or lake.table(base).years()).items():
+        seen = built[year].sources if year in built and built[year].complete else {}
+        if any(name not in seen or seen[name].whole != source.whole for name, source in sources.items()):
+            stale.append((year,))
+        else:
+            unseen = (source.states.items() - seen[name].states.items() for name, source in sources.items())
+            stale += sorted({(year, state) for writes in unseen for state, _ in writes})
+    return stale
+
+
 def register(lake: Lake) -> None:
     """Declare all five tables in the lake's database and make their partitions visible to SQL."""
     if not lake.catalog:
@@ -147,15 +180,39 @@ def _build(table: Table, silver_rows: Mapping[Table, DataFrame], bronze: Bronze)
     return table.conform(build(*frames))
 
 
+def _source_versions(lake: Lake, table: Table, years: Iterable[int]) -> dict[int, dict[str, Version]]:
+    versions = {source.name: lake.versions(source).read() for source in silver_inputs([table])}
+    return {year: {name: by_year.get(year, Version()) for name, by_year in versions.items()} for year in sorted(years)}
+
+
 def _store(lake: Lake, table: Table, years: Years) -> list[Outcome]:
-    base, stored = RECIPES[table].base, lake.table(table)
-    if years is None or not table.partition_by:
-        years = lake.table(base).years()
-    silver_rows = {
-        source: lake.table(source).read(years, missing_ok=source is not base) for source in silver_inputs([table])
-    }
-    rows = _build(table, silver_rows, lake.bronze)
-    written = stored.replace_years(rows, years) if table.partition_by else stored.write(rows, years)
-    if lake.catalog:
-        lake.catalog.register(stored)
+    years = lake.table(RECIPES[table].base).years() if years is None and table.partition_by else years
+    return _store_parts(lake, table, [(year,) for year in years or ()])
+
+
+def _store_parts(lake: Lake, table: Table, parts: Collection[Partition]) -> list[Outcome]:
+    base, stored = lake.table(RECIPES[table].base), lake.table(table)
+    if not base.folder.exists():
+        raise MissingTableError(f"table {base.table.name} is not stored at {base.path}")
+    if not table.partition_by:
+        parts = [(year,) for year in base.years()]
+    years = {part[0] for part in parts}
+    # Read before the rows are: a change in between then leaves Gold stale, rather than wrongly current.
+    sources = _source_versions(lake, table, years)
+    if torn := [(name, year) for year in sources for name, version in sources[year].items() if not version.complete]:
+        raise UnfinishedWriteError(f"Silver has not finished replacing {torn}")
+
+    def silver_rows(source: Table) -> DataFrame:
+        if source.partitioned_by_state:
+            return lake.table(source).read_partitions(parts)
+        return lake.table(source).read(years, missing_ok=True)
+
+    rows = _build(table, {source: silver_rows(source) for source in silver_inputs([table])}, lake.bronze)
+    if states := [f"{part[0]}/{part[1]}" for part in parts if len(part) > 1]:
+        whole_years = [part[0] for part in parts if len(part) == 1]
+        rows = rows.where(F.col(YEAR).isin(whole_years) | F.concat_ws("/", YEAR, "uf").isin(states))
+    with lake.versions(table).replacing(parts, sources):
+        written = stored.replace(rows, parts) if table.partition_by else stored.write(rows, years)
+        if lake.catalog:
+            lake.catalog.register(stored)
     return [Outcome(table.name, year, Status.WRITTEN, count) for year, count in written.rows_by_year.items()]

@@ -1,29 +1,23 @@
 """Landing zone to Bronze: append the allow-listed CSV files as one new load of each table."""
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartilha.functions.csv_text import header_position
 from cartilha.functions.parsing import whole_number, without_null_markers
 from cartilha.lake import Lake
-from cartilha.operators.ranking import POSITION, top_per_group
-from cartilha.operators.reshape import stack
+from cartilha.operators.reshape import literal_rows, stack
 from cartilha.runs import Outcome, RunSummary, Status, Years, write_tables
 from cartilha.runtime.concurrency import together
 from cartilha.runtime.scratch import materialized
 from cartilha.sources.landing import Delivery, header_positions, is_file_of, missing_files, table_name
-from cartilha.sources.snapshots import SNAPSHOT, snapshot_id
+from cartilha.sources.snapshots import OTHER_FIELDS, SNAPSHOT, snapshot_id
 from cartilha.tables import LOAD_STAMP, SOURCES, YEAR, YEARLY_SOURCES, Table
 
-# Unknown columns are stored under their own names, up to this many per table. Fields that can't have a
-# column, because there are more or because their name is empty or taken, are kept as JSON in one more.
-MAX_UNKNOWN_COLUMNS = 200
-OTHER_FIELDS = "outros_campos"
-
 
 def _load_log(layer: str, name: str, **columns: str) -> Table:
     """Declare a table that grows by one partition per load."""
@@ -44,100 +38,93 @@ _EXPLANATIONS = {
 def ingest(lake: Lake, delivery: Delivery, stamp: datetime | None = None) -> RunSummary:
     """Store the delivery under one stamp, newer than every earlier load unless given.
 
-    Failed files and records without a year go to quarantine and stop nothing. The run's counts per table,
-    year and status are added to the ``INGEST_AUDIT`` table.
+    Each snapshot is written straight from its table's files. Failed files and records without a year go to
+    quarantine and stop nothing. Last of all, what the run has done is added to the ``INGEST_AUDIT`` table.
     """
     stamp = stamp or lake.bronze.next_stamp(SOURCES)
     log = partial(_log, lake, stamp)
 
-    with materialized(delivery.files.where(is_file_of(SOURCES))) as files:
-        columns = _columns_to_store(files)
-        # The delivery is parsed once. Every later step reads only its own partitions or columns of the result.
-        with materialized(_parsed_records(delivery, columns), ["arquivo", "status"]) as records:
-            counts, _, _ = together(
-                lake.spark,
-                lambda: log(INGEST_AUDIT, _counts(files, records)).collect(),
-                lambda: log(FAILED_FILES, files.where("erro IS NOT NULL")),
-                lambda: log(UNDATED_RECORDS, records.where(F.col("status") == Status.WITHOUT_YEAR)),
-            )
-            outcomes = [_outcome(row) for row in sorted(counts, key=str)]
-            stored = [outcome for outcome in outcomes if outcome.status == Status.WRITTEN]
-            set_aside = [outcome for outcome in outcomes if outcome.status != Status.WRITTEN]
-
-            def append(table: Table, _: Years) -> list[Outcome]:
-                lake.snapshots.append(table, _snapshot_rows(records, table, columns[table], stamp))
-                return [outcome for outcome in stored if outcome.table == table.name]
-
-            delivered = [table for table in SOURCES if any(outcome.table == table.name for outcome in stored)]
-            return RunSummary(write_tables(lake.spark, dict.fromkeys(delivered), append) + set_aside)
-
-
-def _columns_to_store(files: DataFrame) -> dict[Table, list[str]]:
-    """Each table's declared columns, then the unknown ones that get a column too, commonest first."""
-    names = files.where("erro IS NULL").selectExpr("arquivo", "explode(nomes) AS nome")
-    limit = MAX_UNKNOWN_COLUMNS + max(len(table.columns) for table in SOURCES)
-    commonest = top_per_group(names.groupBy("arquivo", "nome").count(), ["arquivo"], [F.desc("count"), "nome"], limit)
-    candidates = sorted(commonest.collect(), key=lambda row: row[POSITION])
-
-    def unknown_columns(table: Table) -> list[str]:
-        # Spark ignores case in column names, so two that differ only in case can't both be kept.
-        taken = {"", SNAPSHOT, OTHER_FIELDS, *table.columns}
-        spellings: dict[str, str] = {}
-        for row in candidates:
-            if row.arquivo == table.file_name and row.nome.lower() not in taken:
-                spellings.setdefault(row.nome.lower(), row.nome)
-        return list(spellings.values())[:MAX_UNKNOWN_COLUMNS]
-
-    return {table: table.delivered_columns + unknown_columns(table) for table in SOURCES}
-
-
-def _parsed_records(delivery: Delivery, columns: Mapping[Table, Sequence[str]]) -> DataFrame:
-    """Every record with its year, its ``status``, and its ``valores`` in the order of its table's ``columns``.
-
-    A record without a year also keeps its original line and where it came from.
-    """
-    names, positions, is_yearly = F.col("nomes"), header_positions(columns), is_file_of(YEARLY_SOURCES)
-    unbound = F.array_except(F.sequence(F.lit(0), F.size(names) - 1), positions)
-    lines = delivery.fields(
-        SOURCES,
-        positions=positions,
-        year_position=F.when(is_yearly, header_position(names, F.lit(YEAR))),
-        others=F.transform(unbound, lambda index: F.struct(F.get(names, index).alias("nome"), index.alias("position"))),
-    )
-    other_fields = F.expr("transform(others, other -> struct(other.nome, get(campos, other.position) AS valor))")
+    with delivery.filed_by_table() as filed, materialized(_tallies(filed)) as tallies:
+        files = filed.files.where(is_file_of(SOURCES))
+        found = [_outcome(row) for row in sorted(_counts(files, tallies).collect(), key=str)]
+        storable = [outcome for outcome in found if outcome.status == Status.WRITTEN]
+
+        def append(table: Table, _: Years) -> list[Outcome]:
+            lake.snapshots.append(table, _snapshot_rows(filed, table, stamp))
+            return [outcome for outcome in storable if outcome.table == table.name]
+
+        delivered = [table for table in SOURCES if any(outcome.table == table.name for outcome in storable)]
+        undated = tallies.where("linha IS NOT NULL").withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        stored, _, _ = together(
+            lake.spark,
+            lambda: write_tables(lake.spark, dict.fromkeys(delivered), append),
+            lambda: log(FAILED_FILES, files.where("erro IS NOT NULL").select("*", table_name())),
+            lambda: log(UNDATED_RECORDS, undated.select("*", table_name())),
+        )
+    outcomes = stored + [outcome for outcome in found if outcome.status != Status.WRITTEN]
+    log(INGEST_AUDIT, _audit_rows(lake, outcomes))
+    return RunSummary(outcomes)
+
+
+def _tallies(delivery: Delivery) -> DataFrame:
+    """The ``count`` of records per table and year. Those without a year are kept apart by their line and file."""
+    is_yearly = is_file_of(YEARLY_SOURCES)
+    lines = delivery.fields(SOURCES, year_position=F.when(is_yearly, header_position(F.col("nomes"), F.lit(YEAR))))
     undated = is_yearly & F.isnull(YEAR)
-    return lines.withColumn(YEAR, whole_number(F.get("campos", "year_position"))).select(
-        "arquivo",
-        YEAR,
-        F.when(undated, Status.WITHOUT_YEAR).otherwise(Status.WRITTEN).alias("status"),
-        F.transform("positions", lambda position: F.get("campos", position)).alias("valores"),
-        F.when(F.size("others") > 0, F.to_json(other_fields)).alias(OTHER_FIELDS),
-        *(F.when(undated, F.col(name)).alias(name) for name in ("caminho", "cabecalho", "linha")),
+    return (
+        lines.withColumn(YEAR, whole_number(F.get("campos", "year_position")))
+        .groupBy(
+            "arquivo",
+            YEAR,
+            F.when(undated, Status.WITHOUT_YEAR).otherwise(Status.WRITTEN).alias("status"),
+            *(F.when(undated, F.col(name)).alias(name) for name in ("caminho", "cabecalho", "linha")),
+        )
+        .count()
     )
 
 
-def _snapshot_rows(records: DataFrame, table: Table, columns: Sequence[str], stamp: datetime) -> DataFrame:
-    """A table's records as they were delivered, as text under one common header."""
-    values = (
-        F.col(YEAR) if table.yearly and name == YEAR else without_null_markers(F.get("valores", index)).alias(name)
-        for index, name in enumerate(columns)
+def _snapshot_rows(delivery: Delivery, table: Table, stamp: datetime) -> DataFrame:
+    """A table's records as they were delivered, as text under the declared header and ``OTHER_FIELDS``."""
+    columns, names = table.delivered_columns, F.col("nomes")
+    positions = header_positions({table: columns})
+
+    def other_column(position: Column) -> Column:
+        is_repeat = F.when(header_position(names, names[position]) < position, True)
+        return F.struct(names[position].alias("nome"), position.alias("position"), is_repeat.alias("repetido"))
+
+    def value(index: int, name: str) -> Column:
+        text = F.expr(f"get(campos, positions[{index}])")
+        return (whole_number(text) if table.yearly and name == YEAR else without_null_markers(text)).alias(name)
+
+    others = F.transform(F.array_except(F.sequence(F.lit(0), F.size(names) - 1), positions), other_column)
+    other_fields = F.expr("transform(others, it -> struct(it.nome, get(campos, it.position) AS valor, it.repetido))")
+    record = F.struct(
+        *(value(index, name) for index, name in enumerate(columns)),
+        F.when(F.size("others") > 0, F.to_json(other_fields)).alias(OTHER_FIELDS),
     )
-    of_table = records.where(is_file_of([table]) & (F.col("status") == Status.WRITTEN))
-    return of_table.select(*values, OTHER_FIELDS, F.lit(stamp).alias(LOAD_STAMP))
+    # Behind a generator, the filter on the year can't be pushed down to split every line a second time.
+    rows = delivery.fields([table], positions=positions, others=others).select(F.inline(F.array(record)))
+    return (rows.dropna(subset=YEAR) if table.yearly else rows).withColumn(LOAD_STAMP, F.lit(stamp))
 
 
-def _counts(files: DataFrame, records: DataFrame) -> DataFrame:
-    parsed = records.groupBy("arquivo", YEAR, "status").count()
+def _counts(files: DataFrame, tallies: DataFrame) -> DataFrame:
+    parsed = tallies.groupBy("arquivo", YEAR, "status").agg(F.sum("count").alias("count"))
     failed = files.where("erro IS NOT NULL").groupBy("arquivo", F.lit(Status.FAILED).alias("status")).count()
     missing = missing_files(files, SOURCES).withColumns({"status": F.lit(Status.MISSING), "count": F.lit(0)})
-    return stack([parsed, failed, missing]).withColumnRenamed("count", "total")
+    return stack([parsed, failed, missing]).select(table_name(), YEAR, "status", F.col("count").alias("total"))
+
+
+def _audit_rows(lake: Lake, outcomes: list[Outcome]) -> DataFrame:
+    totals = Counter()
+    for outcome in outcomes:
+        totals[outcome.table, outcome.year, outcome.status] += outcome.rows + outcome.quarantined
+    rows = [(*item, total) for item, total in totals.items()]
+    return literal_rows(lake.spark, rows, f"tabela string, {YEAR} int, status string, total bigint")
 
 
-def _log(lake: Lake, stamp: datetime, table: Table, rows: DataFrame) -> DataFrame:
-    """Add this load's rows to a log table and read them back."""
-    stored, load = lake.table(table), snapshot_id(stamp)
-    stored.write(rows.select("*", table_name(), F.lit(load).alias(SNAPSHOT)))
-    return stored.read().where(F.col(SNAPSHOT) == load)
+def _log(lake: Lake, stamp: datetime, table: Table, rows: DataFrame) -> None:
+    """Add this load's rows to a log table."""
+    lake.table(table).write(rows.withColumn(SNAPSHOT, F.lit(snapshot_id(stamp))))
 
 
 def _outcome(count: Row) -> Outcome:

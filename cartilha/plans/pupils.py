@@ -56,6 +56,34 @@ def literacy_by_cell(pupils: DataFrame) -> DataFrame:
     )
 
 
+def score_inequality(pupils: DataFrame, state_prefixes: DataFrame) -> DataFrame:
+    """The weighted variance of the scores per year and grade, split by the level at which it arises.
+
+    Schools lie within networks, those within municipalities, and those within states. Each group hands up its
+    weight and its sum of scores, from which its parent finds the spread between its parts. Only assessed pupils
+    with a school and a state count.
+    """
+    # Scores are taken from the cut-off, near their mean, so that the sums of squares lose few digits.
+    score = f"(proficiencia - {LITERACY_CUTOFF})"
+    nesting = [YEAR, "serie", "uf", MUNICIPALITY, "rede", "id_escola"]
+    parts = ["dentro_escolas", "entre_escolas", "entre_redes", "entre_municipios", "entre_ufs"]
+    groups = in_known_states(pupils.where(f"{_ASSESSED} AND id_escola IS NOT NULL"), state_prefixes).selectExpr(
+        *nesting, "1L AS avaliados", "peso_aluno AS weight", f"peso_aluno * {score} AS total"
+    )
+    for level, part in enumerate(parts):
+        sums = (F.sum(name).alias(name) for name in ("avaliados", "weight", "total", *parts[:level]))
+        spread = F.expr("greatest(sum(total * total / weight) - sum(total) * sum(total) / sum(weight), 0)")
+        groups = groups.groupBy(*nesting[: len(nesting) - level]).agg(spread.alias(part), *sums)
+    return groups.selectExpr(
+        YEAR,
+        "serie",
+        "avaliados",
+        f"round({LITERACY_CUTOFF} + total / weight, 9) AS media",
+        f"round(({' + '.join(parts)}) / weight, 9) AS variancia_total",
+        *(f"round({part} / weight, 9) AS {part}" for part in reversed(parts)),
+    )
+
+
 def public_literacy_vs_target(
     pupils: DataFrame, state_targets: DataFrame, national_targets: DataFrame, state_prefixes: DataFrame
 ) -> DataFrame:

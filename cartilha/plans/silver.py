@@ -1,7 +1,7 @@
 """Bronze to Silver: each year's newest load, decoded, placed and marked with its origin."""
 
 from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -70,6 +70,12 @@ def refresh(lake: Lake, changes: Iterable[Change]) -> RunSummary:
     return RunSummary(write_dependants(lake.spark, changes, dependants, partial(_store, lake, datetime.now(UTC))))
 
 
+def merge_load(lake: Lake, source: Table, stamp: datetime, years: Iterable[int]) -> RunSummary:
+    """Replace ``years`` by what the load of that stamp holds for them, whether or not newer loads exist."""
+    just_after = lake.as_of(stamp + timedelta(microseconds=1), [source])
+    return refresh(just_after, [(source.name, year) for year in years])
+
+
 def dependants(source_name: str) -> list[Table]:
     """The regular Silver tables that take their rows from the named source table."""
     return [table for table in tables.SILVER if RECIPES[table].base.name == source_name]
@@ -98,11 +104,12 @@ def derive_all(
 def _store(lake: Lake, now: datetime, table: Table, years: Years) -> list[Outcome]:
     rows = derive_all(lake.bronze, [table], years, now)[table]
     years = years or lake.bronze.years(RECIPES[table].base)
-    written, quarantined = together(
-        lake.spark,
-        lambda: lake.table(table).replace_years(rows, years).rows_by_year,
-        lambda: _quarantine_stateless(lake, years) if table is tables.SILVER_MUNICIPAL_RESULTS else {},
-    )
+    with lake.versions(table).replacing([(year,) for year in years]):
+        written, quarantined = together(
+            lake.spark,
+            lambda: lake.table(table).replace_years(rows, years).rows_by_year,
+            lambda: _quarantine_stateless(lake, years) if table is tables.SILVER_MUNICIPAL_RESULTS else {},
+        )
     return [Outcome(table.name, year, Status.WRITTEN, written[year], quarantined.get(year, 0)) for year in written]
 
 

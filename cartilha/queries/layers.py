@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha import tables
 from cartilha.lake import Lake
-from cartilha.plans import gold, inventory, silver
+from cartilha.operators.reshape import literal_rows
+from cartilha.plans import events, gold, inventory, new_columns, rate_history, silver
 from cartilha.plans.batch import run_batch
 from cartilha.queries.inputs import lake_with_gold, lake_with_silver, packed_delivery
+from cartilha.runtime.scratch import materialize
 from cartilha.sources.bronze import Bronze
 from cartilha.tables import DEFICIT, MUNICIPALITY, RATE, SCORE, TARGET, YEAR, Table
 
@@ -18,6 +20,8 @@ LAST_BUILD = datetime(2026, 5, 1, tzinfo=UTC)
 PAST_DATE = datetime(2026, 1, 1, tzinfo=UTC)
 REQUESTED_YEARS = (2023, 2024, 2025, 2026)
 
+_UNREPORTED = (tables.UPDATED_AT, tables.NEW_COLUMNS, *tables.LAST_EVENT)
+
 
 def silver_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal results with labels, state and name. Rows of unknown states go to quarantine."""
@@ -42,9 +46,16 @@ def silver_state_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_national_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads of national targets into a single file, oldest first, each replacing only its own years."""
     lake = Lake.scratch(spark, data_dir)
-    for changes in lake.bronze.changes_by_load(tables.NATIONAL_TARGETS):
-        silver.refresh(lake, changes).raise_errors()
-    return lake.table(tables.SILVER_NATIONAL_TARGETS).read(missing_ok=True).drop(tables.UPDATED_AT)
+    for stamp, years in lake.bronze.loads(tables.NATIONAL_TARGETS).items():
+        silver.merge_load(lake, tables.NATIONAL_TARGETS, stamp, years).raise_errors()
+    return lake.table(tables.SILVER_NATIONAL_TARGETS).read(missing_ok=True).drop(*_UNREPORTED)
+
+
+def silver_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each municipal rate held, over all loads and events, and what had set it."""
+    lake = Lake.scratch(spark, data_dir)
+    rate_history.rebuild(lake)
+    return lake.table(rate_history.RATE_HISTORY).read()
 
 
 def silver_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +140,27 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("particoes").withColumnRenamed("media", "valor_medio")
 
 
+def gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change Silver by later loads and by events, let Gold find its stale years itself, and compare before and after."""
+    lake = Lake.scratch(spark, data_dir)
+    silver.rebuild(lake.as_of(LAST_BUILD, tables.YEARLY_SOURCES)).raise_errors()
+    gold.rebuild(lake).raise_errors()
+    silver.refresh(lake, lake.bronze.changes_since(LAST_BUILD, tables.RESULTS_AND_TARGETS)).raise_errors()
+    events.merge(lake, events.resolve(lake.events(), lake.bronze))
+
+    key = ["tabela", YEAR]
+    before = inventory.stored_years(lake, tables.GOLD)
+    before = materialize(before.selectExpr(*key, "linhas AS linhas_antes", "media AS valor_medio_antes"))
+    refreshed = [(*change, True) for change in gold.catch_up(lake).raise_errors().written]
+    return (
+        inventory.stored_years(lake, tables.GOLD)
+        .join(before, key, "left")
+        .join(literal_rows(spark, refreshed, f"tabela string, {YEAR} int, desatualizado boolean"), key, "left")
+        .fillna({"desatualizado": False, "linhas_antes": 0})
+        .selectExpr(*key, "desatualizado", "linhas_antes", "linhas", "valor_medio_antes", "media AS valor_medio")
+    )
+
+
 def gold_catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the Gold files as external tables and count, through SQL, the rows of each partition."""
     return inventory.registered_partitions(lake_with_gold(spark, data_dir, registered=True).catalog, tables.GOLD)
@@ -143,15 +175,24 @@ def gold_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_gold_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the waiting CSV delivery through all three layers and return the municipal indicator."""
-    lake = Lake.scratch(spark, data_dir)
-    for summary in run_batch(lake, packed_delivery(spark, data_dir)).values():
+    lake = _after_delivery(Lake.scratch(spark, data_dir), data_dir)
+    return lake.table(tables.GOLD_MUNICIPAL_INDICATOR).read().drop(*tables.GOLD_CARRIED)
+
+
+def lake_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the delivery through all layers with the columns that it adds, and list their values in Silver and Gold."""
+    return new_columns.new_values(_after_delivery(Lake.scratch(spark, data_dir, keep_new_columns=True), data_dir))
+
+
+def _after_delivery(lake: Lake, data_dir: str) -> Lake:
+    for summary in run_batch(lake, packed_delivery(lake.spark, data_dir)).values():
         summary.raise_errors()
-    return lake.table(tables.GOLD_MUNICIPAL_INDICATOR).read().drop(*tables.GOLD_PROVENANCE)
+    return lake
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return lake_with_silver(spark, data_dir, [table]).table(table).read().drop(tables.UPDATED_AT, *tables.LAST_EVENT)
+    return lake_with_silver(spark, data_dir, [table]).table(table).read().drop(*_UNREPORTED)
 
 
 def _stored_gold(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return lake_with_gold(spark, data_dir, [table]).table(table).read().drop(*tables.GOLD_PROVENANCE)
+    return lake_with_gold(spark, data_dir, [table]).table(table).read().drop(*tables.GOLD_CARRIED)

@@ -31,6 +31,11 @@ def pupil_published_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return pupils.reconcile(*newest(spark, data_dir, PUPILS, tables.MUNICIPAL_RESULTS).values())
 
 
+def pupil_score_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the variance of scores lies between states, municipalities, networks and schools, and within schools."""
+    return pupils.score_inequality(*newest(spark, data_dir, PUPILS, tables.STATE_PREFIXES).values())
+
+
 def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the scores per year and network."""
     return approximate_quartiles(Bronze.archived(spark, data_dir).newest(PUPILS), [YEAR, "rede"], "proficiencia")

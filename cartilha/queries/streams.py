@@ -9,11 +9,12 @@ from cartilha.plans import events, reports, silver
 from cartilha.plans.events import Winner
 from cartilha.queries import REPORT_YEAR
 from cartilha.queries.inputs import lake_with_gold, lake_with_silver
+from cartilha.streaming import backfill
 from cartilha.streaming.job import ReportingJob
 from cartilha.streaming.landing import REJECTED_FILES, EventLanding, EventValidation, StagingToGold
 from cartilha.streaming.model_tracking import ModelTracking
 from cartilha.streaming.monitors import ActionLog, Enrichment, IngestMonitor, LiveDeficit
-from cartilha.streaming.upsert import RateUpsert, ReloadingUpsert
+from cartilha.streaming.upsert import RateUpsert, ReloadingUpsert, SilverWriter
 from cartilha.tables import (
     ARCHIVED_EVENTS,
     EVENT_RATE,
@@ -37,6 +38,12 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select(YEAR, "evento_id", MUNICIPALITY, "rede", EVENT_RATE, "tipo_evento", EVENT_TIME)
 
 
+def staging_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and drain the files month by month, and count the events that each drain added and replaced."""
+    lake = Lake.scratch(spark, data_dir)
+    return backfill.land_by_month(lake, lake.archive.read(STAGED_FILES))
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the staged files and return the quarantined ones with their reasons."""
     lake = Lake.scratch(spark, data_dir)
@@ -56,6 +63,12 @@ def silver_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upserted(RateUpsert(_lake_with_results(spark, data_dir), Winner.LAST_ARRIVAL))
 
 
+def silver_upsert_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume the upsert quarter by quarter, and report what each run updated, created and rejected in each state."""
+    lake = _lake_with_results(spark, data_dir)
+    return backfill.upsert_by_quarter(lake, lake.archive.read(ARCHIVED_EVENTS))
+
+
 def stream_upsert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal results after all events, where a late or replayed event never overwrites a newer one."""
     return _upserted(RateUpsert(_lake_with_results(spark, data_dir), Winner.LAST_SENT))
@@ -118,7 +131,7 @@ def _report(job: ReportingJob) -> DataFrame:
     return job.report()
 
 
-def _upserted(job: RateUpsert) -> DataFrame:
+def _upserted(job: SilverWriter) -> DataFrame:
     job.drain(job.lake.archive.stream(ARCHIVED_EVENTS))
     results = _without_run_time(job.lake.table(SILVER_MUNICIPAL_RESULTS).read(missing_ok=True))
     return results.select(YEAR, "uf", MUNICIPALITY, "nome_municipio", "serie", "rede", RATE, SCORE, ORIGIN, UPDATED_AT)

@@ -18,6 +18,11 @@ log = logging.getLogger(__name__)
 Years = Collection[int] | None
 
 
+def overall_status(any_failed: bool) -> str:
+    """What a run reports about itself as a whole."""
+    return "concluido_com_falhas" if any_failed else "sucesso"
+
+
 class Status(StrEnum):
     """What became of one item of a run."""
 
@@ -58,7 +63,7 @@ class RunSummary:
     @property
     def status(self) -> str:
         """The overall status of the run."""
-        return "concluido_com_falhas" if self.failures else "sucesso"
+        return overall_status(bool(self.failures))
 
     @property
     def written(self) -> dict[Change, int]:

@@ -4,11 +4,24 @@ import re
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
 
+def without_glob(path: str) -> str:
+    """The path as a glob that matches only itself, which is how Spark's readers must be given it."""
+    return _GLOB_CHARACTERS.sub(r"\\\1", path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, also of the empty ones that give it no row. The list stays in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A path on the cluster's storage. It need not exist yet."""
 
@@ -32,20 +45,38 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob such as ``ano=*/uf=*``, sorted."""
-        literal_root = _GLOB_CHARACTERS.sub(r"\\\1", self.path)
-        matches = self._files.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._glob(pattern))
+
+    def hidden_entries(self) -> tuple[list[str], dict[str, int]]:
+        """The folders, and the files' URIs and sizes, that Spark skips for a name that starts with ``_`` or ``.``."""
+        folders, files, level = [], {}, ""
+        while len(self._glob(f"{level}*")):
+            for entry in self._glob(f"{level}[._]*"):
+                if entry.isDirectory():
+                    folders.append(entry.getPath().toString())
+                else:
+                    files[entry.getPath().toUri().toString()] = entry.getLen()
+            level += "*/"
+        return folders, files
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self.create(name, b"")
 
-    def create(self, name: str, content: bytes) -> None:
-        """Write a small file that must not exist yet."""
-        with closing(self._files.create(self._child(name), False)) as stream:
+    def create(self, name: str, content: bytes, overwrite: bool = False) -> None:
+        """Write a small file."""
+        with closing(self._files.create(self._child(name), overwrite)) as stream:
             stream.write(content)
 
+    def content(self, name: str) -> bytes:
+        """Read a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path(f"{without_glob(self.path)}/{pattern}")) or []
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -56,8 +87,13 @@ class WorkFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
-    def unmark(self, name: str) -> None:
-        """Remove a marker file."""
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file within the folder."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def remove_file(self, name: str) -> None:
+        """Remove one file."""
         self._files.delete(self._child(name), False)
 
     def remove(self) -> None:

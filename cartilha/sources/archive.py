@@ -1,18 +1,17 @@
 """Bronze history kept as one Parquet dataset per table."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.errors import MissingTableError
+from cartilha.functions.times import from_micros
 from cartilha.runtime.filesystem import Folder
 from cartilha.sources.loads import Loads
 from cartilha.sources.streams import file_stream
 from cartilha.tables import LOAD_STAMP, YEAR, Table
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 class Archive:
     """A read-only folder with a ``<table>.parquet`` file or folder per table, holding all of its loads.
@@ -24,6 +23,7 @@ class Archive:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._known_loads: dict[tuple[Table, datetime | None], Loads] = {}
+        self._all_loads: dict[Table, list[tuple[int | None, datetime]]] = {}
 
     def holds(self, table: Table) -> bool:
         return self.folder.exists(f"{table.name}.parquet")
@@ -48,6 +48,12 @@ class Archive:
             self._known_loads[table, before] = self._scan_newest_loads(table, before)
         return self._known_loads[table, before]
 
+    def all_loads(self, table: Table) -> list[tuple[int | None, datetime]]:
+        if table not in self._all_loads:
+            loads = self.read(table).selectExpr(*table.partition_by, f"unix_micros({LOAD_STAMP}) AS micros").distinct()
+            self._all_loads[table] = _years_and_stamps(table, loads)
+        return self._all_loads[table]
+
     def read_loads(self, table: Table, loads: Loads) -> DataFrame:
         """The stamps are literals in the filter, so Parquet skips the row groups of other loads."""
         chosen = (
@@ -62,7 +68,9 @@ class Archive:
         if before:
             rows = rows.where(F.col(LOAD_STAMP) < before)
         newest = rows.groupBy(*table.partition_by).agg(F.expr(f"unix_micros(max({LOAD_STAMP})) AS micros"))
-        return {
-            row[YEAR] if table.yearly else None: _EPOCH + timedelta(microseconds=row.micros)
-            for row in sorted(newest.dropna().collect())
-        }
+        return dict(_years_and_stamps(table, newest))
+
+
+def _years_and_stamps(table: Table, loads: DataFrame) -> list[tuple[int | None, datetime]]:
+    rows = sorted(loads.dropna().collect())
+    return [(row[YEAR] if table.yearly else None, from_micros(row.micros)) for row in rows]

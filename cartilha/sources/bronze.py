@@ -74,10 +74,14 @@ class Bronze:
             if stamp >= instant
         ]
 
-    def changes_by_load(self, table: Table) -> list[list[Change]]:
-        """What each load announces, oldest first, without the years that a later load has replaced."""
-        loads = self.newest_loads(table)
-        return [[(table.name, year) for year in loads if loads[year] == stamp] for stamp in sorted(set(loads.values()))]
+    def loads(self, table: Table) -> dict[datetime, list[int | None]]:
+        """The stamp of every load, oldest first, with the years that it holds."""
+        found = {(stamp, year) for store in self._stores_with(table) for year, stamp in store.all_loads(table)}
+        loads: dict[datetime, list[int | None]] = {}
+        for stamp, year in sorted(found):
+            if table not in self.cutoffs or stamp < self.cutoffs[table]:
+                loads.setdefault(stamp, []).append(year)
+        return loads
 
     def next_stamp(self, tables: Iterable[Table]) -> datetime:
         """The stamp for a new load: now, unless a clock that ran ahead has left a later one in ``tables``."""

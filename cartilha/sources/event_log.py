@@ -1,69 +1,86 @@
 """Bronze events as JSON, filed by year and by the micro-batch that landed them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.errors import MissingTableError
+from cartilha.operators.joins import lookup_join
 from cartilha.operators.reshape import last_per_key
+from cartilha.runtime.concurrency import together
 from cartilha.runtime.scratch import materialized
 from cartilha.sources.stored_table import StoredTable
-from cartilha.sources.streams import file_stream
 from cartilha.tables import BATCH, YEAR
 
 EVENT_KEY = ["evento_id", YEAR]
 ARRIVAL = ["recebido_em", "id_objeto"]
 
 
+class Landed(NamedTuple):
+    """The distinct events of a micro-batch: those that the log did not have, and those that it had."""
+
+    new: int
+    redelivered: int
+
+
 class EventLog:
     """One record per year and event id, from the event's last delivery, with its original text.
 
-    Finding an event's earlier record means searching the whole log, which is too dear for every
-    micro-batch. So a redelivery hides the earlier record from ``read`` at once, and ``compact`` removes
-    it from the files later.
+    Beside the ``records`` lies a Parquet ``journal`` of all deliveries, which only ever grows. Its key columns
+    tell which folder holds the record that a redelivery replaces, and later streams read it rather than
+    files that get rewritten.
     """
 
-    def __init__(self, stored: StoredTable):
-        self.stored = stored
+    def __init__(self, records: StoredTable, journal: StoredTable):
+        self.records = records
+        self.journal = journal
+
+    def append(self, events: DataFrame, batch_id: int) -> Landed:
+        """Store one micro-batch. Storing it again changes nothing and gives the same counts."""
+        deliveries = self.records.table.conform(events.withColumn(BATCH, F.lit(batch_id)))
+        journalled = self.journal.partitions()
+        earlier = [batch for batch in journalled if batch < (batch_id,)]
 
-    def append(self, events: DataFrame, batch_id: int) -> int:
-        """Store one micro-batch and count its events. Storing it again replaces the first attempt."""
-        return self.stored.write(last_per_key(events, EVENT_KEY, ARRIVAL).withColumn(BATCH, F.lit(batch_id))).rows
+        def store_records() -> Landed:
+            if not earlier:
+                return Landed(self.records.write(last_per_key(deliveries, EVENT_KEY, ARRIVAL)).rows, 0)
+            return self._replace(deliveries, self.journal.read_partitions(earlier))
+
+        def store_journal() -> None:
+            # Written again, the files would get new names, and streams would read them twice.
+            if (batch_id,) not in journalled:
+                self.journal.write(deliveries)
+
+        return together(events.sparkSession, store_records, store_journal)[0]
 
     def read(self) -> DataFrame:
-        """The current record of every event."""
-        records = self.stored.read(missing_ok=True)
-        if not self._spans_batches():
-            return records
-        return last_per_key(records, EVENT_KEY, ARRIVAL).select(records.columns)
+        """The record of every event."""
+        return self.records.read(missing_ok=True)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The records as they land, each at least once: compaction rewrites files, which are then read again."""
-        table = self.stored.table
-        if not self.stored.folder.exists():
-            raise MissingTableError(f"no events have landed at {self.stored.path} yet")
-        # A file stream expects the partition columns last, even before it has seen their folders.
-        columns = sorted(table.columns, key=lambda name: name in table.partition_by)
-        ddl = ", ".join(f"{name} {table.columns[name]}" for name in columns)
-        reader = file_stream(self.stored.spark, ddl, files_per_batch)
-        return reader.options(ignoreMissingFiles=True, **self.stored.format_options).json(self.stored.path)
-
-    def compact(self) -> int:
-        """Remove the records that redeliveries replaced. Rewrites only the folders that hold any, and counts them."""
-        self.stored.recover()
-        if not self._spans_batches():
-            return 0
-        records = self.stored.read()
-        redelivered = (
-            records.groupBy(*EVENT_KEY)
-            .agg(F.max(F.struct(*ARRIVAL, BATCH))[BATCH].alias("last_batch"), F.count("*").alias("records"))
-            .where("records > 1")
-        )
-        is_current = F.isnull("last_batch") | (F.col(BATCH) == F.col("last_batch"))
-        with materialized(redelivered) as last_batches:
-            outdated = records.join(last_batches, EVENT_KEY, "left").where(~is_current)
-            folders = outdated.select(YEAR, BATCH).distinct().collect()
-            self.stored.rewrite(folders, lambda rows: rows.join(last_batches, EVENT_KEY, "left").where(is_current))
-        return len(folders)
-
-    def _spans_batches(self) -> bool:
-        return len({batch for _, batch in self.stored.partitions()}) > 1
+        """Each delivery once, as it lands."""
+        return self.journal.stream(files_per_batch).drop(BATCH)
+
+    def _replace(self, deliveries: DataFrame, history: DataFrame) -> Landed:
+        """Add the batch's records and take out those that they replace, in one swap of only the folders concerned."""
+
+        def last_arrivals(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy(*EVENT_KEY).agg(F.max(F.struct(*ARRIVAL, BATCH)).alias(name))
+
+        arrived = last_arrivals(deliveries, "arrived")
+        held = last_arrivals(lookup_join(history, arrived.select(*EVENT_KEY), EVENT_KEY, "left_semi"), "held")
+        with materialized(arrived.join(held, EVENT_KEY, "left")) as events:
+            replacing, too_late = (events.where(test).select(*EVENT_KEY) for test in ("arrived > held", "arrived < held"))
+            current = lookup_join(last_per_key(deliveries, EVENT_KEY, ARRIVAL), too_late, EVENT_KEY, "left_anti")
+            new, redelivered, folders = events.selectExpr(
+                "count_if(held IS NULL)",
+                "count(held)",
+                f"collect_set(struct({YEAR}, held.{BATCH})) FILTER (WHERE arrived > held)",
+            ).first()
+            if folders:
+                self.records.rewrite(
+                    folders, lambda rows: lookup_join(rows, replacing, EVENT_KEY, "left_anti").unionByName(current)
+                )
+            else:
+                self.records.write(current)
+        return Landed(new, redelivered)

@@ -1,7 +1,9 @@
 """A delivery of CSV files, each with a header of its own and one record per line."""
 
+import copy
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from cartilha.functions.parsing import parse, without_null_markers
 from cartilha.operators.joins import lookup_join
 from cartilha.operators.keys import missing_keys
 from cartilha.operators.reshape import literal_rows
-from cartilha.runtime.filesystem import Folder
+from cartilha.runtime.filesystem import Folder, listed_files, without_glob
 from cartilha.runtime.scratch import materialize, materialized
 from cartilha.runtime.sizing import spread
 from cartilha.tables import SOURCES, Table
@@ -42,6 +44,11 @@ class Delivery(ABC):
         ``per_file`` adds columns that are computed from those of ``files``, once for all lines of a file.
         """
 
+    @contextmanager
+    def filed_by_table(self) -> Iterator["Delivery"]:
+        """For a block that goes through the tables one by one: the delivery such that each reads only its own files."""
+        yield self
+
     def fields(self, tables: Collection[Table], **per_file: Column) -> DataFrame:
         """The tables' ``lines``, each split into the array ``campos``."""
         return self.lines(tables, **per_file).withColumn("campos", split_fields(F.col("linha")))
@@ -73,6 +80,17 @@ class PackedDelivery(Delivery):
         self._texts = _with_error(headed, exceeds_fields(F.col("texto"), F.size("nomes")))
         self.files = self._texts.drop("texto")
 
+    @contextmanager
+    def filed_by_table(self) -> Iterator[Delivery]:
+        """Headers and widths are checked once, as the texts are filed."""
+        wanted = is_file_of(SOURCES) & F.isnull("erro")
+        texts = self._texts.withColumns({"texto": F.when(wanted, F.col("texto")), "pasta": F.when(wanted, F.col("arquivo"))})
+        with materialized(texts, ["pasta"]) as stored:
+            filed = copy.copy(self)
+            filed._texts = stored.withColumn("arquivo", F.col("pasta"))
+            filed.files = stored.select(*self.files.columns)
+            yield filed
+
     def lines(self, tables: Collection[Table], **per_file: Column) -> DataFrame:
         # Files differ widely in size, so chunks of lines are spread over the cluster before any is parsed.
         starts = F.sequence(F.lit(2), F.greatest(F.size("linhas"), F.lit(2)), F.lit(LINES_PER_CHUNK))
@@ -94,13 +112,15 @@ class PackedDelivery(Delivery):
 class FolderDelivery(Delivery):
     """A folder tree of files of any size. Only those named after a source table are opened.
 
-    Creating it reads the headers and checks the records' widths. Spark doesn't list names that start
-    with ``_`` or ``.``, so such files are not part of the delivery.
+    Creating it reads the headers and checks the records' widths.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        hidden_folders, self._hidden_files = self._folder.hidden_entries()
+        # Spark enters a hidden folder only if it is named to it.
+        self._roots = [without_glob(root) for root in (self._folder.path, *hidden_folders)]
         line, width = F.col("linha"), F.size("nomes")
         # Counting commas settles most lines, and is cheaper than following their quotes.
         too_wide = (F.expr("substring_index(linha, ',', size(nomes))") != line) & exceeds_fields(line, width)
@@ -125,13 +145,13 @@ class FolderDelivery(Delivery):
 
     def _record_lines(self, tables: Iterable[Table]) -> DataFrame:
         # Without separator or quotes, the CSV source is a splittable line reader that skips each header.
-        lines = self._reader(tables).csv(self._folder.path, "linha string", sep="\0", quote="", header=True)
+        lines = self._reader(tables).csv(self._roots, "linha string", sep="\0", quote="", header=True)
         return lines.selectExpr("_metadata.file_path AS uri", "linha")
 
     def _headers(self) -> DataFrame:
         first_lines = (
             self._reader(SOURCES)
-            .text(self._folder.path)
+            .text(self._roots)
             .where("_metadata.file_block_start = 0 AND trim(value) != ''")
             .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS line_order")
             .groupBy("uri")
@@ -140,11 +160,13 @@ class FolderDelivery(Delivery):
         return _with_header(first_lines, F.col("cabecalho")).withColumn("caminho", self._relative_path("uri"))
 
     def _sizes(self) -> DataFrame:
-        listing = self._reader().load(self._folder.path, "binaryFile")
+        listing = self._reader().load(self._roots, "binaryFile")
         sizes = listing.select(self._relative_path("_metadata.file_path"), F.col("length").alias("bytes"))
         # No scan returns a row for an empty file, so the list of files comes from the scan's own listing.
-        paths = self._spark.createDataFrame(listing.inputFiles(), "string").select(self._relative_path("value"))
-        return paths.join(sizes, "caminho", "left").fillna({"bytes": 0}).select("caminho", _file_name(), "bytes")
+        visible = listed_files(listing).select(self._relative_path("uri")).join(sizes, "caminho", "left")
+        hidden = literal_rows(self._spark, self._hidden_files.items(), "uri string, bytes bigint")
+        files = visible.fillna({"bytes": 0}).union(hidden.select(self._relative_path("uri"), "bytes")).distinct()
+        return files.select("caminho", _file_name(), "bytes")
 
     def _relative_path(self, uri: str) -> Column:
         root = self._folder.absolute_path().rstrip("/")

@@ -30,5 +30,8 @@ class LoadStore(Protocol):
     def newest_loads(self, table: Table, before: datetime | None) -> Loads:
         """Each year's greatest stamp, among those earlier than ``before`` if that is given."""
 
+    def all_loads(self, table: Table) -> list[tuple[int | None, datetime]]:
+        """Each year with the stamp of each load that holds it."""
+
     def read_loads(self, table: Table, loads: Loads) -> DataFrame:
         """The rows that the given loads hold for the given years."""

@@ -1,19 +1,24 @@
 """Bronze history kept as headed CSV snapshots: ``<table>/ano=<year>/snapshot=<stamp>``."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.parsing import parse
+from cartilha.functions.parsing import parse, without_null_markers
 from cartilha.functions.times import iso_text
 from cartilha.operators.reshape import stack
 from cartilha.runtime.filesystem import Folder
 from cartilha.sources.loads import Loads
-from cartilha.tables import LOAD_STAMP, YEAR, Table
+from cartilha.tables import LOAD_STAMP, NEW_COLUMNS, YEAR, Table
 
 SNAPSHOT = "snapshot"
 
+# The fields of a record that no declared column takes, as a JSON list. A name's second and later are ``repetido``.
+OTHER_FIELDS = "outros_campos"
+_OTHER_FIELDS_TYPE = "array<struct<nome string, valor string, repetido boolean>>"
+
 # Microseconds tell apart two loads within one second, and the ids sort by time.
 _ID_FORMAT = "%Y%m%dT%H%M%S%f"
 
@@ -41,11 +46,15 @@ def snapshot_id(stamp: datetime) -> str:
 
 
 class Snapshots:
-    """An append-only ``LoadStore``. Lookups have no year folder."""
+    """An append-only ``LoadStore``. Lookups have no year folder.
+
+    With ``keep_new_columns``, rows are read with one more column: a map of the undeclared ones that have a value.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_new_columns: bool = False):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.keep_new_columns = keep_new_columns
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add one snapshot per year and load stamp in ``rows``, with all of their columns.
@@ -72,6 +81,9 @@ class Snapshots:
         oldest_first = sorted(self._folders(table), key=lambda load: load[1])
         return {year: stamp for year, stamp in oldest_first if before is None or stamp < before}
 
+    def all_loads(self, table: Table) -> list[_Snapshot]:
+        return list(self._folders(table))
+
     def read_loads(self, table: Table, loads: Loads) -> DataFrame:
         folders = self._folders(table)
         return self._read_folders(table, {load: folders[load] for load in loads.items()})
@@ -102,4 +114,16 @@ class Snapshots:
             for name in table.delivered_columns
             if name in text.columns and name != YEAR
         }
+        if self.keep_new_columns and OTHER_FIELDS in text.columns:
+            typed[NEW_COLUMNS] = _new_columns(table)
+            table = replace(table, columns=table.columns | {NEW_COLUMNS: "map<string,string>"})
         return table.conform(text.withColumns({**typed, LOAD_STAMP: F.lit(stamp)}))
+
+
+def _new_columns(table: Table) -> Column:
+    def is_new(field: Column) -> Column:
+        has_value = without_null_markers(field["valor"]).isNotNull()
+        return has_value & field["repetido"].isNull() & ~field["nome"].isin(*table.columns)
+
+    fields = F.filter(F.from_json(OTHER_FIELDS, _OTHER_FIELDS_TYPE), is_new)
+    return F.map_from_entries(F.transform(fields, lambda field: field.dropFields("repetido")))

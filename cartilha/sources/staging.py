@@ -3,20 +3,17 @@
 import math
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.json_text import json_object
+from cartilha.functions.json_text import json_object, plain_field
 from cartilha.functions.parsing import parse
 from cartilha.functions.predicates import all_of
-from cartilha.sources.streams import file_stream
 from cartilha.tables import EVENT_FIELDS, EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, YEAR
 
 # An update must name these fields, although they may hold null.
 REQUIRED_FIELDS = (MUNICIPALITY, "rede", EVENT_RATE, EVENT_TIME)
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class Reason(StrEnum):
     """Why an event can't be applied. The first that holds is reported."""
@@ -29,17 +26,6 @@ class Reason(StrEnum):
     INVALID_RATE = "taxa_invalida"
 
 
-def staged_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a folder that receives one file per event. A file's modification time is its arrival."""
-    files = file_stream(spark, _BINARY_FILE_COLUMNS, files_per_batch).format("binaryFile").load(path)
-    return files.select(
-        F.xxhash64("path").alias("id_objeto"),
-        F.col("modificationTime").alias("recebido_em"),
-        F.col("content").cast("string").alias("conteudo"),
-        F.col("path").alias("caminho"),
-    )
-
-
 def parse_events(files: DataFrame) -> DataFrame:
     """Add the typed event fields of each file's text ``conteudo``, and ``defeito``, what is wrong with it.
 
@@ -47,9 +33,13 @@ def parse_events(files: DataFrame) -> DataFrame:
     doesn't spoil the others. ``defeito`` covers the reasons that need no lookup and is null if none holds.
     """
     fields = F.col("_fields")
+
+    def value(name: str, sql_type: str) -> Column:
+        return plain_field(F.col("conteudo"), fields, name) if sql_type == "string" else parse(fields[name], sql_type)
+
     typed = (
         files.withColumn("_fields", json_object(F.col("conteudo")))
-        .withColumns({name: parse(fields[name], sql_type) for name, sql_type in EVENT_FIELDS.items()})
+        .withColumns({name: value(name, sql_type) for name, sql_type in EVENT_FIELDS.items()})
         .withColumn(EVENT_RATE, F.when(F.abs(EVENT_RATE) < math.inf, F.col(EVENT_RATE)))
     )
     defect = (

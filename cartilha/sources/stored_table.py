@@ -8,11 +8,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.errors import MissingTableError
-from cartilha.functions.predicates import is_one_of
+from cartilha.errors import MissingTableError, UnfinishedWriteError
 from cartilha.functions.times import ISO_FORMAT
-from cartilha.runtime.filesystem import Folder, WorkFolder
+from cartilha.runtime.concurrency import in_parallel
+from cartilha.runtime.filesystem import Folder, WorkFolder, without_glob
 from cartilha.runtime.sizing import spread
+from cartilha.sources.streams import file_stream
 from cartilha.tables import YEAR, Table
 
 _FORMAT_OPTIONS = {
@@ -21,11 +22,12 @@ _FORMAT_OPTIONS = {
 }
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_EMPTIED = "_EMPTIED"
 
 # The folder name that Spark gives the empty string. Partition values are never null here.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# The values of a table's partition columns, in their declared order.
+# The values of a table's partition columns, in their declared order. The first few stand for all that they begin.
 Partition = tuple
 
 
@@ -64,8 +66,10 @@ class StoredTable:
     def read(self, years: Collection[int] | None = None, missing_ok: bool = False) -> DataFrame:
         """All rows, or those of some years, in which case no other folder is even listed.
 
-        A missing year has no rows. A missing table is an error unless ``missing_ok``.
+        A missing year has no rows. A missing table is an error unless ``missing_ok``, and so is a table whose
+        partitions are being swapped.
         """
+        self._require_no_swap()
         if not self.folder.exists():
             if missing_ok:
                 return self.table.empty(self.spark)
@@ -74,18 +78,42 @@ class StoredTable:
             return self._load([self.path])
         if not self.table.partition_by:
             return self._load([self.path]).where(F.col(YEAR).isin(list(years)))
-        return self._load([f"{self.path}/{YEAR}={year}" for year in self.years() if year in years])
+        return self.read_partitions([(year,) for year in years])
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of those of the partitions that exist. No other folder's files are listed."""
+        self._require_no_swap()
+        folders = {}
+        for levels in {len(partition) for partition in partitions}:
+            folders |= self._partition_folders(levels)
+        return self._load([folders[partition] for partition in sorted(set(partitions)) if partition in folders])
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of a table that only grows, as they are added."""
+        table = self.table
+        if not self.folder.exists():
+            raise MissingTableError(f"table {table.name} is not stored at {self.path}")
+        # A file stream expects the partition columns last, even before it has seen their folders.
+        columns = sorted(table.columns, key=lambda name: name in table.partition_by)
+        reader = file_stream(self.spark, ", ".join(f"{name} {table.columns[name]}" for name in columns), files_per_batch)
+        return reader.load(self.path, table.file_format, **self.format_options)
 
     def write(self, rows: DataFrame, counted_years: Collection[int] = ()) -> Written:
         """Replace the partitions that ``rows`` fall in, or the whole of a single-file table."""
         self.recover()
         return self._publish(rows, years=counted_years)
 
+    def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> Written:
+        """Make ``rows`` the whole content of ``partitions``, each a year or part of one, and leave the others."""
+        self.recover()
+        replaced = [stored for stored in self.partitions() if stored in partitions or stored[:1] in partitions]
+        return self._publish(rows, replaced, {partition[0] for partition in partitions})
+
     def replace_years(self, rows: DataFrame, years: Collection[int]) -> Written:
         """Make ``rows`` the whole content of ``years`` and leave all other years as they are."""
-        self.recover()
         if self.table.partition_by:
-            return self._publish(rows, [partition for partition in self.partitions() if partition[0] in years], years)
+            return self.replace(rows, {(year,) for year in years})
+        self.recover()
         if not self.folder.exists():
             return self._publish(rows, years=years)
         other_years = self.read().where(~F.col(YEAR).isin(list(years)))
@@ -96,17 +124,21 @@ class StoredTable:
         self.recover()
         if not partitions:
             return Written(0, {})
-        of_their_years = self.read({partition[0] for partition in partitions}, missing_ok=True)
-        rows = of_their_years.where(is_one_of(self.table.partition_by, partitions))
-        return self._stage_and_publish(change(rows), partitions)
+        return self._stage_and_publish(change(self.read_partitions(partitions)), partitions)
 
     def recover(self) -> None:
         """Finish any rewrite that stopped while its partitions were being swapped in."""
-        for marker in self._pending.find(f"*/{_READY}"):
-            staged = posixpath.dirname(marker)
-            if not self._pending.exists(f"{staged}/{_PUBLISHED}"):
-                self._publish(self._read_staged(f"{self._pending.path}/{staged}"))
-                self._pending.mark(f"{staged}/{_PUBLISHED}")
+        for staged in self._pending_swaps():
+            self._publish(self._read_staged(f"{self._pending.path}/{staged}"))
+            self._pending.mark(f"{staged}/{_PUBLISHED}")
+
+    def _pending_swaps(self) -> list[str]:
+        ready = map(posixpath.dirname, self._pending.find(f"*/{_READY}"))
+        return [staged for staged in ready if not self._pending.exists(f"{staged}/{_PUBLISHED}")]
+
+    def _require_no_swap(self) -> None:
+        if self._pending_swaps():
+            raise UnfinishedWriteError(f"{self.table.name} is being rewritten; if its writer stopped, resume it or catch up")
 
     def _partition_folders(self, levels: int | None = None) -> dict[Partition, str]:
         def value(folder_name: str) -> int | str:
@@ -123,7 +155,8 @@ class StoredTable:
         table = self.table
         if not paths:
             return table.empty(self.spark)
-        rows = self.spark.read.load(paths, table.file_format, table.ddl, basePath=self.path, **self.format_options)
+        globs = [without_glob(path) for path in paths]
+        rows = self.spark.read.load(globs, table.file_format, table.ddl, basePath=self.path, **self.format_options)
         from_folder_names = [name for name in table.partition_by if table.columns[name] == "string"]
         return rows.selectExpr(
             *(f"coalesce({name}, '') AS {name}" if name in from_folder_names else name for name in table.columns)
@@ -144,7 +177,7 @@ class StoredTable:
         self.table.conform(rows).write.parquet(staged.path)
         staged.mark(_READY)
         written = self._publish(self._read_staged(staged.path), replaced, years)
-        staged.unmark(_READY)
+        staged.remove_file(_READY)
         staged.remove()
         return written
 
@@ -174,10 +207,17 @@ class StoredTable:
         return spread(rows, *partition_by) if self.table.partitioned_by_state else rows
 
     def _empty(self, partitions: Collection[Partition]) -> None:
+        """Overwrite partitions with no rows. A marker, which new rows will replace, spares later writes the job."""
         no_rows = self.table.empty(self.spark).drop(*self.table.partition_by)
-        for partition, path in self._partition_folders().items():
-            if partition in partitions:
+
+        def empty(path: str) -> None:
+            folder = Folder(self.spark, path)
+            if not folder.exists(_EMPTIED):
                 self._overwriter(no_rows).save(path)
+                folder.mark(_EMPTIED)
+
+        folders = self._partition_folders()
+        in_parallel(self.spark, empty, [path for partition, path in folders.items() if partition in partitions])
 
     def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.mode("overwrite").format(self.table.file_format).options(**self.format_options)

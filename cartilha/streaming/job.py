@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a checkpoint in the lake, two ways to run, and counts."""
+"""What all streaming jobs share: a checkpoint in the lake, the ways to run, and counts."""
 
 import logging
 from abc import ABC, abstractmethod
@@ -11,15 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.errors import LostCheckpointError
 from cartilha.lake import Lake
+from cartilha.runs import overall_status
 from cartilha.runtime.filesystem import Folder
+from cartilha.sources.staging_area import StagingArea
 from cartilha.tables import BATCH, Table
 
 log = logging.getLogger(__name__)
 
-POLL_INTERVAL = "60 seconds"
+POLL_SECONDS = 60
 
 Counts = dict[str, int]
 
+# The counts of a run and its overall ``status``.
+Report = dict[str, int | str]
+
 
 def batch_log(layer: str, name: str, columns: dict[str, str]) -> Table:
     """Declare a table that grows by one partition per micro-batch."""
@@ -54,12 +59,22 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
         """Store the effects of one micro-batch and count what was done."""
 
-    def drain(self, stream: DataFrame) -> Counts:
-        """Process everything that is pending, then stop. Returns the counts of this run."""
+    def finish(self) -> None:
+        """Work to do once nothing is pending any more."""
+
+    def drain(self, stream: DataFrame) -> Report:
+        """Process everything that is pending, then stop. Input that was set aside shows in the status."""
         self._start(stream, availableNow=True).awaitTermination()
-        return dict(self.counts)
+        self.finish()
+        return {"status": overall_status(self.counts["failed"] + self.counts["rejected"] > 0), **self.counts}
+
+    def consume(self, area: StagingArea) -> Report:
+        """Drain the files of a staging area, which lets go of them only when their effects are stored."""
+        report = self.drain(area.take_in())
+        area.release()
+        return report
 
-    def start(self, stream: DataFrame, interval: str = POLL_INTERVAL) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str = f"{POLL_SECONDS} seconds") -> StreamingQuery:
         """Process what is pending at every ``interval``, until the returned query is stopped."""
         return self._start(stream, processingTime=interval)
 

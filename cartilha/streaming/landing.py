@@ -11,9 +11,6 @@ from cartilha.runtime.concurrency import in_parallel
 from cartilha.sources.staging import is_event, parse_events
 from cartilha.streaming.job import Counts, StreamJob, batch_log
 
-# Compaction searches the whole event log. At one micro-batch a minute, this makes it a daily task.
-BATCHES_PER_COMPACTION = 24 * 60
-
 REJECTED_FILES = batch_log(
     "quarantine", "arquivos_rejeitados", tables.STAGED_FILES.columns | {"caminho": "string", "motivo": "string"}
 )
@@ -29,7 +26,7 @@ class EventLanding(StreamJob):
     """
 
     name = "staging"
-    batch_logs = (tables.LANDED_EVENTS, REJECTED_FILES)
+    batch_logs = (tables.EVENT_JOURNAL, REJECTED_FILES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # In a stream, the current time is that of the micro-batch and stays the same when it is repeated.
@@ -51,12 +48,10 @@ class EventLanding(StreamJob):
                 counts |= step_counts
         finally:
             batch.unpersist()
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self.lake.event_log().compact()
         return counts | {"processed": counts["files"] - counts["failed"]}
 
     def _land(self, files: DataFrame, batch_id: int) -> Counts:
-        return {"landed": self.lake.event_log().append(files.where(is_event()), batch_id)}
+        return self.lake.event_log().append(files.where(is_event()), batch_id)._asdict()
 
     def _quarantine(self, files: DataFrame, batch_id: int) -> Counts:
         rejected = self.with_reason(files).where("motivo IS NOT NULL")
@@ -71,7 +66,7 @@ class EventValidation(EventLanding):
 
 
 class StagingToGold(EventValidation):
-    """Also apply the valid events to Silver and refresh the Gold years that they touch.
+    """Also apply the valid events to Silver and refresh Gold for the years and states that they touch.
 
     A micro-batch counts as done only when all three layers have it, so after a stop they all catch up.
     """
@@ -81,5 +76,5 @@ class StagingToGold(EventValidation):
 
     def _update_silver_and_gold(self, files: DataFrame, _: int) -> Counts:
         years = events.merge(self.lake, self.with_reason(files))
-        gold.refresh(self.lake, [(tables.SILVER_MUNICIPAL_RESULTS.name, year) for year in years]).raise_errors()
+        gold.catch_up(self.lake, tables.GOLD_MUNICIPAL, years).raise_errors()
         return {"refreshed_years": len(years)}

@@ -1,12 +1,15 @@
 """Re-evaluation of the year-on-year rate model while events change the data under it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha import tables
 from cartilha.models import year_on_year
 from cartilha.operators.reshape import literal_rows, stack
-from cartilha.streaming.job import Counts, ReportingJob, batch_log
+from cartilha.sources.stored_table import StoredTable
+from cartilha.streaming.job import ReportingJob, batch_log
 from cartilha.streaming.upsert import RateUpsert
 from cartilha.tables import BATCH, YEAR
 
@@ -31,28 +34,35 @@ class ModelTracking(RateUpsert, ReportingJob):
 
     def set_up(self, resuming: bool) -> None:
         if BASELINE not in self._evaluated_batches():
-            self._evaluate(BASELINE)
+            self._evaluate(self._results().years(), BASELINE)
 
-    def process(self, batch: DataFrame, batch_id: int) -> Counts:
-        counts = super().process(batch, batch_id)
-        self._evaluate(batch_id)
-        return counts
+    def follow_up(self, years: Collection[int], batch_id: int) -> None:
+        super().follow_up(years, batch_id)
+        # Another upsert may have handled the batch before, which then has no evaluation to build on.
+        is_consecutive = batch_id - 1 in self._evaluated_batches()
+        self._evaluate(years if is_consecutive else self._results().years(), batch_id)
 
     def report(self) -> DataFrame:
         """The latest evaluation: one row per year that has pairs."""
         return self._evaluation(max(self._evaluated_batches(), default=BASELINE))
 
-    def _evaluate(self, batch_id: int) -> None:
-        results = self.lake.table(tables.SILVER_MUNICIPAL_RESULTS).read(missing_ok=True)
-        refitted = year_on_year.fit(year_on_year.rate_pairs(results))
+    def _evaluate(self, changed_years: Collection[int], batch_id: int) -> None:
+        """Refit the changed years and those that follow them. The others keep their last evaluation."""
+        affected = sorted({year + step for year in changed_years for step in (0, 1)})
+        needed = {year - step for year in affected for step in (0, 1)}
+        results = self._results().read(needed, missing_ok=True)
+        refitted = year_on_year.fit(year_on_year.rate_pairs(results).where(F.col(YEAR).isin(affected)))
         original = refitted if batch_id == BASELINE else self._evaluation(BASELINE)
+        unchanged = self._evaluation(batch_id - 1).where(~F.col(YEAR).isin(affected))
         # A row without a year records the batch even if no pairs are left.
         marker = literal_rows(self.lake.spark, [[None]], f"{YEAR} int")
-        self.append(EVALUATIONS, stack([year_on_year.compare(refitted, original), marker]), batch_id)
+        self.append(EVALUATIONS, stack([year_on_year.compare(refitted, original), unchanged, marker]), batch_id)
+
+    def _results(self) -> StoredTable:
+        return self.lake.table(tables.SILVER_MUNICIPAL_RESULTS)
 
     def _evaluation(self, batch_id: int) -> DataFrame:
-        history = self.lake.table(EVALUATIONS).read(missing_ok=True)
-        return history.where((F.col(BATCH) == batch_id) & F.isnotnull(YEAR)).drop(BATCH)
+        return self.lake.table(EVALUATIONS).read_partitions([(batch_id,)]).dropna(subset=YEAR).drop(BATCH)
 
     def _evaluated_batches(self) -> list[int]:
         return [batch_id for (batch_id,) in self.lake.table(EVALUATIONS).partitions()]

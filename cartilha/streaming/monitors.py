@@ -12,7 +12,7 @@ from cartilha.functions.times import seconds_between, utc_date
 from cartilha.operators.joins import lookup_join
 from cartilha.operators.reshape import last_per_key
 from cartilha.plans import events, silver
-from cartilha.plans.events import UPSERT_KEY
+from cartilha.plans.events import UPSERT_KEY, Action
 from cartilha.plans.lookups import with_name
 from cartilha.runtime.sizing import is_small
 from cartilha.streaming.job import Counts, ReportingJob, batch_log
@@ -92,12 +92,15 @@ class ActionLog(ReportingJob):
     batch_logs = (DELIVERIES,)
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
-        loaded = silver.derive(self.lake.bronze, tables.SILVER_MUNICIPAL_RESULTS)
+        bronze = self.lake.bronze
+        in_loaded_years = batch.select(YEAR).where(F.col(YEAR).isin(bronze.years(tables.MUNICIPAL_RESULTS)))
+        years = [year for (year,) in in_loaded_years.distinct().collect()]
+        (loaded,) = silver.derive_all(bronze, [tables.SILVER_MUNICIPAL_RESULTS], years).values()
         if is_small(batch):
             # Only the keys that the micro-batch asks about need to be shuffled.
             loaded = lookup_join(loaded, batch.select(*MUNICIPALITY_YEAR).distinct(), MUNICIPALITY_YEAR, "left_semi")
         loaded_keys = loaded.select(*UPSERT_KEY).distinct().withColumn("_loaded", F.lit(True))
-        compared = lookup_join(events.resolve(batch, self.lake.bronze), loaded_keys, UPSERT_KEY)
+        compared = lookup_join(events.resolve(batch, bronze), loaded_keys, UPSERT_KEY)
         logged = compared.withColumn("chave_nova", F.isnull("motivo") & F.isnull("_loaded"))
         return {"deliveries": self.append(DELIVERIES, logged, batch_id)}
 
@@ -106,10 +109,10 @@ class ActionLog(ReportingJob):
         logged = self.lake.table(DELIVERIES).read(missing_ok=True).drop(tables.BATCH)
         arrival = F.struct(LOAD_STAMP, "evento_id")
         creators = logged.where("chave_nova").groupBy(*UPSERT_KEY).agg(F.min(arrival).alias("_first"))
-        action = F.when(F.isnotnull("motivo"), "rejeitado").when(arrival == F.col("_first"), "criado")
+        action = F.when(F.isnotnull("motivo"), Action.REJECTED).when(arrival == F.col("_first"), Action.CREATED)
         return (
             lookup_join(logged, creators, UPSERT_KEY)
-            .select("evento_id", LOAD_STAMP, YEAR, MUNICIPALITY, action.otherwise("atualizado").alias("acao"))
+            .select("evento_id", LOAD_STAMP, YEAR, MUNICIPALITY, action.otherwise(Action.UPDATED).alias("acao"))
             .distinct()
         )
 

@@ -1,78 +1,138 @@
-"""Jobs that keep the Silver municipal results current with a stream of Bronze events."""
+"""Jobs that keep the Silver municipal results, and the Gold tables over them, current with a stream of events."""
+
+from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha import tables
 from cartilha.functions.predicates import any_of
+from cartilha.functions.times import from_micros
 from cartilha.lake import Lake
-from cartilha.operators.reshape import literal_rows
-from cartilha.plans import events, silver
-from cartilha.plans.events import Winner
+from cartilha.operators.reshape import literal_rows, stack
+from cartilha.plans import events, gold, silver
+from cartilha.plans.events import Action, Winner
 from cartilha.runtime.concurrency import together
+from cartilha.runtime.scratch import materialized
 from cartilha.sources.loads import Loads
-from cartilha.sources.snapshots import SNAPSHOT, snapshot_id
 from cartilha.streaming.job import Counts, StreamJob, batch_log
-from cartilha.tables import LOAD_STAMP, YEAR, Table
+from cartilha.tables import LOAD_STAMP, MUNICIPALITY, YEAR, Table
 
 REJECTED_EVENTS = batch_log(
     "quarantine",
     "eventos_rejeitados",
     tables.ARCHIVED_EVENTS.columns | {"rede": "string", "rede_codigo": "int", "motivo": "string"},
 )
-APPLIED_LOADS = Table("audit", "cargas_aplicadas", {YEAR: "int", SNAPSHOT: "string"}, (YEAR,))
+ACTIONS = batch_log(
+    "audit",
+    "acoes",
+    {"evento_id": "string", LOAD_STAMP: "timestamp", YEAR: "int"} | dict.fromkeys(["uf", MUNICIPALITY, "acao"], "string"),
+)
+LAST_LANDED = batch_log("audit", "ultimo_evento", {LOAD_STAMP: "timestamp"})
+APPLIED_LOADS = Table("audit", "cargas_aplicadas", {YEAR: "int", LOAD_STAMP: "timestamp"}, (YEAR,))
 
 
-class RateUpsert(StreamJob):
-    """Upsert each micro-batch into the stored table, and quarantine the events that can't be applied."""
+class SilverWriter(StreamJob):
+    """What the upserts share: one checkpoint, a quarantine, and Gold tables that follow if the lake has them."""
 
     name = "rate_upsert"
-    batch_logs = (REJECTED_EVENTS,)
+    batch_logs = (REJECTED_EVENTS, ACTIONS, LAST_LANDED)
 
     def __init__(self, lake: Lake, winner: Winner = Winner.LAST_ARRIVAL):
         super().__init__(lake)
         self.winner = winner
 
+    def quarantine(self, resolved: DataFrame, batch_id: int) -> int:
+        """Set aside the events that can't be applied, and count them."""
+        return self.append(REJECTED_EVENTS, resolved.where("motivo IS NOT NULL"), batch_id)
+
+
+class RateUpsert(SilverWriter):
+    """Upsert each micro-batch into the stored table, and log in ``ACTIONS`` what each delivery did to it."""
+
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
-        resolved = events.resolve(batch, self.lake.bronze)
+        resolved, log = events.resolve(batch, self.lake.bronze), self.lake.table(ACTIONS)
+        # A repeated batch may find the rows that it created, so the actions of its first attempt stand.
+        report = None if (batch_id,) in log.partitions() else lambda actions: self.append(ACTIONS, actions, batch_id)
         years, rejected = together(
             self.lake.spark,
-            lambda: events.merge(self.lake, resolved, self.winner),
-            lambda: self.append(REJECTED_EVENTS, resolved.where("motivo IS NOT NULL"), batch_id),
+            lambda: events.merge(self.lake, resolved, self.winner, report),
+            lambda: self.quarantine(resolved, batch_id),
         )
-        return {"touched_years": len(years), "rejected": rejected}
+        self.follow_up(years, batch_id)
+        actions = dict(log.read_partitions([(batch_id,)]).groupBy("acao").count().collect())
+        applied = {action.value: actions.get(action, 0) for action in (Action.UPDATED, Action.CREATED)}
+        return applied | {"rejected": rejected, "touched_years": len(years)}
 
+    def follow_up(self, years: Collection[int], batch_id: int) -> None:
+        """Work to do once a micro-batch has changed these years."""
+        gold.follow_results(self.lake, years).raise_errors()
 
-class ReloadingUpsert(RateUpsert):
-    """Be the table's only writer, for batch reloads as well as for events.
 
-    Before each micro-batch, years with a new Bronze load are rebuilt, which erases their streamed values.
-    Events that landed before their year's load would have been erased by it, so they are skipped. The
-    table thus equals what applying all loads and events in the order of their stamps would leave.
-    """
+class ReloadingUpsert(SilverWriter):
+    """Be the table's only writer, applying Bronze loads and events in the order of their stamps.
 
-    def set_up(self, resuming: bool) -> None:
-        self._apply_new_loads(restore_events=resuming)
+    Each micro-batch is cut at the stamps of the loads that are due, and its spans of events and those loads take
+    turns. A load erases the streamed values of its years. An event that is read only after a later load of its
+    year was applied would have been erased by it, and so changes nothing.
+    """
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
-        loads = self._apply_new_loads(restore_events=True)
-        return super().process(batch.where(~_landed_before(loads)), batch_id)
-
-    def _apply_new_loads(self, restore_events: bool) -> Loads:
-        """Rebuild the years whose newest load has not been applied yet, and return every year's newest load."""
-        lake, ledger = self.lake, self.lake.table(APPLIED_LOADS)
-        applied = dict(ledger.read(missing_ok=True).collect())
-        loads = lake.bronze.newest_loads(tables.MUNICIPAL_RESULTS)
-        new = {year: snapshot_id(stamp) for year, stamp in loads.items() if applied.get(year) != snapshot_id(stamp)}
-        if not new:
-            return loads
-        silver.refresh(lake, [(tables.MUNICIPAL_RESULTS.name, year) for year in new]).raise_errors()
-        if restore_events:
-            # A load appears some time after its stamp. Events from that time may have been applied already.
-            survivors = lake.events().where(F.col(YEAR).isin(list(new)) & ~_landed_before(loads))
-            events.merge(lake, events.resolve(survivors, lake.bronze), self.winner)
-        ledger.write(literal_rows(lake.spark, new.items(), APPLIED_LOADS.ddl))
-        return loads
+        with materialized(events.resolve(batch, self.lake.bronze)) as resolved:
+            counts = {"rejected": self.quarantine(resolved, batch_id), "loads": 0}
+            last_landed = _latest_stamp(resolved)
+            waiting = resolved.where(F.isnull("motivo") & ~_landed_before(self._applied_loads()))
+            for stamp, years in self._new_loads().items():
+                if last_landed is None or stamp > last_landed:
+                    break
+                self._apply_events(waiting.where(F.col(LOAD_STAMP) < stamp))
+                self._apply_load(stamp, years)
+                waiting = waiting.where(F.col(LOAD_STAMP) >= stamp)
+                counts["loads"] += 1
+            self._apply_events(waiting)
+            self.append(LAST_LANDED, resolved.select(F.max(LOAD_STAMP).alias(LOAD_STAMP)), batch_id)
+        gold.follow_results(self.lake).raise_errors()
+        return counts
+
+    def finish(self) -> None:
+        for stamp, years in self._new_loads().items():
+            self._apply_load(stamp, years)
+            self.counts.update(loads=1)
+        gold.follow_results(self.lake).raise_errors()
+
+    def _apply_events(self, resolved: DataFrame) -> None:
+        if not resolved.isEmpty():
+            events.merge(self.lake, resolved, self.winner)
+
+    def _apply_load(self, stamp: datetime, years: list[int]) -> None:
+        lake = self.lake
+        silver.merge_load(lake, tables.MUNICIPAL_RESULTS, stamp, years).raise_errors()
+        # A load appears some time after its stamp. Events from that time that were applied already must survive it.
+        logs = (lake.table(log).read(missing_ok=True).select(LOAD_STAMP) for log in (LAST_LANDED, ACTIONS))
+        if (applied_until := _latest_stamp(stack(logs))) and applied_until >= stamp:
+            survivors = lake.deliveries().where(F.col(YEAR).isin(years) & F.col(LOAD_STAMP).between(stamp, applied_until))
+            self._apply_events(events.resolve(survivors, lake.bronze))
+        applied = [(year, stamp.isoformat()) for year in years]
+        lake.table(APPLIED_LOADS).write(literal_rows(lake.spark, applied, APPLIED_LOADS.ddl))
+
+    def _applied_loads(self) -> Loads:
+        ledger = self.lake.table(APPLIED_LOADS).read(missing_ok=True)
+        return {year: from_micros(micros) for year, micros in ledger.select(YEAR, F.unix_micros(LOAD_STAMP)).collect()}
+
+    def _new_loads(self) -> dict[datetime, list[int]]:
+        """The loads that some of their years have not had yet, oldest first, with those years."""
+        applied = self._applied_loads()
+        due = {
+            stamp: [year for year in years if year not in applied or applied[year] < stamp]
+            for stamp, years in self.lake.bronze.loads(tables.MUNICIPAL_RESULTS).items()
+        }
+        return {stamp: years for stamp, years in due.items() if years}
+
+
+def _latest_stamp(rows: DataFrame) -> datetime | None:
+    (micros,) = rows.select(F.unix_micros(F.max(LOAD_STAMP))).first()
+    return None if micros is None else from_micros(micros)
 
 
 def _landed_before(loads: Loads) -> Column:

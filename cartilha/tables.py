@@ -23,6 +23,7 @@ LOAD_STAMP = "data_ingestao_datalake"
 ORIGIN = "origem_ultimo_valor"
 UPDATED_AT = "data_ultima_atualizacao"
 BATCH = "lote"
+NEW_COLUMNS = "colunas_novas"
 
 MUNICIPALITY_YEAR = (MUNICIPALITY, YEAR)
 STATE_YEAR = (STATE, YEAR)
@@ -117,6 +118,9 @@ _LEVEL = {"nivel_alfabetizacao": "double"}
 _ASSESSMENT = {"presenca": "int", "proficiencia": "double", "peso_aluno": "double"}
 _STAMP = {LOAD_STAMP: "timestamp"}
 
+# Columns that senders added without their being declared here, as text by name.
+_UNDECLARED = {NEW_COLUMNS: "map<string,string>"}
+
 # Files that have not been ingested yet, packed one per row.
 
 LANDING_FILES = Table("landing", "landing_csv", {"caminho": "string", "recebido_em": "timestamp", "conteudo": "string"})
@@ -124,6 +128,9 @@ STAGED_FILES = Table(
     "staging", "staging_json", {"id_objeto": "bigint", "recebido_em": "timestamp", "conteudo": "string"}
 )
 
+# Every file that was ever taken in from a staging area, filed by the visit that found it.
+RECEIVED_FILES = Table("inbox", "arquivos", STAGED_FILES.columns | {"caminho": "string", BATCH: "bigint"}, (BATCH,))
+
 # Bronze: every load of the source tables as it was delivered, and the events.
 
 MUNICIPAL_RESULTS = Table("bronze", "municipio", _MUNICIPAL_KEY | _CODES | _RESULTS | _STAMP, _BY_YEAR)
@@ -165,24 +172,33 @@ LANDED_EVENTS = Table(
     "json",
 )
 
+# Every delivery of an event, without its text, filed by the micro-batch that landed it.
+EVENT_JOURNAL = Table(
+    "bronze",
+    "entregas_de_eventos",
+    {name: sql_type for name, sql_type in LANDED_EVENTS.columns.items() if name != "conteudo"},
+    (BATCH,),
+)
+
 # Silver: the current rows, decoded and placed, with the origin of their values.
 
 _DECODED = {"serie": "string", "serie_codigo": "int", "rede": "string", "rede_codigo": "int"}
 _PLACED_KEY = {YEAR: "int"} | _typed("string", "uf", MUNICIPALITY, "nome_municipio")
 _PROVENANCE = {ORIGIN: "string", UPDATED_AT: "timestamp", LOAD_STAMP: "timestamp"}
+_CARRIED = _UNDECLARED | _PROVENANCE
 
 # The delivery that last set a row's rate. Later events are compared with it.
 LAST_EVENT = {"ultimo_evento_id": "string", "ultima_chegada": "timestamp", "ultimo_objeto": "bigint"}
 
 SILVER_MUNICIPAL_RESULTS = Table(
-    "silver", "municipio", _PLACED_KEY | _DECODED | _RESULTS | _PROVENANCE | LAST_EVENT, _BY_YEAR_AND_STATE
+    "silver", "municipio", _PLACED_KEY | _DECODED | _RESULTS | _CARRIED | LAST_EVENT, _BY_YEAR_AND_STATE
 )
-SILVER_STATE_RESULTS = Table("silver", "uf", _STATE_KEY | _DECODED | _RESULTS | _PROVENANCE, _BY_YEAR)
+SILVER_STATE_RESULTS = Table("silver", "uf", _STATE_KEY | _DECODED | _RESULTS | _CARRIED, _BY_YEAR)
 SILVER_MUNICIPAL_TARGETS = Table(
-    "silver", "meta_alfabetizacao_municipio", _MUNICIPAL_KEY | _TARGETS | _LEVEL | _PROVENANCE, _BY_YEAR
+    "silver", "meta_alfabetizacao_municipio", _MUNICIPAL_KEY | _TARGETS | _LEVEL | _CARRIED, _BY_YEAR
 )
-SILVER_STATE_TARGETS = Table("silver", "meta_alfabetizacao_uf", _STATE_KEY | _TARGETS | _PROVENANCE, _BY_YEAR)
-SILVER_NATIONAL_TARGETS = Table("silver", "meta_alfabetizacao_brasil", _NATIONAL_KEY | _TARGETS | _PROVENANCE)
+SILVER_STATE_TARGETS = Table("silver", "meta_alfabetizacao_uf", _STATE_KEY | _TARGETS | _CARRIED, _BY_YEAR)
+SILVER_NATIONAL_TARGETS = Table("silver", "meta_alfabetizacao_brasil", _NATIONAL_KEY | _TARGETS | _CARRIED)
 SILVER = (
     SILVER_MUNICIPAL_RESULTS,
     SILVER_STATE_RESULTS,
@@ -203,7 +219,7 @@ RESULTS_WITHOUT_STATE = Table("quarantine", "municipio_sem_uf", MUNICIPAL_RESULT
 
 # Gold: rate against target at three grains, and the gap between networks at two.
 
-GOLD_PROVENANCE = _typed("string", *_PROVENANCE)
+GOLD_CARRIED = _UNDECLARED | _typed("string", *_PROVENANCE)
 _INDICATOR = (
     {"rede": "string"}
     | _typed("double", RATE, PARTICIPATION, TARGET, DEFICIT)
@@ -218,13 +234,13 @@ _GAPS = {
 GOLD_MUNICIPAL_INDICATOR = Table(
     "gold",
     "indicador_vs_meta_municipal",
-    _PLACED_KEY | _INDICATOR | _LEVEL | {SCORE: "double"} | GOLD_PROVENANCE,
+    _PLACED_KEY | _INDICATOR | _LEVEL | {SCORE: "double"} | GOLD_CARRIED,
     _BY_YEAR_AND_STATE,
 )
 GOLD_STATE_INDICATOR = Table(
-    "gold", "indicador_vs_meta_uf", _STATE_KEY | _INDICATOR | {SCORE: "double"} | GOLD_PROVENANCE, _BY_YEAR
+    "gold", "indicador_vs_meta_uf", _STATE_KEY | _INDICATOR | {SCORE: "double"} | GOLD_CARRIED, _BY_YEAR
 )
-GOLD_NATIONAL_INDICATOR = Table("gold", "indicador_vs_meta_brasil", _NATIONAL_KEY | _INDICATOR | GOLD_PROVENANCE)
+GOLD_NATIONAL_INDICATOR = Table("gold", "indicador_vs_meta_brasil", _NATIONAL_KEY | _INDICATOR | GOLD_CARRIED)
 GOLD_MUNICIPAL_GAPS = Table(
     "gold", "desigualdade_por_rede_municipio", _MUNICIPAL_KEY | _PLACED_KEY | _GAPS, _BY_YEAR_AND_STATE
 )

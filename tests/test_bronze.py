@@ -52,7 +52,7 @@ def test_a_snapshot_supersedes_the_archive_from_its_stamp_on(spark, lake):
     assert_rows(lake.bronze.newest(MUNICIPAL_RESULTS).select(YEAR, RATE), [(2023, 30), (2024, 99)])
     assert lake.bronze.as_of(RELOADED).newest_loads(MUNICIPAL_RESULTS) == {2023: LOADED, 2024: LOADED}
     assert lake.bronze.changes_since(RELOADED, tables.SOURCES) == [("municipio", 2024)]
-    assert lake.bronze.changes_by_load(MUNICIPAL_RESULTS) == [[("municipio", 2023)], [("municipio", 2024)]]
+    assert list(lake.bronze.loads(MUNICIPAL_RESULTS).items()) == [(LOADED, [2023, 2024]), (RELOADED, [2024])]
 
 
 def test_a_new_stamp_is_later_than_one_from_a_clock_that_ran_ahead(lake, archive):

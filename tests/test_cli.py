@@ -61,11 +61,11 @@ def test_a_consumed_event_shows_in_a_written_report(spark, site, tmp_path):
     [
         (["audit"], "linhas_duplicadas"),
         (["build-gold", "--changed", "uf:2024"], "desigualdade_por_rede_uf"),
+        (["build-history"], '"periods": 6'),
         (["build-pupils"], '"rows": 6'),
         (["catch-up"], '"items": []'),
         (["census"], "indicador_vs_meta_brasil"),
         (["collection-priority"], "baixa_participacao"),
-        (["compact-events"], '"rewritten_folders": 0'),
         (["duplicates"], ALFA),
         (["forecast-attainment", "--year", "2024"], "0.5"),
         (["forecast-rate", "--year", "2024"], "72.0"),
@@ -87,7 +87,6 @@ def test_a_consumed_event_shows_in_a_written_report(spark, site, tmp_path):
         (["trajectories"], "72.0"),
         (["unmatched-municipalities"], BETA),
         (["unmeasured-states"], "SP"),
-        (["upsert", "--by-event-time"], "{"),
         (["vulnerability", "--year", "2024"], ALFA),
         (["vulnerability-levels", "--year", "2024", "--groups", "2"], "inercia"),
         (["worst-deficits", "--year", "2024", "--limit", "1"], "Alfa"),
@@ -99,6 +98,23 @@ def test_command_runs_on_the_stored_lake(site, command, expected):
     assert code == SUCCESS and expected in output
 
 
+def test_gold_follows_an_upsert_and_a_replay(spark, tmp_path, archive):
+    def gap():
+        return spark.read.parquet(f"{tmp_path}/lake/gold/desigualdade_por_rede_municipio").selectExpr(f"max({RATE_GAP})").first()[0]
+
+    options = ("--lake", tmp_path / "lake", "--archive", archive)
+    run(*options, "catch-up")
+    run(*options, "consume", write_files(tmp_path / "staging", {"a.json": event_file("a", ALFA, 90)}), "--up-to", "bronze")
+    report = json.loads(run(*options, "upsert", "--by-event-time")[1])
+    assert (report["status"], report["atualizado"], report["criado"], gap()) == ("sucesso", 1, 0, 35)
+
+    run(*options, "build-silver", "--changed", "municipio:2024")
+    run(*options, "catch-up")
+    assert gap() == 10
+    run(*options, "replay")
+    assert gap() == 35
+
+
 def test_a_monitor_reads_the_staging_folder_by_itself(site):
     code, output = run(*site.options, "monitor", "deficit", site.staging)
     assert code == SUCCESS and "24.0" in output

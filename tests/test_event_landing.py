@@ -1,6 +1,8 @@
 """Staged JSON files on their way into Bronze, quarantine and Gold. The broken files are made up."""
 
 import json
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -9,37 +11,53 @@ from pyspark.errors import StreamingQueryException
 from cartilha import tables
 from cartilha.errors import LostCheckpointError
 from cartilha.plans import gold, silver
-from cartilha.sources.staging import staged_files
+from cartilha.sources.staging_area import BackfillArea, SenderFolder
 from cartilha.streaming.landing import REJECTED_FILES, EventLanding, EventValidation, StagingToGold
-from cartilha.streaming.upsert import RateUpsert
+from cartilha.streaming.upsert import REJECTED_EVENTS, RateUpsert
 from cartilha.tables import EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, RATE, RATE_GAP, YEAR
-from tests.builders import data_files, write_files
+from tests.builders import data_files, final_plan, table_frame, write_files
 from tests.comparison import assert_rows
-from tests.example import ALFA, BETA, DELTA, FIRST_EVENT, GAMA, STATELESS, event_file
+from tests.example import ALFA, BETA, DELTA, FIRST_EVENT, GAMA, STATELESS, event_file, minute
 
 
 @pytest.fixture
-def stage(spark, tmp_path):
-    """Put texts into the staging folder, one file each, and return the stream of all its files."""
-    folder = tmp_path / "staging"
-    folder.mkdir()
+def staging(tmp_path):
+    (tmp_path / "staging área").mkdir()
+    return tmp_path / "staging área"
+
+
+@pytest.fixture
+def stage(empty_lake, staging):
+    """Put texts into the staging folder, one file each, and return the folder as a staging area."""
 
     def add(*texts):
-        first = len(list(folder.iterdir()))
-        write_files(folder, {f"{number}.json": text for number, text in enumerate(texts, first)})
-        return staged_files(spark, str(folder))
+        first = len(list(staging.iterdir()))
+        write_files(staging, {f"{number}.json": text for number, text in enumerate(texts, first)})
+        return SenderFolder(empty_lake, str(staging))
 
     return add
 
 
+def records_in_files(lake):
+    files = Path(lake.root, "bronze", "eventos").rglob("part-*")
+    records = [json.loads(line) for file in files for line in file.read_text(encoding="utf-8").splitlines()]
+    return [(record["evento_id"], record[EVENT_RATE]) for record in records]
+
+
+def stop(*_):
+    raise InterruptedError("made-up stop")
+
+
 def test_fields_are_read_leniently_and_the_original_text_is_kept(empty_lake, stage):
     texts = [
         event_file("quoted", int(ALFA), "61.5", ano="2024", rede="3", origem={"ano": 1}),
         json.dumps({"evento_id": "sparse", "ano": 2025, "rede": "três", EVENT_TIME: "ontem"}, indent=2),
         event_file("", ALFA, 1),
         '{"evento_id": "cut',
+        event_file({}, ALFA, 1),
+        "",
     ]
-    counts = EventLanding(empty_lake).drain(stage(*texts))
+    counts = EventLanding(empty_lake).consume(stage(*texts))
 
     landed = empty_lake.event_log().read()
     assert_rows(
@@ -47,43 +65,78 @@ def test_fields_are_read_leniently_and_the_original_text_is_kept(empty_lake, sta
         [(2024, ALFA, 3, 61.5, FIRST_EVENT, texts[0]), (2025, None, None, None, None, texts[1])],
     )
     assert landed.dropna(subset=LOAD_STAMP).count() == 2
-    assert (counts["processed"], counts["failed"]) == (2, 2)
-    assert EventLanding(empty_lake).drain(stage()) == {}
+    assert (counts["processed"], counts["failed"]) == (2, 4) and counts["status"] == "concluido_com_falhas"
+    assert EventLanding(empty_lake).consume(stage()) == {"status": "sucesso"}
 
 
-def test_a_redelivery_replaces_the_earlier_record_in_the_files(empty_lake, stage, monkeypatch):
-    monkeypatch.setattr("cartilha.streaming.landing.BATCHES_PER_COMPACTION", 2)
+@pytest.mark.usefixtures("any_size")
+def test_a_redelivery_replaces_the_earlier_record_at_once_also_across_a_stop(empty_lake, stage, monkeypatch):
     job = EventLanding(empty_lake)
-    job.drain(stage(event_file("a", ALFA, 1), event_file("b", ALFA, 2), event_file("c", ALFA, 3, ano=2025)))
-    job.drain(stage(event_file("a", ALFA, 4), event_file("a", ALFA, 5), event_file("c", ALFA, 6, ano=2025)))
+    first = [("a", 1, 2024), ("b", 2, 2024), ("c", 3, 2025), ("a", 9, 2023)]
+    job.consume(stage(*(event_file(event_id, ALFA, rate, ano=year) for event_id, rate, year in first)))
+    untouched = data_files(f"{empty_lake.root}/bronze/eventos/ano=2023")
 
-    expected = [("a", 5), ("b", 2), ("c", 6)]
-    assert_rows(empty_lake.event_log().read().select("evento_id", EVENT_RATE), expected)
-    files = Path(empty_lake.root, "bronze").rglob("part-*")
-    records = [json.loads(line) for file in files for line in file.read_text(encoding="utf-8").splitlines()]
-    assert_rows([(record["evento_id"], record[EVENT_RATE]) for record in records], expected)
+    area, process = stage(event_file("a", ALFA, 4), event_file("a", ALFA, 5), event_file("c", ALFA, 6, ano=2025)), job.process
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+        patch.setattr(job, "process", lambda *batch: stop(process(*batch)))
+        job.consume(area)
+    counts = job.consume(area)
+
+    assert (counts["new"], counts["redelivered"]) == (0, 2)
+    assert_rows(records_in_files(empty_lake), [("a", 5), ("b", 2), ("c", 6), ("a", 9)])
+    assert data_files(f"{empty_lake.root}/bronze/eventos/ano=2023") == untouched
+    assert "Exchange" not in final_plan(empty_lake.event_log().read())
+
+
+def test_a_name_can_be_used_again_but_a_delivery_that_arrived_earlier_replaces_nothing(empty_lake, stage, staging):
+    job, file = EventLanding(empty_lake), staging / "0.json"
+    job.consume(stage(event_file("a", ALFA, 1)))
+    for rate, arrival in [(2, time.time()), (3, time.time() - 86_400)]:
+        file.write_text(event_file("a", ALFA, rate))
+        os.utime(file, (arrival, arrival))
+        assert job.consume(stage())["processed"] == 1
+        assert records_in_files(empty_lake) == [("a", 2)]
+
+
+def test_a_backfill_removes_its_files_only_once_their_events_are_stored(spark, empty_lake, monkeypatch):
+    def deliver(number):
+        file = {"id_objeto": number, "recebido_em": minute(number), "conteudo": event_file("a", ALFA, number)}
+        area.deliver(table_frame(spark, tables.STAGED_FILES, [file]))
+        assert area.waiting() == ["entrega-0.parquet"]
+
+    area, job = BackfillArea(empty_lake), EventLanding(empty_lake)
+    deliver(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+        patch.setattr(job, "process", stop)
+        job.consume(area)
+    assert area.waiting() and job.consume(area)["processed"] == 1
+    deliver(2)
+    job.consume(area)
+    assert area.waiting() == [] and records_in_files(empty_lake) == [("a", 2)]
 
 
-def test_a_running_stream_picks_up_files_as_they_arrive(empty_lake, stage):
-    query = EventLanding(empty_lake).start(stage(event_file("a", ALFA, 1)), interval="100 milliseconds")
+def test_a_running_stream_picks_up_files_as_they_are_taken_in(empty_lake, stage):
+    query = EventLanding(empty_lake).start(stage(event_file("a", ALFA, 1)).take_in(), interval="100 milliseconds")
     try:
         query.processAllAvailable()
-        stage(event_file("a", ALFA, 2))
+        stage(event_file("b", ALFA, 2)).take_in()
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(empty_lake.event_log().read().select("evento_id", EVENT_RATE), [("a", 2)])
+    assert_rows(records_in_files(empty_lake), [("a", 1), ("b", 2)])
 
 
 def test_a_stream_that_lost_its_checkpoint_refuses_to_overwrite_bronze(empty_lake, stage, monkeypatch):
-    EventLanding(empty_lake).drain(stage(event_file("a", ALFA, 1)))
+    assert EventLanding(empty_lake).consume(stage()) == {"status": "sucesso"}
+    EventLanding(empty_lake).consume(stage(event_file("a", ALFA, 1)))
     monkeypatch.setattr(EventLanding, "name", "another_checkpoint")
     with pytest.raises(LostCheckpointError):
-        EventLanding(empty_lake).drain(stage(event_file("b", ALFA, 2)))
+        EventLanding(empty_lake).consume(stage(event_file("b", ALFA, 2)))
 
 
 def test_each_bad_file_is_quarantined_for_the_first_reason_that_applies(lake, stage):
     bad = {
+        "": "json_invalido",
         f"[{event_file('array', ALFA, 1)}]": "json_invalido",
         event_file("no year", STATELESS, 1, ano=2024.5): "sem_chave",
         json.dumps({"evento_id": "sparse", "ano": 2024, MUNICIPALITY: STATELESS}): "campo_ausente",
@@ -94,33 +147,47 @@ def test_each_bad_file_is_quarantined_for_the_first_reason_that_applies(lake, st
         event_file("flag", ALFA, True): "taxa_invalida",
     }
     good = [event_file("null", ALFA, None), event_file("high", ALFA, 120, timestamp_evento="ontem")]
-    EventValidation(lake).drain(stage(*bad, *good))
+    EventValidation(lake).consume(stage(*bad, *good))
     assert_rows(lake.table(REJECTED_FILES).read().select("conteudo", "motivo"), bad.items())
 
 
-def test_landed_events_can_be_streamed_into_silver(lake, stage):
+def test_landed_events_can_be_streamed_into_silver_and_no_reject_is_doubled(lake, stage):
     silver.rebuild(lake, [tables.SILVER_MUNICIPAL_RESULTS]).raise_errors()
-    for texts in ([event_file("a", BETA, 1), event_file("b", DELTA, 2)], [event_file("a", BETA, 3)]):
-        EventLanding(lake).drain(stage(*texts))
-        lake.event_log().compact()
+    first = [event_file("a", BETA, 1), event_file("b", DELTA, 2), event_file("bad", STATELESS, 1)]
+    for texts in (first, [event_file("a", BETA, 3)]):
+        EventLanding(lake).consume(stage(*texts))
         RateUpsert(lake).drain(lake.event_log().stream())
+    assert_rows(lake.table(REJECTED_EVENTS).read().select("evento_id"), [("bad",)])
     streamed = lake.table(tables.SILVER_MUNICIPAL_RESULTS).read().where("origem_ultimo_valor = 'streaming'")
     assert_rows(streamed.select(YEAR, MUNICIPALITY, RATE), [(2024, BETA, 3), (2024, DELTA, 2)])
 
 
+def test_an_old_file_in_a_hidden_folder_reaches_gold_and_touches_only_its_state(lake, stage, staging):
+    silver.rebuild(lake, gold.silver_inputs(tables.GOLD_MUNICIPAL)).raise_errors()
+    gold.rebuild(lake, tables.GOLD_MUNICIPAL).raise_errors()
+    StagingToGold(lake).consume(stage(event_file("a", DELTA, 75)))
+    before = data_files(f"{lake.root}/gold")
+
+    write_files(staging, {"_backfill/old.json": event_file("old", ALFA, 90)})
+    os.utime(staging / "_backfill/old.json", (time.time() - 90 * 86_400,) * 2)
+    StagingToGold(lake).consume(stage())
+
+    gaps = lake.table(tables.GOLD_MUNICIPAL_GAPS).read([2024])
+    assert_rows(gaps.select(MUNICIPALITY, f"{RATE}_municipal"), [(ALFA, 90), (BETA, 80), (DELTA, 75)])
+    changed = before.items() ^ data_files(f"{lake.root}/gold").items()
+    assert {str(Path(path).parent) for path, _ in changed} == {f"{t.name}/ano=2024/uf=RO" for t in tables.GOLD_MUNICIPAL}
+
+
 def test_all_layers_catch_up_after_a_stop_between_silver_and_gold(lake, stage, monkeypatch):
     silver.rebuild(lake, gold.silver_inputs(tables.GOLD_MUNICIPAL)).raise_errors()
     gold.rebuild(lake, tables.GOLD_MUNICIPAL).raise_errors()
     other_year = {path: digest for path, digest in data_files(lake.root).items() if "ano=2023" in path}
     files = stage(event_file("a", ALFA, 90), event_file("b", DELTA, 75), event_file("c", BETA, None), "oops")
 
-    def stop(*_):
-        raise InterruptedError("made-up stop")
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
-        patch.setattr(gold, "refresh", stop)
-        StagingToGold(lake).drain(files)
-    StagingToGold(lake).drain(files)
+        patch.setattr(gold, "catch_up", stop)
+        StagingToGold(lake).consume(files)
+    StagingToGold(lake).consume(files)
 
     indicator, gaps = (lake.table(table).read([2024]) for table in tables.GOLD_MUNICIPAL)
     assert_rows(gaps.select(MUNICIPALITY, f"{RATE}_municipal", RATE_GAP), [(ALFA, 90, 35), (DELTA, 75, None)])

@@ -1,6 +1,10 @@
 """Streams of Bronze events, against applying the events one at a time."""
 
+import os
 import random
+import time
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +15,7 @@ from cartilha.plans import events, silver
 from cartilha.plans.events import Winner
 from cartilha.streaming.model_tracking import EVALUATIONS, ModelTracking
 from cartilha.streaming.monitors import ActionLog, IngestMonitor, LiveDeficit
-from cartilha.streaming.upsert import REJECTED_EVENTS, RateUpsert, ReloadingUpsert
+from cartilha.streaming.upsert import ACTIONS, REJECTED_EVENTS, RateUpsert, ReloadingUpsert
 from cartilha.tables import ARCHIVED_EVENTS, EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, ORIGIN, RATE, SCORE, YEAR
 from tests.builders import add_to_archive, data_files, table_frame
 from tests.comparison import assert_rows, rows_of
@@ -106,6 +110,28 @@ def test_batches_in_any_order_and_a_restart_give_the_same_table(lake, results, m
     assert lake.table(REJECTED_EVENTS).read().count() == sum(not key_of(delivery) for delivery in deliveries)
 
 
+def test_the_upsert_reports_the_same_actions_across_a_restart(lake, results, monkeypatch):
+    deliveries = sorted({arrival(delivery): delivery for delivery in random_events()}.values(), key=arrival)
+    before = rows_of(results.read().select(*SHOWN))
+    _, actions = one_at_a_time(before, deliveries)
+    job = RateUpsert(lake)
+    drain_with_a_stop(job, [*deliveries, deliveries[-1]], monkeypatch)
+
+    logged = lake.table(ACTIONS).read()
+    assert_rows(logged.select(LOAD_STAMP, "evento_id", "acao"), [(*key, action) for key, action in actions.items()])
+    assert results.read().count() - len(before) == list(actions.values()).count("criado")
+    resumed = Counter(row.acao for row in logged.where("lote >= 1").collect())
+    assert (job.counts["atualizado"], job.counts["criado"]) == (resumed["atualizado"], resumed["criado"])
+
+
+def test_a_file_of_any_age_is_read_after_a_restart(lake, results, archive):
+    drain(RateUpsert(lake), [event("a", BETA, 1, landed=1)])
+    add_to_archive(archive, ARCHIVED_EVENTS, [event("b", DELTA, 2, landed=2)])
+    os.utime(max(Path(archive, "eventos.parquet").iterdir()), (time.time() - 90 * 86_400,) * 2)
+    report = drain(RateUpsert(lake))
+    assert (report["status"], report["atualizado"], report["criado"]) == ("sucesso", 0, 1)
+
+
 def test_an_event_changes_all_grades_of_its_network_and_no_other_partition(lake, results):
     untouched = {path: digest for path, digest in data_files(results.path).items() if "ano=2024/uf=RO" not in path}
     unknown = [event("b", STATELESS, 1, landed=1), event("c", GAMA, 1, landed=1, network=9)]
@@ -157,6 +183,35 @@ def test_a_reload_erases_earlier_events_of_its_own_year_only(spark, lake):
     )
 
 
+def test_loads_and_the_events_of_one_batch_take_turns_and_every_bad_event_is_quarantined(lake, archive, monkeypatch):
+    add_to_archive(archive, tables.MUNICIPAL_RESULTS, load(RESULT, (2024, ALFA, 2, 3, 61, 741), stamp=minute(10)))
+    streamed_before_load, merge_load = [], silver.merge_load
+
+    def watched(*load_details):
+        streamed_before_load.append(lake.table(RESULTS).read(missing_ok=True).where(f"{ORIGIN} = 'streaming'").count())
+        return merge_load(*load_details)
+
+    monkeypatch.setattr(silver, "merge_load", watched)
+    early = [event("erased", DELTA, 1, landed=1), event("kept", BETA, 2, landed=2, year=2023), event("bad", None, 3, landed=3)]
+    report = drain(ReloadingUpsert(lake), [*early, event("later", GAMA, 4, landed=11)])
+
+    assert streamed_before_load == [0, 2] and (report["loads"], report["rejected"]) == (2, 1)
+    assert_rows(
+        lake.table(RESULTS).read().select(YEAR, MUNICIPALITY, RATE), [(2023, BETA, 2), (2024, ALFA, 61), (2024, GAMA, 4)]
+    )
+
+
+def test_the_model_tracker_and_the_action_log_read_no_unrelated_year(spark, lake, results):
+    tracking = ModelTracking(lake)
+    drain(tracking)
+    unrelated = table_frame(spark, tables.MUNICIPAL_RESULTS, load(RESULT, (2023, ALFA, 2, 3, 1, 1), stamp=minute(0)))
+    lake.snapshots.append(tables.MUNICIPAL_RESULTS, unrelated)
+    for file in Path(lake.root).glob("*/municipio/ano=2023/*/part-*"):
+        file.write_text("made-up damage that any read would trip over")
+    assert drain(tracking, [event("a", ALFA, 1, landed=1, year=2025)])["criado"] == 1
+    assert drain(ActionLog(lake))["deliveries"] == 1
+
+
 def test_each_new_key_is_created_by_its_first_arrival(lake, results, monkeypatch):
     deliveries, log = random_events(), ActionLog(lake)
     _, actions = one_at_a_time(rows_of(results.read().select(*SHOWN)), sorted(deliveries, key=arrival))

@@ -7,11 +7,14 @@ from pathlib import Path
 import pytest
 
 from cartilha import tables
-from cartilha.plans import delivery_checks, delivery_profile, ingest
+from cartilha.lake import Lake
+from cartilha.plans import delivery_checks, delivery_profile, ingest, new_columns
+from cartilha.plans.batch import run_batch
 from cartilha.runs import Status
 from cartilha.sources import landing
 from cartilha.sources.landing import NO_HEADER, TOO_WIDE, FolderDelivery, PackedDelivery
-from cartilha.tables import LOAD_STAMP, MUNICIPAL_RESULTS, MUNICIPALITY, RATE, YEAR
+from cartilha.sources.snapshots import OTHER_FIELDS, Snapshots
+from cartilha.tables import LOAD_STAMP, MUNICIPAL_RESULTS, MUNICIPALITY, NEW_COLUMNS, RATE, TARGET, YEAR
 from tests.builders import data_files, frame, settings, write_files
 from tests.comparison import assert_rows, rows_of
 
@@ -23,8 +26,9 @@ FILES = {
     "wide/municipio.csv": "ano,id_municipio\n2025,1\n2025,2,3\n",
     "empty/municipio.csv": "",
     "header/uf.csv": "\nano,sigla_uf\n",
-    "ibge_uf_map.csv": "ibge_code,uf\n11,RO\n12,NA\n",
+    "_sul/.novo/ibge_uf_map.csv": "ibge_code,uf\n11,RO\n12,NA\n",
     "plain/MUNICIPIO.CSV": "ano\n2025\n",
+    "plain/_NOTAS.CSV": "nota\n",
 }
 RECORDS = [
     (2025, "0110001", 3, 61.5),
@@ -73,7 +77,7 @@ def test_inventory_lists_found_extra_and_missing_files(delivery):
 
 def test_header_drift_names_what_differs(delivery):
     drift = {path: details for path, _, *details in rows_of(delivery_checks.header_drift(delivery))}
-    assert set(FILES) - set(drift) == {"empty/municipio.csv", "ibge_uf_map.csv", "plain/MUNICIPIO.CSV"}
+    assert set(FILES) - set(drift) == {path for path in FILES if path.endswith(("empty/municipio.csv", "map.csv", "CSV"))}
     lacking, extra, reordered = drift["extra/municipio.csv"]
     assert lacking.startswith("id_municipio,media_portugues,") and extra == "Nota.1" and not reordered
     assert drift["São João+1/municipio.csv"][1:] == ["", True]
@@ -116,9 +120,8 @@ def test_ingest_stores_good_records_and_sets_the_rest_aside(empty_lake, delivery
     )
 
     records = stored_records(empty_lake, MUNICIPAL_RESULTS)
-    (annotated,) = (record for record in records if record["Nota.1"])
-    assert annotated["Nota.1"] == "a, b"
-    assert json.loads(annotated[ingest.OTHER_FIELDS]) == [{"nome": YEAR, "valor": "1999"}]
+    (other_fields,) = (json.loads(record[OTHER_FIELDS]) for record in records if record[OTHER_FIELDS])
+    assert other_fields == [{"nome": "Nota.1", "valor": "a, b"}, {"nome": YEAR, "valor": "1999", "repetido": True}]
     assert len({record[LOAD_STAMP] for record in records}) == 1
 
 
@@ -130,12 +133,42 @@ def test_a_second_ingest_adds_snapshots_and_changes_no_older_one(spark, empty_la
     assert_rows(empty_lake.bronze.newest(tables.STATE_RESULTS).select(YEAR, "sigla_uf"), [(2024, "RO"), (2025, "SP")])
 
 
-def test_no_field_is_lost_however_many_unknown_columns_there_are(spark, empty_lake):
-    fields = {f"c{number}": str(number) for number in range(ingest.MAX_UNKNOWN_COLUMNS + 30)} | {"ANO": "x", "": "y"}
+def test_the_audit_claims_no_rows_of_a_write_that_failed(spark, empty_lake, monkeypatch):
+    def append(snapshots, table, rows, store=Snapshots.append):
+        if table is tables.STATE_RESULTS:
+            raise OSError("made-up failure")
+        store(snapshots, table, rows)
+
+    monkeypatch.setattr(Snapshots, "append", append)
+    ingest.ingest(empty_lake, packed(spark, dict.fromkeys(["uf.csv", "municipio.csv"], "ano\n2025")))
+    audit = empty_lake.table(ingest.INGEST_AUDIT).read().where("status != 'ausente'").drop("snapshot")
+    assert_rows(audit, [("municipio", 2025, "gravado", 1), ("uf", None, "falha", 0)])
+
+
+@pytest.mark.parametrize("count", [1, 300])
+def test_unknown_columns_are_stored_and_read_back_alike_however_many_there_are(spark, empty_lake, count):
+    fields = {f"c{number}": str(number) for number in range(count)} | {"ANO": "x", "": "y", "snapshot": " z"}
     ingest.ingest(empty_lake, packed(spark, {"uf.csv": f"ano,{','.join(fields)}\n2025,{','.join(fields.values())}"}))
     (record,) = stored_records(empty_lake, tables.STATE_RESULTS)
-    others = {field["nome"]: field["valor"] for field in json.loads(record[ingest.OTHER_FIELDS])}
-    assert fields.items() <= (record | others).items()
+    assert {field["nome"]: field["valor"] for field in json.loads(record[OTHER_FIELDS])} == fields
+    assert Lake(spark, empty_lake.root, keep_new_columns=True).bronze.newest(tables.STATE_RESULTS).first()[NEW_COLUMNS] == fields
+    assert NEW_COLUMNS not in empty_lake.bronze.newest(tables.STATE_RESULTS).columns
+
+
+def test_new_columns_reach_gold_where_a_new_target_year_supplies_the_target(spark, tmp_path, archive):
+    lake = Lake(spark, str(tmp_path / "lake"), archive, keep_new_columns=True)
+    text = f"ano,sigla_uf,fonte,{TARGET}_2031,fonte\n2031,RO,censo,88.5,second\n2032,RO,NA,1,second"
+    for summary in run_batch(lake, packed(spark, {"meta_alfabetizacao_uf.csv": text})).values():
+        summary.raise_errors()
+    names = ["fonte", f"{TARGET}_2031"]
+    in_silver, in_gold = (
+        new_columns.widened(lake.table(table).read().where("sigla_uf = 'RO'"), names)
+        for table in (tables.SILVER_STATE_TARGETS, tables.GOLD_STATE_INDICATOR)
+    )
+    assert_rows(in_silver.select(YEAR, *names), [(2024, None, None), (2031, "censo", "88.5"), (2032, None, "1")])
+    assert_rows(
+        in_gold.select(YEAR, TARGET, *names), [(2024, 65, None, None), (2031, 88.5, "censo", None), (2032, *[None] * 3)]
+    )
 
 
 @pytest.mark.usefixtures("any_size")

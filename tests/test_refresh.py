@@ -5,13 +5,15 @@ import pytest
 from cartilha import tables
 from cartilha.errors import RunFailedError
 from cartilha.lake import Lake
-from cartilha.plans import gold, silver
+from cartilha.plans import events, gold, silver
 from cartilha.plans.batch import run_catch_up
+from cartilha.queries import layers
 from cartilha.runs import Outcome, Status
-from cartilha.tables import MUNICIPALITY, RATE, UPDATED_AT, YEAR
-from tests.builders import data_files, table_frame
+from cartilha.sources.stored_table import StoredTable
+from cartilha.tables import MUNICIPALITY, RATE, RATE_GAP, UPDATED_AT, YEAR
+from tests.builders import add_to_archive, data_files, table_frame
 from tests.comparison import assert_rows
-from tests.example import ALFA, DELTA, RELOADED, RESULT, TARGETS, load
+from tests.example import ALFA, BETA, DELTA, LOADED, RELOADED, RESULT, TARGETS, event, load, minute
 
 
 def deliver(lake, table, columns, *rows):
@@ -68,6 +70,65 @@ def test_catching_up_builds_what_is_missing_and_then_only_what_is_stale(lake):
     assert runs["gold"].written == {("indicador_vs_meta_uf", 2024): 1}
 
 
+@pytest.fixture
+def built(lake):
+    for summary in run_catch_up(lake).values():
+        summary.raise_errors()
+    return lake
+
+
+def merge_event(lake, rate):
+    arrived = table_frame(lake.spark, tables.ARCHIVED_EVENTS, [event("a", ALFA, rate, landed=1)])
+    events.merge(lake, events.resolve(arrived, lake.bronze))
+
+
+def gap_of_alfa(lake):
+    return lake.table(tables.GOLD_MUNICIPAL_GAPS).read([2024]).where(f"{MUNICIPALITY} = '{ALFA}'").first()[RATE_GAP]
+
+
+def stop_in_mid_swap(stored, *_, **__):
+    stored.spark.range(0).write.parquet(f"{stored.path}/ano=2024/uf=RO", mode="overwrite")
+    raise InterruptedError("made-up stop")
+
+
+def test_gold_catches_up_with_loads_and_events_that_reached_only_silver(built, monkeypatch):
+    deliver(built, tables.STATE_TARGETS, (YEAR, RATE), (2024, 61))
+    silver.refresh(built, [("meta_alfabetizacao_uf", 2024)]).raise_errors()
+    merge_event(built, 90)
+
+    with monkeypatch.context() as patch:
+        broken = gold.RECIPES[tables.GOLD_STATE_INDICATOR]._replace(build=lambda *_: 1 / 0)
+        patch.setitem(gold.RECIPES, tables.GOLD_STATE_INDICATOR, broken)
+        run = run_catch_up(built)["gold"]
+    assert [(item.table, item.year) for item in run.failures] == [("indicador_vs_meta_uf", 2024)]
+    assert set(run.written) == {(table.name, 2024) for table in tables.GOLD_MUNICIPAL} and gap_of_alfa(built) == 35
+
+    assert gold.catch_up(built).written == {("indicador_vs_meta_uf", 2024): 1}
+    assert gold.catch_up(built).outcomes == []
+
+
+def test_gold_is_not_built_over_a_half_swapped_upsert_until_catching_up_finishes_it(built, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_publish", stop_in_mid_swap)
+        merge_event(built, 90)
+    with pytest.raises(RunFailedError, match="being rewritten"):
+        gold.rebuild(built, [tables.GOLD_MUNICIPAL_GAPS]).raise_errors()
+    assert gap_of_alfa(built) == 10
+    assert run_catch_up(built)["gold"].status == "sucesso" and gap_of_alfa(built) == 35
+
+
+def test_gold_is_not_built_over_a_half_replaced_year_until_catching_up_redoes_it(built, monkeypatch):
+    publish = StoredTable._publish
+    with monkeypatch.context() as patch:
+        patch.setattr(
+            StoredTable, "_publish", lambda *call: (stop_in_mid_swap if call[0].table.layer == "silver" else publish)(*call)
+        )
+        assert silver.refresh(built, [("municipio", 2024)]).failures
+    with pytest.raises(RunFailedError, match="not finished replacing"):
+        gold.catch_up(built).raise_errors()
+    assert run_catch_up(built)["silver"].written == {("municipio", 2024): 6} and gap_of_alfa(built) == 10
+
+
 def test_a_change_without_a_year_stands_for_all_years(lake):
     change = [("meta_alfabetizacao_brasil", None)]
     silver.refresh(lake, change).raise_errors()
@@ -105,3 +166,36 @@ def test_later_loads_never_change_the_past(lake):
     deliver(lake, tables.STATE_PREFIXES, ("ibge_code", "uf"), (11, "AC"))
     assert_rows(indicator(lake.bronze.as_of(RELOADED)), then)
     assert_rows(indicator(lake.bronze).select(YEAR, "uf", RATE), [(2023, "AC", 58), (2024, "AC", 1), (2025, "AC", 2)])
+
+
+def test_every_national_load_is_merged_in_turn_and_replaces_its_stored_years(spark, archive, monkeypatch):
+    add_to_archive(archive, tables.NATIONAL_TARGETS, load((YEAR, RATE), (2024, 61), (2025, 66), stamp=RELOADED))
+    stored_after_each, merge_load = [], silver.merge_load
+
+    def watched(lake, *load_details):
+        summary = merge_load(lake, *load_details)
+        stored_after_each.append(dict(lake.table(tables.SILVER_NATIONAL_TARGETS).read().select(YEAR, RATE).collect()))
+        return summary
+
+    monkeypatch.setattr(silver, "merge_load", watched)
+    layers.silver_national_targets(spark, archive)
+    assert stored_after_each == [{2023: 56, 2024: 59}, {2023: 56, 2024: 61, 2025: 66}]
+
+
+def test_the_rate_history_starts_a_period_only_where_something_changed(spark, archive):
+    reload = load(RESULT, (2024, ALFA, 2, 3, 70, 1), (2024, ALFA, 2, 2, 55, 1), stamp=minute(200))
+    add_to_archive(archive, tables.MUNICIPAL_RESULTS, reload)
+    sent = [event("a", ALFA, 90, landed=1), event("a", ALFA, 90, landed=100), event("b", BETA, None, landed=200)]
+    add_to_archive(archive, tables.ARCHIVED_EVENTS, [*sent, event("c", DELTA, 5, landed=2)])
+    assert_rows(
+        layers.silver_rate_history(spark, archive).where("ano = 2024 AND rede IN ('Municipal', 'Estadual')").drop(YEAR),
+        [
+            (ALFA, "Estadual", LOADED, None, 55, "batch"),
+            (ALFA, "Municipal", LOADED, minute(1), 70, "batch"),
+            (ALFA, "Municipal", minute(1), minute(200), 90, "streaming"),
+            (ALFA, "Municipal", minute(200), None, 70, "batch"),
+            (BETA, "Municipal", LOADED, minute(200), 80, "batch"),
+            (BETA, "Municipal", minute(200), None, None, "streaming"),
+            (DELTA, "Municipal", minute(2), minute(200), 5, "streaming"),
+        ],
+    )

@@ -73,6 +73,14 @@ def test_a_hot_key_is_split_over_tasks_in_an_upsert(skewed, names):
     assert largest_task(upsert(skewed, updates, [MUNICIPALITY], ["version"], ["version"])) < ROWS / 10
 
 
+def test_an_upsert_shuffles_the_table_once_and_finds_its_inserts_from_the_keys_alone(spark, skewed, names):
+    rows, updates = materialize(skewed), names.selectExpr(f"codigo_municipio AS {MUNICIPALITY}", "1 AS version")
+    plan = final_plan(upsert(rows, updates, [MUNICIPALITY], ["version"], ["version"]))
+    # One whole scan is for the rows of the hot key, which stay in place, and one for all others.
+    assert sorted("payload" in line for line in plan.splitlines() if "FileScan" in line) == [False, True, True]
+    assert len(re.findall("SortMergeJoin.*LeftOuter", plan)) == 1
+
+
 def test_a_hot_key_shrinks_before_the_shuffle_that_picks_its_last_row(skewed):
     plan = final_plan(last_per_key(skewed, [MUNICIPALITY], ["payload"]))
     assert "Window" not in plan and "partial_max" in plan.partition("Exchange")[2]

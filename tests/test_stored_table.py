@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cartilha.errors import MissingTableError
+from cartilha.errors import MissingTableError, UnfinishedWriteError
 from cartilha.sources.stored_table import StoredTable
 from cartilha.tables import Table
 from tests.builders import data_files, frame
@@ -57,6 +57,16 @@ def test_a_year_can_be_replaced_by_nothing(spark, stored):
     assert_rows(stored.read(), ROWS[:1])
 
 
+def test_an_emptied_partition_is_left_alone_until_it_has_had_rows_again(spark, stored):
+    stored.replace_years(BY_STATE.empty(spark), [2023])
+    emptied = data_files(stored.path)
+    stored.replace_years(BY_STATE.empty(spark), [2023])
+    assert data_files(stored.path) == emptied
+    stored.write(frame(spark, BY_STATE.ddl, ROWS[:1]))
+    stored.replace_years(BY_STATE.empty(spark), [2023])
+    assert_rows(stored.read(), ROWS[1:])
+
+
 def test_any_text_survives_as_a_partition_value(spark, empty_lake):
     rows = [(-1, state, 1) for state in ["", "01", "a/b=c", "100%", "S P", "a+b", "null"]]
     table = empty_lake.table(BY_STATE)
@@ -92,6 +102,8 @@ def test_a_rewrite_that_stopped_during_the_swap_is_finished_once(spark, stored,
         patch.setattr(StoredTable, "_publish", lose_a_partition_and_stop)
         stored.rewrite([(2024, "RO"), (2024, "SP")], doubled)
 
+    with pytest.raises(UnfinishedWriteError):
+        stored.read()
     stored.rewrite([(2024, "SP")], doubled)
     stored.recover()
     assert_rows(stored.read(), [ROWS[0], (2024, "RO", 4), (2024, "SP", 12)])
