@@ -20,13 +20,23 @@ from cartilha.llm.pii.labelers import Proposer
 from cartilha.operators.ranking import top_per_group
 from cartilha.runtime.scratch import materialized
 
-# What is believed before any corpus is seen: a proposal is probably wrong, one vote does not change that, two do.
-PRIOR_LOG_ODDS = -1.8
-PRIOR_RELIABILITY = 0.8
-PRIOR_VOTES = 20
+# What is believed before any corpus is seen, with the weight of this many mentions: how often a labeler speaks up
+# where it would be right and where it would be wrong, and the log odds of a mention without votes. By these, one
+# vote is not enough and two are.
+PRIOR_MENTIONS = 20
+PRIOR_HIT_RATE = 0.55
+PRIOR_ERROR_RATE = 0.08
+PRIOR_SILENT_LOG_ODDS = -3.7
 
-# A labeler is taken to beat chance, and never to be certain.
-RELIABILITY_RANGE = (0.6, 0.97)
+# No labeler decides alone: its vote leaves the log odds at least this far below even.
+CORROBORATION = 0.7
+
+# Nor does any count for nothing. A few labelers can't pin all rates down, so the estimates are kept within reason.
+MIN_VOTE_WEIGHT = 1.2
+SILENT_LOG_ODDS_RANGE = (-4.5, -3.0)
+
+# The most that a mention's traits can add to its log odds or take from them.
+MAX_TRAIT_EFFECT = 1.5
 
 # Each classifier is fitted on at most this many distinct mentions. The reliabilities come from all mentions.
 TRAINING_MENTIONS = 5_000
@@ -47,21 +57,63 @@ def traits(mention: Column) -> list[Column]:
     return [F.pmod(F.hash(F.lit(slot), trait), TRAIT_BUCKETS) for slot, trait in enumerate([before, after, shape])]
 
 
+@dataclass(frozen=True)
+class LabelModel:
+    """Labelers as independent witnesses. ``sides`` has 1 for each that votes for and -1 for each that votes against.
+
+    A labeler votes at its hit rate on mentions where it is right, and at its error rate on the others. ``share``
+    is that of personal data among all mentions.
+    """
+
+    sides: np.ndarray
+    share: float
+    hit_rates: np.ndarray
+    error_rates: np.ndarray
+
+    @classmethod
+    def fit(cls, sides: np.ndarray, patterns: np.ndarray, counts: np.ndarray) -> "LabelModel":
+        """Expectation-maximisation, from how often each pattern of votes (row) occurs."""
+        silence = np.log((1 - PRIOR_HIT_RATE) / (1 - PRIOR_ERROR_RATE))
+        prior_share = sigmoid(PRIOR_SILENT_LOG_ODDS - sides.sum() * silence)
+        model = cls(sides, prior_share, np.full(len(sides), PRIOR_HIT_RATE), np.full(len(sides), PRIOR_ERROR_RATE))
+
+        def rate(among: np.ndarray, prior: float) -> np.ndarray:
+            return (counts @ (among * np.abs(patterns)) + PRIOR_MENTIONS * prior) / (counts @ among + PRIOR_MENTIONS)
+
+        for _ in range(300):
+            personal = sigmoid(model.silent_log_odds + patterns @ model.reliabilities)
+            is_right = np.where(sides > 0, personal[:, None], 1 - personal[:, None])
+            share = (counts @ personal + PRIOR_MENTIONS * prior_share) / (counts.sum() + PRIOR_MENTIONS)
+            model = cls(sides, share, rate(is_right, PRIOR_HIT_RATE), rate(1 - is_right, PRIOR_ERROR_RATE))
+        return model
+
+    @property
+    def reliabilities(self) -> np.ndarray:
+        """How far each labeler's vote, as against its silence, moves the log odds to its side."""
+        return _log_odds(self.hit_rates) - _log_odds(self.error_rates)
+
+    @property
+    def silent_log_odds(self) -> float:
+        """The log odds of a mention on which all labelers abstain."""
+        return _log_odds(self.share) + self.sides @ np.log((1 - self.hit_rates) / (1 - self.error_rates))
+
+
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A logistic model for the mentions of one proposer, and the reliability found for each labeler."""
+    """A logistic model over the votes on a proposer's mentions, by labeler, and their traits, by bucket."""
 
     proposer: Proposer
-    reliabilities: dict[str, float]
     bias: float
-    vote_weights: list[float]
+    vote_weights: dict[str, float]
     trait_weights: list[float]
 
     def log_odds(self, mention: Column) -> Column:
         """Positive for personal data."""
         by_bucket = nested_literal(self.trait_weights, "array<double>")
-        terms = [weight * vote for weight, vote in zip(self.vote_weights, votes(self.proposer, mention))]
-        return reduce(operator.add, terms + [by_bucket[bucket] for bucket in traits(mention)]) + self.bias
+        of_traits = reduce(operator.add, (by_bucket[bucket] for bucket in traits(mention)))
+        of_votes = (weight * vote for weight, vote in zip(self.vote_weights.values(), votes(self.proposer, mention)))
+        limited = F.least(F.greatest(of_traits, F.lit(-MAX_TRAIT_EFFECT)), F.lit(MAX_TRAIT_EFFECT))
+        return reduce(operator.add, of_votes) + limited + self.bias
 
 
 def learn(proposals: DataFrame, proposers: Sequence[Proposer], training_mentions: int) -> list[SpanClassifier]:
@@ -75,54 +127,35 @@ def learn(proposals: DataFrame, proposers: Sequence[Proposer], training_mentions
 
     def classifier(proposer: Proposer) -> SpanClassifier:
         own = sorted(row for row in patterns if row.kind == proposer.kind)
-        reliabilities = estimate_reliabilities(_votes(own, proposer), np.array([row.mentions for row in own]))
-        return _train(proposer, reliabilities, sorted(row for row in sample if row.kind == proposer.kind))
+        sides = np.array([labeler.side for labeler in proposer.labelers])
+        model = LabelModel.fit(sides, _votes(own, proposer), np.array([row.mentions for row in own]))
+        return _train(proposer, model, sorted(row for row in sample if row.kind == proposer.kind))
 
     return [classifier(proposer) for proposer in proposers]
 
 
-def estimate_reliabilities(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler (column) is right when it votes, from how often each pattern of votes (row) occurs."""
-    reliabilities = np.full(patterns.shape[1], PRIOR_RELIABILITY)
-    for _ in range(200):
-        personal = _posterior(patterns, reliabilities)[:, None]
-        right = counts @ ((patterns > 0) * personal + (patterns < 0) * (1 - personal))
-        observed = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ np.abs(patterns) + PRIOR_VOTES)
-        reliabilities = observed.clip(*RELIABILITY_RANGE)
-    return reliabilities
-
-
-def _posterior(patterns: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    return sigmoid(PRIOR_LOG_ODDS + patterns @ _log_odds(reliabilities))
-
-
-def _train(proposer: Proposer, reliabilities: np.ndarray, sample: list[Row]) -> SpanClassifier:
-    """Each mention counts as its likelier label, by as much as that is sure.
+def _train(proposer: Proposer, model: LabelModel, sample: list[Row]) -> SpanClassifier:
+    """Take the votes' weights from the label model, and fit the traits' to the labels that these give.
 
-    The weights start at those of the votes alone and are drawn back to them, so a kind that the corpus lacks is
-    judged by the prior.
+    The traits are fitted without the votes beside them, which would leave them nothing to explain.
     """
-    cast = _votes(sample, proposer)
-    seen = np.zeros((len(sample), TRAIT_BUCKETS))
-    for counts, row in zip(seen, sample):
-        np.add.at(counts, row.traits, 1)
-    features = np.hstack([np.ones((len(sample), 1)), cast, seen])
-    personal = _posterior(cast, reliabilities)
-    sureness = np.abs(2 * personal - 1)
-
-    start = np.concatenate([[PRIOR_LOG_ODDS], _log_odds(reliabilities), np.zeros(TRAIT_BUCKETS)])
-    # The votes' weights already reflect all mentions. Most proposals are wrong, and would else drag the bias down.
-    pull = np.concatenate([np.full(1 + cast.shape[1], 2 + sureness.sum()), np.full(TRAIT_BUCKETS, 2.0)])
-    pull[-TRAIT_BUCKETS:] += 0.25 * sureness @ seen
-    safe_step = 1 / (0.25 * (sureness * np.abs(features).sum(axis=1)) @ np.abs(features) + pull)
-    weights = start.copy()
-    for _ in range(60):
-        errors = sureness * (sigmoid(features @ weights) - (personal > 0.5))
-        weights -= safe_step * (errors @ features + pull * (weights - start))
-
-    by_name = {labeler.name: float(value) for labeler, value in zip(proposer.labelers, reliabilities)}
-    bias, vote_weights, trait_weights = np.split(weights, [1, -TRAIT_BUCKETS])
-    return SpanClassifier(proposer, by_name, bias.item(), vote_weights.tolist(), trait_weights.round(4).tolist())
+    bias = np.clip(model.silent_log_odds, *SILENT_LOG_ODDS_RANGE)
+    # What the bias was lowered by goes to the votes, so that a mention with two of them keeps its log odds.
+    made_up_for = max(model.silent_log_odds - bias, 0) / 2
+    vote_weights = (model.reliabilities + made_up_for).clip(MIN_VOTE_WEIGHT, -bias - CORROBORATION)
+    labels = sigmoid(bias + _votes(sample, proposer) @ vote_weights)
+    usual = _log_odds((labels.sum() + 0.5) / (len(labels) + 1))
+
+    buckets = np.array([bucket for row in sample for bucket in row.traits], int)
+    owners = np.repeat(np.arange(len(sample)), [len(row.traits) for row in sample])
+    weights, ridge = np.zeros(TRAIT_BUCKETS), 2.0
+    safe_steps = 1 / (np.bincount(buckets, minlength=TRAIT_BUCKETS) + ridge)
+    for _ in range(100):
+        errors = sigmoid(usual + np.bincount(owners, weights[buckets])) - labels
+        weights -= safe_steps * (np.bincount(buckets, errors[owners], TRAIT_BUCKETS) + ridge * weights)
+
+    by_name = {labeler.name: weight for labeler, weight in zip(proposer.labelers, vote_weights.tolist())}
+    return SpanClassifier(proposer, float(bias), by_name, weights.round(4).tolist())
 
 
 def _votes(rows: list[Row], proposer: Proposer) -> np.ndarray:
