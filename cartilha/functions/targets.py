@@ -18,7 +18,8 @@ def own_year_target() -> Column:
 def added_year_target() -> Column:
     """Like ``own_year_target``, among the new columns that a delivery added."""
     name = F.concat(F.lit(f"{TARGET}_"), F.col(YEAR).cast("string"))
-    return F.when(F.isnotnull(NEW_COLUMNS) & name.rlike(_TARGET_COLUMN), decimal_number(F.try_element_at(NEW_COLUMNS, name)))
+    may_have_one = F.isnotnull(NEW_COLUMNS) & name.rlike(_TARGET_COLUMN)
+    return F.when(may_have_one, decimal_number(F.try_element_at(NEW_COLUMNS, name)))
 
 
 def without_added_targets() -> Column:

@@ -81,7 +81,8 @@ def winning_updates(resolved: DataFrame, bronze: Bronze, winner: Winner = Winner
     candidates = resolved.where("motivo IS NULL").selectExpr(
         *UPSERT_KEY, "uf", "rede_codigo", *(f"{source} AS {name}" for name, source in _ASSIGNMENTS.items())
     )
-    winners = last_per_key(candidates, UPSERT_KEY, winner.value, primeira_chegada=F.min(F.struct(*Winner.LAST_ARRIVAL.value)))
+    first_arrival = F.min(F.struct(*Winner.LAST_ARRIVAL.value))
+    winners = last_per_key(candidates, UPSERT_KEY, winner.value, primeira_chegada=first_arrival)
     return with_name(winners.withColumn(ORIGIN, F.lit(tables.STREAM_ORIGIN)), bronze.newest(tables.MUNICIPALITY_NAMES))
 
 
@@ -158,4 +159,5 @@ def _actions(resolved: DataFrame, inserts: DataFrame) -> DataFrame:
         .when(F.struct(*_ARRIVAL) == F.col("primeira_chegada"), Action.CREATED)
         .otherwise(Action.UPDATED)
     )
-    return lookup_join(deliveries, inserts.select(*UPSERT_KEY, "primeira_chegada"), UPSERT_KEY).withColumn("acao", action)
+    new_keys = inserts.select(*UPSERT_KEY, "primeira_chegada")
+    return lookup_join(deliveries, new_keys, UPSERT_KEY).withColumn("acao", action)

@@ -18,7 +18,8 @@ CARRIERS = tuple(table for table in (*SILVER, *GOLD) if NEW_COLUMNS in table.col
 
 def widened(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows with the named new columns as columns of their own, null in the rows that lack them."""
-    return rows.select("*", *(F.try_element_at(NEW_COLUMNS, F.lit(name)).alias(name) for name in names)).drop(NEW_COLUMNS)
+    columns = (F.try_element_at(NEW_COLUMNS, F.lit(name)).alias(name) for name in names)
+    return rows.select("*", *columns).drop(NEW_COLUMNS)
 
 
 def new_values(lake: Lake, which: Iterable[Table] = CARRIERS) -> DataFrame:

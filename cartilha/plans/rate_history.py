@@ -48,7 +48,9 @@ def derive(lake: Lake) -> DataFrame:
     dictionary, state_prefixes = bronze.newest_of([tables.DICTIONARY, tables.STATE_PREFIXES]).values()
     loads = bronze.history(tables.MUNICIPAL_RESULTS)
     results = decode(in_known_states(loads, state_prefixes), dictionary, tables.MUNICIPAL_RESULTS, ("rede",))
-    loaded = results.dropna(subset="rede").select(*UPSERT_KEY, LOAD_STAMP, RATE, F.lit(tables.BATCH_ORIGIN).alias(ORIGIN))
+    loaded = results.dropna(subset="rede").select(
+        *UPSERT_KEY, LOAD_STAMP, RATE, F.lit(tables.BATCH_ORIGIN).alias(ORIGIN)
+    )
     streamed = (
         events.resolve(lake.deliveries(), bronze)
         .where("motivo IS NULL")
@@ -60,7 +62,8 @@ def derive(lake: Lake) -> DataFrame:
     reloads = loads.groupBy(YEAR).agg(F.collect_set(LOAD_STAMP).alias("reloads"))
     next_load = F.array_min(F.filter("reloads", lambda stamp: stamp > F.col(LOAD_STAMP)))
     effects = F.array(
-        _effect(F.col(LOAD_STAMP), F.col(ORIGIN), F.col(RATE)), _effect(next_load, F.lit(_ABSENT), F.lit(None).cast("double"))
+        _effect(F.col(LOAD_STAMP), F.col(ORIGIN), F.col(RATE)),
+        _effect(next_load, F.lit(_ABSENT), F.lit(None).cast("double")),
     )
     points = (
         lookup_join(stack([loaded, streamed]), reloads, [YEAR])

@@ -141,7 +141,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change Silver by later loads and by events, let Gold find its stale years itself, and compare before and after."""
+    """Change Silver by loads and events, let Gold find its stale years itself, and compare before and after."""
     lake = Lake.scratch(spark, data_dir)
     silver.rebuild(lake.as_of(LAST_BUILD, tables.YEARLY_SOURCES)).raise_errors()
     gold.rebuild(lake).raise_errors()

@@ -32,7 +32,7 @@ def pupil_published_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def pupil_score_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the variance of scores lies between states, municipalities, networks and schools, and within schools."""
+    """The variance of scores between states, municipalities, networks and schools, and within schools."""
     return pupils.score_inequality(*newest(spark, data_dir, PUPILS, tables.STATE_PREFIXES).values())
 
 

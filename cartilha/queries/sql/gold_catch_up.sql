@@ -9,7 +9,8 @@ before AS (
 ),
 -- Of the five tables, events change the values of the municipal gaps alone.
 streamed_gaps AS (
-  SELECT ano, avg(taxa_alfabetizacao) FILTER (rede = 'Municipal') - avg(taxa_alfabetizacao) FILTER (rede = 'Estadual') AS gap
+  SELECT ano,
+    avg(taxa_alfabetizacao) FILTER (rede = 'Municipal') - avg(taxa_alfabetizacao) FILTER (rede = 'Estadual') AS gap
   FROM silver_stream_upsert
   WHERE rede IN ('Municipal', 'Estadual', 'Pública (Estadual e Municipal)')
   GROUP BY ano, id_municipio

@@ -1,6 +1,7 @@
 WITH delivered AS (
   SELECT tabela, whole['ano'] AS ano,
-    CASE WHEN 'id_municipio' IN colunas THEN txt['id_municipio'] WHEN 'sigla_uf' IN colunas THEN txt['sigla_uf'] END AS entidade,
+    CASE WHEN 'id_municipio' IN colunas THEN txt['id_municipio'] WHEN 'sigla_uf' IN colunas THEN txt['sigla_uf'] END
+      AS entidade,
     num['taxa_alfabetizacao'] AS taxa_alfabetizacao,
     CASE WHEN ano // 100 = 20 THEN num['meta_alfabetizacao_' || ano] END AS target,
     [cell FOR cell IN map_entries(txt)
@@ -21,8 +22,8 @@ prefixes AS (
 ),
 sources AS (SELECT *, left(entidade, 2) IN (FROM prefixes) AS has_state FROM (FROM delivered UNION ALL FROM archived)),
 indicators(tabela, indicator) AS (
-  VALUES ('meta_alfabetizacao_municipio', 'indicador_vs_meta_municipal'), ('meta_alfabetizacao_uf', 'indicador_vs_meta_uf'),
-    ('meta_alfabetizacao_brasil', 'indicador_vs_meta_brasil')
+  VALUES ('meta_alfabetizacao_municipio', 'indicador_vs_meta_municipal'),
+    ('meta_alfabetizacao_uf', 'indicador_vs_meta_uf'), ('meta_alfabetizacao_brasil', 'indicador_vs_meta_brasil')
 ),
 stored AS (
   SELECT tabela, ano, entidade, taxa_alfabetizacao, NULL::DOUBLE AS meta_alfabetizacao, added

@@ -1,5 +1,6 @@
 WITH deliveries AS (
-  SELECT DISTINCT *, timezone('UTC', data_ingestao_datalake) AS landed, year(landed) || '-Q' || quarter(landed) AS trimestre
+  SELECT DISTINCT *, timezone('UTC', data_ingestao_datalake) AS landed,
+    year(landed) || '-Q' || quarter(landed) AS trimestre
   FROM stream_enrich JOIN upsert_actions USING (evento_id, data_ingestao_datalake)
 ),
 runs AS (

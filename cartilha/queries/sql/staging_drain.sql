@@ -4,7 +4,9 @@ WITH files AS (
   FROM staged_events
 ),
 drains AS (
-  SELECT mes, count(*) FILTER (accepted) AS processados, count(*) FILTER (NOT accepted) AS falhas FROM files GROUP BY mes
+  SELECT mes, count(*) FILTER (accepted) AS processados, count(*) FILTER (NOT accepted) AS falhas
+  FROM files
+  GROUP BY mes
 ),
 stored AS (
   SELECT d.mes, min(f.mes) AS first_month, max(f.mes) AS last_month,

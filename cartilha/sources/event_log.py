@@ -70,7 +70,8 @@ class EventLog:
         arrived = last_arrivals(deliveries, "arrived")
         held = last_arrivals(lookup_join(history, arrived.select(*EVENT_KEY), EVENT_KEY, "left_semi"), "held")
         with materialized(arrived.join(held, EVENT_KEY, "left")) as events:
-            replacing, too_late = (events.where(test).select(*EVENT_KEY) for test in ("arrived > held", "arrived < held"))
+            replacing = events.where("arrived > held").select(*EVENT_KEY)
+            too_late = events.where("arrived < held").select(*EVENT_KEY)
             current = lookup_join(last_per_key(deliveries, EVENT_KEY, ARRIVAL), too_late, EVENT_KEY, "left_anti")
             new, redelivered, folders = events.selectExpr(
                 "count_if(held IS NULL)",

@@ -84,7 +84,9 @@ class PackedDelivery(Delivery):
     def filed_by_table(self) -> Iterator[Delivery]:
         """Headers and widths are checked once, as the texts are filed."""
         wanted = is_file_of(SOURCES) & F.isnull("erro")
-        texts = self._texts.withColumns({"texto": F.when(wanted, F.col("texto")), "pasta": F.when(wanted, F.col("arquivo"))})
+        texts = self._texts.withColumns(
+            {"texto": F.when(wanted, F.col("texto")), "pasta": F.when(wanted, F.col("arquivo"))}
+        )
         with materialized(texts, ["pasta"]) as stored:
             filed = copy.copy(self)
             filed._texts = stored.withColumn("arquivo", F.col("pasta"))

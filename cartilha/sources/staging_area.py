@@ -100,4 +100,5 @@ class BackfillArea(StagingArea):
         paths = [f"{without_glob(self.folder.path)}/{name}" for name in self._taken]
         if not paths:
             return RECEIVED_FILES.empty(self._spark)
-        return self._spark.read.schema(STAGED_FILES.ddl).parquet(*paths).selectExpr("*", "_metadata.file_name AS caminho")
+        packed = self._spark.read.schema(STAGED_FILES.ddl).parquet(*paths)
+        return packed.selectExpr("*", "_metadata.file_name AS caminho")

@@ -95,8 +95,8 @@ class StoredTable:
             raise MissingTableError(f"table {table.name} is not stored at {self.path}")
         # A file stream expects the partition columns last, even before it has seen their folders.
         columns = sorted(table.columns, key=lambda name: name in table.partition_by)
-        reader = file_stream(self.spark, ", ".join(f"{name} {table.columns[name]}" for name in columns), files_per_batch)
-        return reader.load(self.path, table.file_format, **self.format_options)
+        ddl = ", ".join(f"{name} {table.columns[name]}" for name in columns)
+        return file_stream(self.spark, ddl, files_per_batch).load(self.path, table.file_format, **self.format_options)
 
     def write(self, rows: DataFrame, counted_years: Collection[int] = ()) -> Written:
         """Replace the partitions that ``rows`` fall in, or the whole of a single-file table."""
@@ -138,7 +138,9 @@ class StoredTable:
 
     def _require_no_swap(self) -> None:
         if self._pending_swaps():
-            raise UnfinishedWriteError(f"{self.table.name} is being rewritten; if its writer stopped, resume it or catch up")
+            raise UnfinishedWriteError(
+                f"{self.table.name} is being rewritten; if its writer stopped, resume it or catch up"
+            )
 
     def _partition_folders(self, levels: int | None = None) -> dict[Partition, str]:
         def value(folder_name: str) -> int | str:

@@ -63,7 +63,9 @@ class Versions:
         yield
         self._renew(parts)
 
-    def _renew(self, parts: Collection[Partition], complete: bool | None = None, sources: Mapping | None = None) -> None:
+    def _renew(
+        self, parts: Collection[Partition], complete: bool | None = None, sources: Mapping | None = None
+    ) -> None:
         if not parts:
             return
         versions, write = self.read(), uuid.uuid4().hex

@@ -31,7 +31,8 @@ UPSERT_RUNS = Table(
     (QUARTER,),
 )
 
-_DRAINS = "mes string, processados bigint, falhas bigint, novos bigint, substituidos bigint, registros bigint, taxa_media double"
+# The counts that a drain reports, and the columns that they become.
+_DRAIN_COUNTS = {"processed": "processados", "failed": "falhas", "new": "novos", "redelivered": "substituidos"}
 
 
 def land_by_month(lake: Lake, staged_files: DataFrame) -> DataFrame:
@@ -42,8 +43,9 @@ def land_by_month(lake: Lake, staged_files: DataFrame) -> DataFrame:
         area.deliver(files)
         report = job.consume(area)
         stored = lake.event_log().read().agg(F.count("*"), F.avg(EVENT_RATE)).first()
-        drains.append((name, *(report.get(count, 0) for count in ("processed", "failed", "new", "redelivered")), *stored))
-    return literal_rows(lake.spark, drains, _DRAINS)
+        drains.append((name, *(report.get(count, 0) for count in _DRAIN_COUNTS), *stored))
+    counts = ", ".join(f"{column} bigint" for column in _DRAIN_COUNTS.values())
+    return literal_rows(lake.spark, drains, f"mes string, {counts}, registros bigint, taxa_media double")
 
 
 def upsert_by_quarter(lake: Lake, events: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def _in_turn(rows: DataFrame, period: Column) -> Iterator[tuple[str, DataFrame]]
 
 
 def _by_state(lake: Lake, actions: DataFrame) -> DataFrame:
-    counts = actions.groupBy(YEAR, "uf").agg(*(F.count_if(F.col("acao") == action).alias(f"{action}s") for action in Action))
+    counts = actions.groupBy(YEAR, "uf").agg(
+        *(F.count_if(F.col("acao") == action).alias(f"{action}s") for action in Action)
+    )
     results = lake.table(tables.SILVER_MUNICIPAL_RESULTS).read(missing_ok=True)
     stored = results.groupBy(YEAR, "uf").agg(
         F.count("*").alias("linhas"),

@@ -27,7 +27,8 @@ REJECTED_EVENTS = batch_log(
 ACTIONS = batch_log(
     "audit",
     "acoes",
-    {"evento_id": "string", LOAD_STAMP: "timestamp", YEAR: "int"} | dict.fromkeys(["uf", MUNICIPALITY, "acao"], "string"),
+    {"evento_id": "string", LOAD_STAMP: "timestamp", YEAR: "int"}
+    | dict.fromkeys(["uf", MUNICIPALITY, "acao"], "string"),
 )
 LAST_LANDED = batch_log("audit", "ultimo_evento", {LOAD_STAMP: "timestamp"})
 APPLIED_LOADS = Table("audit", "cargas_aplicadas", {YEAR: "int", LOAD_STAMP: "timestamp"}, (YEAR,))
@@ -111,7 +112,8 @@ class ReloadingUpsert(SilverWriter):
         # A load appears some time after its stamp. Events from that time that were applied already must survive it.
         logs = (lake.table(log).read(missing_ok=True).select(LOAD_STAMP) for log in (LAST_LANDED, ACTIONS))
         if (applied_until := _latest_stamp(stack(logs))) and applied_until >= stamp:
-            survivors = lake.deliveries().where(F.col(YEAR).isin(years) & F.col(LOAD_STAMP).between(stamp, applied_until))
+            since_load = F.col(LOAD_STAMP).between(stamp, applied_until)
+            survivors = lake.deliveries().where(F.col(YEAR).isin(years) & since_load)
             self._apply_events(events.resolve(survivors, lake.bronze))
         applied = [(year, stamp.isoformat()) for year in years]
         lake.table(APPLIED_LOADS).write(literal_rows(lake.spark, applied, APPLIED_LOADS.ddl))

@@ -18,7 +18,8 @@ MORE_ROWS = {
     tables.MUNICIPAL_RESULTS: load(RESULT, (2024, "11001", 7, 3, 1, None)),
     tables.STATE_TARGETS: load((YEAR, STATE, RATE), (2023, "RO", 57), (2025, "RO", None), (2025, None, None)),
     tables.DICTIONARY: load(
-        ("id_tabela", "nome_coluna", "chave", "valor", "cobertura_temporal"), ("alunos", "rede", "3", "Rede do aluno", "2024")
+        ("id_tabela", "nome_coluna", "chave", "valor", "cobertura_temporal"),
+        ("alunos", "rede", "3", "Rede do aluno", "2024"),
     ),
     tables.PUPILS: load(
         PUPIL,
@@ -77,7 +78,9 @@ EXPECTED = {
     ],
     reports.collection_priority: [(2023, "RO", 2, 2, 0, 0), (2024, "RO", 3, 2, 0, 0), (2024, "SP", 2, 0, 1, 1)],
     reports.yearly_swing_check: [(2024, ALFA, "RO", 3, 2, 5, -3)],
-    pupils.pupil_indicator_vs_target: [(2024, "RO", 2, 75, 65, 10), (2024, "SP", 1, 0, 70, -70), (2024, None, 3, 50, 60, -10)],
+    pupils.pupil_indicator_vs_target: [
+        (2024, "RO", 2, 75, 65, 10), (2024, "SP", 1, 0, 70, -70), (2024, None, 3, 50, 60, -10)
+    ],
     # The means are 700, 704, 710, 718 and 728, and each level adds a part as heavy as all before it.
     pupils.pupil_score_inequality: [(2025, 3, 6, 728, 143.25, 10**2, 8**2 / 2, 6**2 / 4, 4**2 / 8, 2**2 / 16)],
 }

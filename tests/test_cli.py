@@ -100,11 +100,13 @@ def test_command_runs_on_the_stored_lake(site, command, expected):
 
 def test_gold_follows_an_upsert_and_a_replay(spark, tmp_path, archive):
     def gap():
-        return spark.read.parquet(f"{tmp_path}/lake/gold/desigualdade_por_rede_municipio").selectExpr(f"max({RATE_GAP})").first()[0]
+        gaps = spark.read.parquet(f"{tmp_path}/lake/gold/desigualdade_por_rede_municipio")
+        return gaps.selectExpr(f"max({RATE_GAP})").first()[0]
 
     options = ("--lake", tmp_path / "lake", "--archive", archive)
     run(*options, "catch-up")
-    run(*options, "consume", write_files(tmp_path / "staging", {"a.json": event_file("a", ALFA, 90)}), "--up-to", "bronze")
+    staging = write_files(tmp_path / "staging", {"a.json": event_file("a", ALFA, 90)})
+    run(*options, "consume", staging, "--up-to", "bronze")
     report = json.loads(run(*options, "upsert", "--by-event-time")[1])
     assert (report["status"], report["atualizado"], report["criado"], gap()) == ("sucesso", 1, 0, 35)
 

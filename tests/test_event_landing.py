@@ -76,7 +76,8 @@ def test_a_redelivery_replaces_the_earlier_record_at_once_also_across_a_stop(emp
     job.consume(stage(*(event_file(event_id, ALFA, rate, ano=year) for event_id, rate, year in first)))
     untouched = data_files(f"{empty_lake.root}/bronze/eventos/ano=2023")
 
-    area, process = stage(event_file("a", ALFA, 4), event_file("a", ALFA, 5), event_file("c", ALFA, 6, ano=2025)), job.process
+    area = stage(event_file("a", ALFA, 4), event_file("a", ALFA, 5), event_file("c", ALFA, 6, ano=2025))
+    process = job.process
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
         patch.setattr(job, "process", lambda *batch: stop(process(*batch)))
         job.consume(area)
@@ -175,7 +176,9 @@ def test_an_old_file_in_a_hidden_folder_reaches_gold_and_touches_only_its_state(
     gaps = lake.table(tables.GOLD_MUNICIPAL_GAPS).read([2024])
     assert_rows(gaps.select(MUNICIPALITY, f"{RATE}_municipal"), [(ALFA, 90), (BETA, 80), (DELTA, 75)])
     changed = before.items() ^ data_files(f"{lake.root}/gold").items()
-    assert {str(Path(path).parent) for path, _ in changed} == {f"{t.name}/ano=2024/uf=RO" for t in tables.GOLD_MUNICIPAL}
+    assert {str(Path(path).parent) for path, _ in changed} == {
+        f"{t.name}/ano=2024/uf=RO" for t in tables.GOLD_MUNICIPAL
+    }
 
 
 def test_all_layers_catch_up_after_a_stop_between_silver_and_gold(lake, stage, monkeypatch):

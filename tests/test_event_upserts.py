@@ -192,12 +192,17 @@ def test_loads_and_the_events_of_one_batch_take_turns_and_every_bad_event_is_qua
         return merge_load(*load_details)
 
     monkeypatch.setattr(silver, "merge_load", watched)
-    early = [event("erased", DELTA, 1, landed=1), event("kept", BETA, 2, landed=2, year=2023), event("bad", None, 3, landed=3)]
+    early = [
+        event("erased", DELTA, 1, landed=1),
+        event("kept", BETA, 2, landed=2, year=2023),
+        event("bad", None, 3, landed=3),
+    ]
     report = drain(ReloadingUpsert(lake), [*early, event("later", GAMA, 4, landed=11)])
 
     assert streamed_before_load == [0, 2] and (report["loads"], report["rejected"]) == (2, 1)
     assert_rows(
-        lake.table(RESULTS).read().select(YEAR, MUNICIPALITY, RATE), [(2023, BETA, 2), (2024, ALFA, 61), (2024, GAMA, 4)]
+        lake.table(RESULTS).read().select(YEAR, MUNICIPALITY, RATE),
+        [(2023, BETA, 2), (2024, ALFA, 61), (2024, GAMA, 4)],
     )
 
 

@@ -116,14 +116,20 @@ def test_json_object_gives_every_field_as_text(spark):
 
 
 def test_a_field_that_holds_an_object_or_an_array_is_no_plain_value(spark):
-    expected = {"{}": None, '{"a": [1]}': None, "[]": None, '[{"a": 1}, 2]': None, '"{}"': "{}", '"[1]"': "[1]", "7": "7"}
+    expected = {
+        "{}": None, '{"a": [1]}': None, "[]": None, '[{"a": 1}, 2]': None, '"{}"': "{}", '"[1]"': "[1]", "7": "7"
+    }
     texts = {f'{{"id": {value}}}': plain for value, plain in expected.items()}
     assert evaluate(spark, lambda text: plain_field(text, json_object(text), "id"), texts) == texts
 
 
 def test_instants_may_leave_out_their_separators_and_their_smaller_parts(spark):
-    texts = ["20260701T120000Z", "20260701T090000.25-0300", "2026-07-01T12:00:00,5Z", "20260701T1230+01", "2026-07-01T12Z"]
-    assert evaluate(spark, lambda text: parse(text, "timestamp"), texts) == {t: datetime.fromisoformat(t) for t in texts}
+    texts = [
+        "20260701T120000Z", "20260701T090000.25-0300", "2026-07-01T12:00:00,5Z", "20260701T1230+01", "2026-07-01T12Z"
+    ]
+    assert evaluate(spark, lambda text: parse(text, "timestamp"), texts) == {
+        t: datetime.fromisoformat(t) for t in texts
+    }
 
 
 def test_times_are_rendered_in_utc(spark):

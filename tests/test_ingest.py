@@ -77,7 +77,9 @@ def test_inventory_lists_found_extra_and_missing_files(delivery):
 
 def test_header_drift_names_what_differs(delivery):
     drift = {path: details for path, _, *details in rows_of(delivery_checks.header_drift(delivery))}
-    assert set(FILES) - set(drift) == {path for path in FILES if path.endswith(("empty/municipio.csv", "map.csv", "CSV"))}
+    assert set(FILES) - set(drift) == {
+        path for path in FILES if path.endswith(("empty/municipio.csv", "map.csv", "CSV"))
+    }
     lacking, extra, reordered = drift["extra/municipio.csv"]
     assert lacking.startswith("id_municipio,media_portugues,") and extra == "Nota.1" and not reordered
     assert drift["São João+1/municipio.csv"][1:] == ["", True]
@@ -151,7 +153,8 @@ def test_unknown_columns_are_stored_and_read_back_alike_however_many_there_are(s
     ingest.ingest(empty_lake, packed(spark, {"uf.csv": f"ano,{','.join(fields)}\n2025,{','.join(fields.values())}"}))
     (record,) = stored_records(empty_lake, tables.STATE_RESULTS)
     assert {field["nome"]: field["valor"] for field in json.loads(record[OTHER_FIELDS])} == fields
-    assert Lake(spark, empty_lake.root, keep_new_columns=True).bronze.newest(tables.STATE_RESULTS).first()[NEW_COLUMNS] == fields
+    evolving = Lake(spark, empty_lake.root, keep_new_columns=True)
+    assert evolving.bronze.newest(tables.STATE_RESULTS).first()[NEW_COLUMNS] == fields
     assert NEW_COLUMNS not in empty_lake.bronze.newest(tables.STATE_RESULTS).columns
 
 

@@ -58,11 +58,14 @@ def test_the_forecasts_learn_a_planted_rule(spark, tmp_path):
         rate, participation = draw.uniform(40, 80), draw.uniform(80, 100)
         targets += [(2024, f"11{number:05}", rate, 58, 60, participation)]
         targets += [(2025, f"11{number:05}", rate + participation - 90, 58, 60, 90)]
-    archive = write_archive(tmp_path, example.SOURCES | {tables.MUNICIPAL_TARGETS: load((YEAR, MUNICIPALITY, *TARGETS), *targets)})
+    archive = write_archive(
+        tmp_path, example.SOURCES | {tables.MUNICIPAL_TARGETS: load((YEAR, MUNICIPALITY, *TARGETS), *targets)}
+    )
 
     rates = models.next_year_rate_regression(spark, archive).collect()
     assert len(rates) == 120 and all(abs(row.taxa_prevista - row.taxa_2025) < 0.2 for row in rates)
-    assert sum(row.previsto == row.atingiu for row in models.target_attainment_classifier(spark, archive).collect()) > 110
+    attainment = models.target_attainment_classifier(spark, archive).collect()
+    assert sum(row.previsto == row.atingiu for row in attainment) > 110
     weights = dict(models.attainment_feature_weights(spark, archive).collect())
     assert min(weights[tables.RATE], weights[tables.PARTICIPATION]) > 1 and abs(weights[tables.SCORE]) < 1e-6
 

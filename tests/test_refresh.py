@@ -118,11 +118,11 @@ def test_gold_is_not_built_over_a_half_swapped_upsert_until_catching_up_finishes
 
 
 def test_gold_is_not_built_over_a_half_replaced_year_until_catching_up_redoes_it(built, monkeypatch):
-    publish = StoredTable._publish
+    def stop_in_silver(stored, *arguments, publish=StoredTable._publish):
+        return (stop_in_mid_swap if stored.table.layer == "silver" else publish)(stored, *arguments)
+
     with monkeypatch.context() as patch:
-        patch.setattr(
-            StoredTable, "_publish", lambda *call: (stop_in_mid_swap if call[0].table.layer == "silver" else publish)(*call)
-        )
+        patch.setattr(StoredTable, "_publish", stop_in_silver)
         assert silver.refresh(built, [("municipio", 2024)]).failures
     with pytest.raises(RunFailedError, match="not finished replacing"):
         gold.catch_up(built).raise_errors()
