@@ -79,10 +79,10 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         if not rooted or not climbing:
             return levels
         above = levels[-1].where("up IS NOT NULL").union(_rooted(levels)).toDF("up", "next", "more", "more_total")
-        doubled = lookup_join(levels[-1].where("up IS NOT NULL"), above, ["up"], "inner")
-        levels.append(
-            materialize(doubled.selectExpr("node", "next AS up", "length + more AS length", "total + more_total AS total"))
+        doubled = lookup_join(levels[-1].where("up IS NOT NULL"), above, ["up"], "inner").selectExpr(
+            "node", "next AS up", "length + more AS length", "total + more_total AS total"
         )
+        levels.append(materialize(doubled))
 
 
 def _rooted(levels: list[DataFrame]) -> DataFrame:
@@ -90,10 +90,10 @@ def _rooted(levels: list[DataFrame]) -> DataFrame:
 
 
 def _descend(chosen: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Each ``leaf`` with every ``node`` on its path. A distance is one sum of distinct powers of two, so none repeats."""
+    """Each ``leaf`` with every ``node`` on its path. Only one choice of jumps leads to each."""
     steps = chosen.selectExpr("leaf", "leaf AS node", "length AS depth")
     for level in reversed(levels[:-1]):
         jumps = level.where("up IS NOT NULL").select("node", "up", "length")
-        higher = lookup_join(steps, jumps, ["node"], "inner").selectExpr("leaf", "up AS node", "depth - length AS depth")
-        steps = steps.union(materialize(higher))
+        higher = lookup_join(steps, jumps, ["node"], "inner")
+        steps = steps.union(materialize(higher.selectExpr("leaf", "up AS node", "depth - length AS depth")))
     return steps

@@ -33,8 +33,9 @@ class ChatTemplate:
         role. A conversation without turns is the empty text.
         """
         written = F.transform(F.coalesce("turns", F.array()), self._written)
-        formatted = F.array_join(F.transform(written, lambda turn: F.concat(turn["head"], turn["body"], self._tail)), "")
-        return conversations.withColumns({"formatted": formatted, "loss_mask": let(written, self._mask)}).drop("turns")
+        turns = F.transform(written, lambda turn: F.concat(turn["head"], turn["body"], self._tail))
+        added = {"formatted": F.array_join(turns, ""), "loss_mask": let(written, self._mask)}
+        return conversations.withColumns(added).drop("turns")
 
     def parse(self, formatted: Column) -> Column:
         """The role and text of each turn of a formatted conversation."""
@@ -76,7 +77,7 @@ class ChatTemplate:
 
             return F.filter(F.transform(written, span), F.isnotnull)
 
-        lengths = F.transform(written, lambda turn: F.length(turn["head"]) + F.length(turn["body"]) + F.length(self._tail))
+        lengths = F.transform(written, lambda turn: F.length(F.concat(turn["head"], turn["body"], self._tail)))
         return let(running(lengths, operator.add), spans)
 
 

@@ -101,7 +101,9 @@ class _CoordinateDescent:
     # The most by which pairs may move a set's log odds for the factors to count as having died out.
     _NEGLIGIBLE = 1e-4
 
-    def __init__(self, sets: FeatureSets, labels: np.ndarray, importance: np.ndarray, features: int, training: Training):
+    def __init__(
+        self, sets: FeatureSets, labels: np.ndarray, importance: np.ndarray, features: int, training: Training
+    ):
         self._sets, self._labels, self._importance, self._training = sets, labels, importance, training
         self._holders = sets.holders(features)
         # Chance correlations with the labels grow with the root of a feature's frequency, and so must its penalty.
@@ -142,8 +144,9 @@ class _CoordinateDescent:
     def sweep_factors(self) -> bool:
         """Update each factor vector. Returns whether the factors still matter."""
         identity = np.eye(self._training.rank)
-        for rows, factor, scale in zip(self._holders, self._factors, self._scales):
-            partners, penalty = self._pooled[rows] - factor, self._training.factor_penalty * (scale + self._RARE_PAIR_GUARD)
+        penalties = self._training.factor_penalty * (self._scales + self._RARE_PAIR_GUARD)
+        for rows, factor, penalty in zip(self._holders, self._factors, penalties):
+            partners = self._pooled[rows] - factor
             errors, curvatures = self._errors(rows)
             curvature = (partners.T * curvatures) @ partners + penalty * identity
             step = -np.linalg.solve(curvature, errors @ partners + penalty * factor)

@@ -108,7 +108,8 @@ def _evidence(sizes: np.ndarray, usual_ratio: float) -> np.ndarray:
     """A constant, the gain in percent, and how far the compression ratio lies above the usual one in tenths."""
     bad, good, plain = sizes.T
     length = plain + _NEUTRAL_BYTES
-    return np.column_stack([np.ones(len(sizes)), 100 * (bad - good) / length, 10 * (good - usual_ratio * plain) / length])
+    gain, excess = (bad - good) / length, (good - usual_ratio * plain) / length
+    return np.column_stack([np.ones(len(sizes)), 100 * gain, 10 * excess])
 
 
 def _calibrate(evidence: np.ndarray, sample: LabelledSample) -> np.ndarray:

@@ -35,7 +35,11 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), training: Training = Training()
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        bound: SampleBound = SampleBound(),
+        training: Training = Training(),
     ) -> "ToxicityModel":
         """Learn from ``labels`` (``doc_id``, ``label``: 1 is toxic), on a sample within ``bound``.
 

@@ -46,5 +46,5 @@ def _order(end: str, passes: int) -> Column:
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("left") != F.col("right"))
-    return materialize(proper.select(F.least("left", "right"), F.greatest("left", "right")).toDF("left", "right").distinct())
+    ordered = links.where("left != right").selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
+    return materialize(ordered.distinct())

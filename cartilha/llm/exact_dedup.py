@@ -29,7 +29,7 @@ def text_digest(text: Column) -> Column:
 
 
 def duplicate_groups(documents: DataFrame, carry: Sequence[str] = (), prefix_length: int = PREFIX_LENGTH) -> DataFrame:
-    """For each input row: ``doc_id``, its group's ``keep_id`` and ``group_size``, ``kept``, and the ``carry`` columns."""
+    """For each row: ``doc_id``, its group's ``keep_id`` and ``group_size``, ``kept``, and the ``carry`` columns."""
     verdicts = _verdicts(documents, carry, prefix_length)
     carried = {name: F.col("carried")[name] for name in carry if name not in ("keep_id", "group_size", "kept")}
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", *(v.alias(name) for name, v in carried.items()))

@@ -40,7 +40,9 @@ class JaccardJoin:
     _chunk_sets: int
 
     @classmethod
-    def of(cls, documents: DataFrame, similarity: Similarity = Similarity(), chunk_sets: int = CHUNK_SETS) -> "JaccardJoin":
+    def of(
+        cls, documents: DataFrame, similarity: Similarity = Similarity(), chunk_sets: int = CHUNK_SETS
+    ) -> "JaccardJoin":
         """Reads the corpus twice. ``chunk_sets`` sizes the tasks and has no effect on results."""
         texts = ids_and_texts(documents)
         sifted = sift(texts, similarity)
@@ -84,13 +86,11 @@ class JaccardJoin:
         return relabel(relabel(rows, "component_id", first), "component_id", second)
 
     def _links(self, cells: DataFrame, spanning: bool) -> DataFrame:
-        similarity = self._similarity
+        similarity, schema = self._similarity, ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
         return (
             cells.join(self._sets.select("set_id", "shingles").hint("merge"), "set_id")
             .groupBy("neighbourhood", "chunk", "other_chunk")
-            .applyInArrow(
-                lambda cell: links_in_cell(cell, similarity, spanning), ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
-            )
+            .applyInArrow(lambda cell: links_in_cell(cell, similarity, spanning), schema)
         )
 
 

@@ -25,7 +25,9 @@ NON_PERSON_WORDS = """
     rua saint san school street são university
 """.split()
 
-STREET_WORDS = "allee ave avenida avenue boulevard calle drive lane platz praça road rua rue strasse straße street".split()
+STREET_WORDS = """
+    allee ave avenida avenue boulevard calle drive lane platz praça road rua rue strasse straße street
+""".split()
 
 TOP_LEVEL_DOMAINS = "br com de edu es fr gov io net org pt uk".split()
 

@@ -57,6 +57,7 @@ def context(name: str, side: int, cues: Sequence[str], words_between: int = 2) -
 _NUMBERS_A_THING = context("thing", AGAINST, "invoice isbn order part pedido serial sku tracking version".split())
 
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_PROPER_NAME = f"{_CAPITALISED}(?: {_CAPITALISED}){{1,3}}"
 _NOT_A_TITLE = f"(?!(?iu:{'|'.join(gazetteers.TITLES)}) )"
 _AT, _DOT = r"(?: at | ?\[at\] ?| ?\(at\) ?)", r"(?: dot | ?\[dot\] ?| ?\(dot\) ?)"
 
@@ -112,13 +113,13 @@ PROPOSERS = (
         DIGIT,
         (
             regex("living_memory", FOR, r"\b(?:19[2-9]|20[0-2])[0-9]\b"),
-            context("birth", FOR, "birth birthday born dob geboren nacimiento nascida nascido nascimento né née".split()),
+            context("birth", FOR, "birth birthday born dob geboren nacimiento nascid[ao] nascimento née?".split()),
             context("record", AGAINST, "due expires posted published released updated".split()),
         ),
     ),
     Proposer(
         "address",
-        rf"(?<![\p{{L}}0-9])(?:[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}|{_CAPITALISED}(?: {_CAPITALISED}){{1,3}}, [0-9]{{1,5}}\b)",
+        rf"(?<![\p{{L}}0-9])(?:[0-9]{{1,5}} {_PROPER_NAME}|{_PROPER_NAME}, [0-9]{{1,5}}\b)",
         DIGIT,
         (
             gazetteer("street", FOR, gazetteers.STREET_WORDS),

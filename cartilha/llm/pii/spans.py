@@ -68,9 +68,7 @@ class PersonalDataFinder:
                 kept = F.filter(found, lambda mention: source.is_valid(mention["text"]))
             else:
                 kept = F.filter(found, lambda mention: self.classifiers[order - len(RULES)].log_odds(mention) > 0)
-            return F.transform(
-                kept, lambda each: F.struct(each["start"].alias("start"), F.lit(order).alias("order"), each["end"].alias("end"))
-            )
+            return F.transform(kept, lambda mention: _sortable(mention, order))
 
         def named(span: Column) -> Column:
             return F.struct(
@@ -100,6 +98,10 @@ def _gathered(text: Column, sources: Sequence[Rule | Proposer], convert: Callabl
     )
 
 
+def _sortable(mention: Column, order: int) -> Column:
+    return F.struct(mention["start"].alias("start"), F.lit(order).alias("order"), mention["end"].alias("end"))
+
+
 def _masked(text: Column, spans: Column) -> Column:
     def joined(cut: Callable[[Column, Column], Column], reach: Column) -> Column:
         def up_to_and_mask(span: Column, at: Column) -> Column:

@@ -30,4 +30,5 @@ def is_held_out(label: str) -> Column:
 
 def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """``doc_id`` and ``label`` of the rows of the table ``labels`` that may be learned from."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out(label)).select("doc_id", F.col(label).alias("label"))
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out(label)).select("doc_id", F.col(label).alias("label"))
