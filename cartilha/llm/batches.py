@@ -19,21 +19,25 @@ import cartilha
 from cartilha.runtime.scratch import scratch_folder
 
 # Working arrays take some ten times the memory of the texts or ids that they are made from.
-SLICE_LENGTH = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bounded_slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of texts or lists that hold about ``SLICE_LENGTH`` bytes or elements. No single value is cut."""
+    """Runs of texts, or of lists of ids, that hold about ``SLICE_BYTES``. No single value is cut."""
     is_list = pa.types.is_nested(values.type)
-    lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    run = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_LENGTH
-    starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
+    lengths = pc.multiply(pc.list_value_length(values), 4) if is_list else pc.binary_length(values)
+    starts = np.flatnonzero(np.diff(bounds_of(lengths.fill_null(0))[:-1] // SLICE_BYTES, prepend=-1)).tolist()
+    for start, end in pairwise([*starts, len(values)]):
+        yield slice(start, end)
+        # Arrow would keep what the slice took, where NumPy's arrays for the next could not reuse it.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced_udf(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
     """A function of a text or array column that hands ``compute`` one bounded slice at a time."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -70,9 +74,15 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors that don't have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on executors that lack it, and have them sent about one slice at a time.
+
+    Spark counts a batch in rows, and both the JVM and the worker hold copies of it. A limit in bytes that the
+    session already has is kept.
+    """
     _ship(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 @lru_cache(maxsize=1)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.batches import as_lists, bounded_slices, ship_library, sorted_distinct
+from cartilha.llm.batches import as_lists, bounded_slices, prepare_workers, sorted_distinct
 from cartilha.llm.jaccard.shingles import Similarity
 from cartilha.operators.joins import lookup_join
 from cartilha.runtime.scratch import materialize, materialized
@@ -34,7 +34,7 @@ _PACKET = f"bucket int, keys array<int>, owners array<long>, shared_keys array<i
 
 def sift(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, and a ``fingerprint`` of its set if it may have a link."""
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     buckets = _bucket_count(documents)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +49,8 @@ def sift(documents: DataFrame, similarity: Similarity) -> DataFrame:
             size = F.col("n_shingles")
             shared = F.least(size, size - F.col("unshared") + F.coalesce("met", F.lit(0)))
             may_link = F.isnotnull("doc_id") & (size > 0) & similarity.links(shared, size, shared)
-            return materialize(tallies.select("doc_id", size, F.when(may_link, F.col("fingerprint")).alias("fingerprint")))
+            fingerprint = F.when(may_link, F.col("fingerprint")).alias("fingerprint")
+            return materialize(tallies.select("doc_id", size, fingerprint))
 
 
 def _bucket_count(documents: DataFrame) -> int:

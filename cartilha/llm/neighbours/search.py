@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.batches import ship_library
+from cartilha.llm.batches import prepare_workers
 from cartilha.llm.neighbours.codes import Codes, Quantizer
 from cartilha.operators.ranking import POSITION, top_per_group
 from cartilha.runtime.scratch import materialize
@@ -52,7 +52,7 @@ class BitIndex:
     @classmethod
     def build(cls, vectors: DataFrame, sample_rows: int = CENTRE_SAMPLE_ROWS, seed: int = 0) -> "BitIndex":
         """Index all vectors. Only the centre is fitted, as the mean of at most ``sample_rows`` of them."""
-        ship_library(vectors.sparkSession)
+        prepare_workers(vectors.sparkSession)
         usable = _usable(vectors)
         sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toArrow()
         space = _Space({length: _matrix(rows).mean(axis=0) for length, rows in _by_dimensions(sample)}, seed)
@@ -72,8 +72,10 @@ class BitIndex:
         asking = asked.select("*", _each_of(index_blocks, "index_block"), _one_of(query_blocks, "query_block"))
         meeting, space = ["dimensions", "index_block", "query_block"], self._space
         # Spark would size the tasks by their rows, whereas their work is in the pairs.
-        sides = (side.repartition(index_blocks * query_blocks, *meeting).groupBy(*meeting) for side in (candidates, asking))
-        found = next(sides).cogroup(next(sides)).applyInArrow(
+        blocks, their_queries = (
+            side.repartition(index_blocks * query_blocks, *meeting).groupBy(*meeting) for side in (candidates, asking)
+        )
+        found = blocks.cogroup(their_queries).applyInArrow(
             lambda block, block_queries: _search_block(block, block_queries, space, k, confidence),
             "query_id long, vec_id long, score double",
         )
@@ -111,7 +113,8 @@ def _encode(batches: Iterator[pa.RecordBatch], space: _Space) -> Iterator[pa.Rec
     for batch in batches:
         for dimensions, rows in _by_dimensions(pa.table(batch)):
             codes = space.quantizer(dimensions).encode(_matrix(rows))
-            added = {"code": [bits.tobytes() for bits in codes.bits], "radius": codes.radii, "alignment": codes.alignments}
+            packed = [bits.tobytes() for bits in codes.bits]
+            added = {"code": packed, "radius": codes.radii, "alignment": codes.alignments}
             yield from pa.table(dict(zip(rows.column_names, rows.columns)) | added).to_batches()
 
 

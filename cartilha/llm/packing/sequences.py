@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.llm.batches import as_lists, bounded_slices, bounds_of, ship_library
+from cartilha.llm.batches import as_lists, bounded_slices, bounds_of, prepare_workers
 from cartilha.llm.corpus import ids_and_texts
 from cartilha.llm.packing.plan import Bins, plan_bins
 from cartilha.llm.tokens.encoding import DocumentEncoder, crc32_of_runs
@@ -31,7 +31,7 @@ def cut_into_pieces(
     number ``piece``, its ``start`` and ``length`` in the document, the checksum ``ids_crc32``, and on request its
     ``token_ids``. A null or empty text is one piece of length 1.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     encode = DocumentEncoder(documents.sparkSession, tokenizer_file, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

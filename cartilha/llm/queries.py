@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.llm import settings
+from cartilha.llm.batches import ragged, sliced_udf
 from cartilha.llm.classifiers.quality import QualityModel
 from cartilha.llm.classifiers.toxicity import ToxicityModel
 from cartilha.llm.corpus import ids_and_texts, read_table
@@ -17,7 +18,7 @@ from cartilha.llm.packing.sequences import cut_into_pieces, place
 from cartilha.llm.pii.rules import RULES
 from cartilha.llm.pii.spans import PersonalDataFinder
 from cartilha.llm.tokens import bpe
-from cartilha.llm.tokens.encoding import crc32_function, sha256_function, tokenizer_path
+from cartilha.llm.tokens.encoding import sha256_of_runs, tokenizer_path
 from cartilha.llm.tokens.records import TokenRecords
 from cartilha.runtime.scratch import scratch_folder
 
@@ -28,14 +29,15 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = TokenRecords(spark, folder.path)
     records.write(_documents(spark, data_dir), tokenizer_path(settings.BYTE_TOKENIZER), settings.RECORD_END_ID)
     folder.remove_on_exit()
-    return records.read().select("doc_id", "start", _token_count(), crc32_function(spark)("token_ids").alias("ids_crc32"))
+    return records.read(with_ids=False)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that the fixed rules found."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -53,10 +55,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and report digests of its ids and of its decoded text."""
     tokenizer = tokenizer_path(settings.WORD_TOKENIZER)
+    digest = sliced_udf(spark, lambda lists: sha256_of_runs(*ragged(lists)), "string")
     return bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer).select(
         "doc_id",
-        _token_count(),
-        sha256_function(spark)("token_ids").alias("ids_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -104,10 +107,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids_and_texts(read_table(spark, data_dir, "documents"))
 
 
-def _token_count() -> Column:
-    return F.size("token_ids").cast("long").alias("n_tokens")
-
-
 def _predictions(scored: DataFrame, label: str, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", settings.is_held_out(label).alias("held_out"), "score", predicted.alias("predicted"))

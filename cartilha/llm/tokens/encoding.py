@@ -3,23 +3,26 @@
 import hashlib
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cartilha.errors import MissingSettingError
-from cartilha.llm.batches import ragged, sliced_udf
+from cartilha.llm.batches import as_lists, bounds_of, ragged
 from cartilha.llm.tokens.memo import TOKEN_IDS, WordMemo
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+_WORDS_PER_TEXT = 256
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -55,29 +58,38 @@ def _library_memo(definition: str) -> WordMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> pa.ListArray:
-        return pa.array([each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], TOKEN_IDS)
-
-    return WordMemo(tokenizer, encode)
+    def encode(texts: list[str]) -> Iterator[list[int]]:
+        return (each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    splitter = tokenizer.pre_tokenizer
+    keeps_bytes = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if tokenizer.normalizer or not keeps_bytes:
+        return WordMemo(tokenizer, lambda words: pa.array(encode(words), TOKEN_IDS))
 
-def crc32_of_runs(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The unsigned CRC-32 of each run of ids, taken as little-endian unsigned 32-bit integers."""
-    return pa.array(map(zlib.crc32, _runs(ids, bounds)), pa.int64())
+    token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[number] = len(added.content.encode())
 
+    def encode_joined(words: list[str]) -> pa.ListArray:
+        """The library spends more on a text than on a word. Byte-level tokens show by their length where words end."""
+        can_follow = (word[0] == " " and word[1:2].isalpha() for word in words)
+        starts = [at for at, follows in enumerate(can_follow) if at % _WORDS_PER_TEXT == 0 or not follows]
+        texts = ["".join(words[start:end]) for start, end in pairwise([*starts, len(words)])]
+        ids = np.fromiter(chain.from_iterable(encode(texts)), np.int32)
+        word_bounds = bounds_of([len(word.encode()) for word in words])
+        return as_lists(ids, np.searchsorted(bounds_of(token_bytes[ids]), word_bounds))
 
-def crc32_function(spark: SparkSession) -> Callable[[Column], Column]:
-    """``crc32_of_runs`` for a column of id arrays."""
-    return sliced_udf(spark, lambda lists: crc32_of_runs(*ragged(lists)), "long")
+    return WordMemo(tokenizer, encode_joined)
 
 
-def sha256_function(spark: SparkSession) -> Callable[[Column], Column]:
-    """Like ``crc32_function``, giving the SHA-256 in hex."""
+def crc32_of_runs(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The unsigned CRC-32 of each run of ids, taken as little-endian unsigned 32-bit integers."""
+    return pa.array(map(zlib.crc32, _runs(ids, bounds)), pa.int64())
 
-    def digests(lists: pa.ListArray) -> pa.Array:
-        return pa.array([hashlib.sha256(run).hexdigest() for run in _runs(*ragged(lists))], pa.string())
 
-    return sliced_udf(spark, digests, "string")
+def sha256_of_runs(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like ``crc32_of_runs``, giving the SHA-256 in hex."""
+    return pa.array([hashlib.sha256(run).hexdigest() for run in _runs(ids, bounds)], pa.string())
 
 
 def _runs(ids: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:

@@ -12,10 +12,10 @@ from cartilha.llm.batches import as_lists, bounds_of
 TOKEN_IDS = pa.list_(pa.int32())
 
 # Words that a worker remembers, at about 40 bytes each.
-CAPACITY = 1 << 20
+CAPACITY = 1 << 19
 
 # New words are encoded this many at a time, as their intermediate forms are far larger than their ids.
-_WORDS_PER_CALL = 1 << 15
+_WORDS_PER_CALL = 1 << 13
 
 # The UTF-8 bytes with which a white-space character can begin.
 _WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -42,16 +42,19 @@ class WordMemo:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None of them may be null."""
         words, first_words = self._cut(texts.cast(pa.string()))
-        known = len(self._words)
-        # The known words come first and are distinct, so they keep their numbers and new ones follow them.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        unseen = numbered.dictionary[known:]
+        numbered = words.dictionary_encode()
+        # Looking the known words up among the present ones takes a far smaller hash table than the reverse.
+        present_as = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(numbered.dictionary), -1)
+        rows[present_as[present_as >= 0]] = np.flatnonzero(present_as >= 0)
+        unseen = numbered.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(unseen))
+
         calls = (unseen[at : at + _WORDS_PER_CALL] for at in range(0, len(unseen), _WORDS_PER_CALL))
         new_ids = [self._encode(call.to_numpy(zero_copy_only=False).tolist()) for call in calls]
-        ids = pa.concat_arrays([self._ids, *new_ids])
-        numbers = numbered.indices[known:]
-        self._remember(numbered.dictionary, ids, numbers.to_numpy())
-        by_word = ids.take(numbers)
+        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, *new_ids])
+        by_word = self._ids.take(rows).take(numbered.indices)
+        self._make_room(rows)
         return as_lists(by_word.values, by_word.offsets.to_numpy()[first_words])
 
     def _cut(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -66,13 +69,14 @@ class WordMemo:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, bounds)
 
-    def _remember(self, words: pa.StringArray, ids: pa.ListArray, just_used: np.ndarray) -> None:
-        """When full, keep half: the words just used, then the earliest, which tend to be the commonest."""
-        if len(words) > CAPACITY or words.nbytes > 32 * CAPACITY:
-            order = np.argsort(np.bincount(just_used, minlength=len(words)) == 0, kind="stable")[: CAPACITY // 2]
-            kept = order[np.cumsum(pc.binary_length(words).to_numpy()[order]) <= 16 * CAPACITY]
-            words, ids = words.take(kept), ids.take(kept)
-        self._words, self._ids = words, ids
+    def _make_room(self, just_used: np.ndarray) -> None:
+        """When full, forget a quarter. Words just used stay, then the earliest, which tend to be the commonest."""
+        if len(self._words) > CAPACITY or self._words.nbytes > 32 * CAPACITY:
+            is_idle = np.ones(len(self._words), bool)
+            is_idle[just_used] = False
+            order = np.argsort(is_idle, kind="stable")[: CAPACITY * 3 // 4]
+            kept = order[np.cumsum(pc.binary_length(self._words).to_numpy()[order]) <= 16 * CAPACITY]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
 
 
 def _word_starts(tokenizer: Tokenizer) -> np.ndarray:

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.errors import LakeError
-from cartilha.llm.batches import SLICE_LENGTH, as_lists, bounded_slices, bounds_of, ship_library
+from cartilha.llm.batches import SLICE_BYTES, as_lists, bounded_slices, bounds_of, prepare_workers
 from cartilha.llm.corpus import ids_and_texts
-from cartilha.llm.tokens.encoding import DocumentEncoder
+from cartilha.llm.tokens.encoding import DocumentEncoder, crc32_of_runs
 from cartilha.operators.joins import lookup_join
 from cartilha.runtime.filesystem import Folder
 from cartilha.runtime.scratch import materialized
@@ -42,6 +42,7 @@ _PAYLOAD_HEAD = struct.Struct("<q?B")
 _MASK_OFFSET = 0xA282EAD8
 
 _INDEX = "doc_id long, shard int, byte_offset long, n_tokens long, start long"
+_RECORD = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 class CorruptRecordError(LakeError):
@@ -77,7 +78,7 @@ class TokenRecords:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._shards_uri = quote(f"{self.folder.qualified_path()}/shards", safe="/:@").replace("s3a://", "s3://", 1)
-        ship_library(spark)
+        prepare_workers(spark)
 
     def write(self, documents: DataFrame, tokenizer_file: str, end_id: int) -> None:
         """Store one record per row in a new folder, by ascending ``doc_id`` through the shards.
@@ -111,9 +112,12 @@ class TokenRecords:
         """One row per record. It is written last, so a folder that has it is complete."""
         return self.spark.read.schema(_INDEX).parquet(f"{self.folder.path}/index")
 
-    def read(self, entries: DataFrame | None = None, shuffle_seed: int | None = None) -> DataFrame:
-        """``doc_id``, ``start`` and ``token_ids`` of all records, or of those in some rows of the index.
+    def read(
+        self, entries: DataFrame | None = None, shuffle_seed: int | None = None, with_ids: bool = True
+    ) -> DataFrame:
+        """All records, or those in some rows of the index.
 
+        Each has its ``doc_id``, ``start``, ``n_tokens``, the checksum ``ids_crc32``, and on request its ``token_ids``.
         They come in the stored order, or in a random one that depends only on ``shuffle_seed``. Either way only
         index rows are shuffled. A damaged record raises ``CorruptRecordError``.
         """
@@ -121,11 +125,11 @@ class TokenRecords:
         order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
         # Spark would size the tasks by the index rows, which are tiny beside their records.
         tasks = max(entries.select("shard").distinct().count(), 1)
-        uri = self._shards_uri
+        uri, columns = self._shards_uri, _RECORD + (", token_ids array<int>" if with_ids else "")
         return (
             entries.repartitionByRange(tasks, order)
             .sortWithinPartitions(order)
-            .mapInArrow(lambda rows: _read_entries(rows, uri), "doc_id long, start long, token_ids array<int>")
+            .mapInArrow(lambda rows: _read_entries(rows, uri, with_ids), columns)
         )
 
 
@@ -161,19 +165,23 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, encode: DocumentEn
     files.move(draft, _shard_path(folder, shard))
 
 
-def _read_entries(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_entries(batches: Iterator[pa.RecordBatch], uri: str, with_ids: bool) -> Iterator[pa.RecordBatch]:
     files, folder = FileSystem.from_uri(uri)
     for batch in batches:
-        run = np.cumsum(batch["n_tokens"].to_numpy()) // SLICE_LENGTH
+        run = np.cumsum(4 * batch["n_tokens"].to_numpy()) // SLICE_BYTES
         for number in np.unique(run):
             entries = batch.filter(pa.array(run == number))
             places = list(zip(entries["shard"].to_pylist(), entries["byte_offset"].to_pylist()))
             found = dict(_fetch(files, folder, places))
-            doc_ids, ids = zip(*(found[place] for place in places))
-            lists = as_lists(np.concatenate(ids).astype(np.int32), bounds_of([len(each) for each in ids]))
-            yield pa.record_batch(
-                {"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "token_ids": lists}
-            )
+            doc_ids, contents = zip(*(found[place] for place in places))
+            ids, bounds = np.concatenate(contents).astype(np.int32), bounds_of([len(each) for each in contents])
+            records = {
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "start": entries["start"],
+                "n_tokens": np.diff(bounds),
+                "ids_crc32": crc32_of_runs(ids, bounds),
+            }
+            yield pa.record_batch(records | {"token_ids": as_lists(ids, bounds)} if with_ids else records)
 
 
 def _fetch(files: FileSystem, folder: str, places: list[tuple[int, int]]) -> Iterator[tuple]:
