@@ -22,6 +22,9 @@ class Codes:
     radii: np.ndarray
     alignments: np.ndarray
 
+    def __getitem__(self, rows: slice) -> "Codes":
+        return Codes(self.bits[rows], self.radii[rows], self.alignments[rows])
+
 
 class Quantizer:
     """Makes codes for the vectors of one length, and compares them with queries."""

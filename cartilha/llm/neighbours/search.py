@@ -23,12 +23,18 @@ from cartilha.operators.ranking import POSITION, top_per_group
 from cartilha.runtime.scratch import materialize
 
 CENTRE_SAMPLE_ROWS = 2_048
-BLOCK_ROWS = 4_096
+
+# A block has about this many components. Each side is shuffled once for every block of the other.
+BLOCK_VALUES = 1 << 22
 
 # A vector is passed over only if its estimate lies this many standard errors beyond the k-th nearest.
 CONFIDENCE = 3.0
 
 _QUERIES_AT_ONCE = 256
+_CODES_AT_ONCE = 4_096
+
+# Rows of a block, nearest first, and their distances.
+_Nearest = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -60,14 +66,15 @@ class BitIndex:
         return cls(materialize(usable.mapInArrow(lambda batches: _encode(batches, space), coded)), space)
 
     def search(
-        self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, block_rows: int = BLOCK_ROWS
+        self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, block_values: int = BLOCK_VALUES
     ) -> DataFrame:
         """Each query's ``k`` nearest: ``query_id``, ``rank``, ``vec_id`` and the exact distance ``score``.
 
         Ties go to the smaller id. A query with fewer candidates gets them all.
         """
         asked = materialize(_usable(queries))
-        index_blocks, query_blocks = (max(-(-rows.count() // block_rows), 1) for rows in (self.rows, asked))
+        index_blocks = max(_blocks(self.rows, block_values), queries.sparkSession.sparkContext.defaultParallelism)
+        query_blocks = _blocks(asked, block_values)
         candidates = self.rows.select("*", _one_of(index_blocks, "index_block"), _each_of(query_blocks, "query_block"))
         asking = asked.select("*", _each_of(index_blocks, "index_block"), _one_of(query_blocks, "query_block"))
         meeting, space = ["dimensions", "index_block", "query_block"], self._space
@@ -91,6 +98,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(rows: DataFrame, block_values: int) -> int:
+    return (rows.select(F.sum("dimensions")).first()[0] or 0) // block_values + 1
+
+
 def _one_of(blocks: int, name: str) -> Column:
     """A block for each stored row. Going by its place spreads even identical rows, and a retry finds the same."""
     return F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), blocks).cast("int").alias(name)
@@ -118,40 +129,53 @@ def _encode(batches: Iterator[pa.RecordBatch], space: _Space) -> Iterator[pa.Rec
             yield from pa.table(dict(zip(rows.column_names, rows.columns)) | added).to_batches()
 
 
-def _search_block(block: pa.Table, queries: pa.Table, space: _Space, k: int, confidence: float) -> pa.Table:
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(block) and len(queries):
-        ids, vectors = block["vec_id"].to_numpy(), _matrix(block)
-        bits = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(len(block), -1)
-        codes = Codes(bits, block["radius"].to_numpy(), block["alignment"].to_numpy())
-        quantizer = space.quantizer(vectors.shape[1])
+def _search_block(rows: pa.Table, queries: pa.Table, space: _Space, k: int, confidence: float) -> pa.Table:
+    found = []
+    if len(rows) and len(queries):
+        block = _Block(rows, space, k, confidence)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = queries.slice(start, _QUERIES_AT_ONCE)
-            points = _matrix(some)
-            estimates, errors = quantizer.estimate(codes, points)
-            for query_id, point, lower in zip(some["vec_id"].to_pylist(), points, estimates - confidence * errors):
-                for distance, vec_id in _rerank(point, np.flatnonzero(ids != query_id), lower, ids, vectors, k):
-                    found["query_id"].append(query_id)
-                    found["vec_id"].append(vec_id)
-                    found["score"].append(distance)
-    return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
-
-
-def _rerank(
-    query: np.ndarray, rows: np.ndarray, lower: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> list[tuple[float, int]]:
-    """Measure the likeliest rows, and then every row whose lower bound is within the k-th distance among those."""
-
-    def nearest(among: np.ndarray) -> list[tuple[float, int]]:
-        distances = np.sqrt(np.square(vectors[among] - query).sum(axis=1))
-        order = np.lexsort((ids[among], distances))
-        first_of_each_id = order[np.sort(np.unique(ids[among][order], return_index=True)[1])[:k]]
-        return list(zip(distances[first_of_each_id].tolist(), ids[among][first_of_each_id].tolist()))
-
-    if len(rows) <= 2 * k:
-        return nearest(rows)
-    likeliest = rows[np.argpartition(lower[rows], 2 * k)[: 2 * k]]
-    so_far = nearest(likeliest)
-    limit = so_far[-1][0] ** 2 if len(so_far) == k else np.inf
-    # The margin keeps exact ties that rounding would put just outside.
-    return nearest(np.union1d(likeliest, rows[lower[rows] <= limit * (1 + 1e-9)]))
+            found += block.search(queries.slice(start, _QUERIES_AT_ONCE)).to_batches()
+    return pa.Table.from_batches(found, pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}))
+
+
+class _Block:
+    """The vectors and codes that one task searches."""
+
+    def __init__(self, rows: pa.Table, space: _Space, k: int, confidence: float):
+        self._ids, self._vectors, self._k, self._confidence = rows["vec_id"].to_numpy(), _matrix(rows), k, confidence
+        bits = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        self._codes = Codes(bits, rows["radius"].to_numpy(), rows["alignment"].to_numpy())
+        self._quantizer = space.quantizer(self._vectors.shape[1])
+
+    def search(self, queries: pa.Table) -> pa.Table:
+        """Go through the codes a stretch at a time, each query keeping its best rows so far."""
+        query_ids, points = queries["vec_id"].to_numpy(), _matrix(queries)
+        best = [(np.empty(0, int), np.empty(0))] * len(queries)
+        for start in range(0, len(self._ids), _CODES_AT_ONCE):
+            stretch = slice(start, start + _CODES_AT_ONCE)
+            estimates, errors = self._quantizer.estimate(self._codes[stretch], points)
+            for query, lower_bounds in enumerate(estimates - self._confidence * errors):
+                others = np.flatnonzero(self._ids[stretch] != query_ids[query])
+                best[query] = self._rerank(points[query], best[query][0], start + others, lower_bounds[others])
+        rows, distances = zip(*best)
+        return pa.table(
+            {
+                "query_id": np.repeat(query_ids, [len(each) for each in rows]),
+                "vec_id": self._ids[np.concatenate(rows)],
+                "score": np.concatenate(distances),
+            }
+        )
+
+    def _rerank(self, point: np.ndarray, best: np.ndarray, rows: np.ndarray, lower_bounds: np.ndarray) -> _Nearest:
+        """Measure the likeliest rows, and then every row whose lower bound is within the k-th distance so far."""
+        likeliest = rows if len(rows) <= self._k else rows[np.argpartition(lower_bounds, self._k)[: self._k]]
+        best, distances = self._nearest(point, np.concatenate([best, likeliest]))
+        # The margin keeps exact ties that rounding would put just outside.
+        limit = distances[-1] ** 2 * (1 + 1e-9) if len(best) == self._k else np.inf
+        return self._nearest(point, np.concatenate([best, rows[lower_bounds <= limit]]))
+
+    def _nearest(self, point: np.ndarray, rows: np.ndarray) -> _Nearest:
+        distances = np.sqrt(np.square(self._vectors[rows] - point).sum(axis=1))
+        order = np.lexsort((self._ids[rows], distances))
+        first_of_each_id = order[np.sort(np.unique(self._ids[rows[order]], return_index=True)[1])[: self._k]]
+        return rows[first_of_each_id], distances[first_of_each_id]
