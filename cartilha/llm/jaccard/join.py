@@ -43,7 +43,7 @@ class JaccardJoin:
     def of(
         cls, documents: DataFrame, similarity: Similarity = Similarity(), chunk_sets: int = CHUNK_SETS
     ) -> "JaccardJoin":
-        """Reads the corpus twice. ``chunk_sets`` sizes the tasks and has no effect on results."""
+        """Reads the corpus twice, so it should be a stored table. ``chunk_sets`` sizes the tasks."""
         texts = ids_and_texts(documents)
         sifted = sift(texts, similarity)
         hopeful = sifted.dropna(subset="fingerprint")
@@ -105,6 +105,8 @@ def links_in_cell(cell: pa.Table, similarity: Similarity, spanning: bool) -> pa.
 
     If ``spanning``, sets that are already connected are not compared, so there are fewer links than sets.
     """
+    # A repeated task must choose the same links, as some of its first attempt's may have been read already.
+    cell = cell.sort_by("set_id")
     shingles, bounds = ragged(cell["shingles"].combine_chunks())
     sets, labels = np.split(shingles, bounds[1:-1]), cell["label"].to_numpy()
     points = count_vectors(sets)
