@@ -19,8 +19,9 @@ from cartilha.runtime.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from those of ``docs`` that have a training label."""
-    model = QualityModel.fit(docs, settings.training_labels(spark, sf_dir, "quality"))
+    """Drop what the quality classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    labels = settings.training_labels(spark, sf_dir, "quality")
+    model = QualityModel.fit(read_table(spark, sf_dir, "documents"), labels)
     return model.keep_good(docs, settings.MIN_QUALITY)
 
 
