@@ -55,7 +55,7 @@ class SenderFolder(StagingArea):
 
     def _present(self) -> DataFrame:
         roots = [without_glob(root) for root in (self._folder.path, *self._folder.hidden_entries()[0])]
-        scan = self._spark.read.load(roots, "binaryFile", recursiveFileLookup=True)
+        scan = self._spark.read.load(roots, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
         # The scan and its listing may spell one URI in two ways.
         name = F.parse_url("uri", F.lit("PATH")).alias("caminho")
         filled = scan.withColumn("uri", F.col("_metadata.file_path")).select(name, "modificationTime", "content")
