@@ -11,8 +11,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 SMALL_INPUT_TASKS = 8
 
-# What a row or a field takes in memory besides any text that it holds.
+# What a field takes in memory besides any text that it holds, and what a row takes in a join's hash table.
 _SLOT_BYTES = 8
+_ENTRY_BYTES = 64
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -31,8 +32,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def decoded_bytes(rows: DataFrame) -> int:
-    """About the memory that ``rows`` take once decoded, from their number and the width of their values."""
-    return rows.selectExpr(f"coalesce(sum({_width('', rows.schema)}), 0)").collect()[0][0]
+    """About the memory that ``rows`` take as a hash table, from their number and the width of their values."""
+    return rows.selectExpr(f"coalesce(sum({_ENTRY_BYTES} + {_width('', rows.schema)}), 0)").collect()[0][0]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
