@@ -16,7 +16,7 @@ from cartilha.operators.joins import lookup_join
 from cartilha.runtime.scratch import materialize
 
 # A cell is one or two chunks. A chunk holds about this many sets, or fewer if they are larger than usual.
-CHUNK_SETS = 128
+CHUNK_SETS = 64
 USUAL_SHINGLES = 4_096
 
 # The chunks of a neighbourhood form a tree of this fan-out, and one set in this many also joins its chunk's parent.
@@ -29,7 +29,7 @@ def memberships(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ``is_core`` says that one of those shingles is rare enough for the set to link with another that is at
     least as large. Every link has an end for which that holds. ``total_load`` is the neighbourhood's.
     """
-    postings = sets.select("set_id", "doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = (
         postings.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("neighbourhood"))
@@ -39,8 +39,9 @@ def memberships(sets: DataFrame, similarity: Similarity) -> DataFrame:
     size, rest = F.col("size").cast("long"), F.col("rest")
     members = materialize(
         lookup_join(postings, materialize(shared), ["shingle"], "inner")
-        .groupBy("set_id", "doc_id", "size", "holders", "neighbourhood")
+        .groupBy("set_id", "holders", "neighbourhood")
         .count()
+        .join(sets.select("set_id", "doc_id", F.size("shingles").alias("size")).hint("merge"), "set_id")
         .withColumn("rest", F.sum("count").over(commonest_first))
         .where(similarity.links(rest, size, rest))
         .groupBy("set_id", "doc_id", "neighbourhood", F.ceil(size / USUAL_SHINGLES).alias("load"))
