@@ -22,13 +22,20 @@ _SIGHTINGS = 100
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key. Null keys match nothing.
 
-    The lookup is broadcast only if it is small in memory. Otherwise the rows of hot keys stay where they are
-    and meet a broadcast of just those keys' entries, while all other rows are shuffled. Which keys count as
-    hot decides the way that a row takes, never the result.
+    The lookup is broadcast only if it is small in memory.
     """
-    key = list(key)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return large_lookup_join(rows, lookup, key, how)
+
+
+def large_lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup_join`` for a lookup that is too large to broadcast, or as large as ``rows`` and not worth measuring.
+
+    The rows of hot keys stay where they are and meet a broadcast of just those keys' entries, while all other
+    rows are shuffled. Which keys count as hot decides the way that a row takes, never the result.
+    """
+    key = list(key)
     hot = [] if rows.isStreaming or is_small(rows) else hot_keys(rows, key)
     if not hot:
         return _shuffle_join(rows, lookup, key, how)

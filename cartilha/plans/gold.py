@@ -15,7 +15,7 @@ from cartilha.errors import MissingSettingError, MissingTableError, UnfinishedWr
 from cartilha.functions.targets import added_year_target, own_year_target, without_added_targets
 from cartilha.functions.times import iso_text
 from cartilha.lake import Lake
-from cartilha.operators.joins import lookup_join
+from cartilha.operators.joins import large_lookup_join
 from cartilha.operators.reshape import first_per_key, pivot_means
 from cartilha.plans import silver
 from cartilha.plans.lookups import in_known_states
@@ -56,12 +56,13 @@ def indicator(targets: DataFrame) -> DataFrame:
 def municipal_indicator(targets: DataFrame, results: DataFrame, state_prefixes: DataFrame) -> DataFrame:
     """Municipal targets are set for the municipal network, so its results give the name and the score."""
     scores = _lowest_grade(results, tables.MUNICIPAL_NETWORK, MUNICIPALITY_YEAR, "nome_municipio")
-    return lookup_join(in_known_states(indicator(targets), state_prefixes), scores, MUNICIPALITY_YEAR)
+    return large_lookup_join(in_known_states(indicator(targets), state_prefixes), scores, MUNICIPALITY_YEAR)
 
 
 def state_indicator(targets: DataFrame, results: DataFrame) -> DataFrame:
     """State targets are set for all public schools, so the public network's results give the score."""
-    return lookup_join(indicator(targets), _lowest_grade(results, tables.PUBLIC_NETWORK, STATE_YEAR), STATE_YEAR)
+    scores = _lowest_grade(results, tables.PUBLIC_NETWORK, STATE_YEAR)
+    return large_lookup_join(indicator(targets), scores, STATE_YEAR)
 
 
 def network_gaps(results: DataFrame, grain: Sequence[str], attributes: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,8 @@
 """The size checks that stand before every broadcast and every other small-data shortcut."""
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -32,8 +35,11 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def decoded_bytes(rows: DataFrame) -> int:
-    """About the memory that ``rows`` take as a hash table, from their number and the width of their values."""
-    return rows.selectExpr(f"coalesce(sum({_ENTRY_BYTES} + {_width('', rows.schema)}), 0)").collect()[0][0]
+    """About the memory that ``rows`` take as a hash table, from their number and the width of their values.
+
+    It takes a job, unless the same plan was measured over input of the same size, as by an earlier micro-batch.
+    """
+    return _measure(_Plan(rows.semanticHash(), input_bytes(rows), rows))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -57,11 +63,23 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+@dataclass(frozen=True)
+class _Plan:
+    semantic_hash: int
+    stored_bytes: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _measure(plan: _Plan) -> int:
+    return plan.rows.selectExpr(f"coalesce(sum({_ENTRY_BYTES} + {_width('', plan.rows.schema)}), 0)").collect()[0][0]
+
+
 def _width(value: str, kind: DataType) -> str:
     """SQL for the bytes of one value, or of the whole row if ``value`` is empty."""
     if isinstance(kind, StructType):
-        fields = (_width(f"{value}.`{field.name.replace('`', '``')}`".lstrip("."), field.dataType) for field in kind)
-        return " + ".join([f"{_SLOT_BYTES}L", *fields])
+        names = (f"{value}.`{name.replace('`', '``')}`".lstrip(".") for name in kind.names)
+        return " + ".join([f"{_SLOT_BYTES}L", *(_width(name, part.dataType) for name, part in zip(names, kind))])
     if isinstance(kind, AtomicType) and not isinstance(kind, StringType | BinaryType):
         return f"{_SLOT_BYTES}L"
     content = value if isinstance(kind, AtomicType) else f"string({value})"
