@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.llm import settings
-from cartilha.llm.batches import ragged, sliced_udf
 from cartilha.llm.classifiers.quality import QualityModel
 from cartilha.llm.classifiers.toxicity import ToxicityModel
 from cartilha.llm.corpus import ids_and_texts, read_table
@@ -18,7 +17,7 @@ from cartilha.llm.packing.sequences import cut_into_pieces, place
 from cartilha.llm.pii.rules import RULES
 from cartilha.llm.pii.spans import PersonalDataFinder
 from cartilha.llm.tokens import bpe
-from cartilha.llm.tokens.encoding import sha256_of_runs, tokenizer_path
+from cartilha.llm.tokens.encoding import tokenizer_path
 from cartilha.llm.tokens.records import TokenRecords
 from cartilha.runtime.scratch import scratch_folder
 
@@ -54,14 +53,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and report digests of its ids and of its decoded text."""
-    tokenizer = tokenizer_path(settings.WORD_TOKENIZER)
-    digest = sliced_udf(spark, lambda lists: sha256_of_runs(*ragged(lists)), "string")
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    trips = bpe.round_trip(_documents(spark, data_dir), tokenizer_path(settings.WORD_TOKENIZER))
+    return trips.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

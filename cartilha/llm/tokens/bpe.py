@@ -14,13 +14,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartilha.llm.batches import as_lists, bounds_of, ragged, sliced_udf
 from cartilha.llm.columns import text_or_empty
-from cartilha.llm.tokens.encoding import share_definition
+from cartilha.llm.tokens.encoding import sha256_of_runs, share_definition
 from cartilha.llm.tokens.memo import WordMemo
 from cartilha.llm.tokens.merge_trees import NO_SYMBOL, MergeTable, merge_words
 
@@ -30,20 +31,35 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``token_ids``. A null or empty text has none. A special token written out in a text gets its own id."""
-    definition = share_definition(documents.sparkSession, tokenizer_file)
-    _check_supported(json.loads(definition.value))
+    definition = _supported_definition(documents.sparkSession, tokenizer_file)
     ids = sliced_udf(documents.sparkSession, lambda texts: _memo(definition.value).encode(texts), "array<int>")
     return documents.withColumn("token_ids", ids(text_or_empty()))
 
 
 def decode(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids`` with its special tokens. Null and unknown ids give no text."""
-    definition = share_definition(sequences.sparkSession, tokenizer_file)
-    _check_supported(json.loads(definition.value))
+    definition = _supported_definition(sequences.sparkSession, tokenizer_file)
     text = sliced_udf(sequences.sparkSession, lambda ids: _decoder(definition.value).decode(ids), "string")
     return sequences.withColumn("decoded", text(F.col("token_ids")))
 
 
+def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded``: ``encode`` and ``decode`` in one worker.
+
+    The ids, which are larger than the text, then never travel to the JVM and back.
+    """
+    definition = _supported_definition(documents.sparkSession, tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _memo(definition.value).encode(texts)
+        digests, decoded = sha256_of_runs(*ragged(ids)), _decoder(definition.value).decode(ids)
+        columns = {"n_tokens": ids.value_lengths().cast(pa.int64()), "ids_sha256": digests, "decoded": decoded}
+        return pa.record_batch(columns).to_struct_array()
+
+    trip = sliced_udf(documents.sparkSession, there_and_back, "n_tokens long, ids_sha256 string, decoded string")
+    return documents.select("doc_id", trip(text_or_empty()).alias("trip")).select("doc_id", "trip.*")
+
+
 class Encoder:
     """Encodes a batch of texts within one task."""
 
@@ -114,14 +130,17 @@ def _decoder(definition: str) -> Decoder:
     return Decoder(json.loads(definition))
 
 
-def _check_supported(definition: dict) -> None:
+def _supported_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    shared = share_definition(spark, tokenizer_file)
+    definition = json.loads(shared.value)
     model, decoder = definition["model"], definition["decoder"]
     if model["type"] != "BPE" or not definition["pre_tokenizer"] or (decoder and decoder["type"] != "ByteLevel"):
         raise ValueError("expected a BPE model with a pre-tokenizer, and a byte-level decoder or none")
     options = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
-    options += [option for token in definition["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
+    options += [name for token in definition["added_tokens"] for name in _UNSUPPORTED_TOKEN_OPTIONS if token[name]]
     if options:
         raise ValueError(f"unsupported tokenizer options: {', '.join(sorted(set(options)))}")
+    return shared
 
 
 def _symbols_by_code_point(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
