@@ -4,7 +4,8 @@ A word of n symbols has a tree of n leaves. Leaf i holds the rank and position o
 i, and each inner node the least of its children, so the root names the leftmost pair of the lowest rank. A merge
 changes three leaves and their paths to the root: n log n steps for a word, however long it is.
 
-The trees of all words of similar length are the rows of one array and take their steps together.
+The trees of all words of similar length are the rows of one array and take their steps together, unless they
+are so few that one after another is faster.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,9 @@ from cartilha.llm.batches import bounds_of
 
 NO_SYMBOL = -1
 
+# One step over an array of trees costs about as much as this many steps in a single tree.
+MIN_TREES_TOGETHER = 16
+
 
 class MergeTable:
     """The merges of a vocabulary. A merge's rank is its place in the list; ``no_rank`` is above them all."""
@@ -26,9 +30,14 @@ class MergeTable:
         pairs = np.append(_pair(lefts, rights), np.iinfo(np.int64).min)
         self._ranks = np.argsort(pairs, kind="stable")
         self._pairs = pairs[self._ranks]
+        self._rank_of_pair = {pair: rank for rank, pair in enumerate(pairs.tolist())}
+
+    def rank(self, left: int, right: int) -> int:
+        """The rank of a pair of symbols. A pair that is listed twice has its later rank."""
+        return self._rank_of_pair.get(_pair(left, right), self.no_rank)
 
     def ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """The rank of each pair of symbols. A pair that is listed twice has its later rank."""
+        """``rank`` for arrays of symbols."""
         pairs = _pair(lefts, rights)
         found = np.searchsorted(self._pairs, pairs, side="right") - 1
         return np.where(self._pairs[found] == pairs, self._ranks[found], self.no_rank)
@@ -54,6 +63,10 @@ class SegmentTrees:
         paths = 2 * self._width * trees + ((self._width + leaves) >> self._heights)
         self._nodes[paths] = np.minimum.accumulate(np.concatenate([values[None], self._nodes[paths[:-1] ^ 1]]))
 
+    def nodes(self, tree: int) -> memoryview:
+        """One tree, for quick access to single nodes."""
+        return memoryview(self._nodes.reshape(-1, 2 * self._width)[tree])
+
 
 def merge_words(symbols: np.ndarray, bounds: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
     """Merge each word ``symbols[bounds[i]:bounds[i + 1]]`` until no pair in it has a rank. Returns the same form."""
@@ -80,12 +93,10 @@ def _merge_rows(grid: np.ndarray, table: MergeTable) -> None:
     following, preceding = (np.tile(np.roll(places, step), (count, 1)) for step in (-1, 1))
     trees = SegmentTrees(table.ranks(grid, np.roll(grid, -1, axis=1)) * width + places)
     rows = np.arange(count)
-    while True:
+    while len(rows) >= MIN_TREES_TOGETHER:
         rank, left = np.divmod(trees.roots(rows), width)
         can_merge = rank < table.no_rank
         rows, rank, left = rows[can_merge], rank[can_merge], left[can_merge]
-        if not len(rows):
-            return
         right, before = following[rows, left], preceding[rows, left]
         after = following[rows, right]
         joined = table.results[rank]
@@ -94,8 +105,33 @@ def _merge_rows(grid: np.ndarray, table: MergeTable) -> None:
         trees.update(rows, right, table.no_rank * width + right)
         trees.update(rows, left, table.ranks(joined, grid[rows, after]) * width + left)
         trees.update(rows, before, table.ranks(grid[rows, before], joined) * width + before)
-
-
-def _pair(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    for row in rows:
+        _finish_row(*(memoryview(each[row]) for each in (grid, following, preceding)), trees.nodes(row), table)
+
+
+def _finish_row(
+    symbols: memoryview, following: memoryview, preceding: memoryview, nodes: memoryview, table: MergeTable
+) -> None:
+    """The steps of ``_merge_rows`` for a single row."""
+    width = len(symbols)
+
+    def update(leaf: int, rank: int) -> None:
+        node, value = width + leaf, rank * width + leaf
+        while node and nodes[node] != value:
+            nodes[node] = value
+            node, value = node >> 1, min(value, nodes[node ^ 1])
+
+    while nodes[1] < table.no_rank * width:
+        rank, left = divmod(nodes[1], width)
+        right, before = following[left], preceding[left]
+        after = following[right]
+        symbols[left], symbols[right] = table.results[rank], NO_SYMBOL
+        following[left], preceding[after] = after, left
+        update(right, table.no_rank)
+        update(left, table.rank(symbols[left], symbols[after]))
+        update(before, table.rank(symbols[before], symbols[left]))
+
+
+def _pair(lefts: np.ndarray | int, rights: np.ndarray | int) -> np.ndarray | int:
     """One number for two symbols; negative if either is missing."""
     return lefts << 32 | rights

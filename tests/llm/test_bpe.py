@@ -17,7 +17,7 @@ from cartilha.llm.settings import BYTE_TOKENIZER, WORD_TOKENIZER
 from cartilha.llm.tokens import bpe, memo
 from cartilha.llm.tokens.encoding import tokenizer_path
 from cartilha.llm.tokens.memo import TOKEN_IDS, WordMemo
-from cartilha.llm.tokens.merge_trees import MergeTable, merge_words
+from cartilha.llm.tokens.merge_trees import MIN_TREES_TOGETHER, MergeTable, merge_words
 from tests.comparison import assert_rows
 from tests.llm.corpora import AWKWARD_ROWS, as_uint32, corpus, library_tokenizer, needs_tokenizers, prose, stored_texts
 
@@ -70,8 +70,9 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(codec, texts):
 @given(
     strategies.permutations(list(product(["a", "b", "aa", "ab", "ba"], repeat=2))),
     strategies.lists(strategies.text("ab", max_size=40), min_size=1, max_size=6),
+    strategies.sampled_from([1, MIN_TREES_TOGETHER // 2, MIN_TREES_TOGETHER]),
 )
-def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(merges, words):
+def test_the_trees_merge_the_leftmost_pair_of_the_lowest_rank_alone_and_together(merges, distinct_words, copies):
     def scanned(word):
         symbols = list(word)
         while ranked := [(merges.index(pair), at) for at, pair in enumerate(pairwise(symbols)) if pair in merges]:
@@ -79,7 +80,7 @@ def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(merges, words):
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
-    tokens = sorted({"a", "b", *map("".join, merges)})
+    words, tokens = distinct_words * copies, sorted({"a", "b", *map("".join, merges)})
     table = MergeTable({token: number for number, token in enumerate(tokens)}, merges)
     letters = np.array([tokens.index(letter) for letter in "".join(words)], int)
     ids, bounds = merge_words(letters, bounds_of([len(word) for word in words]), table)
