@@ -129,7 +129,8 @@ def stale_parts(lake: Lake, table: Table) -> list[Partition]:
     """The years that were not built from Silver as it is now; only some of their states, if only those changed."""
     built, stale = lake.versions(table).read(), []
     base = RECIPES[table].base
-    for year, sources in _source_versions(lake, table, lake.versions(base).read() or lake.table(base).years()).items():
+    years = {*lake.versions(base).read(), *(year for (year,) in lake.table(base).partitions(1))}
+    for year, sources in _source_versions(lake, table, years).items():
         seen = built[year].sources if year in built and built[year].complete else {}
         if any(name not in seen or seen[name].whole != source.whole for name, source in sources.items()):
             stale.append((year,))
