@@ -34,12 +34,14 @@ def memberships(sets: DataFrame, similarity: Similarity) -> DataFrame:
         postings.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("neighbourhood"))
         .where("holders > 1")
+        # Any order of the shingles is sound. In a coarse one, those of a passage stay together as one row per set.
+        .select("shingle", "neighbourhood", F.log2("holders").cast("int").alias("commonness"))
     )
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("neighbourhood"))
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("commonness"), F.desc("neighbourhood"))
     size, rest = F.col("size").cast("long"), F.col("rest")
     members = materialize(
         lookup_join(postings, materialize(shared), ["shingle"], "inner")
-        .groupBy("set_id", "holders", "neighbourhood")
+        .groupBy("set_id", "commonness", "neighbourhood")
         .count()
         .join(sets.select("set_id", "doc_id", F.size("shingles").alias("size")).hint("merge"), "set_id")
         .withColumn("rest", F.sum("count").over(commonest_first))
