@@ -59,11 +59,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
         first = top_per_group(stored.drop("text"), ["label"], ["lot"], bound.rows_per_class)
         so_far = first.withColumn("so_far", F.sum("bytes").over(Window.partitionBy("label").orderBy(POSITION)))
         drawn = so_far.where(F.col("so_far") <= bound.bytes_per_class).select("lot")
-        rows = stored.join(F.broadcast(drawn), "lot", "left_semi").toArrow().sort_by("lot")
+        rows = stored.join(F.broadcast(drawn), "lot", "left_semi").toArrow().sort_by("lot").combine_chunks()
+    # Arrow would keep the memory of the unsorted copy for as long as the application runs.
+    pa.default_memory_pool().release_unused()
 
     drawn_labels = rows["label"].to_numpy()
     weights = np.array([totals.get(0, 0), totals.get(1, 0)])[drawn_labels] / np.bincount(drawn_labels)[drawn_labels]
-    return LabelledSample(rows["text"].combine_chunks(), drawn_labels, weights * len(weights) / max(weights.sum(), 1))
+    drawn_texts = rows["text"].chunk(0) if len(rows) else pa.array([], pa.string())
+    return LabelledSample(drawn_texts, drawn_labels, weights * len(weights) / max(weights.sum(), 1))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
