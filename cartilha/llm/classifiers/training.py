@@ -1,5 +1,6 @@
 """The labelled sample that classifiers learn from, and the arithmetic that they share."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.predicates import any_of
 from cartilha.llm.corpus import ids_and_texts
 from cartilha.operators.ranking import POSITION, top_per_group
 from cartilha.runtime.scratch import materialized
@@ -40,14 +42,25 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def lowest_lots(rows: DataFrame, group: str, sizes: Mapping, lot: Column, limit: int) -> DataFrame:
+    """Of each group, whose ``sizes`` are known, the ``limit`` rows with the lowest ``lot``, a 64-bit hash.
+
+    Hashes are uniform, so all but about twice as many rows are ruled out before a group meets in one task.
+    """
+    quantile = lot / 2.0**64 + 0.5
+    in_reach = any_of((F.col(group) == name) & (quantile * size <= 2 * limit + 100) for name, size in sizes.items())
+    return top_per_group(rows.where(in_reach), [group], [lot], limit)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> LabelledSample:
     """Draw from the documents that ``labels`` gives a ``label`` of 0 or 1, by hashes and so repeatably.
 
     Null ids and other labels are ignored. An id with both labels counts for both. Copies of a text count once.
     """
-    known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).where("label IN (0, 1)").dropna()
+    typed = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
+    known = typed.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
     totals = dict(known.groupBy("label").count().collect())
-    chosen = top_per_group(known.distinct(), ["label"], [F.xxhash64("doc_id")], bound.rows_per_class)
+    chosen = lowest_lots(known, "label", totals, F.xxhash64("doc_id"), bound.rows_per_class)
     texts = (
         ids_and_texts(documents)
         .join(F.broadcast(chosen), "doc_id")

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartilha.functions.literals import nested_literal
-from cartilha.llm.classifiers.training import sigmoid
+from cartilha.llm.classifiers.training import lowest_lots, sigmoid
 from cartilha.llm.pii.labelers import Proposer
-from cartilha.operators.ranking import top_per_group
 from cartilha.runtime.scratch import materialized
 
 # What is believed before any corpus is seen, with the weight of this many mentions: how often a labeler speaks up
@@ -123,7 +122,8 @@ def learn(proposals: DataFrame, proposers: Sequence[Proposer], training_mentions
     """
     with materialized(proposals.groupBy("kind", "votes", "traits").count()) as counted:
         patterns = counted.groupBy("kind", "votes").agg(F.sum("count").alias("mentions")).collect()
-        sample = top_per_group(counted, ["kind"], [F.xxhash64("votes", "traits")], training_mentions).collect()
+        sizes = dict(counted.groupBy("kind").count().collect())
+        sample = lowest_lots(counted, "kind", sizes, F.xxhash64("votes", "traits"), training_mentions).collect()
 
     def classifier(proposer: Proposer) -> SpanClassifier:
         own = sorted(row for row in patterns if row.kind == proposer.kind)

@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.llm import queries
 from cartilha.llm.classifiers.factorization import FactorizationMachine, FeatureSets, Training
 from cartilha.llm.classifiers.quality import QualityModel
 from cartilha.llm.classifiers.toxicity import ToxicityModel
-from cartilha.llm.classifiers.training import LabelledSample, SampleBound, labelled_sample
+from cartilha.llm.classifiers.training import LabelledSample, SampleBound, labelled_sample, lowest_lots
+from cartilha.operators.ranking import top_per_group
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.corpora import CLASHING_COLUMNS, corpus, prose, stored_texts, write_tables
@@ -82,6 +84,12 @@ def test_the_sample_keeps_to_its_bounds_and_its_weights_restore_the_class_shares
     assert sample.weights @ sample.labels / sample.weights.sum() == pytest.approx(0.1)
 
 
+def test_ruling_out_high_lots_early_changes_no_sample(spark):
+    rows, lot = spark.range(50_000).selectExpr("id", "id < 10 AS rare"), F.xxhash64("id")
+    drawn = lowest_lots(rows, "rare", {True: 10, False: 49_990}, lot, limit=50)
+    assert_rows(drawn, top_per_group(rows, ["rare"], [lot], 50))
+
+
 def test_junk_is_dropped_even_behind_a_good_opening(spark):
     def junk(seed, words):
         return prose(seed, words).upper().replace(" ", "!! ")
