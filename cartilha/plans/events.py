@@ -144,10 +144,9 @@ def _store_updates(
     stored.recover()
     partitions = [tuple(row) for row in updates.select(*stored.table.partition_by).distinct().collect()]
     with materialized(unmatched(stored.read_partitions(partitions), updates, UPSERT_KEY)) as inserts:
-        if announce_inserts:
-            announce_inserts(inserts)
+        announcing = [lambda: announce_inserts(inserts)] if announce_inserts else []
         with lake.versions(stored.table).updating(partitions):
-            stored.rewrite(partitions, lambda results: apply_updates(results, updates, winner, inserts))
+            stored.rewrite(partitions, lambda results: apply_updates(results, updates, winner, inserts), announcing)
     return sorted({year for year, _ in partitions})
 
 

@@ -1,7 +1,7 @@
 """Current-state tables: plain files in ``column=value`` folders, replaced partition by partition."""
 
 import posixpath
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartilha.errors import MissingTableError, UnfinishedWriteError
 from cartilha.functions.times import ISO_FORMAT
-from cartilha.runtime.concurrency import in_parallel
+from cartilha.runtime.concurrency import in_parallel, together
 from cartilha.runtime.filesystem import Folder, WorkFolder, without_glob
 from cartilha.runtime.sizing import spread
 from cartilha.sources.streams import file_stream
@@ -119,12 +119,21 @@ class StoredTable:
         other_years = self.read().where(~F.col(YEAR).isin(list(years)))
         return self._stage_and_publish(other_years.unionByName(self.table.conform(rows)), years=years)
 
-    def rewrite(self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]) -> Written:
-        """Replace the listed partitions with ``change`` applied to their rows, creating those that are missing."""
+    def rewrite(
+        self,
+        partitions: Collection[Partition],
+        change: Callable[[DataFrame], DataFrame],
+        before_swap: Sequence[Callable[[], object]] = (),
+    ) -> Written:
+        """Replace the listed partitions with ``change`` applied to their rows, creating those that are missing.
+
+        The jobs ``before_swap`` run while the new rows are computed, and the table changes only if they succeed.
+        """
         self.recover()
         if not partitions:
+            together(self.spark, *before_swap)
             return Written(0, {})
-        return self._stage_and_publish(change(self.read_partitions(partitions)), partitions)
+        return self._stage_and_publish(change(self.read_partitions(partitions)), partitions, before_swap=before_swap)
 
     def recover(self) -> None:
         """Finish any rewrite that stopped while its partitions were being swapped in."""
@@ -168,7 +177,11 @@ class StoredTable:
         return self.spark.read.schema(self.table.ddl).parquet(path)
 
     def _stage_and_publish(
-        self, rows: DataFrame, replaced: Collection[Partition] = (), years: Collection[int] = ()
+        self,
+        rows: DataFrame,
+        replaced: Collection[Partition] = (),
+        years: Collection[int] = (),
+        before_swap: Sequence[Callable[[], object]] = (),
     ) -> Written:
         """Publish rows that were computed from this table's own files.
 
@@ -176,7 +189,7 @@ class StoredTable:
         else. A complete copy is therefore kept until the swap is over; ``recover`` publishes it again.
         """
         staged = WorkFolder(self.spark, self._pending.path, "rewrite")
-        self.table.conform(rows).write.parquet(staged.path)
+        together(self.spark, lambda: self.table.conform(rows).write.parquet(staged.path), *before_swap)
         staged.mark(_READY)
         written = self._publish(self._read_staged(staged.path), replaced, years)
         staged.remove_file(_READY)
