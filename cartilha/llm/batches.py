@@ -35,6 +35,19 @@ def bounded_slices(values: pa.Array) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def bounded_tables(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches, gathered until they hold ``size`` bytes."""
+    gathered, held = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield pa.Table.from_batches(gathered)
+            gathered, held = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def sliced_udf(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
     """A function of a text or array column that hands ``compute`` one bounded slice at a time."""
     prepare_workers(spark)

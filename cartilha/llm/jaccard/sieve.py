@@ -4,7 +4,8 @@ A shingle that no other document has is in the union of every pair but in no int
 them only lets a document through to the exact comparison, so they are counted cheaply: among the half of all
 shingles whose hash is negative, by 32-bit keys within hash buckets, packed into arrays for the shuffle.
 
-A slice of texts sends each key once, so even a shingle that all documents have does not crowd its bucket.
+A slice of texts sends each key once, and a bucket's task holds each key once. So even a shingle that all documents
+have neither swells the shuffle nor fills a worker.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.batches import as_lists, bounded_slices, prepare_workers, sorted_distinct
+from cartilha.llm.batches import as_lists, bounded_slices, bounded_tables, prepare_workers, sorted_distinct
 from cartilha.llm.jaccard.shingles import Similarity
 from cartilha.operators.joins import lookup_join
 from cartilha.runtime.scratch import materialize, materialized
@@ -25,6 +26,9 @@ from cartilha.runtime.sizing import input_bytes
 # Stored text of this size gives a bucket about a million keys.
 INPUT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 
+# A bucket's packets are taken in runs of this size. Only very common shingles make it more than one.
+PACKET_BYTES_AT_ONCE = 32 * 1024 * 1024
+
 # Spark reports at least this much for a source whose size it doesn't know.
 _UNKNOWN_SIZE = 1 << 62
 
@@ -94,12 +98,20 @@ def _packets(doc_ids: pa.Array, sets: list[np.ndarray], buckets: int) -> pa.Reco
     )
 
 
-def _meet(packets: pa.Table) -> pa.Table:
-    """The tallies of a bucket, and a row with just the owner for each key that another slice has too."""
-    keys, owners, shared_keys, tallies = (
-        pc.list_flatten(packets[name]).combine_chunks() for name in ("keys", "owners", "shared_keys", "tallies")
-    )
-    every_key = np.sort(np.concatenate([keys.to_numpy(), shared_keys.to_numpy()]))
-    repeated = every_key[1:][every_key[1:] == every_key[:-1]]
-    met = pa.table({"doc_id": owners.filter(pc.is_in(keys, pa.array(repeated)))})
-    return pa.concat_tables([pa.Table.from_struct_array(tallies), met], promote_options="default")
+def _meet(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tallies of a bucket, and a row with just the owner for each key that another slice has too.
+
+    From one run of packets to the next it keeps the keys seen once, with their owners, and those seen more often.
+    """
+    lone, repeated = pa.schema({"key": "int32", "doc_id": "int64"}).empty_table(), np.empty(0, np.int32)
+    for run in bounded_tables(packets, PACKET_BYTES_AT_ONCE):
+        keys, owners, shared_keys, tallies = (
+            pc.list_flatten(run[name]).combine_chunks() for name in ("keys", "owners", "shared_keys", "tallies")
+        )
+        owned = pa.concat_tables([lone, pa.table({"key": keys, "doc_id": owners})])
+        ordered = np.sort(owned["key"].to_numpy())
+        seen_again = ordered[1:][ordered[1:] == ordered[:-1]]
+        repeated = sorted_distinct(np.concatenate([repeated, shared_keys.to_numpy(), seen_again]))
+        is_met = pc.is_in(owned["key"], pa.array(repeated))
+        lone, met = owned.filter(pc.invert(is_met)), owned.select(["doc_id"]).filter(is_met)
+        yield from pa.concat_tables([pa.Table.from_struct_array(tallies), met], promote_options="default").to_batches()

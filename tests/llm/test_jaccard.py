@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from cartilha.llm import queries, sql
 from cartilha.llm.components import connected_components
 from cartilha.llm.corpus import ids_and_texts
+from cartilha.llm.jaccard import sieve
 from cartilha.llm.jaccard.count_tree import CountTree, count_vectors
 from cartilha.llm.jaccard.join import JaccardJoin, drop_near_duplicates
 from cartilha.llm.jaccard.shingles import Similarity
@@ -103,6 +105,21 @@ def test_the_sieve_rules_out_documents_that_merely_quote_a_common_passage(spark)
     assert_rows(sifted.dropna().select("doc_id"), [(1,), (30,)])
 
 
+@pytest.mark.parametrize("run_bytes", [1, 2_000, sieve.PACKET_BYTES_AT_ONCE])
+def test_a_bucket_finds_the_same_shared_keys_in_runs_of_any_size(monkeypatch, run_bytes):
+    draw = np.random.default_rng(0)
+    sets = [np.unique([-1, *draw.integers(-2_000, -1, 20)]) for _ in range(90)]
+    slices = np.split(np.arange(90), [1, 2, 5, 6, 30, 31, 60, 89])
+    packets = (sieve._packets(pa.array(ids), [sets[at] for at in ids], buckets=1) for ids in slices)
+    monkeypatch.setattr(sieve, "PACKET_BYTES_AT_ONCE", run_bytes)
+
+    own = Counter()
+    for reply in pa.Table.from_batches(sieve._meet(packets)).to_pylist():
+        own[reply["doc_id"]] += -1 if reply["unshared"] is None else reply["unshared"]
+    holders = Counter(np.concatenate(sets))
+    assert own == {at: sum(holders[shingle] == 1 for shingle in each) for at, each in enumerate(sets)}
+
+
 def test_the_tree_returns_the_points_within_the_bound_and_these_include_all_links():
     texts, similarity = drifting_copies(300), Similarity()
     points = count_vectors(similarity.shingle_sets(pa.array(texts)))
