@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.predicates import any_of
+from cartilha.llm.columns import may_be_lowest
 from cartilha.llm.corpus import ids_and_texts
 from cartilha.operators.ranking import POSITION, top_per_group
 from cartilha.runtime.scratch import materialized
@@ -47,8 +48,7 @@ def lowest_lots(rows: DataFrame, group: str, sizes: Mapping, lot: Column, limit:
 
     Hashes are uniform, so all but about twice as many rows are ruled out before a group meets in one task.
     """
-    quantile = lot / 2.0**64 + 0.5
-    in_reach = any_of((F.col(group) == name) & (quantile * size <= 2 * limit + 100) for name, size in sizes.items())
+    in_reach = any_of((F.col(group) == name) & may_be_lowest(lot, limit, size) for name, size in sizes.items())
     return top_per_group(rows.where(in_reach), [group], [lot], limit)
 
 

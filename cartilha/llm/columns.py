@@ -25,6 +25,11 @@ def null_safe_key(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
 
 
+def may_be_lowest(lot: Column, limit: int, rows: int) -> Column:
+    """Whether a 64-bit hash may be among the ``limit`` lowest of so many ``rows``. About twice as many pass."""
+    return (lot / 2.0**64 + 0.5) * rows <= 2 * limit + 100
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row even where ``body`` uses it once per array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -3,9 +3,13 @@
 The index and the queries are cut into blocks of bounded size, and each pair of blocks is one task's work. It
 returns only each query's best, so the pairs of vectors never become rows.
 
+The index is searched in passes of ever more blocks. A query takes into each its *reach*, the k-th distance so far,
+and gets back only what lies within it. So its rows grow with the logarithm of the blocks, not with their number.
+
 Tables of vectors have a ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or its vector is
 null, zero, or has a null or non-finite component. Vectors meet only others of their length. Rows that share an id
-are one item, which is as near as the nearest of them and is never its own neighbour.
+are one item, which is as near as the nearest of them and is never its own neighbour. Other columns are ignored, and
+an empty index or an empty table of queries gives no rows.
 """
 
 from collections.abc import Iterator
@@ -18,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.batches import prepare_workers
+from cartilha.llm.columns import may_be_lowest
 from cartilha.llm.neighbours.codes import Codes, Quantizer
+from cartilha.operators.joins import lookup_join
 from cartilha.operators.ranking import POSITION, top_per_group
 from cartilha.runtime.scratch import materialize
 
@@ -27,12 +33,20 @@ CENTRE_SAMPLE_ROWS = 2_048
 # A block has about this many components. Each side is shuffled once for every block of the other.
 BLOCK_VALUES = 1 << 22
 
+# The first pass has this many blocks, and each later one multiplies the searched part of the index by as much.
+PASS_GROWTH = 16
+
 # A vector is passed over only if its estimate lies this many standard errors beyond the k-th nearest.
 CONFIDENCE = 3.0
 
 _QUERIES_AT_ONCE = 256
 _CODES_AT_ONCE = 4_096
 
+# Widens a limit just enough to keep exact ties that rounding would put outside.
+_MARGIN = 1 + 1e-9
+
+_MEETING = ("dimensions", "index_block", "query_block")
+
 # Rows of a block, nearest first, and their distances.
 _Nearest = tuple[np.ndarray, np.ndarray]
 
@@ -59,8 +73,10 @@ class BitIndex:
     def build(cls, vectors: DataFrame, sample_rows: int = CENTRE_SAMPLE_ROWS, seed: int = 0) -> "BitIndex":
         """Index all vectors. Only the centre is fitted, as the mean of at most ``sample_rows`` of them."""
         prepare_workers(vectors.sparkSession)
-        usable = _usable(vectors)
-        sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toArrow()
+        usable, lot = _usable(vectors), F.xxhash64("vec_id", "embedding")
+        # Without the filter, every task would send its own ``sample_rows`` to the one that takes the lowest.
+        drawn = usable.where(may_be_lowest(lot, sample_rows, vectors.count()))
+        sample = drawn.orderBy(lot).limit(sample_rows).toArrow()
         space = _Space({length: _matrix(rows).mean(axis=0) for length, rows in _by_dimensions(sample)}, seed)
         coded = f"{usable.schema.toDDL()}, code binary, radius double, alignment double"
         return cls(materialize(usable.mapInArrow(lambda batches: _encode(batches, space), coded)), space)
@@ -75,20 +91,40 @@ class BitIndex:
         asked = materialize(_usable(queries))
         index_blocks = max(_blocks(self.rows, block_values), queries.sparkSession.sparkContext.defaultParallelism)
         query_blocks = _blocks(asked, block_values)
-        candidates = self.rows.select("*", _one_of(index_blocks, "index_block"), _each_of(query_blocks, "query_block"))
-        asking = asked.select("*", _each_of(index_blocks, "index_block"), _one_of(query_blocks, "query_block"))
-        meeting, space = ["dimensions", "index_block", "query_block"], self._space
-        # Spark would size the tasks by their rows, whereas their work is in the pairs.
-        blocks, their_queries = (
-            side.repartition(index_blocks * query_blocks, *meeting).groupBy(*meeting) for side in (candidates, asking)
-        )
-        found = blocks.cogroup(their_queries).applyInArrow(
-            lambda block, block_queries: _search_block(block, block_queries, space, k, confidence),
-            "query_id long, vec_id long, score double",
-        )
-        nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        best = top_per_group(nearest, ["query_id"], ["score", "vec_id"], k)
-        return best.select("query_id", F.col(POSITION).alias("rank"), "vec_id", "score")
+        indexed, space = self.rows.select("*", _one_of(index_blocks, "index_block")), self._space
+        asking = asked.select("*", _one_of(query_blocks, "query_block"))
+
+        def found_in(blocks: range, with_reach: DataFrame) -> DataFrame:
+            searched = indexed.where(F.col("index_block").between(blocks[0], blocks[-1]))
+            sides = _to_each(searched, range(query_blocks), "query_block"), _to_each(with_reach, blocks, "index_block")
+            # Spark would size the tasks by their rows, whereas their work is in the pairs.
+            tasks = len(blocks) * query_blocks
+            candidates, their_queries = (side.repartition(tasks, *_MEETING).groupBy(*_MEETING) for side in sides)
+            return candidates.cogroup(their_queries).applyInArrow(
+                lambda block, block_queries: _search_block(block, block_queries, space, k, confidence),
+                "query_id long, vec_id long, score double",
+            )
+
+        first, *later = _passes(index_blocks)
+        best = _ranked(found_in(first, asking.withColumn("reach", F.lit(None).cast("double"))), k)
+        for blocks in later:
+            best = materialize(best)
+            reaches = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS reach")
+            best = _ranked(best.drop("rank").union(found_in(blocks, lookup_join(asking, reaches, ["vec_id"]))), k)
+        return best
+
+
+def _passes(blocks: int) -> Iterator[range]:
+    start, end = 0, PASS_GROWTH
+    while start < blocks:
+        yield range(start, min(end, blocks))
+        start, end = end, end * PASS_GROWTH
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    best = top_per_group(nearest, ["query_id"], ["score", "vec_id"], k)
+    return best.select("query_id", F.col(POSITION).alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -107,8 +143,8 @@ def _one_of(blocks: int, name: str) -> Column:
     return F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), blocks).cast("int").alias(name)
 
 
-def _each_of(blocks: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
+def _to_each(rows: DataFrame, blocks: range, name: str) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
 
 
 def _by_dimensions(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -150,13 +186,19 @@ class _Block:
     def search(self, queries: pa.Table) -> pa.Table:
         """Go through the codes a stretch at a time, each query keeping its best rows so far."""
         query_ids, points = queries["vec_id"].to_numpy(), _matrix(queries)
+        reaches = queries["reach"].fill_null(np.inf).to_numpy() * _MARGIN
         best = [(np.empty(0, int), np.empty(0))] * len(queries)
         for start in range(0, len(self._ids), _CODES_AT_ONCE):
             stretch = slice(start, start + _CODES_AT_ONCE)
             estimates, errors = self._quantizer.estimate(self._codes[stretch], points)
-            for query, lower_bounds in enumerate(estimates - self._confidence * errors):
-                others = np.flatnonzero(self._ids[stretch] != query_ids[query])
-                best[query] = self._rerank(points[query], best[query][0], start + others, lower_bounds[others])
+            lower_bounds = estimates - self._confidence * errors
+            is_open = (lower_bounds <= np.square(reaches)[:, None]) & (self._ids[stretch] != query_ids[:, None])
+            for query in np.flatnonzero(is_open.any(axis=1)):
+                others = np.flatnonzero(is_open[query])
+                rows, scores = self._rerank(points[query], best[query][0], start + others, lower_bounds[query, others])
+                if len(rows) == self._k:
+                    reaches[query] = min(reaches[query], scores[-1] * _MARGIN)
+                best[query] = rows[scores <= reaches[query]], scores[scores <= reaches[query]]
         rows, distances = zip(*best)
         return pa.table(
             {
@@ -170,8 +212,7 @@ class _Block:
         """Measure the likeliest rows, and then every row whose lower bound is within the k-th distance so far."""
         likeliest = rows if len(rows) <= self._k else rows[np.argpartition(lower_bounds, self._k)[: self._k]]
         best, distances = self._nearest(point, np.concatenate([best, likeliest]))
-        # The margin keeps exact ties that rounding would put just outside.
-        limit = distances[-1] ** 2 * (1 + 1e-9) if len(best) == self._k else np.inf
+        limit = distances[-1] ** 2 * _MARGIN if len(best) == self._k else np.inf
         return self._nearest(point, np.concatenate([best, rows[lower_bounds <= limit]]))
 
     def _nearest(self, point: np.ndarray, rows: np.ndarray) -> _Nearest:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartilha.llm import queries
+from cartilha.llm.neighbours import search
 from cartilha.llm.neighbours.codes import Quantizer
 from cartilha.llm.neighbours.search import CONFIDENCE, BitIndex
 from tests.comparison import assert_rows
@@ -19,6 +20,11 @@ def vector_frame(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
+@pytest.fixture(params=[1_000, 3], ids=["one_pass", "several_passes"])
+def any_passes(request, monkeypatch):
+    monkeypatch.setattr(search, "PASS_GROWTH", request.param)
+
+
 def recall(found, ids, vectors, query_ids):
     """The share of the true ten nearest that were found, having checked the reported distances and ranks."""
     hits = 0
@@ -39,7 +45,7 @@ def test_the_sample_queries_find_their_true_neighbours(spark, sample_archives):
     assert recall(found, ids, vectors, [vec_id for vec_id in ids if vec_id % 100 == 0]) >= 0.99
 
 
-def test_clusters_far_from_the_origin_are_searched_in_many_blocks(spark):
+def test_clusters_far_from_the_origin_are_searched_in_many_blocks(spark, any_passes):
     random = np.random.default_rng(0)
     vectors = 50 + 3 * random.normal(size=(6, 24))[np.arange(900) % 6] + random.normal(size=(900, 24))
     rows = vector_frame(spark, enumerate(vectors.tolist()))
@@ -60,7 +66,7 @@ def test_estimates_are_unbiased_lie_within_their_bounds_and_rule_out_most_vector
     assert (estimates - CONFIDENCE * errors <= np.sort(exact)[:, [9]]).mean() < 0.1
 
 
-def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, any_passes):
     usable = [
         (0, [1, 1]), (0, [1, 1]), (3, [1, 2]), (2, [2, 1]), (2, [9, 9]), (1, [4, 5]), (20, [1, 1, 1]), (21, [1, 1, 3])
     ]
@@ -70,7 +76,7 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(found, [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 5.0), (20, 1, 21, 2.0)])
 
 
-def test_among_many_copies_of_the_query_the_smallest_ids_win(spark):
+def test_among_many_copies_of_the_query_the_smallest_ids_win(spark, any_passes):
     others = np.random.default_rng(2).normal(size=(600, 3)).tolist()
     rows = vector_frame(spark, [(number, [0.1, 0.2, 0.7] if number % 2 else others[number]) for number in range(600)])
     found = BitIndex.build(rows).search(rows.where("vec_id = 3"), 3, block_values=700)
@@ -84,5 +90,14 @@ def test_a_block_of_many_thousand_vectors_keeps_the_best_from_all_its_stretches(
     assert recall(found, list(range(len(vectors))), vectors, range(10)) >= 0.99
 
 
-def test_an_empty_index_finds_nothing(spark):
+def test_a_block_returns_only_what_lies_within_the_reach_of_each_query(spark):
+    index = BitIndex.build(vector_frame(spark, [(number, [number, 1]) for number in range(1, 50)]))
+    asked = pa.table({"vec_id": [-1, -2, -3], "embedding": [[0.0, 1.0]] * 3, "reach": [0.5, 2.0, None]})
+    found = search._search_block(index.rows.toArrow(), asked, index._space, 3, CONFIDENCE)
+    assert found["query_id"].to_pylist() == [-2, -2, -3, -3, -3]
+    assert found["vec_id"].to_pylist() == found["score"].to_pylist() == [1, 2, 1, 2, 3]
+
+
+def test_an_empty_index_and_an_empty_table_of_queries_find_nothing(spark):
+    assert BitIndex.build(vector_frame(spark, [(0, [1.0])])).search(vector_frame(spark, []), 10).collect() == []
     assert BitIndex.build(vector_frame(spark, [])).search(vector_frame(spark, [(0, [1.0])]), 10).collect() == []
