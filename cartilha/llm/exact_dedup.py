@@ -2,6 +2,8 @@
 
 Texts are equal if they are identical once A-Z are in lower case. Of equal texts exactly one row stays: that with
 the largest ``doc_id``, a null id being the smallest. If that id repeats among them, any one of its rows stays.
+A null text equals an empty one, long texts must agree to their last character, and an empty table has no groups.
+Other columns never count, whatever their names.
 
 Only lengths and hashes are shuffled to find the groups, and they are combined within each task first, so a
 group of any size costs no more than as many distinct texts.

@@ -1,7 +1,8 @@
 """Linked pairs of documents, the groups that they form, and a corpus with one document of each group.
 
 A row without words or without an id links with nothing. Rows that share a ``doc_id`` are one document, which
-has the links of all its texts. Shingles are compared by 64-bit hashes.
+has the links of all its texts. A pair exactly at the threshold links. All shingles of a text count, however long it
+is, and are compared by 64-bit hashes. Other columns never count, and an empty table has no groups.
 """
 
 from dataclasses import dataclass
