@@ -2,8 +2,18 @@
 
 Each stage takes the documents that the stage before it kept. ``sf_dir`` is the folder with ``documents.parquet``
 and ``labels.parquet``.
+
+All stages read texts whole, however long, and make an empty table of an empty table. All but the last pass the
+other columns through, whatever their names and nulls. As a script, it keeps every stage's result and can be resumed::
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,35 +24,54 @@ from cartilha.llm.exact_dedup import drop_duplicates
 from cartilha.llm.jaccard.join import drop_near_duplicates
 from cartilha.llm.packing.sequences import cut_into_pieces, place
 from cartilha.llm.pii.spans import PersonalDataFinder
+from cartilha.llm.stages import store_stages
 from cartilha.llm.tokens.encoding import tokenizer_path
 from cartilha.runtime.scratch import materialize
+from cartilha.runtime.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    """Drop what the quality classifier rejects. It learns from the labelled documents in ``sf_dir``.
+
+    Only the text counts, so repeated rows stay or go together, with or without an id. A null text is judged as an
+    empty one, and a score that equals the threshold stays.
+    """
     labels = settings.training_labels(spark, sf_dir, "quality")
     model = QualityModel.fit(read_table(spark, sf_dir, "documents"), labels)
     return model.keep_good(docs, settings.MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id."""
+    """Of equal texts, keep the one with the largest id.
+
+    Null and empty texts are equal. A null id is the smallest, and of rows that tie, as repeated rows do, one stays.
+    """
     return drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked documents, keep the one with the smallest id."""
+    """Of each group of linked documents, keep the one with the smallest id.
+
+    Rows without words or without an id link with nothing, and stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the names of its kinds, and bring ``n_chars`` up to date."""
+    """Replace personal data by the names of its kinds, and bring ``n_chars`` up to date.
+
+    Every row stays, also one that repeats or has no id. Null and empty texts are left as they are.
+    """
     redacted = PersonalDataFinder.fit(docs).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is just the end id. Repeated rows and rows without an id get places of their own. Of the
+    documents' columns, only ``doc_id`` is kept.
+    """
     tokenizer, capacity = tokenizer_path(settings.BYTE_TOKENIZER), settings.SEQUENCE_LENGTH
     return place(cut_into_pieces(docs, tokenizer, capacity, settings.PACKING_END_ID), capacity)
 
@@ -62,3 +91,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store the stages that the output folder lacks, and print each stage's receipt as a line of JSON."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder for the results; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for receipt in store_stages(spark, STAGES, options.data_dir, options.output_dir):
+        print(json.dumps(asdict(receipt)))
+
+
+if __name__ == "__main__":
+    main()
