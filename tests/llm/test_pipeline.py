@@ -1,14 +1,17 @@
 """The corpus pipeline from end to end, on made-up documents with planted junk, copies and personal data."""
 
+import json
 from collections import defaultdict
 
 import pytest
 
 import corpus_pipeline
+from cartilha.llm.corpus import read_table
 from cartilha.llm.settings import BYTE_TOKENIZER
+from cartilha.runtime.scratch import materialize
 from tests.builders import frame
 from tests.comparison import assert_rows
-from tests.llm.corpora import library_tokenizer, needs_tokenizers, prose, write_tables
+from tests.llm.corpora import CLASHING_COLUMNS, library_tokenizer, needs_tokenizers, prose, write_tables
 
 pytestmark = needs_tokenizers
 
@@ -21,7 +24,7 @@ def packed_texts(pieces):
     return {doc_id: library.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
 
 
-def test_every_stage_leaves_its_mark_on_the_sequences(spark, tmp_path):
+def test_every_stage_leaves_its_mark_on_the_sequences(spark, tmp_path, capsys):
     good = {number: prose(number, 1_500 if number == 9 else 200) for number in range(60)}
     junk = {number: prose(number, 200).upper().replace(" ", "!! ") for number in range(60, 100)}
     planted = {100: good[1].capitalize(), 101: f"{good[2]} with an ending", 102: f"{prose(102, 200)} jo@example.com"}
@@ -32,6 +35,11 @@ def test_every_stage_leaves_its_mark_on_the_sequences(spark, tmp_path):
     expected |= {100: planted[100], 102: f"{prose(102, 200)} <EMAIL>"}
     assert packed_texts(corpus_pipeline.run(spark, data_dir)) == expected
 
+    corpus_pipeline.main([data_dir, str(tmp_path / "output")])
+    *filters, packing = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [receipt["rows"] for receipt in filters] == [63, 62, 61, 61]
+    assert packed_texts(spark.read.parquet(str(tmp_path / "output" / packing["folder"]))) == expected
+
 
 @pytest.mark.parametrize(
     ("data_dir", "kept"),
@@ -42,6 +50,14 @@ def test_awkward_and_empty_tables_pass_through_all_stages(spark, data_dir, kept)
     assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == kept
 
 
+def test_the_filters_pass_clashing_columns_through(spark, awkward_dir):
+    documents = given = read_table(spark, awkward_dir, "documents")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        documents = materialize(stage(spark, documents, awkward_dir))
+        assert documents.dtypes == given.dtypes
+        assert {row[2:] for row in documents.collect()} == {CLASHING_COLUMNS}
+
+
 def test_redaction_keeps_the_columns_and_the_character_count_true(spark):
     documents = frame(spark, "doc_id bigint, text string, n_chars bigint", [(1, "to a@b.example", 14), (2, None, None)])
     redacted = corpus_pipeline.redact_personal_data(spark, documents, "")
