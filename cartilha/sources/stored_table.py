@@ -83,10 +83,16 @@ class StoredTable:
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of those of the partitions that exist. No other folder's files are listed."""
         self._require_no_swap()
-        folders = {}
-        for levels in {len(partition) for partition in partitions}:
+        wanted, folders = set(partitions), {}
+        for levels in {len(partition) for partition in wanted}:
             folders |= self._partition_folders(levels)
-        return self._load([folders[partition] for partition in sorted(set(partitions)) if partition in folders])
+        # Spark spends a job on listing many paths, so a year that is wanted whole is given as its one folder.
+        partly_wanted = {stored[:1] for stored in folders.keys() - wanted if len(stored) > 1} - wanted
+        paths = (
+            folders[partition] if partition[:1] in partly_wanted else self._top_folder(folders[partition])
+            for partition in sorted(wanted & folders.keys())
+        )
+        return self._load(list(dict.fromkeys(paths)))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of a table that only grows, as they are added."""
@@ -151,6 +157,9 @@ class StoredTable:
                 f"{self.table.name} is being rewritten; if its writer stopped, resume it or catch up"
             )
 
+    def _top_folder(self, path: str) -> str:
+        return posixpath.join(self.path, path.removeprefix(f"{self.path}/").partition("/")[0])
+
     def _partition_folders(self, levels: int | None = None) -> dict[Partition, str]:
         def value(folder_name: str) -> int | str:
             column, _, text = folder_name.partition("=")

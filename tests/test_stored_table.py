@@ -43,6 +43,21 @@ def test_reading_some_years_lists_no_other_files(stored):
     assert_rows(stored.read([2030]), [])
 
 
+@pytest.mark.parametrize(
+    ("partitions", "expected"),
+    [
+        ([(2024, "RO"), (2024, "SP")], ROWS[1:]),
+        ([(2023, "RO"), (2024, "RO"), (2024, "XX")], ROWS[:2]),
+        ([(2023,), (2024, "RO")], ROWS[:2]),
+        ([(2024,), (2024, "RO")], ROWS[1:]),
+        ([(2023, "XX")], []),
+    ],
+)
+def test_whole_years_and_single_states_are_read_once_and_no_other_file_is_listed(stored, partitions, expected):
+    assert_rows(stored.read_partitions(partitions), expected)
+    assert len(stored.read_partitions(partitions).inputFiles()) == len(expected)
+
+
 @pytest.mark.usefixtures("any_size")
 def test_replacing_a_year_drops_its_vanished_states_and_touches_no_other_year(spark, stored):
     other_year = data_files(f"{stored.path}/ano=2023")
