@@ -1,6 +1,7 @@
 """Jobs that consume staged event files: into Bronze only, with validation, or all the way to Gold."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cartilha import tables
 from cartilha.plans import events, gold
 from cartilha.runtime.concurrency import in_parallel
+from cartilha.runtime.sizing import SMALL_INPUT_TASKS, is_small
 from cartilha.sources.staging import is_event, parse_events
 from cartilha.streaming.job import Counts, StreamJob, batch_log
 
@@ -30,7 +32,7 @@ class EventLanding(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # In a stream, the current time is that of the micro-batch and stays the same when it is repeated.
-        return parse_events(stream).withColumn(tables.LOAD_STAMP, F.current_timestamp())
+        return stream.withColumn(tables.LOAD_STAMP, F.current_timestamp())
 
     def with_reason(self, files: DataFrame) -> DataFrame:
         """Add ``motivo``, the reason to quarantine a file, or null."""
@@ -41,13 +43,10 @@ class EventLanding(StreamJob):
         return [self._land, self._quarantine]
 
     def process(self, batch: DataFrame, batch_id: int) -> Counts:
-        batch.persist()
-        try:
-            counts = {"files": batch.count()}
-            for step_counts in in_parallel(self.lake.spark, lambda step: step(batch, batch_id), self.steps()):
+        with _parsed_once(batch) as (files, count):
+            counts = {"files": count}
+            for step_counts in in_parallel(self.lake.spark, lambda step: step(files, batch_id), self.steps()):
                 counts |= step_counts
-        finally:
-            batch.unpersist()
         return counts | {"processed": counts["files"] - counts["failed"]}
 
     def _land(self, files: DataFrame, batch_id: int) -> Counts:
@@ -78,3 +77,19 @@ class StagingToGold(EventValidation):
         years = events.merge(self.lake, self.with_reason(files))
         gold.catch_up(self.lake, tables.GOLD_MUNICIPAL, years).raise_errors()
         return {"refreshed_years": len(years)}
+
+
+@contextmanager
+def _parsed_once(batch: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The parsed files of a micro-batch, cached for the length of a block, and their number.
+
+    A small batch is often stored as one file, which one task would parse alone. So it is dealt out for parsing,
+    and then gathered again so that each log gains only one file. A large batch is parsed where it is read.
+    """
+    small = is_small(batch)
+    files = parse_events(batch.repartition(SMALL_INPUT_TASKS) if small else batch).persist()
+    try:
+        count = files.count()
+        yield files.coalesce(1) if small else files, count
+    finally:
+        files.unpersist()

@@ -11,11 +11,14 @@ from pyspark.errors import StreamingQueryException
 from cartilha import tables
 from cartilha.errors import LostCheckpointError
 from cartilha.plans import gold, silver
+from cartilha.runtime.sizing import SMALL_INPUT_TASKS
+from cartilha.sources.staging import parse_events
 from cartilha.sources.staging_area import BackfillArea, SenderFolder
+from cartilha.streaming import landing
 from cartilha.streaming.landing import REJECTED_FILES, EventLanding, EventValidation, StagingToGold
 from cartilha.streaming.upsert import REJECTED_EVENTS, RateUpsert
 from cartilha.tables import EVENT_RATE, EVENT_TIME, LOAD_STAMP, MUNICIPALITY, RATE, RATE_GAP, YEAR
-from tests.builders import data_files, final_plan, table_frame, write_files
+from tests.builders import AS_IF_LARGE, add_to_archive, data_files, final_plan, settings, table_frame, write_files
 from tests.comparison import assert_rows
 from tests.example import ALFA, BETA, DELTA, FIRST_EVENT, GAMA, STATELESS, event_file, minute
 
@@ -200,3 +203,23 @@ def test_all_layers_catch_up_after_a_stop_between_silver_and_gold(lake, stage, m
     )
     assert (lake.events().count(), lake.table(REJECTED_FILES).read().count()) == (3, 1)
     assert other_year.items() <= data_files(lake.root).items()
+
+
+@pytest.mark.parametrize(("limits", "tasks"), [({}, SMALL_INPUT_TASKS), (AS_IF_LARGE, 1)], ids=["small", "large"])
+def test_only_a_small_batch_is_dealt_out_for_parsing_and_no_log_gains_files(lake, archive, monkeypatch, limits, tasks):
+    parsing_tasks = []
+
+    def counting(files):
+        parsing_tasks.append(files.selectExpr("spark_partition_id()").distinct().count())
+        return parse_events(files)
+
+    monkeypatch.setattr(landing, "parse_events", counting)
+    texts = [event_file(f"e{number}", ALFA, number) for number in range(30)] + ["no event"] * 10
+    rows = [{"id_objeto": number, "recebido_em": FIRST_EVENT, "conteudo": text} for number, text in enumerate(texts)]
+    add_to_archive(archive, tables.STAGED_FILES, rows)
+    with settings(lake.spark, limits):
+        counts = EventLanding(lake).drain(lake.archive.stream(tables.STAGED_FILES))
+
+    assert parsing_tasks == [tasks]
+    assert (counts["processed"], counts["failed"]) == (30, 10)
+    assert [len(data_files(lake.table(log).path)) for log in EventLanding.batch_logs] == [1, 1]
