@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from cartilha.runtime.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a single-machine session may leave that unset."""
@@ -28,14 +31,26 @@ def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, with their lineage cut and their true size known.
 
-    The returned DataFrame reads the files lazily, so they stay until the application ends.
+    The returned DataFrame reads the files lazily, so they stay until the enclosing ``scratch_scope`` ends or,
+    without one, the application.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     stored = _write_and_read(rows, folder, ())
-    folder.remove_on_exit()
+    if (scope := _SCOPE.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.callback(folder.remove)
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block that stores its results elsewhere. What this thread materializes in it is removed at its end."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """For a summary that is read twice or joined: worth storing only if its input is costly to scan."""
     return rows if is_small(rows) else materialize(rows)

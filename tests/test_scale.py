@@ -15,7 +15,7 @@ from cartilha.operators.reshape import last_per_key
 from cartilha.operators.upsert import upsert
 from cartilha.plans import gold, reports, scorecard, silver
 from cartilha.plans.lookups import with_name
-from cartilha.runtime.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_folder
+from cartilha.runtime.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_folder, scratch_scope
 from cartilha.runtime.sizing import SMALL_INPUT_SETTING, input_bytes
 from cartilha.tables import MUNICIPALITY, Table
 from tests.builders import AS_IF_LARGE, data_files, final_plan, settings
@@ -135,10 +135,11 @@ def test_the_scorecard_needs_no_python_no_cross_join_and_no_single_task(spark, l
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_intermediate_results_lie_in_the_shared_folder_and_are_removed_after_use(spark):
-    def files_of(rows):
-        return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+def files_of(rows):
+    return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+
 
+def test_intermediate_results_lie_in_the_shared_folder_and_are_removed_after_use(spark):
     kept = files_of(materialize(spark.range(3)))
     with materialized(spark.range(3)) as rows:
         temporary = files_of(rows)
@@ -146,6 +147,22 @@ def test_intermediate_results_lie_in_the_shared_folder_and_are_removed_after_use
     assert all(file.exists() for file in kept) and not any(file.exists() for file in temporary)
 
 
+def test_a_scope_removes_only_what_was_materialized_in_it_even_if_it_fails(spark):
+    def new_folder():
+        return files_of(materialize(spark.range(3)))[0].parent
+
+    before = new_folder()
+    with scratch_scope():
+        outer = new_folder()
+        with pytest.raises(InterruptedError), scratch_scope():
+            inner = new_folder()
+            raise InterruptedError("made-up stop")
+        assert outer.exists() and not inner.exists()
+        outer_again = new_folder()
+    assert before.exists() and new_folder().exists()
+    assert not outer.exists() and not outer_again.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingSettingError, match=CHECKPOINT_SETTING):
