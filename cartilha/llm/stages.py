@@ -1,12 +1,16 @@
-"""Running a pipeline's stages into a folder, so that a stopped run goes on from its last finished stage.
+"""Running a pipeline's stages, each stored as Parquet and read back as the next one's documents.
 
-Every attempt at a stage writes a folder of its own, and only then a receipt ``<stage>.json`` that names it. A stage
-is skipped if its receipt is for the same source: the same input files for the first stage, and the same result of
-its predecessor for the others. Nothing is removed, so the folders that no receipt names are left to their owner.
+``run_stages`` keeps only the last result. ``store_stages`` keeps all of them in a folder, so that a stopped run goes
+on from its last finished stage. Either way, a stage's intermediate results are removed once its own is stored.
+
+In the folder, every attempt at a stage writes a folder of its own, and only then a receipt ``<stage>.json`` that names
+it. A stage is skipped if its receipt is for the same source: the same input files for the first stage, and the same
+result of its predecessor for the others. The folders that no receipt names are left to their owner.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from cartilha.llm.corpus import read_table
 from cartilha.operators.reshape import stack
 from cartilha.runtime.filesystem import Folder, WorkFolder, without_glob
+from cartilha.runtime.scratch import scratch_folder, scratch_scope
 
 # From the session, the documents kept so far and the folder of input tables, to the stage's result.
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -32,6 +37,23 @@ class Receipt:
     rows: int
 
 
+def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
+    """The result of the last stage, which stays in the shared folder until the application ends.
+
+    Each earlier result is removed as soon as the next is complete, so no more than two are ever held.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    with ExitStack() as held:
+        for name, stage in stages:
+            result = scratch_folder(spark, name)
+            with held.pop_all():
+                held.callback(result.remove)
+                documents = _store(stage, documents, data_dir, result)
+            result.remove_on_exit()
+        held.pop_all()
+    return documents
+
+
 def store_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output_dir: str
 ) -> list[Receipt]:
@@ -45,8 +67,7 @@ def store_stages(
         receipt = _stored_receipt(output, name)
         if receipt is None or receipt.source != source:
             attempt = WorkFolder(spark, output.path, name)
-            stage(spark, documents, data_dir).write.parquet(attempt.path)
-            rows = spark.read.parquet(without_glob(attempt.path)).count()
+            rows = _store(stage, documents, data_dir, attempt).count()
             receipt = Receipt(name, source, attempt.path.rpartition("/")[2], rows)
             output.create(f"{name}.json", json.dumps(asdict(receipt)).encode(), overwrite=True)
         receipts.append(receipt)
@@ -54,6 +75,13 @@ def store_stages(
     return receipts
 
 
+def _store(stage: Stage, documents: DataFrame, data_dir: str, folder: WorkFolder) -> DataFrame:
+    spark = documents.sparkSession
+    with scratch_scope():
+        stage(spark, documents, data_dir).write.parquet(folder.path)
+    return spark.read.parquet(without_glob(folder.path))
+
+
 def _stored_receipt(output: Folder, stage: str) -> Receipt | None:
     """A receipt that a stop has cut short, or whose folder is gone, counts as none."""
     if not output.exists(f"{stage}.json"):

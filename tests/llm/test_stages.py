@@ -1,4 +1,4 @@
-"""Stopping and resuming a pipeline that stores its stages."""
+"""Stopping and resuming a pipeline that stores its stages, and the scratch space that a pipeline holds."""
 
 from pathlib import Path
 
@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cartilha.llm.stages import store_stages
+from cartilha.llm.stages import run_stages, store_stages
 from cartilha.runtime.filesystem import Folder
+from cartilha.runtime.scratch import CHECKPOINT_SETTING, materialize
 from tests.comparison import assert_rows
 from tests.llm.corpora import write_tables
 
@@ -18,19 +19,27 @@ class Pipeline:
     def __init__(self, spark, folder: Path):
         self.spark, self.folder, self.output = spark, folder, folder / "output [1]"
         self.deliver(range(6))
+        self._shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+        self._foreign = set(self._shared.glob("*"))
 
     def deliver(self, doc_ids, labels=()):
         write_tables(self.folder, [(doc_id, "text") for doc_id in doc_ids], labels)
 
     def run(self, second_condition="doc_id > 0"):
+        return store_stages(self.spark, self.stages(second_condition), str(self.folder), str(self.output))
+
+    def stages(self, second_condition="doc_id > 0"):
         self.computed = []
-        stages = [self._filter("even", "doc_id % 2 = 0"), self._filter("positive", second_condition)]
-        return store_stages(self.spark, stages, str(self.folder), str(self.output))
+        return [self._filter("even", "doc_id % 2 = 0"), self._filter("positive", second_condition)]
+
+    def scratch(self):
+        """The labels of the folders that this pipeline holds in the shared folder."""
+        return sorted(path.name.partition("-")[0] for path in set(self._shared.glob("*")) - self._foreign)
 
     def _filter(self, name, condition):
         def stage(spark, documents, data_dir):
             self.computed.append(name)
-            return documents.where(F.expr(condition))
+            return materialize(documents).where(F.expr(condition))
 
         return name, stage
 
@@ -40,6 +49,23 @@ def pipeline(spark, tmp_path):
     return Pipeline(spark, tmp_path)
 
 
+def test_a_run_holds_only_the_latest_result_between_its_stages(spark, pipeline):
+    def looking(spark, documents, data_dir):
+        assert pipeline.scratch() == ["positive"]
+        return documents
+
+    result = run_stages(spark, [*pipeline.stages(), ("last", looking)], str(pipeline.folder))
+    assert pipeline.scratch() == ["last"]
+    assert_rows(result.select("doc_id"), [(2,), (4,)])
+
+
+def test_neither_a_failed_nor_a_stored_run_holds_scratch_space(spark, pipeline):
+    with pytest.raises(PySparkException, match="stopped"):
+        run_stages(spark, pipeline.stages("assert_true(doc_id < 4, 'stopped') IS NULL"), str(pipeline.folder))
+    assert [receipt.rows for receipt in pipeline.run()] == [3, 2]
+    assert pipeline.scratch() == []
+
+
 def test_a_stopped_run_goes_on_from_its_last_finished_stage(pipeline):
     with pytest.raises(PySparkException, match="stopped"):
         pipeline.run("assert_true(doc_id < 4, 'stopped') IS NULL")
