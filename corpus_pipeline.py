@@ -24,9 +24,8 @@ from cartilha.llm.exact_dedup import drop_duplicates
 from cartilha.llm.jaccard.join import drop_near_duplicates
 from cartilha.llm.packing.sequences import cut_into_pieces, place
 from cartilha.llm.pii.spans import PersonalDataFinder
-from cartilha.llm.stages import store_stages
+from cartilha.llm.stages import run_stages, store_stages
 from cartilha.llm.tokens.encoding import tokenizer_path
-from cartilha.runtime.scratch import materialize
 from cartilha.runtime.session import build_session
 
 
@@ -87,10 +86,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is stored as Parquet in the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
